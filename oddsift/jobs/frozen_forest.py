@@ -11,7 +11,6 @@ from oddsift.jobs.layout import Output
 from oddsift.operators.cleaning import fill_numbers
 from oddsift.operators.forest import Forest, grow_trees, score_points
 from oddsift.operators.points import Points
-from oddsift.operators.quantiles import exact_medians
 from oddsift.operators.thresholds import cutoff
 from oddsift.plans.transactions import distinct_records, with_hourly_velocity, with_spend_history
 from oddsift.sources.scratch import materialize, temporary_tables
@@ -31,12 +30,11 @@ def causal_features(payments: DataFrame) -> DataFrame:
 def train_forest(train: DataFrame, id_col: str, output: Output, features: Sequence[str] = CAUSAL_FEATURES) -> None:
     """Store the trees with the features' fill values and the alert threshold. Fewer than two rows give no trees."""
     with temporary_tables(output.spark):
-        fills = {name: median or 0.0 for name, median in exact_medians(train, features).items()}
-        points = Points.prepare(fill_numbers(train, fills), id_col, features)
+        points = Points.prepare(train, id_col, features)
         trees = materialize(grow_trees(points))
         settings = {
-            "features": F.lit(list(fills)),
-            "fill_values": F.lit(list(fills.values())),
+            "features": F.lit(list(points.features)),
+            "fill_values": F.lit([feature.median for feature in points.features.values()]),
             "threshold": F.lit(cutoff(score_points(points, Forest.load(trees)), "raw_score")).cast("double"),
         }
         output.models.write_parquet(MODEL, trees.withColumns(settings).where(F.lit(points.count > 1)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsift.functions.draws import covering_rate, uniform
+from oddsift.functions.draws import covering_rate
 from oddsift.operators.points import Points
 from oddsift.session import spread
 from oddsift.sources.scratch import materialize
@@ -37,23 +37,26 @@ def average_path_length(rows: int) -> float:
 
 
 def grow_trees(points: Points, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """One row per tree. Rows are drawn by hashes of their ids: first a pool of bounded size, then each tree from it."""
+    """One row per tree.
+
+    The hash of a row's id deals it to one of every ``stride`` trees, which gives each tree a uniform sample of
+    somewhat more rows than it needs. In a large table the stride far exceeds the trees, and most rows go to none.
+    """
     size, seed, width = min(settings.sample_size, points.count), settings.seed, len(points.features)
-    pool_size = min(points.count, settings.trees * size)
+    stride = int(1 / covering_rate(size, points.count))
 
     def grow(drawn: pa.Table) -> pa.Table:
         tree = drawn["tree"][0].as_py()
         sample = _matrix(drawn.sort_by("draw")["point"].combine_chunks()[:size], width)
         axis, cut, path_length = _grow_tree(sample, np.random.default_rng([seed, tree]))
-        nodes = {"axis": pa.array([axis], pa.list_(pa.int32())), "cut": [cut], "path_length": [path_length]}
-        return pa.table({"tree": drawn["tree"][:1], **nodes})
+        return pa.table({"tree": drawn["tree"][:1], "axis": [axis], "cut": [cut], "path_length": [path_length]})
 
     return (
-        points.rows.select(uniform(points.id_col, seed, "pool").alias("ticket"), F.array(*points.features).alias("point"))
-        .where(F.col("ticket") < covering_rate(pool_size, points.count))
-        .selectExpr("*", f"explode(sequence(0, {settings.trees - 1})) AS tree")
-        .selectExpr("tree", "point", f"shiftrightunsigned(xxhash64(ticket, tree), 11) / {2**53}d AS draw")
-        .where(F.col("draw") < covering_rate(size, pool_size))
+        points.rows.select(F.col(points.id_col).alias("id"), F.array(*points.features).alias("point"))
+        .selectExpr("*", f"explode(sequence(0L, {settings.trees - 1}, {stride}L)) AS first")
+        .selectExpr("*", f"first + pmod(xxhash64({seed}L, 'tree', id, first), {stride}L) AS tree")
+        .where(f"tree < {settings.trees}")
+        .selectExpr("int(tree) AS tree", "point", f"xxhash64({seed}L, 'draw', id, tree) AS draw")
         .repartitionById(min(settings.trees, points.rows.sparkSession.sparkContext.defaultParallelism), "tree")
         .groupBy("tree")
         .applyInArrow(grow, _TREE_SCHEMA)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsift.functions.text import quoted
@@ -19,27 +20,26 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A stored table with one row per key, and its measured size in memory."""
+    """A stored table with one row per key, and what was measured while storing it: at least its size in ``bytes``."""
 
     table: DataFrame
-    size_bytes: int
+    measured: Mapping[str, Any]
 
     @classmethod
-    def store(cls, table: DataFrame) -> LookupTable:
-        variable = [name for name, kind in table.dtypes if kind.startswith(("string", "array", "map", "struct"))]
+    def store(cls, table: DataFrame, **aggregates: Column) -> LookupTable:
+        variable = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
         widths = [f"{8 * (len(table.columns) + 1)}L", *(f"nvl(octet_length(string({quoted(c)})), 0)" for c in variable)]
-        stored, measured = materialize_observed(table, size=F.expr(f"nvl(sum({' + '.join(widths)}), 0)"))
-        return cls(stored, measured["size"])
+        return cls(*materialize_observed(table, bytes=F.expr(f"nvl(sum({' + '.join(widths)}), 0)"), **aggregates))
 
     def renamed(self, *columns: str) -> LookupTable:
         return replace(self, table=self.table.toDF(*columns))
 
     def attach(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join the table to ``rows``: by broadcast if it is small enough, otherwise with hot keys salted."""
-        if self.size_bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        """Left-join the table to ``rows``: by broadcast if it is small enough, otherwise with hot keys split off."""
+        if self.measured["bytes"] <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
             joined = rows.join(F.broadcast(self.table), list(keys), "left")
         else:
-            joined = _salted_left_join(rows, self.table, list(keys))
+            joined = _split_left_join(rows, self.table, list(keys))
         return joined.select(*rows.columns, *(name for name in self.table.columns if name not in keys))
 
 
@@ -48,25 +48,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return LookupTable.store(table).attach(rows, keys)
 
 
-def _salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal each key that exceeds a shard of the rows, the null key included, over as many shards as it fills.
+def _split_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of hot keys, the null key included, stay where they are and get their matches by broadcast.
 
-    Fewer keys than there are shards can exceed one, which bounds the broadcast list of hot keys.
+    A key is hot if it alone would fill a quarter of a shuffle partition. Fewer than four keys per partition can
+    be, which bounds the broadcast. All other rows go through an ordinary shuffle join.
     """
-    shards = 4 * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.count("*").alias("_rows"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     sizes, measured = materialize_observed(sizes, total=F.expr("nvl(sum(_rows), 0)"))
-    shard_rows = max(1.0, measured["total"] / shards)
-    hot = sizes.where(F.col("_rows") > shard_rows).select("_key", F.ceil(F.col("_rows") / shard_rows).alias("_shards"))
-    hot = F.broadcast(materialize(hot))
-
-    def with_shards(df: DataFrame) -> DataFrame:
-        return df.join(hot, F.struct(*keys) == F.col("_key"), "left").drop("_key").fillna({"_shards": 1})
-
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    left = with_shards(rows).withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.col("_shards")))
-    right = with_shards(table).withColumn("_salt", F.expr("explode(sequence(0L, _shards - 1))"))
-    return left.drop("_shards").join(right.drop("_shards").hint("merge"), [*keys, "_salt"], "left")
+    hot_keys = sizes.where(F.col("_rows") > measured["total"] / (4 * shuffle_partitions(rows.sparkSession)))
+    values = [name for name in table.columns if name not in keys]
+    hot = F.broadcast(materialize(hot_keys.join(table, keys, "left").select(F.struct(*keys).alias("_key"), *values)))
+    is_hot = F.struct(*keys) == F.col("_key")
+    return rows.join(hot, is_hot).drop("_key").unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, "left"))
 
 
 def complete_dimension(dimension: DataFrame, facts: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:

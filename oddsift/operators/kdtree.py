@@ -74,15 +74,15 @@ def touched_leaves(tree: Tree, centres: np.ndarray, radius: np.ndarray | None) -
                 pending.append((child, balls[going], np.where(same_side, room, room_across)[going], *box))
 
 
-class Cell:
+class PointIndex:
     """A bounded set of points, with a distance that multiplies the difference along each axis by its ``scale``."""
 
     def __init__(self, points: np.ndarray, scale: np.ndarray):
         self.points, self.scale, self.scaled = points, scale, points * scale
         self.tree, self.blocks = split_space(self.scaled, _BLOCK_POINTS, _BLOCK_POINTS // 8)
 
-    def own_radius(self, count: int) -> np.ndarray:
-        """For each of the cell's points, a distance within which ``count`` points lie, itself included."""
+    def block_radius(self, count: int) -> np.ndarray:
+        """For each point, a first, generous distance within which ``count`` points lie, itself included."""
         squared = np.full(len(self.points), np.inf)
         for block in self.blocks:
             if len(block) >= count:
@@ -90,11 +90,10 @@ class Cell:
                 squared[block] = np.partition(rough, count - 1, axis=1)[:, count - 1] + error
         return np.sqrt(squared)
 
-    def nearest(self, queries: np.ndarray, radius: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-        """Up to ``count`` nearest points within each query's radius, ties going to the earlier point.
+    def candidates(self, queries: np.ndarray, radius: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """Positions of queries and points that include each query's ``count`` nearest points within its radius.
 
-        Returns query positions, point positions and distances, ordered by query and distance. Matrix products
-        pick the candidates; their distances are then taken from plain differences, so equal distances tie exactly.
+        The third result is each query's radius, shrunk to just hold those points.
         """
         scaled, limit = queries * self.scale, radius**2
         best = np.full((len(queries), count), np.inf)
@@ -108,13 +107,20 @@ class Cell:
             limit[asking] = np.minimum(limit[asking], best[asking, -1])
             row, column = np.divmod(np.flatnonzero(rough <= limit[asking, None] + error), len(block))
             found.append((asking[row], block[column], rough[row, column] - error[row, 0]))
-
         query, point, at_least = map(np.concatenate, zip(*found))
-        query, point = np.divmod(np.sort((query * len(self.points) + point)[at_least <= limit[query]]), len(self.points))
+        within = at_least <= limit[query]
+        return query[within], point[within], np.sqrt(limit)
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """The ``candidates`` with their distances, ordered by query, distance and point.
+
+        These distances come from plain differences, so that equal ones tie exactly.
+        """
+        query, point, _ = self.candidates(queries, radius, count)
+        query, point = np.divmod(np.sort(query * len(self.points) + point), len(self.points))
         distance = np.sqrt((((queries[query] - self.points[point]) * self.scale) ** 2).sum(axis=1))
         order = np.lexsort((distance, query))
-        order = order[(place_in_run(query) < count) & (distance[order] <= radius[query])]
-        return query[order], point[order], distance[order]
+        return query, point[order], distance[order]
 
 
 def place_in_run(ascending: np.ndarray) -> np.ndarray:

@@ -1,15 +1,11 @@
-"""Local Outlier Factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000) as two joins over the neighbour lists.
-
-A point has at most k + 1 searched copies, so no id is the neighbour of unboundedly many and the joins have no hot key.
-"""
+"""Local Outlier Factor (Breunig, Kriegel, Ng and Sander, SIGMOD 2000)."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from oddsift.functions.numeric import stable_mean
-from oddsift.operators.neighbors import EXACT, NeighborSearch, neighbor_lists
+from oddsift.operators.neighbors import EXACT, Neighborhoods, NeighborSearch, Surroundings
 from oddsift.operators.points import Points
 from oddsift.sources.scratch import materialize, new_folder, temporary_tables
 
@@ -18,33 +14,30 @@ DENSITY_GUARD = 1e-10
 
 
 def local_outlier_factors(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
-    """A stored table of the id, ``lof`` and ``raw_error``: see ``factors_from_neighbors``."""
+    """A stored table of the id, ``lof`` and ``raw_error``: see ``outlier_factors``."""
     spark = points.rows.sparkSession
     result = new_folder(spark, "factors")
     with temporary_tables(spark):
-        return materialize(factors_from_neighbors(points, neighbor_lists(points, search)), result)
+        return materialize(outlier_factors(Neighborhoods(points, search)).withColumnRenamed("id", points.id_col), result)
 
 
-def factors_from_neighbors(points: Points, lists: DataFrame) -> DataFrame:
-    """Per point, ``lof``: its neighbours' mean density over its own, and ``raw_error``: that mean's standard error.
+def outlier_factors(neighborhoods: Neighborhoods) -> DataFrame:
+    """Per ``id``, ``lof``: its neighbours' mean density over its own, and ``raw_error``: the factor's standard error.
 
-    A point without a list is alone or lies amid copies of itself. Either way its factor is exactly 1.
+    A point that was not searched is alone or lies amid copies of itself. Either way its factor is exactly 1.
     """
-    edges = lists.selectExpr("id", "inline(neighbors)")
-    densities = materialize(
-        edges.join(lists.selectExpr("id AS neighbor", "radius"), "neighbor")
-        .selectExpr("id", "greatest(distance, radius) AS reach")
-        .groupBy("id")
-        .agg((1 / (stable_mean("reach") + DENSITY_GUARD)).alias("density"))
-    )
-    around = (
-        edges.join(densities.withColumnRenamed("id", "neighbor"), "neighbor")
-        .groupBy("id")
-        .agg(stable_mean("density").alias("around"), F.expr("stddev_samp(density) / sqrt(count(*)) AS error"))
-    )
-    return (
-        points.rows.select(F.col(points.id_col).alias("id"))
-        .join(around.join(densities, "id"), "id", "left")
-        .selectExpr("id", "nvl(around / density, 1d) AS lof", "nvl(error / density, 0d) AS raw_error")
-        .withColumnRenamed("id", points.id_col)
-    )
+    densities = neighborhoods.gather(neighborhoods.radii, _density, "density double")
+    factors = neighborhoods.gather(densities, _factor, "lof double, raw_error double")
+    if neighborhoods.all_searched:
+        return factors
+    return neighborhoods.rows.select("id").join(factors, "id", "left").fillna({"lof": 1.0, "raw_error": 0.0})
+
+
+def _density(radius: Surroundings) -> dict[str, np.ndarray]:
+    reach = np.maximum(radius.distances, radius.neighbors)
+    return {"density": 1 / (reach.mean(axis=1) + DENSITY_GUARD)}
+
+
+def _factor(density: Surroundings) -> dict[str, np.ndarray]:
+    ratios = density.neighbors / density.own[:, None]
+    return {"lof": ratios.mean(axis=1), "raw_error": ratios.std(axis=1) / np.sqrt(max(ratios.shape[1] - 1, 1))}

@@ -1,40 +1,35 @@
 """Nearest neighbours of every point, as a partition-and-prune join (after Lu, Shen, Chen and Ooi, VLDB 2012).
 
 1. Of equal points only the first k + 1 by id are searched: no other copy can be anyone's neighbour.
-2. A sample cuts space into cells of bounded size, in as many levels as the number of points calls for.
-3. Each cell finds its own points' neighbours. That gives every point a radius which its true neighbours lie within.
-4. A point then visits only the other cells that its radius reaches, and its nearest finds are merged in.
+2. Space is cut into cells of bounded size. Within its own cell, each point finds a radius that holds k others.
+3. A point visits the other cells that its radius reaches, and they lend its cell the points that come closest.
+4. Each cell now has all true neighbours of its members, and lists them by their position in the cell.
 
-Distances are Euclidean over standardised features, and ties go to the smaller id.
+Only points are shuffled, never pairs. Distances are Euclidean over standardised features; ties go to the smaller id.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsift.functions.draws import uniform
+from oddsift.operators.cells import Cells, Space
 from oddsift.operators.joins import lookup
-from oddsift.operators.kdtree import Cell, Tree, place_in_run, split_space, touched_leaves
+from oddsift.operators.kdtree import PointIndex, place_in_run
 from oddsift.operators.ordering import first_per_key
 from oddsift.operators.points import Points
-from oddsift.session import shuffle_partitions
-from oddsift.sources.scratch import materialize, new_folder, temporary_tables
+from oddsift.sources.schemas import ddl
+from oddsift.sources.scratch import materialize_observed
 
-_SAMPLE_PER_CELL = 256
-_MIN_CELL_POINTS = 500
-_MIN_CELLS = 8
-_SHARD_POINTS = 500_000
-# A cell's number is its parent's times this, plus its own leaf. It is a prime above any tree's number of leaves.
-_CELL_RADIX = 100_003
+_MIN_CELLS, _MIN_CELL_POINTS = 8, 1_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +37,8 @@ class NeighborSearch:
     """How neighbours are searched.
 
     With ``reach`` 1 the search is exact. Below 1, a point only visits the cells within that share of its radius,
-    which saves most visits in many dimensions; each distance found is then at most the true one over ``reach``.
-    ``cell_points`` is the size of a task's cell and ``fan_out`` the most parts that one level cuts a region into.
+    which saves most visits when there are many features. ``cell_points`` is the size of a task's cell and
+    ``fan_out`` the most parts that one level of cells cuts a region into.
     """
 
     neighbors: int = 20
@@ -56,180 +51,173 @@ EXACT = NeighborSearch()
 APPROXIMATE = NeighborSearch(reach=0.5)
 
 
-def neighbor_lists(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
-    """A stored table of ``id``, coordinates ``x0``, ``x1``, ..., ``radius`` and ``neighbors``.
+class Surroundings(NamedTuple):
+    """A value of each member of a cell and, with a row per member, its neighbours' values and distances."""
 
-    ``neighbors`` holds ``distance`` and ``neighbor`` of the min(k, n - 1) nearest other points, nearest first, and
-    ``radius`` is the last distance. Copies of a point beyond the first k + 1 have no row, nor has a lone point.
-    """
-    spark = points.rows.sparkSession
-    result = new_folder(spark, "neighbors")
-    rows = _coordinates(points)
-    id_type, axes = rows.dtypes[0][1], rows.columns[1:]
-    kernel = _Kernel(
-        axes,
-        scale=np.array([1 / std if std else 0.0 for _, std in points.features.values()]),
-        count=max(1, min(search.neighbors, points.count - 1)),
-    )
-    with temporary_tables(spark):
-        cells = _Cells(rows, points.count, kernel, search)
-        searched = first_per_key(rows.where(F.lit(points.count > 1)), axes, ["id"], kernel.count + 1)
-        members = cells.distribute(searched)
-        found = f"radius double, neighbors array<struct<distance: double, neighbor: {id_type}>>"
-        at_home = members.groupBy("task", "cell").applyInArrow(kernel.search_home, f"{members.schema.toDDL()}, {found}")
-        at_home = materialize(at_home)
-
-        travellers = at_home.selectExpr("id", *axes, "radius", f"radius * {search.reach}d AS reach", "cell AS home")
-        met = (
-            cells.distribute(travellers)
-            .selectExpr("id", *axes, "radius", "cell", "cell != home AS visitor")
-            .sortWithinPartitions("cell", "visitor")
-            .mapInArrow(kernel.serve_visitors, f"id {id_type}, distance double, neighbor {id_type}")
-        )
-        abroad = (
-            first_per_key(met, ["id"], ["distance", "neighbor"], kernel.count)
-            .groupBy("id")
-            .agg(F.expr("collect_list(struct(distance, neighbor)) AS abroad"))
-        )
-        merged = f"if(abroad IS NULL, neighbors, slice(sort_array(concat(neighbors, abroad)), 1, {kernel.count}))"
-        lists = at_home.join(abroad, "id", "left").selectExpr("id", *axes, f"{merged} AS neighbors")
-        return materialize(lists.withColumn("radius", F.expr("element_at(neighbors, -1).distance")), result)
+    own: np.ndarray
+    neighbors: np.ndarray
+    distances: np.ndarray
 
 
-def knn_graph(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
-    """One row per point and neighbour: the id, ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
-    lists, rows = neighbor_lists(points, search), _coordinates(points)
-    axes = rows.columns[1:]
-    # The copies that were not searched have the same neighbours as the last copy that was.
-    crowded = (
-        lists.where("radius = 0")
-        .groupBy(*axes)
-        .agg(F.expr("max(id) AS last_searched"), F.expr("max_by(neighbors, id) AS neighbors"))
-    )
-    copies = lookup(rows, crowded, axes).where("id > last_searched")
-    return (
-        lists.select("id", "neighbors")
-        .unionByName(copies.select("id", "neighbors"))
-        .selectExpr("id", "posexplode(neighbors) AS (place, found)")
-        .selectExpr("id", "place + 1 AS neighbor_rank", "found.neighbor AS neighbor_id", "found.distance")
-        .withColumnRenamed("id", points.id_col)
-    )
-
-
-def _coordinates(points: Points) -> DataFrame:
-    return points.rows.select(points.id_col, *points.features).toDF("id", *(f"x{i}" for i in range(len(points.features))))
-
-
-class _Cells:
-    """A division of space into cells, and the means to send rows to them.
-
-    The top level is one tree of bounded size, which travels with the tasks. Deeper levels have a tree per region;
-    they grow with the data, so they stay in a table and meet their rows in a shuffle.
-    """
+class Neighborhoods:
+    """The min(k, n - 1) nearest other points of every point, stored cell by cell."""
 
-    def __init__(self, rows: DataFrame, count: int, kernel: _Kernel, search: NeighborSearch):
-        cell_points = min(search.cell_points, max(_MIN_CELL_POINTS, count / _MIN_CELLS))
-        cells = max(1, math.ceil(count / cell_points))
-        depth = max(1, math.ceil(math.log(cells, search.fan_out)))
-        self.kernel = kernel
-        self.tasks = min(cells, shuffle_partitions(rows.sparkSession))
-        self.top: Tree = 0
-        self.deeper: list[tuple[DataFrame, int]] = []
-        for level in range(depth):
-            regions, parts = cells ** (level / depth), cells ** ((level + 1) / depth)
-            rate = min(1.0, parts * max(_SAMPLE_PER_CELL, 4 * kernel.count) / max(count, 1))
-            sample = rows.where(uniform("id", 0, "cells") < rate).select(kernel.axes).distinct()
-            placed = self._route(sample) if level else sample.withColumn("cell", F.lit(0).cast("long"))
-            split = kernel.splitter(max(1.0, rate * count / parts))
-            trees = placed.groupBy("cell").applyInArrow(split, "cell long, tree string")
-            if level:
-                self.deeper.append((materialize(trees), math.ceil(count / regions / _SHARD_POINTS)))
-            elif cells > 1:
-                self.top = json.loads(trees.collect()[0].tree)
-
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Shuffle each row to its ``cell`` or, if the rows have a ``reach``, to every cell within it."""
-        routed = self._route(rows).withColumn("task", F.expr(f"int(pmod(cell, {self.tasks}))"))
-        return routed.repartitionById(self.tasks, "task")
-
-    def _route(self, rows: DataFrame) -> DataFrame:
-        kernel, top, schema = self.kernel, self.top, f"{rows.schema.toDDL()}, cell long"
-
-        def from_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from kernel.route(pa.table(batch), top, 0).to_batches()
-
-        def within_region(members: pa.Table, region: pa.Table) -> pa.Table:
-            tree, parent = json.loads(region["tree"][0].as_py()), region["cell"][0].as_py()
-            return kernel.route(members.drop_columns(["cell", "shard"]), tree, parent)
-
-        routed = rows.mapInArrow(from_top, schema)
-        for trees, shards in self.deeper:
-            members = routed.withColumn("shard", F.pmod(F.hash(*kernel.axes), F.lit(shards)))
-            regions = trees.withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-            paired = members.groupBy("cell", "shard").cogroup(regions.groupBy("cell", "shard"))
-            routed = paired.applyInArrow(within_region, schema)
-        return routed
+    def __init__(self, points: Points, search: NeighborSearch = EXACT):
+        axes = [f"x{i}" for i in range(len(points.features))]
+        space = Space(axes, np.array([1 / std if std else 0.0 for *_, std in points.features.values()]))
+        self.count = max(1, min(search.neighbors, points.count - 1))
+        self.rows = points.rows.select(points.id_col, *points.features).toDF("id", *axes)
+        cell_points = min(search.cell_points, max(_MIN_CELL_POINTS, points.count / _MIN_CELLS))
+        cells = max(1, math.ceil(points.count / cell_points))
+        self.cells = Cells(self.rows, space, points.count, cells, self.count + 1, search.fan_out)
+        steps = _CellSteps(space, self.count, guest_limit=4 * search.cell_points)
 
+        searched = first_per_key(self.rows.where(F.lit(points.count > 1)), axes, ["id"], self.count + 1)
+        point = f"{ddl(self.rows.schema)}, radius double, home long"
+        measured = self.cells.group(self.cells.route(searched)).applyInArrow(lambda rows: steps.measure(rows), point)
+        lent = self._per_cell(self.cells.route(measured, search.reach), steps.lend, f"{point}, cell long")
+        listing = f"id {self.rows.dtypes[0][1]}, cell long, place int, neighbors array<int>, distances array<double>"
+        listed = self._per_cell(lent, steps.list_neighbors, listing)
+        self.table, found = materialize_observed(
+            listed.selectExpr("*", "try_element_at(distances, -1) AS radius"), members=F.count("radius")
+        )
+        self.all_searched = found["members"] == points.count
 
-@dataclass(frozen=True)
-class _Kernel:
-    """What the tasks do with their Arrow batches."""
+    @property
+    def radii(self) -> DataFrame:
+        """Per searched ``id``, the ``radius`` at which its last neighbour lies."""
+        return self.table.select("id", "radius").where("radius IS NOT NULL")
+
+    def gather(self, values: DataFrame, combine: Callable[[Surroundings], dict[str, np.ndarray]], schema: str) -> DataFrame:
+        """Per searched ``id``, what ``combine`` makes of ``values``, a table of id and one number, around it.
+
+        A cell fetches each value that it needs once, however many of its members have that point as a neighbour.
+        """
+        count = self.count
+
+        def apply(members: pa.Table, needed: pa.Table) -> pa.Table:
+            value = needed.sort_by("place")["value"].to_numpy()
+            places, distances = (_flat(members[name]).reshape(-1, count) for name in ("neighbors", "distances"))
+            around = Surroundings(value[members["place"].to_numpy()], value[places], distances)
+            return pa.table({"id": members["id"], **combine(around)})
+
+        members = self.table.where("radius IS NOT NULL")
+        needed = self.table.selectExpr("id", "cell AS cell", "place AS place").join(values.toDF("id", "value"), "id")
+        paired = self.cells.group(members).cogroup(self.cells.group(needed.drop("id")))
+        return paired.applyInArrow(apply, f"id {self.rows.dtypes[0][1]}, {schema}")
+
+    def graph(self) -> DataFrame:
+        """One row per point and neighbour: ``id``, ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
+        count, id_type = self.count, self.rows.dtypes[0][1]
+
+        def edges(cell: pa.Table) -> pa.Table:
+            members, ids = cell.filter(cell["radius"].is_valid()), cell.sort_by("place")["id"]
+            return pa.table(
+                {
+                    "id": ids.take(np.repeat(members["place"].to_numpy(), count)),
+                    "neighbor_rank": np.tile(np.arange(1, count + 1, dtype=np.int32), len(members)),
+                    "neighbor_id": ids.take(_flat(members["neighbors"])),
+                    "distance": _flat(members["distances"]),
+                }
+            )
+
+        schema = f"id {id_type}, neighbor_rank int, neighbor_id {id_type}, distance double"
+        searched = self.cells.group(self.table).applyInArrow(edges, schema)
+        return searched if self.all_searched else searched.unionByName(self._edges_of_further_copies())
+
+    def _edges_of_further_copies(self) -> DataFrame:
+        """The neighbours of a copy that was not searched are the first k copies."""
+        axes = self.rows.columns[1:]
+        crowded = self.rows.join(self.radii.where("radius = 0"), "id", "left_semi")
+        first_copies = crowded.groupBy(*axes).agg(F.expr("sort_array(collect_list(id)) AS copies"))
+        return (
+            lookup(self.rows, first_copies, axes)
+            .where("id > try_element_at(copies, -1)")
+            .selectExpr("id", f"posexplode(slice(copies, 1, {self.count})) AS (place, neighbor_id)")
+            .selectExpr("id", "place + 1 AS neighbor_rank", "neighbor_id", "0d AS distance")
+        )
 
-    axes: list[str]
-    scale: np.ndarray
-    count: int
+    def _per_cell(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Call ``step`` with each cell's members and a stream of its guests, of whom there may be any number."""
 
-    def matrix(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([rows[axis].to_numpy() for axis in self.axes])
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, runs in groupby(_runs(batches), key=lambda run: run["cell"][0]):
+                sides = groupby(runs, key=lambda run: run["cell"][0] == run["home"][0])
+                members = pa.Table.from_batches(next(sides)[1])
+                for result in step(members, next(sides, (False, ()))[1]):
+                    yield from result.to_batches()
 
-    def splitter(self, leaf_points: float):
-        def split(sample: pa.Table) -> pa.Table:
-            tree, _ = split_space(self.matrix(sample) * self.scale, leaf_points, self.count + 1)
-            return pa.table({"cell": sample["cell"][:1], "tree": [json.dumps(tree)]})
+        arriving = self.cells.shuffle(rows).sortWithinPartitions("cell", F.expr("cell != home"))
+        return arriving.drop("task").mapInArrow(apply, schema)
 
-        return split
 
-    def route(self, rows: pa.Table, tree: Tree, parent: int) -> pa.Table:
-        reach = rows["reach"].to_numpy() if "reach" in rows.column_names else None
-        touched = dict(touched_leaves(tree, self.matrix(rows) * self.scale, reach)) or {0: np.arange(0)}
-        leaves = np.repeat(list(touched), [len(positions) for positions in touched.values()])
-        routed = rows.take(np.concatenate(list(touched.values())))
-        return routed.append_column("cell", pa.array(parent * _CELL_RADIX + leaves, pa.int64()))
+def knn_graph(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
+    """One row per point and neighbour: the id, ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
+    return Neighborhoods(points, search).graph().withColumnRenamed("id", points.id_col)
 
-    @property
-    def search_home(self):
-        def search(members: pa.Table) -> pa.Table:
-            members = members.sort_by("id")
-            cell = Cell(self.matrix(members), self.scale)
-            query, point, distance = cell.nearest(cell.points, cell.own_radius(self.count + 1), self.count + 1)
-            others = np.flatnonzero(query != point)
-            others = others[place_in_run(query[others]) < self.count]
-            ids = members["id"].combine_chunks().take(point[others])
-            found = pa.StructArray.from_arrays([pa.array(distance[others]), ids], ["distance", "neighbor"])
-            lists = pa.ListArray.from_arrays(np.arange(0, len(others) + 1, self.count, dtype=np.int32), found)
-            radius = pa.array(distance[others][self.count - 1 :: self.count])
-            return members.append_column("radius", radius).append_column("neighbors", lists)
-
-        return search
-
-    def serve_visitors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive by cell, members first. Only the members are held; visitors stream past them."""
-        for (_, visiting), runs in groupby(_runs(batches), key=lambda run: (run["cell"][0], run["visitor"][0].as_py())):
-            if not visiting:
-                members = pa.Table.from_batches(runs).sort_by("id")
-                cell, ids = Cell(self.matrix(members), self.scale), members["id"].combine_chunks()
-                continue
-            for visitors in runs:
-                query, point, distance = cell.nearest(self.matrix(visitors), visitors["radius"].to_numpy(), self.count)
-                yield pa.record_batch(
-                    {"id": visitors["id"].take(query), "distance": distance, "neighbor": ids.take(point)}
-                )
+
+class _CellSteps(NamedTuple):
+    """What a task does with one cell in steps 2, 3 and 4."""
+
+    space: Space
+    count: int
+    guest_limit: int
+
+    def measure(self, members: pa.Table) -> pa.Table:
+        index = self._index(members)
+        *_, radius = index.candidates(index.points, index.block_radius(self.count + 1), self.count + 1)
+        point = members.select(["id", *self.space.axes])
+        return point.append_column("radius", pa.array(radius)).append_column("home", members["cell"])
+
+    def lend(self, members: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        yield members
+        index, lent = self._index(members), np.arange(0)
+        for batch in visitors:
+            visitor, member, _ = index.candidates(self.space.matrix(batch), batch["radius"].to_numpy(), self.count)
+            loans = np.setdiff1d(batch["home"].to_numpy()[visitor] * len(members) + member, lent)
+            lent = np.concatenate([lent, loans])
+            borrower, member = np.divmod(loans, len(members))
+            yield members.take(member).drop_columns("cell").append_column("cell", pa.array(borrower))
+
+    def list_neighbors(self, known: pa.Table, borrowed: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        room = len(known) + self.guest_limit
+        for batch in borrowed:
+            known = pa.concat_tables([known, pa.table(batch)])
+            if len(known) > room:
+                known, *_ = self._settle(known)
+                room = len(known) + self.guest_limit
+        known, neighbors, distances = self._settle(known)
+        ends = pa.array(np.cumsum([0, *_is_member(known)]) * self.count, pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, values) for values in (neighbors.astype(np.int32), distances)]
+        columns = [known["id"], known["cell"], np.arange(len(known), dtype=np.int32), *lists]
+        yield pa.table(columns, ["id", "cell", "place", "neighbors", "distances"])
+
+    def _settle(self, known: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        """The members and their neighbours in order of id; then, member by member, those neighbours' places and distances."""
+        known = known.sort_by("id")
+        index, needed = self._index(known), _is_member(known)
+        members = np.flatnonzero(needed)
+        query, point, distance = index.nearest(index.points[members], known["radius"].to_numpy()[members], self.count + 1)
+        others = np.flatnonzero(members[query] != point)
+        others = others[place_in_run(query[others]) < self.count]
+        needed[point[others]] = True
+        return known.filter(needed), np.cumsum(needed)[point[others]] - 1, distance[others]
+
+    def _index(self, rows: pa.Table) -> PointIndex:
+        return PointIndex(self.space.matrix(rows), self.space.scale)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches wherever the cell changes or its visitors begin."""
+    """Cut batches wherever the cell changes or its guests begin."""
     for batch in batches:
-        changes = (np.diff(batch["cell"].to_numpy()) != 0) | np.diff(batch["visitor"].to_numpy(zero_copy_only=False))
+        changes = (np.diff(batch["cell"].to_numpy()) != 0) | np.diff(_is_member(batch))
         for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
             yield batch.slice(start, end - start)
+
+
+def _is_member(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return rows["cell"].to_numpy() == rows["home"].to_numpy()
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()

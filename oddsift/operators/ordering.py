@@ -24,7 +24,8 @@ def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: S
     on its own and then adds what the earlier slices carry in. Only a slice's first group can have a carry, so at
     most one row per slice is broadcast. ``order`` should leave no ties.
     """
-    within = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    piece = Window.partitionBy(_sort_prefix(["_slice", *by]), "_slice", *by)
+    within = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sliced = materialize(
         df.repartitionByRange(*by, *order)
         .withColumn("_slice", F.spark_partition_id())
@@ -65,7 +66,7 @@ def top_rows(df: DataFrame, count: int, order: Order, name: str = "rank") -> Dat
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order, count: int = 1) -> DataFrame:
     """The first ``count`` rows of each key. Spark applies the limit before the shuffle too, which tames hot keys."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(_sort_prefix(keys), *keys).orderBy(*order))
     return df.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
@@ -75,3 +76,8 @@ def draw_rows(df: DataFrame, key: str, count: int, population: int, seed: int, n
     candidates = tickets.where(F.col("_ticket") < covering_rate(count, population))
     ranked = with_rank(candidates, name, ["_ticket", key])
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name) - 1).drop("_ticket")
+
+
+def _sort_prefix(keys: Sequence[str]) -> Column:
+    """A window sorts fastest when the first eight bytes of its first key tell the groups apart."""
+    return F.xxhash64(*keys)

@@ -7,18 +7,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsift.functions.numeric import stable_mean
+from oddsift.functions.numeric import finite, stable_mean
 from oddsift.functions.text import literal, quoted
 from oddsift.operators.cleaning import fill_numbers
 from oddsift.operators.quantiles import exact_medians
+from oddsift.session import concurrently
 
 
 class Feature(NamedTuple):
-    """A feature's mean and population deviation after filling. The deviation of a constant is exactly 0."""
+    """A feature's median, and its mean and population deviation after filling. A constant has deviation 0 exactly."""
 
+    median: float
     mean: float
     std: float
 
@@ -39,13 +41,18 @@ class Points:
         ``df`` is scanned several times, here and by the models, so it should be a stored table or close to one.
         """
         features = list(dict.fromkeys(features))
-        values = fill_numbers(df.select(id_col, *features), dict.fromkeys(features))
-        moments = [F.struct(F.count(c), stable_mean(c), F.var_pop(c), F.min(c), F.max(c)) for c in features]
-        count, *measured = values.agg(F.count("*"), *moments).first()
-        medians = exact_medians(values, [name for name, found in zip(features, measured) if 0 < found[0] < count])
-        fills = {name: medians.get(name, 0.0) for name in features}
-        filled = {name: _after_filling(found, fills[name], count) for name, found in zip(features, measured)}
-        return cls(fill_numbers(values, fills), id_col, count, filled)
+        rows = df.select(id_col, *features)
+        moments = (
+            rows.select(F.posexplode(F.array(*map(finite, features))).alias("feature", "x"))
+            .groupBy("feature")
+            .agg(F.count("*"), F.count("x"), stable_mean("x"), F.var_pop("x"), F.min("x"), F.max("x"))
+        )
+        measured, medians = concurrently(df.sparkSession, moments.collect, lambda: exact_medians(rows, features))
+        fills = {name: median or 0.0 for name, median in medians.items()}
+        count, filled = 0, dict.fromkeys(features, Feature(0.0, 0.0, 0.0))
+        for number, count, *given in measured:
+            filled[features[number]] = _after_filling(count, fills[features[number]], *given)
+        return cls(fill_numbers(rows, fills), id_col, count, filled)
 
     def only(self, features: Sequence[str]) -> Points:
         """The same points with some of the features."""
@@ -56,16 +63,15 @@ class Points:
         """Every feature with mean 0 and population deviation 1; a constant feature becomes 0."""
         scaled = {
             name: F.expr(f"({quoted(name)} - {literal(mean)}) / {literal(std)}" if std else "0d")
-            for name, (mean, std) in self.features.items()
+            for name, (_, mean, std) in self.features.items()
         }
         return self.rows.withColumns(scaled)
 
 
-def _after_filling(measured: Row, fill: float, count: int) -> Feature:
-    present, mean, variance, low, high = measured
+def _after_filling(count: int, fill: float, present: int, mean: float, variance: float, low: float, high: float) -> Feature:
     if low == high:
-        return Feature(fill if low is None else low, 0.0)
+        return Feature(fill, fill, 0.0)
     given = present / count
     std = math.sqrt(given * variance + given * (1 - given) * (fill - mean) * (fill - mean))
     # The last digits of a deviation depend on row order and could reorder equally distant neighbours.
-    return Feature(mean + (1 - given) * (fill - mean), float(f"{std:.11e}") if math.isfinite(std) else 0.0)
+    return Feature(fill, mean + (1 - given) * (fill - mean), float(f"{std:.11e}") if math.isfinite(std) else 0.0)

@@ -1,111 +1,138 @@
 """Exact, linearly interpolated quantiles in bounded memory.
 
-Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here a mergeable sketch only says
-where to look, and the answer comes from counting the values around that place.
+Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here each scan counts the values in a
+bounded number of bins, and the next looks only into the bin that holds the wanted rank. The first bins are
+logarithmic and need no knowledge of the range; later ones are equally wide, and the last are single values. Only
+counts are shuffled. Two scans do for a million rows and four for 10^12, and no distribution needs more than six.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsift.functions.numeric import finite
-from oddsift.functions.text import literal, quoted
-from oddsift.operators.joins import lookup
-from oddsift.operators.ordering import running_totals
+from oddsift.functions.text import literal
+from oddsift.operators.joins import LookupTable, union_all
 
-LISTED_VALUES = 20_000
-_SKETCH_STEPS = 500
-_SKETCH_ACCURACY = 2_000
-_SKETCH_GRID = "array(" + ", ".join(f"{step / _SKETCH_STEPS}d" for step in range(_SKETCH_STEPS + 1)) + ")"
+BINS = 16_384
+_LOG_BIN = "nvl(signum(_value) * (floor(log2(abs(_value)) * 32) + 65536), 0d)"
 
 
-class _Bracket(NamedTuple):
-    """A range of a column that holds a wanted rank, and at most how many values lie strictly inside it."""
+class _Bin(NamedTuple):
+    """The smallest and largest of so many values. Without a size, all values of the column."""
 
-    column: str
     low: float = -math.inf
     high: float = math.inf
-    size: float = math.inf
+    size: int = 0
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], listed_values: int = LISTED_VALUES
+    df: DataFrame, columns: Sequence[str], fractions: Sequence[float], bins: int = BINS
 ) -> dict[str, list[float | None]]:
-    """The quantiles of each column's finite values; None where it has none.
-
-    Each scan narrows the range around every wanted rank more than a hundredfold, until it holds no more than
-    ``listed_values`` values. Nothing but aggregates is shuffled: two scans do for two million rows, five for 10^12.
-    """
-    values = df.select(*(finite(name).alias(name) for name in columns))
-    seen = _inspect(values, {_Bracket(name) for name in columns}, listed_values)
-    places = {
-        name: [Decimal(str(fraction)) * (seen[_Bracket(name)].inside - 1) for fraction in fractions]
-        for name in columns
-        if seen[_Bracket(name)].inside
-    }
-    searches: dict[tuple[str, int], _Bracket | float] = {
-        (name, rank): _Bracket(name)
-        for name in places
-        for place in places[name]
-        for rank in (math.floor(place), math.ceil(place))
-    }
-    while seen:
-        for (name, rank), bracket in searches.items():
-            if isinstance(bracket, _Bracket):
-                searches[name, rank] = _narrow(bracket, seen[bracket], rank, listed_values)
-        seen = _inspect(values, {found for found in searches.values() if isinstance(found, _Bracket)}, listed_values)
-
-    def interpolate(name: str, place: Decimal) -> float:
-        below, above = (Decimal(repr(searches[name, rank])) for rank in (math.floor(place), math.ceil(place)))
-        return float(below + (above - below) * (place % 1))
-
-    return {
-        name: [interpolate(name, place) for place in places[name]] if name in places else [None] * len(fractions)
-        for name in columns
-    }
+    """The quantiles of each column's finite values; None where it has none."""
+    found: dict[str, list[float | None]] = {name: [None] * len(fractions) for name in columns}
+    searches = {(name, i): (_Bin(), None) for name in columns for i in range(len(fractions))}
+    while searches:
+        counted = _count_within(df, sorted({(name, within) for (name, _), (within, _) in searches.items()}), bins)
+        for (name, i), (within, place) in list(searches.items()):
+            parts = sorted(counted[name, within])
+            if place is None:
+                place = Decimal(str(fractions[i])) * (sum(part.size for part in parts) - 1)
+            found[name][i], searches[name, i] = _locate(parts, place)
+        searches = {target: search for target, search in searches.items() if search}
+    return found
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     return {name: median for name, (median,) in exact_quantiles(df, columns, [0.5]).items()}
 
 
-def _inspect(values: DataFrame, brackets: set[_Bracket], listed_values: int) -> dict[_Bracket, Row]:
-    """In one scan, count the values up to and inside each bracket, and list or sketch those inside."""
-    aggregates = {}
-    for bracket in sorted(brackets):
-        value, low, high = quoted(bracket.column), literal(bracket.low), literal(bracket.high)
-        inside = f"if({value} > {low} AND {value} < {high}, {value}, NULL)"
-        if bracket.size <= listed_values:
-            marks = f"sort_array(collect_list({inside}))"
+def _count_within(df: DataFrame, ranges: list[tuple[str, _Bin]], bins: int) -> dict[tuple[str, _Bin], list[_Bin]]:
+    """In one scan, divide the given range of each column into finer bins."""
+    bounds = [
+        f"array({', '.join(literal(getattr(within, part)) for _, within in ranges)})[_range] AS _{part}"
+        for part in _Bin._fields
+    ]
+    values = df.select(F.posexplode(F.array(*(finite(name) for name, _ in ranges))).alias("_range", "_value"))
+    inside = values.selectExpr("*", *bounds).where("_value BETWEEN _low AND _high")
+    counted = defaultdict(list)
+    for number, *part in _binned(inside, ["_range"], f"if(_size = 0, {_LOG_BIN}, {_finer_bin(bins)})").collect():
+        counted[ranges[number]].append(_Bin(*part))
+    return counted
+
+
+def _locate(parts: list[_Bin], place: Decimal) -> tuple[float | None, tuple[_Bin, Decimal] | None]:
+    """The value at a zero-based, fractional place among the bins, or else the bin to look into and the place in it."""
+    for number, part in enumerate(parts):
+        if place >= part.size:
+            place -= part.size
+        elif place > part.size - 1:
+            below, above = Decimal(repr(part.high)), Decimal(repr(parts[number + 1].low))
+            return float(below + (above - below) * (place % 1)), None
+        elif place == part.size - 1:
+            return part.high, None
+        elif place == 0 or part.low == part.high:
+            return part.low, None
         else:
-            marks = f"percentile_approx({inside}, {_SKETCH_GRID}, {_SKETCH_ACCURACY})"
-        aggregates[bracket] = (
-            f"struct(count_if({value} <= {low}) AS before, count({inside}) AS inside, {marks} AS marks)"
-            f" AS bracket{len(aggregates)}"
+            return None, (part, place)
+    return None, None
+
+
+def grouped_quantiles(
+    df: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float], bins: int = BINS
+) -> DataFrame:
+    """One row per non-null key that has a finite value, with one named column per fraction.
+
+    The number of groups is open, so the searches stay in a table. A window only ever holds one group's bins.
+    """
+    values = df.select(*keys, finite(column).alias("_value")).dropna()
+    search = [*keys, "_target"]
+    each_target = F.explode(F.lit(list(range(len(fractions)))))
+    fraction = F.expr(f"cast(array({', '.join(map(str, fractions.values()))})[_target] AS decimal(12, 11))")
+    total = F.sum("_size").over(Window.partitionBy(*search))
+    parts = _binned(values, keys, _LOG_BIN).withColumn("_target", each_target).withColumn("_place", fraction * (total - 1))
+    settled = []
+    while True:
+        searches = LookupTable.store(_locate_each(parts, search), open=F.expr("count_if(_quantile IS NULL)"))
+        settled.append(searches.table.where("_quantile IS NOT NULL"))
+        if not searches.measured["open"]:
+            break
+        inside = searches.attach(values.withColumn("_target", each_target), search)
+        inside = inside.where("_quantile IS NULL AND _value BETWEEN _low AND _high")
+        parts = _binned(inside, [*search, "_place"], _finer_bin(bins))
+    named = (F.expr(f"max(if(_target = {i}, _quantile, NULL))").alias(name) for i, name in enumerate(fractions))
+    return union_all(settled).groupBy(*keys).agg(*named)
+
+
+def _locate_each(parts: DataFrame, search: Sequence[str]) -> DataFrame:
+    """Per search, the ``_quantile`` if it lies between two bins or in a bin of one value, else the bin to look into."""
+    before = F.sum("_size").over(Window.partitionBy(*search).orderBy("_low")) - F.col("_size")
+    between = "min(_high) + (max(_low) - min(_high)) * double(max(_place) % 1)"
+    return (
+        parts.withColumn("_place", (F.col("_place") - before).cast("decimal(30, 11)"))
+        .where("_place > -1 AND _place < _size")
+        .groupBy(*search)
+        .agg(
+            F.expr(f"CASE WHEN count(*) = 2 THEN {between} WHEN min(_low) = max(_high) THEN min(_low) END AS _quantile"),
+            *(F.max(name).alias(name) for name in ("_place", "_low", "_high", "_size")),
         )
-    return dict(zip(aggregates, values.selectExpr(*aggregates.values()).first())) if aggregates else {}
+    )
+
+
+def _finer_bin(bins: int) -> str:
+    return f"if(_size <= {bins}, _value, floor((_value - _low) / (_high - _low) * {bins}))"
 
 
-def _narrow(bracket: _Bracket, seen: Row, rank: int, listed_values: int) -> _Bracket | float:
-    """The value at a zero-based rank if what was seen settles it, otherwise a narrower bracket."""
-    offset = rank - seen.before
-    if offset < 0:
-        return bracket.low
-    if offset >= seen.inside:
-        return bracket.high
-    if bracket.size <= listed_values:
-        return seen.marks[offset]
-    # One step of the grid to spare on either side is four times the sketch's error bound.
-    first = max(0, (offset - 1) * _SKETCH_STEPS // seen.inside - 1)
-    last = min(_SKETCH_STEPS, (offset + 2) * _SKETCH_STEPS // seen.inside + 2)
-    low, high = seen.marks[first], seen.marks[last]
-    return low if low == high else _Bracket(bracket.column, low, high, seen.inside * (last - first + 1) / _SKETCH_STEPS)
+def _binned(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
+    extent = ("min(_value) AS _low", "max(_value) AS _high", "count(*) AS _size")
+    return values.groupBy(*keys, F.expr(f"{bin_of_value} AS _bin")).agg(*map(F.expr, extent)).drop("_bin")
 
 
 def tukey_fences(q1: float | None, q3: float | None, reach: float = 1.5) -> tuple[float | None, float | None]:
@@ -118,38 +145,3 @@ def tukey_fences(q1: float | None, q3: float | None, reach: float = 1.5) -> tupl
     low, high = Decimal(repr(q1)), Decimal(repr(q3))
     margin = Decimal(repr(reach)) * (high - low)
     return float(low - margin), float(high + margin)
-
-
-def grouped_quantiles(df: DataFrame, keys: Sequence[str], column: str, fractions: Mapping[str, float]) -> DataFrame:
-    """One row per non-null key that has a finite value, with one named column per fraction.
-
-    Values are clamped to the narrow range in which a sketch places the quantile. That leaves the quantile as it
-    is and lets nearly all rows merge before the shuffle; the rest are ranked across tasks.
-    """
-    values = df.select(*keys, finite(column).alias("_value")).dropna()
-    margin = 4 / _SKETCH_ACCURACY
-    edges = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions.values() for side in (-margin, margin)]
-    sketches = values.groupBy(*keys).agg(
-        F.count("*").alias("_size"), F.percentile_approx("_value", edges, _SKETCH_ACCURACY).alias("_edges")
-    )
-    # In a small group the margin is less than the two ranks that interpolation needs, so it is not clamped.
-    targets = ", ".join(
-        f"struct({i} AS _target, cast({fraction} AS decimal(12, 11)) * (_size - 1) AS _place,"
-        f" if(_size < {_SKETCH_ACCURACY}, _value, least(greatest(_value, _edges[{2 * i}]), _edges[{2 * i + 1}]))"
-        " AS _value)"
-        for i, fraction in enumerate(fractions.values())
-    )
-    counts = (
-        lookup(values, sketches, keys)
-        .select(*keys, F.expr(f"inline(array({targets}))"))
-        .groupBy(*keys, "_target", "_place", "_value")
-        .agg(F.count("*").alias("_rows"))
-    )
-    ranked = running_totals(counts, {"_through": "_rows"}, ["_value"], by=[*keys, "_target"])
-    around = ranked.where("_through > floor(_place) AND _through - _rows <= ceil(_place)")
-
-    def interpolated(i: int) -> str:
-        value, part = f"if(_target = {i}, _value, NULL)", f"if(_target = {i}, double(_place % 1), NULL)"
-        return f"min({value}) + (max({value}) - min({value})) * min({part})"
-
-    return around.groupBy(*keys).agg(*(F.expr(interpolated(i)).alias(name) for i, name in enumerate(fractions)))

@@ -11,10 +11,9 @@ from oddsift.functions.numeric import finite
 from oddsift.functions.text import literal, quoted
 from oddsift.operators.forest import Forest, grow_trees, score_points
 from oddsift.operators.joins import lookup, stack
-from oddsift.operators.lof import factors_from_neighbors
-from oddsift.operators.neighbors import neighbor_lists
+from oddsift.operators.lof import outlier_factors
+from oddsift.operators.neighbors import Neighborhoods
 from oddsift.operators.points import Points
-from oddsift.operators.quantiles import exact_medians
 from oddsift.operators.thresholds import cutoff, with_flag_and_score
 from oddsift.plans import detection
 from oddsift.plans.scenario import Scenario
@@ -52,10 +51,9 @@ def _forest_effects(points: Points, scenario: Scenario) -> DataFrame:
     """How far the forest's score falls when one feature takes the table's median."""
     forest = Forest.load(grow_trees(points, scenario.forest))
     flagged = with_flag_and_score(score_points(points, forest), "raw_score", "iso", scenario.contamination)
-    medians = exact_medians(points.rows, list(points.features))
     trials = ", ".join(
         f"struct({literal(name)} AS feature, {quoted(name)} AS feature_value, {literal(median)} AS typical_value)"
-        for name, median in medians.items()
+        for name, (median, *_) in points.features.items()
     )
     altered = [F.expr(f"if(feature = {literal(name)}, typical_value, {quoted(name)})") for name in points.features]
     fall = F.greatest(F.col("raw_score") - forest.score(altered).raw_score, F.lit(0.0))
@@ -69,22 +67,22 @@ def _forest_effects(points: Points, scenario: Scenario) -> DataFrame:
 
 def _neighborhood_effects(points: Points, scenario: Scenario) -> DataFrame:
     """Each feature's part in the squared distance from the row to the centre of its neighbours."""
-    lists = neighbor_lists(points, scenario.search)
-    factors = materialize(factors_from_neighbors(points, lists))
+    neighborhoods = Neighborhoods(points, scenario.search)
+    factors = materialize(outlier_factors(neighborhoods))
     flagged = with_flag_and_score(factors, "lof", "lof", scenario.contamination).where("lof_flag")
-    axes = [f"x{i}" for i in range(len(points.features))]
+    axes = neighborhoods.rows.columns[1:]
     parts = ", ".join(
         f"struct({literal(name)} AS feature, {axis} AS feature_value, centre_{axis} AS typical_value,"
         f" nvl(pow(try_divide({axis} - centre_{axis}, {literal(feature.std)}), 2), 0d) AS effect)"
         for axis, (name, feature) in zip(axes, points.features.items())
     )
     return (
-        flagged.selectExpr(f"{quoted(points.id_col)} AS id", "lof_score AS detector_score")
-        .join(lists, "id")
-        .selectExpr("id", "detector_score", *axes, "explode(neighbors.neighbor) AS neighbor")
-        .join(lists.selectExpr("id AS neighbor", *(f"{axis} AS near_{axis}" for axis in axes)), "neighbor")
-        .groupBy("id", "detector_score", *axes)
-        .agg(*(F.expr(f"avg(near_{axis}) AS centre_{axis}") for axis in axes))
+        flagged.selectExpr("id", "lof_score AS detector_score")
+        .join(neighborhoods.graph(), "id")
+        .join(neighborhoods.rows.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+        .groupBy("id", "detector_score")
+        .agg(*(F.expr(f"avg({axis}) AS centre_{axis}") for axis in axes))
+        .join(neighborhoods.rows, "id")
         .selectExpr(f"id AS {quoted(points.id_col)}", "detector_score", f"inline(array({parts}))")
     )
 
