@@ -18,6 +18,8 @@ class Output:
         self.dashboard = self._folder("dashboard", "dashboard")
         self.feed = self._folder("feed", "quarantine")
         self.models = self._folder("models", "train-forest")
+        self.streams = self._folder("streams", "stream")
+        self.queries = self._folder("queries", "query")
 
     def _folder(self, name: str, written_by: str) -> TableFolder:
         return TableFolder(self.spark, files.join(self.path, name), written_by)
