@@ -1,7 +1,8 @@
-"""What the queries return, stated a second time as plain DuckDB SQL over the source tables.
+"""What the queries return, stated a second time as plain DuckDB SQL. The tests compare each query with its statement.
 
-The statements favour the obvious definition over speed, and the tests compare each query with its statement.
-One statement uses another as a subquery by writing ``${name}``.
+The statements favour the obvious definition over speed. One uses another by writing ``${name}``. Those in this
+folder read only source tables. SQL cannot grow the forest, so those in ``given_scores`` also read the results of
+the queries in ``SCORE_TABLES``.
 """
 
 from __future__ import annotations
@@ -9,11 +10,17 @@ from __future__ import annotations
 from importlib import resources
 from string import Template
 
+SCORE_TABLES = ("claims_scoring", "scenario_insurance", "scenario_payments", "scenario_funds")
 
-def names() -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+
+def names(given_scores: bool = False) -> list[str]:
+    return sorted(file.name.removesuffix(".sql") for file in _folder(given_scores).iterdir() if file.name.endswith(".sql"))
 
 
 def statement(name: str) -> str:
-    template = Template(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    template = Template(_folder(name not in names()).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
     return template.substitute({used: f"(\n{statement(used)})" for used in template.get_identifiers()})
+
+
+def _folder(given_scores: bool):
+    return resources.files(__name__) / "given_scores" if given_scores else resources.files(__name__)
