@@ -94,7 +94,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     stream.add_argument("--since", help="for alerts: the date at which history ends and scoring starts")
-    stream.add_argument("--compact", action="store_true", help="first fold the stored tables' versions into one")
 
     query = command("query", _query, "write the result of one ready-made analysis as Parquet")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
@@ -141,10 +140,7 @@ def _score_forest(args: argparse.Namespace, output: Output) -> None:
 
 
 def _stream(args: argparse.Namespace, output: Output) -> None:
-    job = _stream_job(args, output)
-    if args.compact:
-        job.compact()
-    job.start(args.inbox, args.every, args.files_per_batch).awaitTermination()
+    _stream_job(args, output).start(args.inbox, args.every, args.files_per_batch).awaitTermination()
 
 
 def _stream_job(args: argparse.Namespace, output: Output) -> StreamJob:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsift.errors import JobError
-from oddsift.functions.temporal import moment
 from oddsift.jobs.layout import Output
 from oddsift.operators.zscore import Z_THRESHOLD
 from oddsift.plans.transactions import distinct_records
+from oddsift.sources.scratch import materialize_observed, temporary_tables
 from oddsift.sources.versioned import VersionedTable
 
 _COLUMNS = "load_month string, merchant_category string, n bigint, mean double, squares double, low double, high double"
@@ -21,45 +18,57 @@ class CategoryBaselines:
     """The count, mean and summed squared deviations of each category as of every load."""
 
     def __init__(self, output: Output):
-        self.table = VersionedTable(output.spark, output.models.table_path("category_baselines"), _COLUMNS)
+        self.table = VersionedTable(output.models.subfolder("category_baselines"), _COLUMNS)
 
     def catch_up(self, payments: DataFrame) -> None:
-        """Apply, in order, each month of ``posted_at`` that has not been applied. Months must be complete."""
-        months = payments.select(F.trunc(F.col("posted_at").cast("date"), "month")).distinct().collect()
-        for (month,) in sorted(months):
-            start = moment(month.isoformat())
-            load = payments.where((F.col("posted_at") >= start) & (F.col("posted_at") < start + F.expr("INTERVAL 1 MONTH")))
-            self.apply_load(load, month)
+        """Merge in, one by one, the loads after the last finished one. A load is a complete month of ``posted_at``.
 
-    def apply_load(self, load: DataFrame, month: date) -> None:
-        """Merge one load into the latest baselines (Chan, Golub and LeVeque, 1979). An applied load is left alone."""
-        version, applied = month.year * 100 + month.month, self.table.versions()
-        if version in applied:
-            return
-        latest = max(applied, default=0)
-        if version < latest:
-            raise JobError(f"the load of {_label(version)} comes after that of {_label(latest)}: loads must be in order")
-        columns = ("transaction_id", "merchant_category", "transaction_amount")
-        news = (
-            distinct_records(load.select(*columns), "transaction_amount")
-            .dropna()
-            .groupBy("merchant_category")
+        ``payments`` need only hold the new loads. Any others are passed over, so applying one twice changes nothing.
+        """
+        loads = payments.selectExpr(
+            "year(posted_at) * 100 + month(posted_at) AS load",
+            *("transaction_id", "merchant_category", "transaction_amount"),
+        )
+        moments = (
+            distinct_records(loads.where(F.col("load") > self._latest()), "transaction_amount")
+            .groupBy("load", "merchant_category")
             .agg(
-                F.expr("count(*) AS new_n"),
+                F.expr("count(transaction_amount) AS new_n"),
                 F.expr("avg(transaction_amount) AS new_mean"),
-                F.expr("count(*) * var_pop(transaction_amount) AS new_squares"),
+                F.expr("count(transaction_amount) * var_pop(transaction_amount) AS new_squares"),
                 F.expr("min(transaction_amount) AS new_low"),
                 F.expr("max(transaction_amount) AS new_high"),
             )
         )
+        with temporary_tables(payments.sparkSession):
+            moments, found = materialize_observed(moments, loads=F.collect_set("load"))
+            for load in sorted(found["loads"]):
+                self._merge(moments.where(f"load = {load} AND merchant_category IS NOT NULL AND new_n > 0"), load)
+
+    def history(self) -> DataFrame:
+        """Every category's baseline as of every load, with the amount above which the z-score flags."""
+        return self.table.read().selectExpr(
+            "load_month",
+            "merchant_category",
+            "n AS amount_count",
+            "mean AS mean_amount",
+            "sqrt(try_divide(if(low = high, 0d, squares), n - 1)) AS std_amount",
+            f"mean_amount + {Z_THRESHOLD} * std_amount AS upper_threshold",
+        )
+
+    def _latest(self) -> int:
+        return max(self.table.versions(), default=0)
+
+    def _merge(self, news: DataFrame, load: int) -> None:
+        """Combine a load's moments with the latest baselines (Chan, Golub and LeVeque, 1979)."""
         merged = (
             self.table.read()
-            .where(F.col("load_month") == _label(latest))
+            .where(F.col("load_month") == _label(self._latest()))
             .join(news, "merchant_category", "full")
             .fillna(0, ["n", "mean", "squares", "new_n", "new_mean", "new_squares"])
             .selectExpr("*", "new_n / (n + new_n) AS weight", "new_mean - mean AS shift")
             .selectExpr(
-                f"'{_label(version)}' AS load_month",
+                f"'{_label(load)}' AS load_month",
                 "merchant_category",
                 "n + new_n AS n",
                 "mean + weight * shift AS mean",
@@ -68,19 +77,8 @@ class CategoryBaselines:
                 "greatest(high, new_high) AS high",
             )
         )
-        self.table.write_changes(merged, version)
-
-    def history(self) -> DataFrame:
-        """Every category's baseline as of every load, with the amount above which the z-score flags."""
-        return self.table.read().selectExpr(
-            "load_month",
-            "merchant_category",
-            "n AS amount_count",
-            "mean AS mean_amount",
-            "sqrt(try_divide(if(low = high, 0d, squares), n - 1)) AS std_amount",
-            f"mean_amount + {Z_THRESHOLD} * std_amount AS upper_threshold",
-        )
+        self.table.write_changes(merged, load)
 
 
-def _label(version: int) -> str:
-    return f"{version // 100:04d}-{version % 100:02d}"
+def _label(load: int) -> str:
+    return f"{load // 100:04d}-{load % 100:02d}"

@@ -36,7 +36,7 @@ def quarantine_feed(sources: str, output: Output) -> SortedFeed:
 
 
 def stored_register(output: Output) -> VersionedTable:
-    return VersionedTable(output.spark, output.feed.table_path("register"), feed.REGISTER_COLUMNS, ["transaction_id"])
+    return VersionedTable(output.feed.subfolder("register"), feed.REGISTER_COLUMNS, ["transaction_id"])
 
 
 def upsert_feed(sources: str, output: Output) -> DataFrame:

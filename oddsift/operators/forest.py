@@ -79,8 +79,8 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> tuple[np.ndar
             path_length[(node << (height - depth)) - 2**height] = length / average_path_length(len(sample))
             continue
         axis[node] = varying[int(random.random() * len(varying))]
-        values = rows[:, axis[node]]
-        cut[node] = random.uniform(values.min(), values.max())
+        values, share = rows[:, axis[node]], random.random()
+        cut[node] = (1 - share) * values.min() + share * values.max()
         above = values > cut[node]
         pending += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
     return axis, cut, path_length

@@ -75,19 +75,23 @@ def touched_leaves(tree: Tree, centres: np.ndarray, radius: np.ndarray | None) -
 
 
 class PointIndex:
-    """A bounded set of points, with a distance that multiplies the difference along each axis by its ``scale``."""
+    """A bounded set of points, with a distance that multiplies the difference along each axis by its ``scale``.
 
-    def __init__(self, points: np.ndarray, scale: np.ndarray):
-        self.points, self.scale, self.scaled = points, scale, points * scale
-        self.tree, self.blocks = split_space(self.scaled, _BLOCK_POINTS, _BLOCK_POINTS // 8)
+    A search only opens the blocks of points within ``reach`` times a query's radius, so it is exact for reach 1.
+    """
+
+    def __init__(self, points: np.ndarray, scale: np.ndarray, reach: float = 1.0):
+        self.points, self.scale, self.scaled, self.reach = points, scale, points * scale, reach
+        self.tree, leaves = split_space(self.scaled, _BLOCK_POINTS, _BLOCK_POINTS // 4)
+        self.blocks = [_Block(self.scaled, positions) for positions in leaves]
 
     def block_radius(self, count: int) -> np.ndarray:
         """For each point, a first, generous distance within which ``count`` points lie, itself included."""
         squared = np.full(len(self.points), np.inf)
         for block in self.blocks:
-            if len(block) >= count:
-                rough, error = _rough_squares(self.scaled[block], self.scaled[block])
-                squared[block] = np.partition(rough, count - 1, axis=1)[:, count - 1] + error
+            if len(block.positions) >= count:
+                rough, error = block.rough_squares(self.scaled[block.positions])
+                squared[block.positions] = np.partition(rough, count - 1, axis=1)[:, count - 1] + error
         return np.sqrt(squared)
 
     def candidates(self, queries: np.ndarray, radius: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
@@ -98,15 +102,17 @@ class PointIndex:
         scaled, limit = queries * self.scale, radius**2
         best = np.full((len(queries), count), np.inf)
         found = []
-        for leaf, asking in touched_leaves(self.tree, scaled, radius):
+        for leaf, asking in touched_leaves(self.tree, scaled, self.reach * radius):
             block = self.blocks[leaf]
-            rough, error = _rough_squares(scaled[asking], self.scaled[block])
-            close = np.flatnonzero(rough.min(axis=1) <= limit[asking] + error)
+            asking = asking[block.is_within(scaled[asking], self.reach * np.sqrt(limit[asking]))]
+            rough, error = block.rough_squares(scaled[asking])
+            close = np.flatnonzero((rough <= (limit[asking] + error)[:, None]).any(axis=1))
             asking, rough, error = asking[close], rough[close], error[close, None]
-            best[asking] = np.partition(np.hstack([best[asking], rough + error]), count - 1, axis=1)[:, :count]
+            smallest = np.partition(rough, min(count, rough.shape[1]) - 1, axis=1)[:, :count] + error
+            best[asking] = np.sort(np.hstack([best[asking], smallest]), axis=1)[:, :count]
             limit[asking] = np.minimum(limit[asking], best[asking, -1])
-            row, column = np.divmod(np.flatnonzero(rough <= limit[asking, None] + error), len(block))
-            found.append((asking[row], block[column], rough[row, column] - error[row, 0]))
+            row, column = np.divmod(np.flatnonzero(rough <= limit[asking, None] + error), rough.shape[1])
+            found.append((asking[row], block.positions[column], rough[row, column] - error[row, 0]))
         query, point, at_least = map(np.concatenate, zip(*found))
         within = at_least <= limit[query]
         return query[within], point[within], np.sqrt(limit)
@@ -118,8 +124,10 @@ class PointIndex:
         """
         query, point, _ = self.candidates(queries, radius, count)
         query, point = np.divmod(np.sort(query * len(self.points) + point), len(self.points))
-        distance = np.sqrt((((queries[query] - self.points[point]) * self.scale) ** 2).sum(axis=1))
-        order = np.lexsort((distance, query))
+        axes = zip(queries.T.copy(), self.points.T.copy(), self.scale)
+        distance = np.sqrt(sum(((asked[query] - held[point]) * scale) ** 2 for asked, held, scale in axes))
+        # Complex numbers sort by their real part first, and in one pass over the nearly sorted pairs.
+        order = np.argsort(query + 1j * distance, kind="stable")
         return query, point[order], distance[order]
 
 
@@ -128,10 +136,28 @@ def place_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
-def _rough_squares(queries: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances as one matrix product, and for each query a bound on their rounding error."""
-    a, b = queries - block[0], block - block[0]
-    a_norm, b_norm = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
-    rough = np.column_stack([a, a_norm, np.ones(len(a))]) @ np.column_stack([-2 * b, np.ones(len(b)), b_norm]).T
-    span = a_norm + b_norm.max()
-    return rough, 1e-13 * (span + np.sqrt(span) * np.abs(block[0]).max())
+class _Block:
+    """The points of one leaf, laid out so that their distances to many queries are a single matrix product."""
+
+    def __init__(self, points: np.ndarray, positions: np.ndarray):
+        own = points[positions]
+        self.positions, self.origin, self.low, self.high = positions, own[0], own.min(axis=0), own.max(axis=0)
+        norms = _squared_norms(own - self.origin)
+        self.terms = np.column_stack([-2 * (own - self.origin), np.ones(len(own)), norms]).T.copy()
+        self.extent, self.magnitude = norms.max(), np.abs(own).max()
+
+    def is_within(self, queries: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Whether each query's radius reaches the block's bounding box."""
+        gap = np.sqrt(_squared_norms(queries - np.minimum(np.maximum(queries, self.low), self.high)))
+        return gap <= radius + 1e-13 * (gap + self.magnitude)
+
+    def rough_squares(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances, and for each query a bound on their rounding error."""
+        norms = _squared_norms(queries - self.origin)
+        rough = np.column_stack([queries - self.origin, norms, np.ones(len(queries))]) @ self.terms
+        span = norms + self.extent
+        return rough, 1e-13 * (span + np.sqrt(span) * self.magnitude)
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

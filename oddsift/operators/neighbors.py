@@ -36,9 +36,10 @@ _MIN_CELLS, _MIN_CELL_POINTS = 8, 1_000
 class NeighborSearch:
     """How neighbours are searched.
 
-    With ``reach`` 1 the search is exact. Below 1, a point only visits the cells within that share of its radius,
-    which saves most visits when there are many features. ``cell_points`` is the size of a task's cell and
-    ``fan_out`` the most parts that one level of cells cuts a region into.
+    With ``reach`` 1 the search is exact. Below 1, a point only visits the cells within that share of its radius.
+    That saves most visits when there are many features, and loses little: what its cell borrows for other members
+    serves it too. ``cell_points`` is the size of a task's cell and ``fan_out`` the most parts that one level of cells
+    cuts a region into.
     """
 
     neighbors: int = 20
@@ -48,7 +49,7 @@ class NeighborSearch:
 
 
 EXACT = NeighborSearch()
-APPROXIMATE = NeighborSearch(reach=0.5)
+APPROXIMATE = NeighborSearch(reach=0.25)
 
 
 class Surroundings(NamedTuple):
@@ -70,7 +71,7 @@ class Neighborhoods:
         cell_points = min(search.cell_points, max(_MIN_CELL_POINTS, points.count / _MIN_CELLS))
         cells = max(1, math.ceil(points.count / cell_points))
         self.cells = Cells(self.rows, space, points.count, cells, self.count + 1, search.fan_out)
-        steps = _CellSteps(space, self.count, guest_limit=4 * search.cell_points)
+        steps = _CellSteps(space, self.count, search.reach, guest_limit=4 * search.cell_points)
 
         searched = first_per_key(self.rows.where(F.lit(points.count > 1)), axes, ["id"], self.count + 1)
         point = f"{ddl(self.rows.schema)}, radius double, home long"
@@ -161,17 +162,18 @@ class _CellSteps(NamedTuple):
 
     space: Space
     count: int
+    reach: float
     guest_limit: int
 
     def measure(self, members: pa.Table) -> pa.Table:
-        index = self._index(members)
+        index = self._index(members, self.reach)
         *_, radius = index.candidates(index.points, index.block_radius(self.count + 1), self.count + 1)
         point = members.select(["id", *self.space.axes])
         return point.append_column("radius", pa.array(radius)).append_column("home", members["cell"])
 
     def lend(self, members: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield members
-        index, lent = self._index(members), np.arange(0)
+        index, lent = self._index(members, self.reach), np.arange(0)
         for batch in visitors:
             visitor, member, _ = index.candidates(self.space.matrix(batch), batch["radius"].to_numpy(), self.count)
             loans = np.setdiff1d(batch["home"].to_numpy()[visitor] * len(members) + member, lent)
@@ -197,14 +199,15 @@ class _CellSteps(NamedTuple):
         known = known.sort_by("id")
         index, needed = self._index(known), _is_member(known)
         members = np.flatnonzero(needed)
-        query, point, distance = index.nearest(index.points[members], known["radius"].to_numpy()[members], self.count + 1)
+        radius = known["radius"].to_numpy()
+        query, point, distance = index.nearest(index.points[members], radius[members], self.count + 1)
         others = np.flatnonzero(members[query] != point)
         others = others[place_in_run(query[others]) < self.count]
         needed[point[others]] = True
         return known.filter(needed), np.cumsum(needed)[point[others]] - 1, distance[others]
 
-    def _index(self, rows: pa.Table) -> PointIndex:
-        return PointIndex(self.space.matrix(rows), self.space.scale)
+    def _index(self, rows: pa.Table, reach: float = 1.0) -> PointIndex:
+        return PointIndex(self.space.matrix(rows), self.space.scale, reach)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

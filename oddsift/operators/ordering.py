@@ -28,6 +28,7 @@ def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: S
     within = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sliced = materialize(
         df.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(shuffle_partitions(df.sparkSession), "_slice")
         .withColumns({name: F.expr(f"sum({value})").over(within) for name, value in totals.items()})

@@ -23,7 +23,7 @@ def group_baselines(df: DataFrame, amount: str, groups: Sequence[str]) -> DataFr
 
 def zscore(amount: str) -> Column:
     """The z-score against the baseline columns of the same row; 0 wherever it is undefined."""
-    return F.coalesce(F.try_divide(finite(amount) - F.col("mean_amount"), F.col("std_amount")), F.lit(0.0))
+    return F.coalesce(F.try_divide(finite(amount) - finite("mean_amount"), finite("std_amount")), F.lit(0.0))
 
 
 def with_zscore(df: DataFrame, amount: str, groups: Sequence[str], name: str = "zscore") -> DataFrame:

@@ -10,6 +10,7 @@ from oddsift.operators.graph import connected_components
 from oddsift.operators.joins import lookup
 from oddsift.operators.quantiles import exact_quantiles, grouped_quantiles, tukey_fences
 from oddsift.operators.zscore import Z_THRESHOLD, with_zscore
+from oddsift.plans.claims import APPROVED
 from oddsift.plans.profile import measures
 from oddsift.sources.scratch import materialize, materialize_observed
 
@@ -101,6 +102,34 @@ def claim_timing_flags(claims: DataFrame) -> DataFrame:
     )
 
 
+def repeated_claims(claims: DataFrame) -> DataFrame:
+    """Each claim that repeats an earlier one's policy, loss date and amount under a new id, with that first entry.
+
+    ``approved_again`` marks those that were approved although an earlier entry already was.
+    """
+    same_loss = ["policy_number", "loss_dt", "claim_amount"]
+    entries = claims.selectExpr(
+        *same_loss, f"{APPROVED} AS approved", "struct(txn_date_time, transaction_id, agent_id) AS entry"
+    )
+    losses = entries.groupBy(*same_loss).agg(
+        F.expr("count(*) AS entries"),
+        F.expr("min(entry) AS original"),
+        F.expr("min(entry) FILTER (WHERE approved) AS first_approved"),
+    )
+    return (
+        lookup(entries, losses.where("entries > 1"), same_loss)
+        .where("entry > original")
+        .selectExpr(
+            "entry.transaction_id",
+            "original.transaction_id AS original_id",
+            *same_loss,
+            "datediff(date(entry.txn_date_time), date(original.txn_date_time)) AS days_after_original",
+            "entry.agent_id != original.agent_id AS other_agent",
+            "approved AND entry > first_approved AS approved_again",
+        )
+    )
+
+
 def seasonal_zscore(settlements: DataFrame) -> DataFrame:
     """Each distinct settlement against its instrument all year and in its calendar month, and which view flags it."""
     rows = settlements.withColumn("season", F.month("trade_date"))

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oddsift.functions.temporal import moment
 from oddsift.jobs.importing import publish_unchecked
 from oddsift.jobs.scenarios import LABELLED, compare_scenarios, cross_check, run_domain
 from oddsift.jobs.scoring import score_claims
 from oddsift.operators import evaluation
 from oddsift.operators.joins import stack, union_all
-from oddsift.plans import claim_scores, detection, planted, transactions
-from oddsift.plans.domains import CLAIMS, PAYMENTS, TRANSFERS
+from oddsift.plans import claim_scores, detection, monitoring, planted, transactions
+from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import Scenario
-from oddsift.queries.inputs import fresh_output, model_rows, per_scenario, rule_rows, scored_claims
+from oddsift.queries.inputs import (
+    SETTLEMENT_HISTORY_END,
+    fresh_output,
+    model_rows,
+    per_scenario,
+    rule_rows,
+    scored_claims,
+)
 from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize
 from oddsift.sources.tables import read_source
@@ -99,6 +108,23 @@ def reconcile_metrics(spark: SparkSession, sources: str) -> DataFrame:
     return cross_check(generic.metrics, output)
 
 
+def ratio_rule_calibration(spark: SparkSession, sources: str) -> DataFrame:
+    """Per insurance type, the claim-to-premium limit that would fire on five percent, beside the fixed limit's rate."""
+    ratio_rule, _ = CLAIMS.rules
+    return monitoring.calibrated_limits(rule_rows(spark, sources, CLAIMS), CLAIMS, ratio_rule, "claim_to_premium_ratio")
+
+
+def detector_overlap(spark: SparkSession, sources: str) -> DataFrame:
+    """Payments and true anomalies per combination of detector flags, to see what each detector alone catches."""
+    return monitoring.detector_overlap(detection.score(model_rows(spark, sources, PAYMENTS), PAYMENTS), PAYMENTS)
+
+
+def settlement_drift(spark: SparkSession, sources: str) -> DataFrame:
+    """How far each settlement feature has moved since the training period, to tell when models are due for a refit."""
+    is_past = F.col("trade_date") < moment(SETTLEMENT_HISTORY_END)
+    return monitoring.feature_drift(model_rows(spark, sources, FUNDS), FUNDS.lof_features, is_past)
+
+
 def _verdicts(rows: DataFrame, scenario: Scenario, *keep: str) -> DataFrame:
     """All five methods' flags and scores, with only the label and the ``keep`` columns of the input."""
     unused = [name for name in rows.columns if name not in (scenario.label_col, *keep)]

@@ -26,6 +26,11 @@ def claim_timing_flags(spark: SparkSession, sources: str) -> DataFrame:
     return investigations.claim_timing_flags(measured_claims(spark, sources))
 
 
+def repeated_claims(spark: SparkSession, sources: str) -> DataFrame:
+    """Claims entered again under a new id, each with its first entry and whether the loss was approved twice."""
+    return investigations.repeated_claims(read_source(spark, sources, "insurance_claims"))
+
+
 def seasonal_zscore(spark: SparkSession, sources: str) -> DataFrame:
     """Settlements against their own season, showing what the all-year z-score misses or flags wrongly."""
     columns = ("settlement_id", "instrument_type", "trade_date", "settlement_amount")

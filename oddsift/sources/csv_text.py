@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from oddsift.errors import MissingInputError
 from oddsift.functions.text import literal
-from oddsift.session import shuffle_partitions
 from oddsift.sources import files
 
 # Possessive repeats never backtrack, so these run in linear time and constant stack on cells of any length.
@@ -46,7 +45,7 @@ def csv_records(texts: DataFrame, file_col: str, text_col: str, columns: Sequenc
         .withColumn("_at", F.expr(f"transform(array({wanted}), name -> int(array_position(_header, name)) - 1)"))
         .select(file_col, "_at", F.posexplode("_lines").alias("_line_no", "_line"))
         .where("_line_no > 0")
-        .repartition(shuffle_partitions(texts.sparkSession), file_col, "_line_no")
+        .repartition(file_col, "_line_no")
         .withColumn("_cells", F.explode(F.array(_cells(F.col("_line")))))
         .select(file_col, *(F.expr(f"get(_cells, _at[{i}])").alias(name) for i, name in enumerate(columns)))
     )

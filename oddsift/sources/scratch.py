@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from oddsift.errors import JobError
 from oddsift.sources import files
 
+# Intermediate tables hold mostly ids and doubles, which dictionaries do not shrink, and nobody waits for their marker.
+_QUICK_WRITE = {"parquet.enable.dictionary": "false", files.MARK_COMPLETE: "false"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -35,7 +38,7 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``df`` once and return the stored table. A given ``path`` must not exist yet."""
     spark = df.sparkSession
     path = path or new_folder(spark)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    df.write.options(**_QUICK_WRITE).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

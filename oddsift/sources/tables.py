@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from oddsift.errors import MissingInputError
+from oddsift.errors import JobError, MissingInputError
 from oddsift.sources import files
 from oddsift.sources.schemas import SOURCE_TABLES
 from oddsift.sources.scratch import materialize
@@ -31,7 +31,9 @@ def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if files.exists(spark, parquet):
         return spark.read.schema(schema).parquet(parquet)
     if files.exists(spark, csv):
-        typed = materialize(apply_schema(read_csv(spark, csv), schema))
+        # A cell may hold line breaks, so a file cannot be split. A few large ones are shared out once read.
+        text, cores = read_csv(spark, csv), spark.sparkContext.defaultParallelism
+        typed = materialize(apply_schema(text.repartition(cores) if len(text.inputFiles()) < cores else text, schema))
         report_failed_cells(typed, table)
         return typed.drop("failed_columns")
     raise MissingInputError(f"source table {table} is missing: there is no {table}.parquet or {table}.csv in {folder}")
@@ -68,12 +70,12 @@ class TableFolder:
 
     def write_parquet(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` and return the stored table."""
-        df.write.parquet(self.table_path(name), mode="overwrite", compression="snappy")
+        self._writer(name, df).parquet(self.table_path(name), compression="snappy")
         return self.spark.read.schema(df.schema).parquet(self.table_path(name))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` with a header and nulls as empty cells, and return the stored table."""
-        df.write.options(lineSep="\n", **_CSV).csv(self.table_path(name), mode="overwrite")
+        self._writer(name, df).options(lineSep="\n", **_CSV).csv(self.table_path(name))
         return self.read_csv(name, df.schema)
 
     def read_parquet(self, name: str) -> DataFrame:
@@ -89,6 +91,13 @@ class TableFolder:
         require_tables({self: [name]})
         return self.table_path(name)
 
+    def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        path = self.table_path(name)
+        foreign = [entry for entry in files.children(self.spark, path) if not entry.startswith(("part-", "_", "."))]
+        if foreign:
+            raise JobError(f"{path} holds {foreign[0]}, so it is not an earlier table and will not be replaced")
+        return df.write.mode("overwrite").option(files.MARK_COMPLETE, "true")
+
 
 def require_tables(needed: Mapping[TableFolder, Sequence[str]]) -> None:
     """Fail with the stages to run first if any of the tables is absent or half-written."""

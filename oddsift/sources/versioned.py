@@ -6,11 +6,12 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddsift.sources import files
+from oddsift.sources.tables import TableFolder
 
 
 @dataclass(frozen=True)
@@ -18,65 +19,68 @@ class VersionedTable:
     """A table made of its latest snapshot and the changes written after it. Without keys, changes only append.
 
     A version counts once Spark has marked it complete. Writing the same version again replaces it, so a step that
-    reads the versions ``before`` its own can be repeated after a stop without losing or doubling a row.
+    reads the versions ``before`` its own can be repeated after a stop without losing or doubling a row. Versions
+    older than the latest snapshot are no longer read, and are left to the storage's retention policy.
     """
 
-    spark: SparkSession
-    path: str
+    folder: TableFolder
     columns: str
     keys: Sequence[str] = ()
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store the whole table."""
-        rows.select(self._schema.names).write.parquet(self._folder("snapshot", version), mode="overwrite")
+        self.folder.write_parquet(f"snapshot_{version}", rows.select(self._names))
 
     def write_changes(self, rows: DataFrame, version: int, removed: Column | None = None) -> None:
         """Insert or replace the given rows by key; where ``removed`` is true, delete the key instead."""
-        gone = F.lit(False) if removed is None else removed
-        marked = rows.select(*self._schema.names, F.lit(version).cast("long").alias("_version"), gone.alias("_removed"))
-        marked.write.parquet(self._folder("changes", version), mode="overwrite")
+        marks = {"_version": F.lit(version).cast("long"), "_removed": F.lit(False) if removed is None else removed}
+        self.folder.write_parquet(f"changes_{version}", rows.withColumns(marks).select(*self._names, *marks))
 
     def versions(self) -> list[int]:
-        return sorted({*self._complete("snapshot"), *self._complete("changes")})
+        """The versions that make up the table, oldest first."""
+        snapshots, changes = self._in_use()
+        return [*snapshots, *reversed(changes)]
 
     def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """One current row per key, optionally as the table stood before a version.
 
-        ``only`` filters the stored rows ahead of the merge, so it may only use columns that never change for a key.
+        ``only`` filters the stored rows ahead of the merge. If it keeps a row, it must keep that key's later rows.
         """
-        base = max(self._complete("snapshot", before), default=None)
-        later = [version for version in self._complete("changes", before) if base is None or version > base]
-        snapshot = only(self._scan("snapshot", [] if base is None else [base], self.columns))
+        base, later = self._in_use(before)
+        snapshot = only(self._scan("snapshot", base, self.columns))
         if not later:
             return snapshot
         changes = only(self._scan("changes", later, f"{self.columns}, _version long, _removed boolean"))
         if not self.keys:
-            return snapshot.unionByName(changes.select(snapshot.columns))
+            return snapshot.unionByName(changes.select(self._names))
         newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        current = changes.withColumn("_age", newest).where("_age = 1 AND NOT _removed").select(snapshot.columns)
-        if base is None:
-            return current
-        return current.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
+        current = changes.withColumn("_age", newest).where("_age = 1 AND NOT _removed").select(self._names)
+        return current.unionByName(snapshot.join(changes, list(self.keys), "left_anti")) if base else current
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot, which spares readers the merge. Call it while no writer runs."""
-        newest = max(self.versions(), default=None)
-        if newest is not None and newest not in self._complete("snapshot"):
-            self.write_snapshot(self.read(), newest)
+        """Fold the changes so far into a snapshot, which spares readers the merge."""
+        _, changes = self._in_use()
+        if changes:
+            self.write_snapshot(self.read(), max(changes))
 
     @property
-    def _schema(self) -> T.StructType:
-        return T.StructType.fromDDL(self.columns)
-
-    def _folder(self, kind: str, version: int) -> str:
-        return files.join(self.path, f"{kind}-{version}")
-
-    def _complete(self, kind: str, before: int | None = None) -> list[int]:
-        names = (re.fullmatch(rf"{kind}-(\d+)", name) for name in files.children(self.spark, self.path))
-        found = [int(name[1]) for name in names if name and (before is None or int(name[1]) < before)]
-        return [version for version in found if files.is_complete(self.spark, self._folder(kind, version))]
+    def _names(self) -> list[str]:
+        return T.StructType.fromDDL(self.columns).names
+
+    def _in_use(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The latest complete snapshot, if any, and the complete changes after it, newest first."""
+        names = files.children(self.folder.spark, self.folder.path)
+        found = filter(None, (re.fullmatch(r"(snapshot|changes)_(\d+)", name) for name in names))
+        changes = []
+        for version, kind in sorted(((int(name[2]), name[1]) for name in found), reverse=True):
+            if (before is None or version < before) and self.folder.has(f"{kind}_{version}"):
+                if kind == "snapshot":
+                    return [version], changes
+                changes.append(version)
+        return [], changes
 
     def _scan(self, kind: str, versions: list[int], columns: str) -> DataFrame:
         if not versions:
-            return self.spark.createDataFrame([], columns).limit(0)
-        return self.spark.read.schema(columns).parquet(*(self._folder(kind, version) for version in versions))
+            return self.folder.spark.createDataFrame([], columns).limit(0)
+        paths = (self.folder.table_path(f"{kind}_{version}") for version in versions)
+        return self.folder.spark.read.schema(columns).parquet(*paths)

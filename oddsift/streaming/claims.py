@@ -13,7 +13,7 @@ from oddsift.plans import feed
 from oddsift.plans.claims import APPROVED, DENIED
 from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize
-from oddsift.streaming.runner import StreamJob
+from oddsift.streaming.runner import Batch, StreamJob
 
 _TOTALLED = ("insurance_type", "loss_dt", "claim_status", "claim_amount")
 
@@ -25,7 +25,7 @@ class ClaimTotals(StreamJob):
     """
 
     source = "claim_feed"
-    arrival_col = "received_at"
+    event_col = arrival_col = "received_at"
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Mapping[str, DataFrame]):
         super().__init__(spark, folder)
@@ -45,19 +45,19 @@ class ClaimTotals(StreamJob):
             self.totals.write_snapshot(_summed(_entries(claims, 1)), 0)
         return self
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        checked = materialize(feed.checked_feed(batch, self.dimensions))
+    def apply(self, batch: Batch) -> None:
+        checked = materialize(feed.checked_feed(batch.rows, self.dimensions))
         ids = checked.where("reasons = ''").select("transaction_id").distinct()
-        stored = self.register.read(before=version, only=lambda rows: rows.join(ids, "transaction_id", "left_semi"))
+        stored = self.register.read(batch.version, only=lambda rows: rows.join(ids, "transaction_id", "left_semi"))
         stored = materialize(stored.select("transaction_id", "txn_date_time", "feed_id", *_TOTALLED))
         changes = materialize(feed.register_changes(stored, feed.accepted_records(checked)))
         replaced = stored.join(changes, "transaction_id", "left_semi")
-        totals = _summed(union_all([self.totals.read(before=version), _entries(changes, 1), _entries(replaced, -1)]))
+        totals = _summed(union_all([self.totals.read(batch.version), _entries(changes, 1), _entries(replaced, -1)]))
         concurrently(
             self.spark,
-            lambda: self.quarantine.write_changes(feed.rejected_records(checked), version),
-            lambda: self.register.write_changes(changes, version),
-            lambda: self.totals.write_snapshot(totals, version),
+            lambda: self.quarantine.write_changes(feed.rejected_records(checked), batch.version),
+            lambda: self.register.write_changes(changes, batch.version),
+            lambda: self.totals.write_snapshot(totals, batch.version),
         )
 
     def result(self) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ from oddsift.plans.domains import PAYMENTS
 from oddsift.plans.transactions import distinct_records, with_hourly_velocity
 from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize, temporary_tables
-from oddsift.sources.tables import TableFolder
-from oddsift.streaming.runner import StreamJob, TimeSpan
+from oddsift.streaming.runner import Batch, StreamJob
 
-_CLOCK_HOUR = "unix_date(date(txn_datetime)) * 24 + hour(txn_datetime)"
+_CLOCK_HOUR = "unix_date(day) * 24 + hour(txn_datetime)"
 
 
 class PaymentVelocity(StreamJob):
@@ -31,32 +28,35 @@ class PaymentVelocity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        columns = "transaction_id string, account_id string, txn_datetime timestamp_ntz, txn_count_last_1h bigint"
-        self.velocity = self._table("velocity", columns, ["transaction_id"])
+        self.velocity = self._table(
+            "velocity",
+            "transaction_id string, account_id string, txn_datetime timestamp_ntz, txn_count_last_1h bigint, day date",
+            ["transaction_id"],
+        )
 
     def relevant(self, records: DataFrame) -> DataFrame:
         return records.select(*self._PAYMENT)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, batch: Batch) -> None:
         """Count again around the new payments: in their accounts, from the clock hour before to the one after.
 
         Counts only ever grow, so a count that comes out lower lacks its own context and is rightly left alone.
         """
-        span = TimeSpan.of(batch, "txn_datetime")
         around = f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS touched_hour"
-        touched = batch.selectExpr("account_id AS touched_account", around).dropna().distinct()
+        touched = batch.rows.selectExpr("account_id AS touched_account", around).dropna().distinct()
 
         def nearby(stored: DataFrame) -> DataFrame:
             close = F.expr(f"account_id = touched_account AND {_CLOCK_HOUR} = touched_hour")
-            return stored.where(span.covers("txn_datetime", timedelta(hours=1))).join(touched, close, "left_semi")
+            return stored.where(batch.touches_day(margin=1)).join(touched, close, "left_semi")
 
-        known = self.velocity.read(before=version, only=nearby).withColumnRenamed("txn_count_last_1h", "stored")
-        together = known.unionByName(batch, allowMissingColumns=True)
-        counted = with_hourly_velocity(together.groupBy(*self._PAYMENT).agg(F.expr("max(stored) AS stored")))
-        self.velocity.write_changes(counted.where("stored IS NULL OR txn_count_last_1h > stored"), version)
+        known = self.velocity.read(batch.version, only=nearby).withColumnRenamed("txn_count_last_1h", "stored")
+        together = known.unionByName(batch.rows, allowMissingColumns=True)
+        counted = with_hourly_velocity(together.groupBy(*self._PAYMENT, "day").agg(F.expr("max(stored) AS stored")))
+        changed = counted.where("stored IS NULL OR txn_count_last_1h > stored")
+        self.velocity.write_changes(changed.sortWithinPartitions("day"), batch.version)
 
     def result(self) -> DataFrame:
-        return self.velocity.read()
+        return self.velocity.read().drop("day")
 
 
 class PaymentAlerts(StreamJob):
@@ -67,10 +67,10 @@ class PaymentAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, since: str):
         super().__init__(spark, folder)
         self.since = since
-        self.baselines = TableFolder(spark, self.folder, "freeze_baselines")
+        self.baselines = self.folder.subfolder("baselines")
         self.alerts = self._table(
             "alerts",
-            "transaction_id string, txn_datetime timestamp_ntz, zscore double, amount_ratio double,"
+            "transaction_id string, day date, zscore double, amount_ratio double,"
             " zscore_flag boolean, amount_spike_rule boolean, geo_mismatch_rule boolean, alert_score double",
         )
 
@@ -95,24 +95,21 @@ class PaymentAlerts(StreamJob):
         recent = records.where(F.col("txn_datetime") >= moment(self.since)).drop("is_synthetic_anomaly", "posted_at")
         return recent.withColumn("transaction_amount", finite("transaction_amount"))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        span = TimeSpan.of(batch, "txn_datetime")
-        if span.first is None:
-            return
-
+    def apply(self, batch: Batch) -> None:
         def needed(table: str, key: str) -> LookupTable:
-            return LookupTable.store(self.baselines.read_parquet(table).join(batch.select(key).distinct(), key, "semi"))
+            keys = batch.rows.select(key).distinct()
+            return LookupTable.store(self.baselines.read_parquet(table).join(keys, key, "left_semi"))
 
         categories, accounts = concurrently(
             self.spark, lambda: needed("categories", "merchant_category"), lambda: needed("accounts", "account_id")
         )
-        measured = accounts.attach(categories.attach(batch, ["merchant_category"]), ["account_id"]).withColumns(
+        measured = accounts.attach(categories.attach(batch.rows, ["merchant_category"]), ["account_id"]).withColumns(
             {
                 "zscore": zscore("transaction_amount"),
                 "amount_to_account_avg_ratio": ratio_to_mean("transaction_amount", "account_mean"),
             }
         )
-        raised = self.alerts.read(before=version).where(span.covers("txn_datetime"))
+        raised = self.alerts.read(batch.version).where(batch.touches_day())
         alerts = (
             with_rules(with_zscore_verdict(measured), PAYMENTS.rules)
             .where("zscore_flag OR rule_flag")
@@ -120,7 +117,7 @@ class PaymentAlerts(StreamJob):
             .withColumnRenamed("amount_to_account_avg_ratio", "amount_ratio")
             .join(raised, "transaction_id", "left_anti")
         )
-        self.alerts.write_changes(alerts, version)
+        self.alerts.write_changes(alerts, batch.version)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("txn_datetime")
+        return self.alerts.read().drop("day")

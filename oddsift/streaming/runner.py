@@ -10,44 +10,44 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from oddsift.functions.temporal import interval, moment
-from oddsift.sources import files
+from oddsift.functions.temporal import moment
 from oddsift.sources.schemas import SOURCE_TABLES
 from oddsift.sources.scratch import materialize, new_folder, temporary_tables
+from oddsift.sources.tables import TableFolder
 from oddsift.sources.versioned import VersionedTable
 
 
-@dataclass(frozen=True)
-class TimeSpan:
-    """The times that a batch covers. Filtering on it lets Parquet statistics skip the rest of a stored table."""
+class Batch(NamedTuple):
+    """A micro-batch's distinct records, each with the ``day`` it happened, and the version that it is to write."""
 
-    first: str | None
-    last: str | None
+    rows: DataFrame
+    days: Sequence[date]
+    version: int
 
-    @classmethod
-    def of(cls, batch: DataFrame, time: str) -> TimeSpan:
-        return cls(*batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
-
-    def covers(self, time: str, margin: timedelta = timedelta()) -> Column:
-        return F.col(time).between(moment(self.first) - interval(margin), moment(self.last) + interval(margin))
+    def touches_day(self, margin: int = 0) -> Column:
+        """A filter that lets Parquet skip the rest of a stored table. Spark pushes down dates, but not zoneless times."""
+        near = {day + timedelta(days=shift) for day in self.days for shift in range(-margin, margin + 1)}
+        return F.expr("day IN (" + ", ".join(f"DATE '{day}'" for day in sorted(near)) + ")")
 
 
 class StreamJob(ABC):
     """A job over the Parquet files that arrive in an inbox. Its tables and checkpoint lie in ``folder``."""
 
     source: str
+    event_col = "txn_datetime"
     arrival_col = "posted_at"
+    batches_per_compaction = 200
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, str(folder)
+        self.spark, self.folder = spark, TableFolder(spark, str(folder), "stream")
         self.tables: list[VersionedTable] = []
 
     def relevant(self, records: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ class StreamJob(ABC):
         return records
 
     @abstractmethod
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Write this version of the job's tables from a batch of distinct records and the versions before it."""
+    def apply(self, batch: Batch) -> None:
+        """Write the batch's version of the job's tables, from its records and the versions before it."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -67,34 +67,36 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SOURCE_TABLES[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        writer = self.relevant(reader.parquet(str(inbox))).writeStream.foreachBatch(self._on_batch)
+        records = self.relevant(reader.parquet(str(inbox))).withColumn("day", F.col(self.event_col).cast("date"))
+        writer = records.writeStream.foreachBatch(self._on_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=files.join(self.folder, "checkpoint"))
+        return writer.start(checkpointLocation=self.folder.table_path("checkpoint"))
 
     def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
         """Back-fill a new job from a stored table, delivered in order of arrival with a restart after each part."""
-        inbox, span = files.join(self.folder, "replayed"), TimeSpan.of(history, self.arrival_col)
-        if span.first is not None:
-            first, end = datetime.fromisoformat(span.first), datetime.fromisoformat(span.last) + timedelta(seconds=1)
-            cuts = [moment(str(first + (end - first) * part / deliveries)) for part in range(deliveries + 1)]
-            for since, until in pairwise(cuts):
-                arrived = (F.col(self.arrival_col) >= since) & (F.col(self.arrival_col) < until)
-                history.where(arrived).write.parquet(inbox, mode="append")
+        inbox, arrival = self.folder.table_path("replayed"), F.col(self.arrival_col)
+        span = history.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
+        if None not in span:
+            first, last = map(datetime.fromisoformat, span)
+            step = (last - first + timedelta(seconds=1)) / deliveries
+            for since, until in pairwise(moment(str(first + part * step)) for part in range(deliveries + 1)):
+                history.where((arrival >= since) & (arrival < until)).write.parquet(inbox, mode="append")
                 self.start(inbox).awaitTermination()
         return self.result()
 
-    def compact(self) -> None:
-        """Fold each table's versions into one snapshot. Call it now and then, while the stream is stopped."""
-        for table in self.tables:
-            table.compact()
-
     def _table(self, name: str, columns: str, keys: Sequence[str] = ()) -> VersionedTable:
-        self.tables.append(VersionedTable(self.spark, files.join(self.folder, name), columns, keys))
+        self.tables.append(VersionedTable(self.folder.subfolder(name), columns, keys))
         return self.tables[-1]
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, records: DataFrame, batch_id: int) -> None:
+        version, observation = batch_id + 1, Observation()
         with temporary_tables(self.spark):
             # A batch belongs to the stream's private session. Stored once, it continues in the job's own.
             path = new_folder(self.spark, "batch")
-            materialize(batch.distinct(), path)
-            self.apply(self.spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+            materialize(records.distinct().observe(observation, F.expr("collect_set(string(day)) AS days")), path)
+            days = [date.fromisoformat(day) for day in observation.get["days"]]
+            if days:
+                self.apply(Batch(self.spark.read.schema(records.schema).parquet(path), days, version))
+        if version % self.batches_per_compaction == 0:
+            for table in self.tables:
+                table.compact()

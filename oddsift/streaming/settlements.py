@@ -9,17 +9,18 @@ from oddsift.operators.rules import firing_counts, with_base_rates
 from oddsift.plans.domains import FUNDS
 from oddsift.plans.transactions import with_settlement_days
 from oddsift.session import concurrently
-from oddsift.streaming.runner import StreamJob, TimeSpan
+from oddsift.streaming.runner import Batch, StreamJob
 
 
 class RuleRates(StreamJob):
     """Keeps each rule's firing rate per trade date. A late trade counts on its own date."""
 
     source = "settlements"
+    event_col = "trade_date"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self._table("seen", "settlement_id string, trade_date date")
+        self.seen = self._table("seen", "settlement_id string, day date")
         self.rates = self._table(
             "rates",
             "trade_date date, rule_name string, record_count bigint, fired_count bigint, fired_rate double,"
@@ -27,21 +28,20 @@ class RuleRates(StreamJob):
         )
 
     def relevant(self, records: DataFrame) -> DataFrame:
-        return records.select("settlement_id", "trade_date", "settlement_date", "fund_base_currency", "settlement_currency")
+        return records.drop("fund_id", "instrument_type", "counterparty_id", "counterparty_risk_rating", "posted_at")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        seen = self.seen.read(before=version).where(TimeSpan.of(batch, "trade_date").covers("trade_date"))
-        new = batch.join(seen, "settlement_id", "left_anti")
+    def apply(self, batch: Batch) -> None:
+        new = batch.rows.join(self.seen.read(batch.version).where(batch.touches_day()), "settlement_id", "left_anti")
         counts = (
             firing_counts(with_settlement_days(new), FUNDS.rules, by=["trade_date"])
-            .unionByName(self.rates.read(before=version), allowMissingColumns=True)
+            .unionByName(self.rates.read(batch.version), allowMissingColumns=True)
             .groupBy("trade_date", "rule_name")
             .agg(F.expr("sum(record_count) AS record_count"), F.expr("sum(fired_count) AS fired_count"))
         )
         concurrently(
             self.spark,
-            lambda: self.seen.write_changes(new, version),
-            lambda: self.rates.write_snapshot(with_base_rates(counts), version),
+            lambda: self.seen.write_changes(new, batch.version),
+            lambda: self.rates.write_snapshot(with_base_rates(counts), batch.version),
         )
 
     def result(self) -> DataFrame:

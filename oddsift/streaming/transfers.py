@@ -7,11 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from oddsift.functions.temporal import interval, moment
+from oddsift.functions.temporal import interval
 from oddsift.plans.transactions import NEAR_THRESHOLD
 from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize
-from oddsift.streaming.runner import StreamJob, TimeSpan
+from oddsift.streaming.runner import Batch, StreamJob
 
 MIN_TRANSFERS = 3
 _GAP = timedelta(days=1)
@@ -50,11 +50,11 @@ class StructuringEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self._table("seen", "transfer_id string, txn_datetime timestamp_ntz")
+        self.seen = self._table("seen", "transfer_id string, day date")
         self.episodes = self._table(
             "episodes",
             "account_id string, first_txn_datetime timestamp_ntz, last_txn_datetime timestamp_ntz,"
-            " transfer_count bigint, total_amount double",
+            " transfer_count bigint, total_amount double, last_day date",
             self._KEY,
         )
 
@@ -62,10 +62,8 @@ class StructuringEpisodes(StreamJob):
         near = records.where(f"account_id IS NOT NULL AND {NEAR_THRESHOLD}")
         return near.select("transfer_id", "account_id", "txn_datetime", "transaction_amount")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        span = TimeSpan.of(batch, "txn_datetime")
-        seen = self.seen.read(before=version).where(span.covers("txn_datetime"))
-        new = batch.join(seen, "transfer_id", "left_anti")
+    def apply(self, batch: Batch) -> None:
+        new = batch.rows.join(self.seen.read(batch.version).where(batch.touches_day()), "transfer_id", "left_anti")
         singles = new.selectExpr(
             "account_id",
             "txn_datetime AS first_txn_datetime",
@@ -73,19 +71,22 @@ class StructuringEpisodes(StreamJob):
             "1L AS transfer_count",
             "transaction_amount AS total_amount",
         )
-        accounts = batch.select("account_id").distinct()
-        stored = self.episodes.read(before=version, only=lambda rows: rows.join(accounts, "account_id", "left_semi"))
-        reachable = materialize(stored.where(F.col("last_txn_datetime") > moment(span.first) - interval(_GAP)))
+        accounts, recent = batch.rows.select("account_id").distinct(), F.col("last_day") >= min(batch.days) - _GAP
+        reachable = materialize(
+            self.episodes.read(batch.version, only=lambda rows: rows.where(recent).join(accounts, "account_id", "semi"))
+        )
+        # An episode that was joined to an earlier one has no counterpart afterwards, and is removed.
         changes = (
-            merge_runs(reachable.unionByName(singles))
-            .join(reachable.selectExpr(*self._KEY, "transfer_count AS stored_count"), list(self._KEY), "full")
-            .where("NOT transfer_count <=> stored_count")
+            merge_runs(reachable.drop("last_day").unionByName(singles))
+            .join(reachable.selectExpr(*self._KEY, "last_day", "transfer_count AS before"), list(self._KEY), "full")
+            .where("NOT transfer_count <=> before")
+            .withColumn("last_day", F.expr("nvl(date(last_txn_datetime), last_day)"))
         )
         concurrently(
             self.spark,
-            lambda: self.seen.write_changes(new, version),
-            lambda: self.episodes.write_changes(changes, version, removed=F.isnull("transfer_count")),
+            lambda: self.seen.write_changes(new, batch.version),
+            lambda: self.episodes.write_changes(changes, batch.version, removed=F.isnull("transfer_count")),
         )
 
     def result(self) -> DataFrame:
-        return self.episodes.read().where(f"transfer_count >= {MIN_TRANSFERS}")
+        return self.episodes.read().where(f"transfer_count >= {MIN_TRANSFERS}").drop("last_day")

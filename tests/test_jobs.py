@@ -125,16 +125,16 @@ def test_a_feed_may_be_merged_in_pieces_in_any_order_and_again(awkward, sources,
     assert_same_rows(merged.drop("merge_action"), expected)
 
     register = stored_register(output)
-    (Path(register.path) / "snapshot-3" / "_SUCCESS").unlink()
+    (Path(register.folder.path) / "snapshot_3" / "_SUCCESS").unlink()
     assert_same_rows(register.read().drop("merge_action"), expected)
 
 
 def test_baselines_resume_without_the_earlier_loads(spark, awkward, output):
     payments = read_source(spark, awkward.folder, "payments")
     CategoryBaselines(output).catch_up(payments.where("posted_at < '2024-04-01'"))
-    (Path(CategoryBaselines(output).table.path) / "changes-202403" / "_SUCCESS").unlink()
+    (Path(CategoryBaselines(output).table.folder.path) / "changes_202403" / "_SUCCESS").unlink()
     resumed = CategoryBaselines(output)
     resumed.catch_up(payments.where("posted_at >= '2024-02-01'"))
     assert_same_rows(resumed.history(), awkward.stated("incremental_baselines"))
-    with pytest.raises(JobError, match="in order"):
-        resumed.apply_load(payments, date(2023, 12, 1))
+    resumed.catch_up(payments)
+    assert_same_rows(resumed.history(), awkward.stated("incremental_baselines"))

@@ -8,12 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from oddsift.errors import MissingInputError
+from oddsift.errors import JobError, MissingInputError
 from oddsift.queries import sql
 from oddsift.sources.csv_text import csv_records
 from oddsift.sources.schemas import CLAIMS
 from oddsift.sources.scratch import materialize, new_folder, temporary_tables
-from oddsift.sources.tables import read_source
+from oddsift.sources.tables import TableFolder, read_source
 from oddsift.sources.versioned import VersionedTable
 from tests.awkward_data import TEXTS
 from tests.support import Dataset, assert_same_rows, table, write_source
@@ -89,6 +89,15 @@ def test_an_empty_table_keeps_its_header_and_replaces_the_earlier_one(spark, out
     assert (stored.columns, stored.count()) == (["id"], 0)
 
 
+def test_only_an_earlier_table_is_ever_replaced(spark, output):
+    notes = Path(output.profile.table_path("numbers")) / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    with pytest.raises(JobError, match="notes.txt"):
+        output.profile.write_csv("numbers", spark.range(5))
+    assert notes.read_text() == "keep"
+
+
 def test_a_table_name_cannot_leave_its_folder(spark, output):
     with pytest.raises(ValueError, match="plain table name"):
         output.scenarios.subfolder("..")
@@ -106,13 +115,13 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
 
 
 def test_a_versioned_table_shows_only_complete_versions(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), "id int, value string", ["id"])
+    stored = VersionedTable(TableFolder(spark, str(tmp_path), "test"), "id int, value string", ["id"])
     assert stored.read().collect() == []
     stored.write_snapshot(table(spark, [(1, "old"), (2, "old"), (3, "old")], stored.columns), 0)
     stored.write_changes(table(spark, [(1, "new"), (2, None), (4, "new")], stored.columns), 1, F.isnull("value"))
     stored.write_changes(table(spark, [(3, "half-written")], stored.columns), 2)
-    (tmp_path / "changes-2" / "_SUCCESS").unlink()
+    (tmp_path / "changes_2" / "_SUCCESS").unlink()
     assert sorted(stored.read(before=1).collect()) == [(1, "old"), (2, "old"), (3, "old")]
     assert sorted(stored.read().collect()) == [(1, "new"), (3, "old"), (4, "new")]
     stored.compact()
-    assert sorted(spark.read.parquet(str(tmp_path / "snapshot-1")).collect()) == sorted(stored.read().collect())
+    assert sorted(spark.read.parquet(str(tmp_path / "snapshot_1")).collect()) == sorted(stored.read().collect())

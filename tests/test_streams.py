@@ -36,9 +36,9 @@ JOBS = {
 def crash_after_writing(job, fatal_version: int) -> None:
     apply = job.apply
 
-    def apply_then_crash(batch, version):
-        apply(batch, version)
-        if version == fatal_version:
+    def apply_then_crash(batch):
+        apply(batch)
+        if batch.version == fatal_version:
             raise RuntimeError("made-up crash before the batch is committed")
 
     job.apply = apply_then_crash
@@ -57,7 +57,7 @@ def test_shuffled_and_resent_records_with_a_crash(spark, awkward, tmp_path, name
 
     write_source(tmp_path / "inbox", job.source, records[2::3] + records[:50], "part2")
     job = JOBS[name](spark, tmp_path / "job", awkward.folder)
-    job.compact()
+    job.batches_per_compaction = 2
     job.start(tmp_path / "inbox", files_per_batch=1).awaitTermination()
     assert_same_rows(job.result(), awkward.stated(name))
 
