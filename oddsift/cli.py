@@ -14,7 +14,7 @@ from oddsift.errors import JobError
 from oddsift.functions.temporal import moment
 from oddsift.jobs import frozen_forest
 from oddsift.jobs.baselines import CategoryBaselines
-from oddsift.jobs.feed import quarantine_feed, upsert_feed
+from oddsift.jobs.feed import quarantine_feed, upsert_feed, validate_feed
 from oddsift.jobs.importing import read_dimensions
 from oddsift.jobs.layout import Output
 from oddsift.jobs.scenarios import run_domain, run_scenario
@@ -22,7 +22,7 @@ from oddsift.jobs.stages import DONE, FAILED, STAGE_NAMES, FullRun
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import DETECTORS, Scenario
 from oddsift.queries.catalog import QUERIES
-from oddsift.session import start_session
+from oddsift.session import session_builder
 from oddsift.sources.tables import read_source
 from oddsift.streaming.claims import ClaimTotals
 from oddsift.streaming.payments import PaymentAlerts, PaymentVelocity
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(args, Output(start_session(), args.output))
+        args.run(args, Output(session_builder().getOrCreate(), args.output))
     except JobError as error:
         log.error("%s", error)
         return 1
@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     custom = command("custom", _custom, "run the configurable job on the Parquet table at --input")
     custom.add_argument("config", type=Path, help="JSON file that describes the scenario")
 
+    command("validate", _validate, "check the claim feed as a whole, and fail if it has errors")
     command("quarantine", lambda args, output: quarantine_feed(args.input, output), "sort the claim feed")
     command("upsert", lambda args, output: upsert_feed(args.input, output), "merge the claim feed into the register")
     command("baselines", _baselines, "merge new monthly loads of payments into the category baselines")
@@ -122,6 +123,10 @@ def _custom(args: argparse.Namespace, output: Output) -> None:
     run_scenario(output.spark.read.parquet(args.input), scenario, output)
 
 
+def _validate(args: argparse.Namespace, output: Output) -> None:
+    validate_feed(args.input, output).raise_on_errors()
+
+
 def _baselines(args: argparse.Namespace, output: Output) -> None:
     baselines = CategoryBaselines(output)
     baselines.catch_up(read_source(output.spark, args.input, "payments"))

@@ -27,7 +27,7 @@ class CategoryBaselines:
         """
         loads = payments.selectExpr(
             "year(posted_at) * 100 + month(posted_at) AS load",
-            *("transaction_id", "merchant_category", "transaction_amount"),
+            "transaction_id", "merchant_category", "transaction_amount",
         )
         moments = (
             distinct_records(loads.where(F.col("load") > self._latest()), "transaction_amount")

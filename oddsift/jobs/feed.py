@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from oddsift.jobs.importing import read_dimensions
+from oddsift.jobs.importing import Verdict, read_dimensions
 from oddsift.jobs.layout import Output
 from oddsift.plans import feed
+from oddsift.plans.validation import validate
 from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize
 from oddsift.sources.tables import read_source
@@ -22,6 +23,13 @@ class SortedFeed(NamedTuple):
     outcomes: DataFrame
 
 
+def validate_feed(sources: str, output: Output) -> Verdict:
+    """Decide whether the feed could be published as a whole, and write the findings."""
+    typed = feed.typed_feed(read_source(output.spark, sources, "claim_feed"))
+    findings = validate("claim_feed", typed, read_dimensions(output.spark, sources))
+    return Verdict.reach(output.feed.write_csv("findings", findings))
+
+
 def quarantine_feed(sources: str, output: Output) -> SortedFeed:
     """Publish the accepted records, typed, and the rejected ones with their raw cells and reasons."""
     spark = output.spark
@@ -46,7 +54,10 @@ def upsert_feed(sources: str, output: Output) -> DataFrame:
     """
     accepted, register = quarantine_feed(sources, output).accepted, stored_register(output)
     versions = register.versions()
-    current = register.read() if versions else feed.initial_register(read_source(output.spark, sources, "insurance_claims"))
+    if versions:
+        current = register.read()
+    else:
+        current = feed.initial_register(read_source(output.spark, sources, "insurance_claims"))
     affected = current.join(accepted, "transaction_id", "left_semi")
     changes = materialize(feed.register_changes(affected, accepted))
     register.write_snapshot(feed.merged_register(current, changes), max(versions, default=0) + 1)

@@ -41,7 +41,7 @@ def train_forest(train: DataFrame, id_col: str, output: Output, features: Sequen
 
 
 def with_frozen_scores(rows: DataFrame, output: Output) -> DataFrame:
-    """Append ``raw_score``, ``threshold`` and ``is_flagged`` from the stored model; without trees, nothing is flagged."""
+    """Append ``raw_score``, ``threshold`` and ``is_flagged`` from the stored model. One without trees flags none."""
     model = output.models.read_parquet(MODEL)
     settings = model.select("features", "fill_values", "threshold").first()
     if settings is None:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -24,12 +25,21 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class ImportResult:
-    """The clean claims and all findings, whether or not the findings let them be published."""
+class Verdict:
+    """All findings of a validation. Any error blocks publishing; warnings pass."""
 
-    claims: DataFrame
     findings: list[Row]
 
+    @classmethod
+    def reach(cls, findings: DataFrame) -> Verdict:
+        """Finish every check, and log those that found something."""
+        verdict = cls(findings.collect())
+        for table, check, column, _, violations, blocks in verdict.findings:
+            if violations:
+                level = logging.ERROR if blocks else logging.WARNING
+                log.log(level, "%s.%s: %d violations of %s", table, column, violations, check)
+        return verdict
+
     @property
     def errors(self) -> list[Row]:
         return [finding for finding in self.findings if finding.blocks_publish]
@@ -37,7 +47,14 @@ class ImportResult:
     def raise_on_errors(self) -> None:
         if self.errors:
             broken = ", ".join(f"{error.check_name}:{error.table_name}.{error.column_name}" for error in self.errors)
-            raise DataQualityError(f"nothing was published, because these checks failed: {broken}")
+            raise DataQualityError(f"the data may not be published, because these checks failed: {broken}")
+
+
+class ImportResult(NamedTuple):
+    """The clean claims, whether or not the verdict let them be published."""
+
+    claims: DataFrame
+    verdict: Verdict
 
 
 def read_dimensions(spark: SparkSession, sources: str) -> dict[str, DataFrame]:
@@ -68,21 +85,17 @@ def publish_unchecked(sources: str, output: Output, *tables: str) -> list[DataFr
     return concurrently(output.spark, *(partial(publish, name) for name in tables))
 
 
-def _validate_and_publish(name: str, claims: DataFrame, dimensions: Mapping[str, DataFrame], output: Output) -> ImportResult:
-    result = ImportResult(
-        *concurrently(
-            output.spark,
-            lambda: clean_claims(claims),
-            lambda: validate(name, claims, dimensions, dimension_keys=True).collect(),
-        )
+def _validate_and_publish(
+    name: str, claims: DataFrame, dimensions: Mapping[str, DataFrame], output: Output
+) -> ImportResult:
+    clean, verdict = concurrently(
+        output.spark,
+        lambda: clean_claims(claims),
+        lambda: Verdict.reach(validate(name, claims, dimensions, dimension_keys=True)),
     )
-    for found in result.findings:
-        if found.violations:
-            level = logging.ERROR if found.blocks_publish else logging.WARNING
-            log.log(level, "%s.%s: %d violations of %s", found.table_name, found.column_name, found.violations, found.check_name)
-    if result.errors:
-        return result
-    tables = {"insurance_claims": result.claims, **{table: clean_table(rows) for table, rows in dimensions.items()}}
+    if verdict.errors:
+        return ImportResult(clean, verdict)
+    tables = {"insurance_claims": clean, **{table: clean_table(rows) for table, rows in dimensions.items()}}
     stored, *_ = concurrently(output.spark, *(partial(output.clean.write_parquet, *table) for table in tables.items()))
-    log.info("all %d checks allow publishing: wrote %s", len(result.findings), output.clean.path)
-    return ImportResult(stored, result.findings)
+    log.info("all %d checks allow publishing: wrote %s", len(verdict.findings), output.clean.path)
+    return ImportResult(stored, verdict)

@@ -29,7 +29,7 @@ PROFILE_TABLES = (
 
 
 def profile_claims(output: Output) -> None:
-    """Write the summary tables, and under ``charts`` the numbers to plot. A failed analysis does not stop the others."""
+    """Write the summary tables, and under ``charts`` the numbers to plot. A failed analysis stops no other."""
     claims, agents = output.clean.read_parquet("insurance_claims"), output.clean.read_parquet("agents")
     write, chart = output.profile.write_csv, output.profile.subfolder("charts").write_csv
 

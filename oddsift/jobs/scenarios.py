@@ -17,7 +17,7 @@ from oddsift.plans import claim_scores, detection, transactions
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import Scenario
 from oddsift.session import attempt_each, concurrently
-from oddsift.sources.scratch import materialize, temporary_tables
+from oddsift.sources.scratch import materialize, materialize_result, temporary_tables
 from oddsift.sources.tables import read_sources
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ class ScenarioResult(NamedTuple):
 
 
 def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> ScenarioResult:
-    """Score any table and publish, in the scenario's folder, its scores, shortlist, reports and, given a label, metrics."""
+    """Score any table. The scenario's folder gets its scores, shortlist, reports and, given a label, metrics."""
     folder = output.scenarios.subfolder(scenario.name)
     with temporary_tables(output.spark):
         blended = materialize(detection.score(rows, scenario))
@@ -57,7 +57,7 @@ def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> Scenari
 def transaction_rows(spark: SparkSession, sources: str, scenario: Scenario) -> DataFrame:
     """The stored features of payments, settlements or transfers."""
     plan, tables = _FEATURE_PLANS[scenario.name]
-    return materialize(plan(*read_sources(spark, sources, *tables)))
+    return materialize_result(spark, lambda: plan(*read_sources(spark, sources, *tables)))
 
 
 def run_domain(sources: str, scenario: Scenario, output: Output) -> ScenarioResult:

@@ -59,6 +59,6 @@ def write_score_charts(output: Output) -> None:
 
 def report_rule_rates(scenario: str, rates: DataFrame) -> None:
     """Log how often each rule fires, as a warning if that is too often to be a signal."""
-    for rule in rates.collect():
-        level, remark = (logging.WARNING, ": it is saturated") if rule.is_saturated else (logging.INFO, "")
-        log.log(level, "%s: %s fires on %d of %d%s", scenario, rule.rule_name, rule.fired_count, rule.record_count, remark)
+    for rule, records, fired, _, saturated in rates.collect():
+        level, remark = (logging.WARNING, ": it is saturated") if saturated else (logging.INFO, "")
+        log.log(level, "%s: %s fires on %d of %d%s", scenario, rule, fired, records, remark)

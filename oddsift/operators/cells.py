@@ -59,7 +59,7 @@ class Cells:
                 self.top = json.loads(trees.collect()[0].tree)
 
     def route(self, rows: DataFrame, reach: float = 0.0) -> DataFrame:
-        """Append each row's ``cell``. With a ``reach``, repeat it for every cell within that share of its ``radius``."""
+        """Append each row's ``cell``. With a ``reach``, repeat it for all cells in that share of its radius."""
         space, top, schema = self.space, self.top, f"{ddl(rows.schema)}, cell long"
 
         def from_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,9 @@ BINS = 65_536
 _STATE = "lows array<double>, highs array<double>, mean_amount double, std_amount double, settled boolean"
 
 
-def with_clipping(df: DataFrame, amount: str, group: str, threshold: float = Z_THRESHOLD, bins: int = BINS) -> DataFrame:
+def with_clipping(
+    df: DataFrame, amount: str, group: str, threshold: float = Z_THRESHOLD, bins: int = BINS
+) -> DataFrame:
     """Append ``removed_in_pass``, null for a row that stays, and ``final_zscore`` against the amounts that stay."""
     amounts = df.select(F.col(group).alias("_group"), finite(amount).alias("_amount")).dropna()
     schema = f"_group {amounts.dtypes[0][1]}, {_STATE}"
@@ -30,12 +32,16 @@ def with_clipping(df: DataFrame, amount: str, group: str, threshold: float = Z_T
     settled = []
     while True:
         sums = kept.groupBy("_group", "lows", "highs", "bin").agg(
-            *map(F.expr, ["count(*) AS size", "avg(_amount) AS mean", "var_pop(_amount) AS variance"]),
-            *map(F.expr, ["min(_amount) AS smallest", "max(_amount) AS largest"]),
+            F.expr("count(*) AS size"),
+            F.expr("avg(_amount) AS mean"),
+            F.expr("var_pop(_amount) AS variance"),
+            F.expr("min(_amount) AS smallest"),
+            F.expr("max(_amount) AS largest"),
         )
-        states = LookupTable.store(sums.groupBy("_group").applyInArrow(lambda rows: _clip(rows, threshold), schema))
+        advanced = sums.groupBy("_group").applyInArrow(lambda rows: _clip(rows, threshold), schema)
+        states = LookupTable.store(advanced, open=F.expr("count_if(NOT settled)"))
         settled.append(states.table.where("settled"))
-        if states.table.where("NOT settled").isEmpty():
+        if not states.measured["open"]:
             break
         kept = (
             states.attach(amounts, ["_group"])

@@ -26,17 +26,19 @@ _AUC = "try_divide(sum(negatives * (positives_so_far - positives / 2)), double(s
 
 def method_metrics(scored: DataFrame, label: str, methods: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per method, given as its flag and score column: confusion matrix, precision, recall, F1 and AUC."""
-    votes = _per_method(scored, label, {name: {"flag": flag, "score": score} for name, (flag, score) in methods.items()})
-    levels = _score_levels(votes, ["method"], "count_if(flag AND positive) AS tp", "count_if(flag AND NOT positive) AS fp")
+    columns = {name: {"flag": flag, "score": score} for name, (flag, score) in methods.items()}
+    flagged = ("count_if(flag AND positive) AS tp", "count_if(flag AND NOT positive) AS fp")
+    levels = _score_levels(_per_method(scored, label, columns), ["method"], *flagged)
     cells = levels.groupBy("method").agg(
-        *map(F.expr, ["sum(negatives - fp) AS tn", "sum(fp) AS fp", "sum(positives - tp) AS fn", "sum(tp) AS tp"]),
+        F.expr("sum(negatives - fp) AS tn"),
+        F.expr("sum(fp) AS fp"),
+        F.expr("sum(positives - tp) AS fn"),
+        F.expr("sum(tp) AS tp"),
         F.expr(f"{_AUC} AS roc_auc"),
     )
     return (
         ordered_domain(cells, "method", list(methods))
         .fillna(0, ["tn", "fp", "fn", "tp"])
-        .orderBy("sort_order")
-        .limit(len(methods))
         .selectExpr(
             "method",
             "nvl(try_divide(tp, tp + fp), 0d) AS precision",

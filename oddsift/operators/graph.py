@@ -19,17 +19,13 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges, remaining = links.select(F.col(first).alias("a"), F.col(second).alias("b")), None
     merges: list[DataFrame] = []
     while remaining != 0:
-        draw = f"struct(xxhash64({len(merges)}, {{0}}) AS draw, {{0}} AS target)"
-        merge = LookupTable.store(
-            edges.selectExpr("explode(array(a, b)) AS node", f"least({draw.format('a')}, {draw.format('b')}) AS best")
-            .groupBy("node")
-            .agg(F.expr("min(best).target AS component"))
-        )
+        a, b = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS target)" for end in "ab")
+        offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
+        merge = LookupTable.store(offers.groupBy("node").agg(F.expr("min(offer).target AS component")))
         merges.append(merge.table)
         moved = merge.renamed("b", "new_b").attach(merge.renamed("a", "new_a").attach(edges, ["a"]), ["b"])
-        edges, remaining = materialize_counted(
-            moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-        )
+        between = moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges, remaining = materialize_counted(between.distinct())
 
     labels = merges.pop()
     for earlier in reversed(merges):

@@ -16,6 +16,7 @@ from oddsift.sources.scratch import materialize, materialize_observed
 
 BROADCAST_SETTING = "spark.oddsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class LookupTable:
 
     @classmethod
     def store(cls, table: DataFrame, **aggregates: Column) -> LookupTable:
-        variable = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+        variable = [name for name, kind in table.dtypes if kind.startswith(_VARIABLE_WIDTH)]
         widths = [f"{8 * (len(table.columns) + 1)}L", *(f"nvl(octet_length(string({quoted(c)})), 0)" for c in variable)]
         return cls(*materialize_observed(table, bytes=F.expr(f"nvl(sum({' + '.join(widths)}), 0)"), **aggregates))
 
@@ -60,7 +61,8 @@ def _split_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> Data
     values = [name for name in table.columns if name not in keys]
     hot = F.broadcast(materialize(hot_keys.join(table, keys, "left").select(F.struct(*keys).alias("_key"), *values)))
     is_hot = F.struct(*keys) == F.col("_key")
-    return rows.join(hot, is_hot).drop("_key").unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, "left"))
+    others = rows.join(hot, is_hot, "left_anti").join(table, keys, "left")
+    return rows.join(hot, is_hot).drop("_key").unionByName(others)
 
 
 def complete_dimension(dimension: DataFrame, facts: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:

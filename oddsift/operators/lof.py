@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from oddsift.operators.neighbors import EXACT, Neighborhoods, NeighborSearch, Surroundings
 from oddsift.operators.points import Points
-from oddsift.sources.scratch import materialize, new_folder, temporary_tables
+from oddsift.sources.scratch import materialize_result
 
 # Keeps the density finite where more than k points coincide.
 DENSITY_GUARD = 1e-10
@@ -15,10 +15,8 @@ DENSITY_GUARD = 1e-10
 
 def local_outlier_factors(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
     """A stored table of the id, ``lof`` and ``raw_error``: see ``outlier_factors``."""
-    spark = points.rows.sparkSession
-    result = new_folder(spark, "factors")
-    with temporary_tables(spark):
-        return materialize(outlier_factors(Neighborhoods(points, search)).withColumnRenamed("id", points.id_col), result)
+    factors = materialize_result(points.rows.sparkSession, lambda: outlier_factors(Neighborhoods(points, search)))
+    return factors.withColumnRenamed("id", points.id_col)
 
 
 def outlier_factors(neighborhoods: Neighborhoods) -> DataFrame:

@@ -89,7 +89,7 @@ class Neighborhoods:
         """Per searched ``id``, the ``radius`` at which its last neighbour lies."""
         return self.table.select("id", "radius").where("radius IS NOT NULL")
 
-    def gather(self, values: DataFrame, combine: Callable[[Surroundings], dict[str, np.ndarray]], schema: str) -> DataFrame:
+    def gather(self, values: DataFrame, combine: Callable[[Surroundings], dict], schema: str) -> DataFrame:
         """Per searched ``id``, what ``combine`` makes of ``values``, a table of id and one number, around it.
 
         A cell fetches each value that it needs once, however many of its members have that point as a neighbour.
@@ -195,7 +195,7 @@ class _CellSteps(NamedTuple):
         yield pa.table(columns, ["id", "cell", "place", "neighbors", "distances"])
 
     def _settle(self, known: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """The members and their neighbours in order of id; then, member by member, those neighbours' places and distances."""
+        """The members and their neighbours in order of id, then each member's neighbours' places and distances."""
         known = known.sort_by("id")
         index, needed = self._index(known), _is_member(known)
         members = np.flatnonzero(needed)

@@ -43,7 +43,8 @@ def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: S
         .dropna(how="all", subset=list(carries.values()))
     )
     whole = {name: F.coalesce(F.col(carry) + F.col(name), name, carry) for name, carry in carries.items()}
-    return sliced.join(F.broadcast(carried), ["_slice", "_group"], "left").withColumns(whole).select(*df.columns, *totals)
+    joined = sliced.join(F.broadcast(carried), ["_slice", "_group"], "left")
+    return joined.withColumns(whole).select(*df.columns, *totals)
 
 
 def with_rank(df: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:

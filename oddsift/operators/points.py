@@ -51,7 +51,7 @@ class Points:
         fills = {name: median or 0.0 for name, median in medians.items()}
         count, filled = 0, dict.fromkeys(features, Feature(0.0, 0.0, 0.0))
         for number, count, *given in measured:
-            filled[features[number]] = _after_filling(count, fills[features[number]], *given)
+            filled[features[number]] = _after_filling(count, fills[features[number]], given)
         return cls(fill_numbers(rows, fills), id_col, count, filled)
 
     def only(self, features: Sequence[str]) -> Points:
@@ -68,7 +68,8 @@ class Points:
         return self.rows.withColumns(scaled)
 
 
-def _after_filling(count: int, fill: float, present: int, mean: float, variance: float, low: float, high: float) -> Feature:
+def _after_filling(count: int, fill: float, moments: Sequence[float]) -> Feature:
+    present, mean, variance, low, high = moments
     if low == high:
         return Feature(fill, fill, 0.0)
     given = present / count

@@ -97,7 +97,8 @@ def grouped_quantiles(
     each_target = F.explode(F.lit(list(range(len(fractions)))))
     fraction = F.expr(f"cast(array({', '.join(map(str, fractions.values()))})[_target] AS decimal(12, 11))")
     total = F.sum("_size").over(Window.partitionBy(*search))
-    parts = _binned(values, keys, _LOG_BIN).withColumn("_target", each_target).withColumn("_place", fraction * (total - 1))
+    parts = _binned(values, keys, _LOG_BIN).withColumn("_target", each_target)
+    parts = parts.withColumn("_place", fraction * (total - 1))
     settled = []
     while True:
         searches = LookupTable.store(_locate_each(parts, search), open=F.expr("count_if(_quantile IS NULL)"))
@@ -115,14 +116,12 @@ def _locate_each(parts: DataFrame, search: Sequence[str]) -> DataFrame:
     """Per search, the ``_quantile`` if it lies between two bins or in a bin of one value, else the bin to look into."""
     before = F.sum("_size").over(Window.partitionBy(*search).orderBy("_low")) - F.col("_size")
     between = "min(_high) + (max(_low) - min(_high)) * double(max(_place) % 1)"
+    quantile = F.expr(f"CASE WHEN count(*) = 2 THEN {between} WHEN min(_low) = max(_high) THEN min(_low) END")
     return (
         parts.withColumn("_place", (F.col("_place") - before).cast("decimal(30, 11)"))
         .where("_place > -1 AND _place < _size")
         .groupBy(*search)
-        .agg(
-            F.expr(f"CASE WHEN count(*) = 2 THEN {between} WHEN min(_low) = max(_high) THEN min(_low) END AS _quantile"),
-            *(F.max(name).alias(name) for name in ("_place", "_low", "_high", "_size")),
-        )
+        .agg(quantile.alias("_quantile"), *(F.max(name).alias(name) for name in ("_place", "_low", "_high", "_size")))
     )
 
 

@@ -33,8 +33,8 @@ def with_zscore(df: DataFrame, amount: str, groups: Sequence[str], name: str = "
 
 def with_zscore_verdict(df: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
     """From ``zscore``, append ``zscore_flag`` and a ``zscore_score`` that is 0.5 at the threshold and at most 1."""
-    size = F.abs("zscore")
-    return df.withColumns({"zscore_flag": size > threshold, "zscore_score": F.least(size / (2 * threshold), F.lit(1.0))})
+    score = F.least(F.abs("zscore") / (2 * threshold), F.lit(1.0))
+    return df.withColumns({"zscore_flag": F.abs("zscore") > threshold, "zscore_score": score})
 
 
 def implied_thresholds(df: DataFrame, amount: str, group: str, threshold: float = Z_THRESHOLD) -> DataFrame:

@@ -124,10 +124,10 @@ def score_histograms(scored: DataFrame) -> DataFrame:
 def reconcile(dedicated: DataFrame, generic: DataFrame) -> DataFrame:
     """Whether the claims job and the configurable job reach the same F1, for each detector that both ran."""
     names = {detector.title: name for name, detector in DETECTORS.items()}
-    first = dedicated.selectExpr("method", "method AS display_name", "f1 AS f1_dedicated").replace(names, subset="method")
+    first = dedicated.selectExpr("method", "method AS display_name", "f1 AS f1_dedicated")
     second = generic.where(F.col("scenario") == CLAIMS.name).selectExpr("method", "f1 AS f1_generic")
     close = "abs(f1_dedicated - f1_generic) <= 1e-6 + 1e-5 * abs(f1_generic) AS f1_match"
-    return first.join(second, "method").selectExpr("*", close)
+    return first.replace(names, subset="method").join(second, "method").selectExpr("*", close)
 
 
 def _scenario_of(scored: DataFrame) -> Scenario:

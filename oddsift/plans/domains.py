@@ -167,5 +167,7 @@ TRANSFERS = Scenario(
             reason="counterparty country {counterparty_country} is on the watch list",
         ),
     ),
-    shortlist_cols=("account_id", "transaction_type", "transaction_amount", "txn_count_last_24h", "counterparty_country"),
+    shortlist_cols=(
+        "account_id", "transaction_type", "transaction_amount", "txn_count_last_24h", "counterparty_country"
+    ),
 )

@@ -23,7 +23,7 @@ RING_DENIALS = 3
 
 
 def agent_outliers(claims: DataFrame, agents: DataFrame) -> DataFrame:
-    """Every agent with claims, marked where its volume, value or share of incidents elsewhere passes the upper fence."""
+    """Every agent with claims, marked where volume, value or share of incidents elsewhere passes the upper fence."""
     places = claims.groupBy("agent_id", "incident_state").agg(*measures("claim_count", "total_claim_amount"))
     elsewhere = "incident_state != state"
     summary = materialize(
@@ -82,17 +82,17 @@ def vendor_concentration(claims: DataFrame) -> DataFrame:
 
 
 def claim_timing_flags(claims: DataFrame) -> DataFrame:
-    """The claims with a loss around the policy's start, a report that is late for its type, or a night-time incident."""
+    """The claims with a loss around the policy's start, a late report for their type, or a night-time incident."""
     quartiles = grouped_quantiles(claims, ["insurance_type"], "days_to_process", {"q1": 0.25, "q3": 0.75})
     timing = claims.selectExpr(
         "transaction_id",
         "datediff(loss_dt, policy_eff_dt) AS days_since_policy_start",
-        *("days_to_process", "insurance_type", "incident_hour_of_the_day"),
+        "days_to_process", "insurance_type", "incident_hour_of_the_day",
     )
     return (
         lookup(timing, quartiles, ["insurance_type"])
         .selectExpr(
-            *("transaction_id", "days_since_policy_start", "days_to_process"),
+            "transaction_id", "days_since_policy_start", "days_to_process",
             f"days_since_policy_start <= {EARLY_LOSS_DAYS} AS early_loss",
             "days_to_process > q3 + 1.5 * (q3 - q1) AS delayed_report",
             f"nvl(incident_hour_of_the_day BETWEEN 0 AND {LAST_NIGHT_HOUR}, false) AS late_night",

@@ -54,7 +54,7 @@ def feature_drift(rows: DataFrame, features: Sequence[str], is_past: Column) ->
 
 
 def calibrated_limits(rows: DataFrame, scenario: Scenario, rule: Rule, measure: str) -> DataFrame:
-    """Per group, how often a rule on ``measure`` fires, and the limit at which it would fire at the assumed anomaly rate."""
+    """Per group, how often a rule on ``measure`` fires, and the limit that would give the assumed anomaly rate."""
     group = scenario.group_col
     limits = grouped_quantiles(rows, [group], measure, {"calibrated_limit": 1 - scenario.contamination})
     return (

@@ -101,8 +101,8 @@ def outlier_report(claims: DataFrame) -> DataFrame:
     """Every claim beyond the interquartile fences by amount or by ratio, largest amount first."""
     flags = {"outlier_claim_amount": "claim_amount", "outlier_ratio": "claim_to_premium_ratio"}
     listed = claims.select(
-        *("transaction_id", "customer_id", "agent_id", "vendor_id", "insurance_type"),
-        *("claim_amount", "premium_amount", "claim_to_premium_ratio", "claim_status", "incident_severity"),
+        "transaction_id", "customer_id", "agent_id", "vendor_id", "insurance_type",
+        "claim_amount", "premium_amount", "claim_to_premium_ratio", "claim_status", "incident_severity",
     )
     outliers = statistics.with_iqr_outliers(listed, flags).where(" OR ".join(flags))
     return outliers.orderBy(F.desc("claim_amount"), "transaction_id")
@@ -134,8 +134,8 @@ def type_summary(claims: DataFrame) -> DataFrame:
         .agg(*measures("claim_count", "avg_claim_amount", "avg_premium_amount", "approval_rate"))
         .join(median_claim_by_type(claims), "insurance_type")
         .select(
-            *("insurance_type", "claim_count", "avg_claim_amount"),
-            *("median_claim_amount", "avg_premium_amount", "approval_rate"),
+            "insurance_type", "claim_count", "avg_claim_amount",
+            "median_claim_amount", "avg_premium_amount", "approval_rate",
         )
     )
     return _ranked(summary, "sort_order", "avg_claim_amount", "insurance_type")
@@ -178,7 +178,8 @@ def temporal_counts(claims: DataFrame) -> DataFrame:
     """Claims per loss month, weekday and incident hour, from one scan, with the peak of each marked."""
 
     def period(kind: str, value: Column, position: str) -> Column:
-        return F.struct(F.lit(kind).alias("period_type"), value.alias("period_value"), F.expr(f"double({position}) AS at"))
+        at = F.expr(f"double({position}) AS at")
+        return F.struct(F.lit(kind).alias("period_type"), value.alias("period_value"), at)
 
     periods = F.array(
         period("month", month_key("loss_dt"), "year(loss_dt) * 12 + month(loss_dt)"),

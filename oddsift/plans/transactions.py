@@ -54,7 +54,8 @@ def with_spend_ratio(delivered: DataFrame) -> DataFrame:
 
 
 def with_hourly_velocity(payments: DataFrame) -> DataFrame:
-    return with_velocity(payments, "account_id", "txn_datetime", "transaction_id", timedelta(hours=1), "txn_count_last_1h")
+    hour = timedelta(hours=1)
+    return with_velocity(payments, "account_id", "txn_datetime", "transaction_id", hour, "txn_count_last_1h")
 
 
 def payment_features(payments: DataFrame) -> DataFrame:

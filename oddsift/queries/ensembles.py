@@ -42,7 +42,8 @@ def scenario_insurance(spark: SparkSession, sources: str) -> DataFrame:
     """The configurable job on the claims, which reproduces the claims job from configuration alone."""
     output = fresh_output(spark)
     publish_unchecked(sources, output, "insurance_claims")
-    return run_domain(sources, CLAIMS, output).scores.select(CLAIMS.id_col, "days_since_start", "proxy_label", *_RESULTS)
+    scores = run_domain(sources, CLAIMS, output).scores
+    return scores.select(CLAIMS.id_col, "days_since_start", "proxy_label", *_RESULTS)
 
 
 def scenario_payments(spark: SparkSession, sources: str) -> DataFrame:

@@ -23,7 +23,7 @@ from oddsift.queries.inputs import (
     scored_claims,
 )
 from oddsift.session import concurrently
-from oddsift.sources.scratch import materialize
+from oddsift.sources.scratch import materialize_result
 from oddsift.sources.tables import read_source
 
 
@@ -70,7 +70,8 @@ def threshold_sweep(spark: SparkSession, sources: str) -> DataFrame:
 
 def injected_pattern_recall(spark: SparkSession, sources: str) -> DataFrame:
     """Plant anomalies in the payments, score them, and show which detector catches which pattern."""
-    rows = materialize(transactions.payment_features(planted.plant_in_payments(read_source(spark, sources, "payments"))))
+    payments = read_source(spark, sources, "payments")
+    rows = materialize_result(spark, lambda: transactions.payment_features(planted.plant_in_payments(payments)))
     return planted.pattern_recall(_verdicts(rows, PAYMENTS, "pattern"), PAYMENTS, planted.PAYMENT_PATTERNS)
 
 
@@ -128,4 +129,5 @@ def settlement_drift(spark: SparkSession, sources: str) -> DataFrame:
 def _verdicts(rows: DataFrame, scenario: Scenario, *keep: str) -> DataFrame:
     """All five methods' flags and scores, with only the label and the ``keep`` columns of the input."""
     unused = [name for name in rows.columns if name not in (scenario.label_col, *keep)]
-    return detection.with_ensemble_flag(materialize(detection.score(rows, scenario).drop(*unused)), scenario)
+    scored = materialize_result(rows.sparkSession, lambda: detection.score(rows, scenario).drop(*unused))
+    return detection.with_ensemble_flag(scored, scenario)

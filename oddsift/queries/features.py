@@ -16,8 +16,8 @@ def payment_features(spark: SparkSession, sources: str) -> DataFrame:
     payments = read_source(spark, sources, "payments").drop("is_synthetic_anomaly", "posted_at")
     return transactions.payment_features(payments).select(
         *payments.columns,
-        *("transaction_hour", "days_since_start", "merchant_risk_score"),
-        *("txn_count_last_1h", "amount_to_account_avg_ratio"),
+        "transaction_hour", "days_since_start", "merchant_risk_score",
+        "txn_count_last_1h", "amount_to_account_avg_ratio",
     )
 
 
@@ -35,9 +35,9 @@ def transfer_features(spark: SparkSession, sources: str) -> DataFrame:
     """Each transfer's account age, nearness to the reporting threshold, daily velocity, ratio and risk scores."""
     transfers, jurisdictions = read_sources(spark, sources, "bank_transfers", "jurisdictions")
     return transactions.transfer_features(transfers.drop("transaction_type", "posted_at"), jurisdictions).select(
-        *("transfer_id", "account_id", "transaction_amount", "days_since_account_opened", "pct_of_reporting_threshold"),
-        *("txn_count_last_24h", "amount_to_account_avg_ratio", "customer_risk_score"),
-        *("counterparty_country_risk_score", "is_high_risk"),
+        "transfer_id", "account_id", "transaction_amount", "days_since_account_opened", "pct_of_reporting_threshold",
+        "txn_count_last_24h", "amount_to_account_avg_ratio", "customer_risk_score",
+        "counterparty_country_risk_score", "is_high_risk",
     )
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from oddsift.jobs.layout import Output
 from oddsift.jobs.scenarios import transaction_rows
 from oddsift.operators.joins import stack
-from oddsift.plans import claim_scores, detection, transactions
+from oddsift.plans import claim_scores, transactions
 from oddsift.plans.claims import with_claim_measures
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS
 from oddsift.plans.scenario import Scenario
 from oddsift.session import concurrently
-from oddsift.sources.scratch import materialize, new_folder
+from oddsift.sources.scratch import materialize_result, new_folder
 from oddsift.sources.tables import TableFolder, read_source, read_sources
 
 # Earlier records are the history that models learn from; later ones are new to them.
@@ -37,7 +37,7 @@ def scored_claims(spark: SparkSession, sources: str, *columns: str) -> DataFrame
     """A stored table of every claim's id, the given columns and its scores."""
     claims = measured_claims(spark, sources)
     unused = [name for name in claims.columns if name not in ("transaction_id", *columns)]
-    return materialize(claim_scores.score_claims(claims).drop(*unused))
+    return materialize_result(spark, lambda: claim_scores.score_claims(claims).drop(*unused))
 
 
 def model_rows(spark: SparkSession, sources: str, scenario: Scenario) -> DataFrame:
@@ -67,7 +67,9 @@ def per_scenario(
     return {scenario.name: table for scenario, table in zip(scenarios, tables)}
 
 
-def inventory(folder: TableFolder, tables: Sequence[str], more: Callable[[str], Sequence[str]] = lambda _: ()) -> DataFrame:
+def inventory(
+    folder: TableFolder, tables: Sequence[str], more: Callable[[str], Sequence[str]] = lambda _: ()
+) -> DataFrame:
     """One row per published CSV table, with its records and columns as read back and any ``more`` aggregates."""
 
     def measure(name: str) -> DataFrame:

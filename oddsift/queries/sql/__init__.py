@@ -14,7 +14,8 @@ SCORE_TABLES = ("claims_scoring", "scenario_insurance", "scenario_payments", "sc
 
 
 def names(given_scores: bool = False) -> list[str]:
-    return sorted(file.name.removesuffix(".sql") for file in _folder(given_scores).iterdir() if file.name.endswith(".sql"))
+    files = (file.name for file in _folder(given_scores).iterdir())
+    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
 
 
 def statement(name: str) -> str:

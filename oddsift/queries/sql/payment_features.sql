@@ -12,6 +12,7 @@ SELECT * EXCLUDE (is_synthetic_anomaly, posted_at),
             AND (earlier.txn_datetime, earlier.transaction_id) <= (p.txn_datetime, p.transaction_id)
     ) AS txn_count_last_1h,
     coalesce(transaction_amount / (
-        SELECT avg(transaction_amount) AS mean FROM p AS same WHERE same.account_id = p.account_id HAVING abs(mean) > 1e-9
+        SELECT avg(transaction_amount) AS mean FROM p AS same WHERE same.account_id = p.account_id
+        HAVING abs(mean) > 1e-9
     ), 1) AS amount_to_account_avg_ratio
 FROM p

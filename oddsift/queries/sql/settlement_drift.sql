@@ -1,8 +1,10 @@
 WITH cells AS MATERIALIZED (
     FROM (
         SELECT trade_date < '2024-08-01' AS past,
-            COLUMNS(['settlement_amount', 'settlement_days', 'counterparty_risk_score', 'fund_concentration_ratio'])::DOUBLE
-        FROM ${settlement_features} JOIN (SELECT DISTINCT settlement_id, trade_date FROM settlements) USING (settlement_id)
+            COLUMNS(['settlement_amount', 'settlement_days',
+                'counterparty_risk_score', 'fund_concentration_ratio'])::DOUBLE
+        FROM ${settlement_features}
+        JOIN (SELECT DISTINCT settlement_id, trade_date FROM settlements) USING (settlement_id)
     ) UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (past))))
 ), deciles AS (
     SELECT feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) FILTER (past) AS edges

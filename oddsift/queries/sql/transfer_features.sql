@@ -8,7 +8,8 @@ SELECT transfer_id, account_id, transaction_amount,
             AND (earlier.txn_datetime, earlier.transfer_id) <= (t.txn_datetime, t.transfer_id)
     ) AS txn_count_last_24h,
     coalesce(transaction_amount / (
-        SELECT avg(transaction_amount) AS mean FROM t AS same WHERE same.account_id = t.account_id HAVING abs(mean) > 1e-9
+        SELECT avg(transaction_amount) AS mean FROM t AS same WHERE same.account_id = t.account_id
+        HAVING abs(mean) > 1e-9
     ), 1) AS amount_to_account_avg_ratio,
     list_position(['Low', 'Medium', 'High', 'PEP'], customer_risk_rating) AS customer_risk_score,
     risk_score AS counterparty_country_risk_score,

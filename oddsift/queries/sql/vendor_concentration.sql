@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT vendor_id, agent_id, (claim_status = 'D')::INT AS denied,
-        (claim_amount > quantile_cont(claim_amount::DOUBLE, 0.95) OVER (PARTITION BY insurance_type) + 1e-6)::INT AS high,
+        (claim_amount > quantile_cont(claim_amount::DOUBLE, 0.95) OVER (PARTITION BY insurance_type) + 1e-6)::INT
+            AS high,
         count(*) OVER (PARTITION BY vendor_id, agent_id) AS sent
     FROM insurance_claims
 ), served AS (

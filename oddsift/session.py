@@ -16,9 +16,17 @@ log = logging.getLogger(__name__)
 _ROWS_PER_CORE = 1_000_000
 
 
-def start_session(name: str = "oddsift") -> SparkSession:
-    """The session of a command-line run. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+def session_builder() -> SparkSession.Builder:
+    """Settings that suit the jobs. Master, memory and ``spark.checkpoint.dir`` are left to the deployment.
+
+    A detection run generates more classes than Spark caches by default, and would keep compiling them anew.
+    """
+    return (
+        SparkSession.builder.appName("oddsift")
+        .config("spark.ui.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

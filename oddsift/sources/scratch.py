@@ -56,10 +56,7 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialised inside the block when it ends.
-
-    To keep a result, take its path from ``new_folder`` before the block.
-    """
+    """Remove the tables materialised inside the block when it ends."""
     folder = new_folder(spark, "step")
     token = _temporary_folder.set(folder)
     try:
@@ -70,6 +67,13 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+def materialize_result(spark: SparkSession, plan: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``plan`` returns, and remove the tables that it materialised on the way."""
+    result = new_folder(spark)
+    with temporary_tables(spark):
+        return materialize(plan(), result)
+
+
 def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = _shared_folder(spark)

@@ -33,7 +33,7 @@ class Batch(NamedTuple):
     version: int
 
     def touches_day(self, margin: int = 0) -> Column:
-        """A filter that lets Parquet skip the rest of a stored table. Spark pushes down dates, but not zoneless times."""
+        """Lets Parquet skip the rest of a stored table. Spark pushes down dates, but not times without a zone."""
         near = {day + timedelta(days=shift) for day in self.days for shift in range(-margin, margin + 1)}
         return F.expr("day IN (" + ", ".join(f"DATE '{day}'" for day in sorted(near)) + ")")
 

@@ -13,7 +13,9 @@ from random import Random
 from oddsift.sources.schemas import CLAIMS
 from tests.support import write_source
 
-TEXTS = ["Plain", "a, b", 'say "hi"', "two\nlines", "cr\r\nlf", " padded\t", "\u00a0Zoë\u2003", "back\\", "NA", "None", "#1"]
+TEXTS = [
+    "Plain", "a, b", 'say "hi"', "two\nlines", "cr\r\nlf", " padded\t", "\u00a0Zoë\u2003", "back\\", "NA", "None", "#1"
+]
 # In code-point order the emoji comes last; in UTF-16 order it would come before the ligature.
 ID_ENDINGS = ["", "a", "é", "\ufb01", "\U0001f600"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -25.5]
@@ -47,7 +49,9 @@ def claim(number: int, **changes) -> dict:
 
 
 def agent(number: int, **changes) -> dict:
-    return {"agent_id": f"AGENT{number}", "agent_name": f"Agent {number}", "date_of_joining": date(2020, 1, 1), **changes}
+    return {
+        "agent_id": f"AGENT{number}", "agent_name": f"Agent {number}", "date_of_joining": date(2020, 1, 1), **changes
+    }
 
 
 def vendor(number: int, **changes) -> dict:
@@ -56,7 +60,9 @@ def vendor(number: int, **changes) -> dict:
 
 def feed_record(feed_id: int, record: dict, **changes) -> dict:
     text = {name: None if value is None else str(value) for name, value in record.items()}
-    return {"feed_id": feed_id, "received_at": datetime(2025, 3, 1) + timedelta(hours=feed_id * 7 % 50), **text, **changes}
+    return {
+        "feed_id": feed_id, "received_at": datetime(2025, 3, 1) + timedelta(hours=feed_id * 7 % 50), **text, **changes
+    }
 
 
 def write_awkward_tables(folder: Path) -> Path:
@@ -138,7 +144,10 @@ def _feed(random: Random, place) -> list[dict]:
     broken.append({"age": "x", "loss_dt": "y", "agent_id": None, "claim_status": "?"})
     entered = [datetime(2025, 1, 1), datetime(2025, 2, 1, 12), datetime(2025, 2, 2)]
     versions = [
-        {"transaction_id": f"TXN{random.choice([3, random.randrange(40, 80)])}", "txn_date_time": str(random.choice(entered))}
+        {
+            "transaction_id": f"TXN{random.choice([3, random.randrange(40, 80)])}",
+            "txn_date_time": str(random.choice(entered)),
+        }
         for _ in range(120)
     ]
     return [feed_record(i, claim(i, **place()), **changes) for i, changes in enumerate(broken + versions)]
@@ -220,7 +229,9 @@ def _transfers(random: Random) -> list[dict]:
             "account_opened_dt": random.choice([None, date(2020, 1, 1), date(2024, 3, 12)]),
             "customer_risk_rating": random.choice([None, "Low", "PEP", "pep"]),
             "transaction_type": random.choice([None, "wire", "cash"]),
-            "transaction_amount": random.choice([random.choice(ODD_AMOUNTS), 7999.99, 8000.0, 9000.5, 10000.0, 10000.01]),
+            "transaction_amount": random.choice(
+                [random.choice(ODD_AMOUNTS), 7999.99, 8000.0, 9000.5, 10000.0, 10000.01]
+            ),
             "counterparty_country": random.choice([None, "XA", "XA", "XB", "XC", "xb"]),
             "posted_at": datetime(2024, 4, 1) + timedelta(hours=random.randrange(100)),
         }

@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from oddsift.jobs.layout import Output
+from oddsift.session import session_builder
 from tests.awkward_data import agent, claim, vendor, write_awkward_tables
 from tests.support import Dataset, write_source
 
@@ -12,10 +12,10 @@ from tests.support import Dataset, write_source
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone whose clocks change within the data's time span, and no merging of small partitions, so that
         # small tables are split across tasks as large ones would be.

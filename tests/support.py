@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oddsift.operators.joins import BROADCAST_SETTING
 from oddsift.queries import sql
 from oddsift.queries.catalog import QUERIES
 from oddsift.sources.schemas import SOURCE_TABLES
 
+NEVER_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Dataset:
     """A folder of source tables. Each query runs on it once, however many tests look at the result."""
@@ -68,7 +71,9 @@ def table(spark, rows, schema: str | StructType) -> DataFrame:
 
 def write_source(folder: Path, name: str, rows: list[dict], file_name: str | None = None) -> Path:
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SOURCE_TABLES[name])), folder / f"{file_name or name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist(rows, to_arrow_schema(SOURCE_TABLES[name])), folder / f"{file_name or name}.parquet"
+    )
     return folder
 
 

@@ -33,7 +33,9 @@ def test_claims_can_come_from_a_folder_of_csv_files(sources, output, tmp_path):
 
 
 def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
-    expenses = spark.range(200).selectExpr("id", "'travel' AS kind", "if(id = 5, 4000, 50 + id % 31) AS amount", "id % 4 AS nights")
+    expenses = spark.range(200).selectExpr(
+        "id", "'travel' AS kind", "if(id = 5, 4000, 50 + id % 31) AS amount", "id % 4 AS nights"
+    )
     expenses.write.parquet(str(tmp_path / "expenses"))
     scenario = {
         "name": "expenses",
@@ -42,7 +44,9 @@ def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
         "group_col": "kind",
         "forest_features": ["amount", "nights"],
         "lof_features": ["amount", "nights"],
-        "rules": [{"name": "over_limit", "condition": "amount > 1000", "weight": 1, "reason": "{amount:.2f} is too much"}],
+        "rules": [
+            {"name": "over_limit", "condition": "amount > 1000", "weight": 1, "reason": "{amount:.2f} is too much"}
+        ],
         "shortlist_size": 1,
     }
     (tmp_path / "expenses.json").write_text(json.dumps(scenario))
@@ -56,7 +60,9 @@ def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
 def test_a_stream_works_off_its_inbox(spark, awkward, output, tmp_path):
     inbox = write_source(tmp_path / "inbox", "settlements", awkward.select("FROM settlements"))
     assert run(["stream", "rule_rates", "--inbox", inbox], awkward.folder, output) == 0
-    assert_same_rows(RuleRates(spark, output.streams.table_path("rule_rates")).result(), awkward.stated("stream_rule_rates"))
+    assert_same_rows(
+        RuleRates(spark, output.streams.table_path("rule_rates")).result(), awkward.stated("stream_rule_rates")
+    )
 
 
 def test_a_query_is_written_as_parquet(awkward, output):

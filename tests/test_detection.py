@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -11,8 +9,7 @@ from oddsift.plans.scenario import DETECTORS
 from oddsift.sources.scratch import materialize
 from oddsift.sources.tables import read_source
 from tests import brute_force
-from tests.support import assert_same_rows, column, settings, table
-from tests.test_joins import NEVER_BROADCAST
+from tests.support import NEVER_BROADCAST, assert_same_rows, column, settings, table
 
 DOMAINS = {
     "scenario_insurance": (CLAIMS, "claims_import"),
@@ -87,17 +84,15 @@ def test_missing_values_fire_only_the_mismatch_rule(spark):
 
 def test_weights_are_divided_by_their_sum(spark):
     rows = table(spark, [(0.5, 1.0)], "zscore_score double, rule_score double")
-    assert rows.select(detection.ensemble_score(CLAIMS.using("zscore", "rule_based"))).first()[0] == pytest.approx(2 / 3)
+    blend = detection.ensemble_score(CLAIMS.using("zscore", "rule_based"))
+    assert rows.select(blend).first()[0] == pytest.approx(2 / 3)
 
 
 @pytest.mark.parametrize("name", DETECTORS)
 def test_any_one_detector_can_run_alone(spark, name):
     rows = spark.range(60).selectExpr("id", "'all' AS kind", "if(id = 0, 500, id % 9) + id / 100 AS amount")
-    scenario = replace(
-        PAYMENTS,
-        **{"id_col": "id", "amount_col": "amount", "group_col": "kind"},
-        **{"forest_features": ["amount"], "lof_features": ["amount"], "rules": [Rule("large", "amount > 99", 1.0)]},
-    ).using(name)
+    rules = [Rule("large", "amount > 99", weight=1.0)]
+    scenario = Scenario("single", "id", "amount", "kind", ["amount"], ["amount"], rules).using(name)
     first, *_, last = sorted(detection.shortlist(detection.score(rows, scenario), scenario).collect())
     assert (first.id, first.ensemble_score) == (0, pytest.approx(first[DETECTORS[name].score]))
     assert first.explanation != detection.NO_SINGLE_REASON == last.explanation

@@ -58,7 +58,9 @@ def test_tuned_weights_are_as_good_as_any_on_the_grid(dataset):
     for row in report.values():
         weights = [row[name] for name in ("w_zscore", "w_iso", "w_lof", "w_rule")]
         assert (row["train_rows"], row["test_rows"]) == (past.sum(), (~past).sum())
-        assert (sum(weights), row["train_auc"], row["test_auc"]) == pytest.approx((1, auc(weights, past), auc(weights, ~past)))
+        assert (
+            sum(weights), row["train_auc"], row["test_auc"]
+        ) == pytest.approx((1, auc(weights, past), auc(weights, ~past)))
     assert report["tuned"]["train_auc"] >= report["default"]["train_auc"]
     assert report["tuned"]["train_auc"] >= max(auc(weights, past) for weights in weight_grid(4)) - 0.0005
 
@@ -88,17 +90,12 @@ def test_probabilities_are_calibrated_and_hold_on_later_settlements(dataset):
 
 
 def test_later_labels_change_no_probability(spark):
-    rows = spark.range(300).selectExpr("id AS settlement_id", "id % 10 / 10 AS zscore_score")
-    first, second = (
-        supervised.anomaly_probability(
-            rows.selectExpr("*", f"if(settlement_id < 200, int(settlement_id % 10 > settlement_id % 13), {later})"
-                            " AS is_synthetic_anomaly"),
-            FUNDS.using("zscore"),
-            F.col("settlement_id") < 200,
-        ).drop("label")
-        for later in (0, 1)
-    )
-    assert_same_rows(first, second)
+    def probabilities(later_label: int):
+        label = f"if(id < 200, int(id % 10 > id % 13), {later_label}) AS is_synthetic_anomaly"
+        rows = spark.range(300).selectExpr("id AS settlement_id", "id % 10 / 10 AS zscore_score", label)
+        return supervised.anomaly_probability(rows, FUNDS.using("zscore"), F.col("settlement_id") < 200).drop("label")
+
+    assert_same_rows(probabilities(0), probabilities(1))
 
 
 def test_probability_without_two_classes_to_learn_from(spark):

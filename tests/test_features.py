@@ -9,7 +9,9 @@ HOUR = timedelta(hours=1)
 
 def payments(spark, *rows):
     start = datetime(2024, 3, 10, 1, 30)
-    timed = [(i, account, start + timedelta(minutes=minute), amount) for i, (account, minute, amount) in enumerate(rows)]
+    timed = [
+        (i, account, start + timedelta(minutes=minute), amount) for i, (account, minute, amount) in enumerate(rows)
+    ]
     return table(spark, timed, SCHEMA)
 
 

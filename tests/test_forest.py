@@ -63,7 +63,9 @@ def test_a_frozen_forest_scores_new_payments_against_the_past(dataset):
 
 
 def test_new_payments_change_no_score_of_the_past(spark, awkward, output):
-    past = frozen_forest.causal_features(read_source(spark, awkward.folder, "payments").where("txn_datetime < '2024-03-01'"))
+    past = frozen_forest.causal_features(
+        read_source(spark, awkward.folder, "payments").where("txn_datetime < '2024-03-01'")
+    )
     frozen_forest.train_forest(past, "transaction_id", output)
     alone = frozen_forest.with_frozen_scores(past, output)
     together = [row for row in awkward.rows("forest_score_new_payments") if row.pop("split") == "train"]

@@ -46,7 +46,7 @@ def test_cells_are_read_strictly(spark, data_type, readable, unreadable):
 
 def test_strip_removes_only_outer_unicode_white_space(spark):
     gap = " " * 200_000
-    texts = ["\t a \n b \r\n", " 　", f"a{gap}b{gap}", None]
+    texts = ["\t\u00a0a \n b\u2003\r\n", " \u3000", f"a{gap}b{gap}", None]
     assert evaluate(spark, strip(F.col("x")), "string", texts) == ["a \n b", "", f"a{gap}b", None]
 
 

@@ -9,7 +9,9 @@ from oddsift.sources.tables import read_source
 from tests.support import assert_same_rows, rows_of
 
 
-def by_pattern(dataset, query: str, statement: str, key: str, per_mille: int, patterns) -> dict[str, list[tuple[dict, dict]]]:
+def by_pattern(
+    dataset, query: str, statement: str, key: str, per_mille: int, patterns
+) -> dict[str, list[tuple[dict, dict]]]:
     """Each pattern's rows before and after, once the choice of rows has been checked."""
     before = {row[key]: row for row in dataset.stated(statement) if row["is_synthetic_anomaly"] != 1}
     after = dataset.rows(query)
@@ -34,7 +36,9 @@ def assert_multiplied(pairs, amount: str, low: float, high: float) -> None:
 
 
 def test_anomalies_planted_in_payments(dataset):
-    pairs = by_pattern(dataset, "inject_payment_anomalies", "distinct_payments", "transaction_id", 35, planted.PAYMENT_PATTERNS)
+    pairs = by_pattern(
+        dataset, "inject_payment_anomalies", "distinct_payments", "transaction_id", 35, planted.PAYMENT_PATTERNS
+    )
     assert_only_changed(pairs["spike"], "transaction_amount")
     assert_multiplied(pairs["spike"], "transaction_amount", 10, 40)
     assert_only_changed(pairs["mismatch"], "transaction_amount", "merchant_country")
@@ -69,14 +73,18 @@ def test_anomalies_planted_in_settlements(dataset):
 
 def test_planting_ignores_copies_and_row_order(spark, awkward):
     payments = read_source(spark, awkward.folder, "payments")
-    assert_same_rows(planted.plant_in_payments(payments.union(payments).repartition(5)), awkward.rows("inject_payment_anomalies"))
+    assert_same_rows(
+        planted.plant_in_payments(payments.union(payments).repartition(5)), awkward.rows("inject_payment_anomalies")
+    )
 
 
 def test_a_burst_needs_an_account(spark, awkward):
     payments = read_source(spark, awkward.folder, "payments").withColumn("account_id", F.lit(None).cast("string"))
     times = {row["transaction_id"]: row["txn_datetime"] for row in rows_of(payments)}
     bursts = rows_of(planted.plant_in_payments(payments).where("pattern = 'burst'"))
-    assert bursts and all((row["account_id"], row["txn_datetime"]) == (None, times[row["transaction_id"]]) for row in bursts)
+    assert bursts and all(
+        (row["account_id"], row["txn_datetime"]) == (None, times[row["transaction_id"]]) for row in bursts
+    )
 
 
 def test_each_pattern_is_caught_by_the_detector_meant_for_it(typical):
@@ -84,7 +92,9 @@ def test_each_pattern_is_caught_by_the_detector_meant_for_it(typical):
     recall = {(row["pattern"], row["method"]): row for row in typical.rows("injected_pattern_recall")}
     assert len(recall) == 20
     for (pattern, _), row in recall.items():
-        assert (row["row_count"], row["flagged_rate"]) == (sizes[pattern], pytest.approx(row["flagged_count"] / sizes[pattern]))
+        assert (row["row_count"], row["flagged_rate"]) == (
+            sizes[pattern], pytest.approx(row["flagged_count"] / sizes[pattern])
+        )
     assert recall["mismatch", "rule_based"]["flagged_rate"] == 1
     assert recall["spike", "ensemble"]["flagged_rate"] > 0.7
     assert recall["burst", "isolation_forest"]["flagged_rate"] > recall["burst", "zscore"]["flagged_rate"]

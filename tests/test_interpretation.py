@@ -17,7 +17,10 @@ CLOUD = Scenario("cloud", "id", amount_col="a", group_col="kind", forest_feature
 @pytest.fixture(scope="module")
 def cloud(spark):
     """Normal noise in which rows 0, 1 and 2 are each extreme in one feature."""
-    features = [f"CASE WHEN id = {i} THEN 9 WHEN id < 3 THEN 0 ELSE randn({i}000) END AS {name}" for i, name in enumerate(FEATURES)]
+    features = [
+        f"CASE WHEN id = {i} THEN 9 WHEN id < 3 THEN 0 ELSE randn({i}000) END AS {name}"
+        for i, name in enumerate(FEATURES)
+    ]
     return materialize(spark.range(0, 800, 1, 2).selectExpr("id", "'all' AS kind", *features))
 
 
@@ -34,7 +37,9 @@ def test_exactly_the_flagged_claims_are_explained(typical):
         shares[row["transaction_id"], row["detector"]][row["feature"]] = row["contribution"]
     models = {"isolation_forest": ("iso_flag", CLAIMS.forest_features), "lof": ("lof_flag", CLAIMS.lof_features)}
     scored = typical.rows("claims_scoring")
-    assert set(shares) == {(row["transaction_id"], name) for row in scored for name, (flag, _) in models.items() if row[flag]}
+    assert set(shares) == {
+        (row["transaction_id"], name) for row in scored for name, (flag, _) in models.items() if row[flag]
+    }
     for (_, detector), features in shares.items():
         assert set(features) == set(models[detector][1])
         assert sum(features.values()) == pytest.approx(1)
@@ -55,6 +60,7 @@ def test_intervals_cover_the_score_of_a_far_larger_forest(cloud):
     small = CLOUD.using("isolation_forest")
     intervals = interpretation.confidence_intervals(cloud, small).toArrow().sort_by("id")
     settled = detection.score(cloud, replace(small, forest=ForestSettings(trees=2000, seed=1))).toArrow().sort_by("id")
-    low, truth, high = np.array(intervals["score_low"]), np.array(settled["ensemble_score"]), np.array(intervals["score_high"])
+    low, high = np.array(intervals["score_low"]), np.array(intervals["score_high"])
+    truth = np.array(settled["ensemble_score"])
     assert ((low <= truth) & (truth <= high)).mean() > 0.85
     assert np.median(high - low) < 0.15

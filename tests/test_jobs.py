@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, rows_of, write_source
 def test_valid_claims_are_published_despite_warnings(sources, output):
     write_source(sources, "insurance_claims", [claim(1), claim(2, report_dt=date(2020, 1, 1))])
     result = import_claims(sources, output)
-    assert {found.check_name for found in result.findings if found.violations} == {"date_order", "row_count"}
+    warnings = {found.check_name for found in result.verdict.findings if found.violations}
+    assert warnings == {"date_order", "row_count"}
     assert output.clean.read_parquet("insurance_claims").count() == 2
     published = [name for table in ("insurance_claims", "agents") for name in output.clean.read_parquet(table).columns]
     assert not {"ssn", "acct_number", "emp_acct_number", "address_line1"} & set(published)
@@ -43,7 +44,7 @@ def test_every_error_is_found_and_nothing_is_published(sources, output):
     write_source(sources, "agents", [agent(1), agent(1)])
     write_source(sources, "service_vendors", [vendor(1, vendor_name=None)])
     result = import_claims(sources, output)
-    assert {(error.check_name, error.column_name, error.violations) for error in result.errors} == {
+    assert {(error.check_name, error.column_name, error.violations) for error in result.verdict.errors} == {
         ("unique", "transaction_id", 1),
         ("required", "customer_id", 1),
         ("range", "claim_amount", 1),
@@ -58,7 +59,7 @@ def test_every_error_is_found_and_nothing_is_published(sources, output):
     assert result.claims.count() == len(faults)
     assert not Path(output.path).exists()
     with pytest.raises(DataQualityError, match="range:insurance_claims.claim_amount"):
-        result.raise_on_errors()
+        result.verdict.raise_on_errors()
 
 
 def test_an_absent_required_column_is_an_error(spark, sources):
@@ -91,7 +92,8 @@ def test_scoring_without_the_models_warns_and_still_feeds_the_dashboard(sources,
     for warning in ("ratio_rule fires on 30 of 30: it is saturated", "flags no claim", "mean AUC is 0.500"):
         assert warning in caplog.text
     export_dashboard(output)
-    assert output.dashboard.read_csv("fact_claims").where("iso_score IS NULL AND is_top_100_anomaly = 'true'").count() == 30
+    facts = output.dashboard.read_csv("fact_claims")
+    assert facts.where("iso_score IS NULL AND is_top_100_anomaly = 'true'").count() == 30
 
 
 def test_a_failed_scenario_does_not_stop_the_others(sources, output, caplog):
@@ -120,8 +122,13 @@ def test_a_feed_may_be_merged_in_pieces_in_any_order_and_again(awkward, sources,
     for name in ("insurance_claims", "agents", "service_vendors"):
         write_source(sources, name, awkward.select(f"FROM {name}"))
     for piece in ("feed_id % 2 = 1", "feed_id % 2 = 0", "feed_id % 2 = 1"):
-        merged = upsert_feed(write_source(sources, "claim_feed", awkward.select(f"FROM claim_feed WHERE {piece}")), output)
-    expected = [{name: value for name, value in row.items() if name != "merge_action"} for row in awkward.stated("claims_upsert")]
+        merged = upsert_feed(
+            write_source(sources, "claim_feed", awkward.select(f"FROM claim_feed WHERE {piece}")), output
+        )
+    expected = [
+        {name: value for name, value in row.items() if name != "merge_action"}
+        for row in awkward.stated("claims_upsert")
+    ]
     assert_same_rows(merged.drop("merge_action"), expected)
 
     register = stored_register(output)

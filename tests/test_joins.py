@@ -1,16 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from oddsift.operators.joins import BROADCAST_SETTING, complete_dimension, lookup, ordered_domain
-from tests.support import assert_same_rows, settings, table
-
-NEVER_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from oddsift.operators.joins import complete_dimension, lookup, ordered_domain
+from tests.support import NEVER_BROADCAST, assert_same_rows, settings, table
 
 
 @pytest.fixture
 def rows(spark):
     """A third of the rows share one key, and a third have none."""
-    return spark.range(0, 9000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "1 AS part")
+    return spark.range(0, 9000, 1, 8).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "1 AS part"
+    )
 
 
 @pytest.fixture

@@ -15,7 +15,9 @@ from tests.support import column, table
 
 def as_points(spark, matrix) -> Points:
     names = [f"f{i}" for i in range(len(matrix[0]))]
-    rows = table(spark, [(i, *map(float, row)) for i, row in enumerate(matrix)], f"id long, {' double, '.join(names)} double")
+    rows = table(
+        spark, [(i, *map(float, row)) for i, row in enumerate(matrix)], f"id long, {' double, '.join(names)} double"
+    )
     return Points.prepare(rows, "id", names)
 
 
@@ -46,7 +48,9 @@ def test_search_over_several_levels_of_cells_is_exact(spark, layout):
     expected_neighbors, expected_distances = brute_force.nearest(matrix, 7)
     np.testing.assert_array_equal(neighbors, expected_neighbors)
     np.testing.assert_allclose(distances, expected_distances, rtol=1e-9)
-    np.testing.assert_allclose(column(outlier_factors(found), "lof"), brute_force.local_outlier_factor(matrix, 7), rtol=1e-9)
+    np.testing.assert_allclose(
+        column(outlier_factors(found), "lof"), brute_force.local_outlier_factor(matrix, 7), rtol=1e-9
+    )
 
 
 def test_cells_are_of_similar_size_on_skewed_features(spark):
@@ -83,7 +87,9 @@ def test_outlier_factor_of_five_points(spark):
 def test_points_that_are_all_equal(spark, count):
     points = as_points(spark, [[1.5, 0]] * count)
     assert column(local_outlier_factors(points), "lof") == [1.0] * count
-    expected = [(i, rank, other, 0.0) for i in range(count) for rank, other in zip(range(1, 21), sorted({*range(count)} - {i}))]
+    expected = [
+        (i, rank, other, 0.0) for i in range(count) for rank, other in zip(range(1, 21), sorted({*range(count)} - {i}))
+    ]
     assert sorted(knn_graph(points).collect()) == expected
 
 

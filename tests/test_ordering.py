@@ -10,7 +10,9 @@ from tests.support import assert_same_rows, column, table
 
 def test_running_totals_carry_across_slices(spark):
     random = Random(1)
-    rows = [(i, random.choice(["hot", "hot", None, f"g{i % 40}"]), random.choice([None, 1, 5, -2])) for i in range(3000)]
+    rows = [
+        (i, random.choice(["hot", "hot", None, f"g{i % 40}"]), random.choice([None, 1, 5, -2])) for i in range(3000)
+    ]
     totals, expected = {}, []
     for i, group, weight in sorted(rows, key=lambda row: -row[0]):
         if weight is not None:
@@ -41,7 +43,9 @@ def test_top_rows_break_ties_by_the_given_order(spark):
 def test_first_per_key_limits_before_the_shuffle(spark, capsys):
     kept = first_per_key(spark.range(1000).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], count=2)
     kept.explain()
-    assert "Partial" in next(line for line in reversed(capsys.readouterr().out.splitlines()) if "WindowGroupLimit" in line)
+    assert "Partial" in next(
+        line for line in reversed(capsys.readouterr().out.splitlines()) if "WindowGroupLimit" in line
+    )
     assert column(kept, "id") == [0, 1, 2, 3]
 
 

@@ -40,7 +40,7 @@ def test_claim_files_are_read_as_a_csv_parser_reads_them(spark, dataset, tmp_pat
 
 def test_broken_files_do_not_affect_the_others(spark):
     # The first two files are deliberately malformed.
-    texts = ['a,b\n"never closed,1\n2,3\n', "a,A\n1,2\n", '﻿"B",a\r\n5" pipe,lone\rreturn\r\n']
+    texts = ['a,b\n"never closed,1\n2,3\n', "a,A\n1,2\n", '\ufeff"B",a\r\n5" pipe,lone\rreturn\r\n']
     records = csv_records(table(spark, enumerate(texts), "file int, text string"), "file", "text", ["a", "b"]).collect()
     assert [row for row in records if row.file == 2] == [(2, "lone\rreturn", '5" pipe')]
 
@@ -55,8 +55,8 @@ def test_a_huge_cell_and_a_huge_file(spark):
 
 
 def test_a_source_table_may_be_a_csv_file(spark, tmp_path, caplog):
-    text = 'AGE,Transaction_ID,postal_code,authority_contacted,customer_education_level,city,loss_dt\r\nold,TXN1,05677,None,NA,,6/1/2020\r\n'
-    (tmp_path / "insurance_claims.csv").write_text(text, newline="")
+    header = "AGE,Transaction_ID,postal_code,authority_contacted,customer_education_level,city,loss_dt"
+    (tmp_path / "insurance_claims.csv").write_text(f"{header}\r\nold,TXN1,05677,None,NA,,6/1/2020\r\n", newline="")
     claims = read_source(spark, tmp_path, "insurance_claims")
     assert claims.schema == CLAIMS
     given = {name: value for name, value in claims.first().asDict().items() if value is not None}
@@ -77,7 +77,9 @@ def test_a_missing_source_is_named(spark, tmp_path):
 
 def test_published_csv_reads_back_exactly(spark, output):
     schema = "text string, id int, x double, money decimal(12,2), at timestamp_ntz, flag boolean"
-    rows = [(text, i, 1 / (i + 3e9), Decimal("0.10"), datetime(2024, 3, 10, 2, 30), i > 2) for i, text in enumerate(TEXTS)]
+    rows = [
+        (text, i, 1 / (i + 3e9), Decimal("0.10"), datetime(2024, 3, 10, 2, 30), i > 2) for i, text in enumerate(TEXTS)
+    ]
     written = table(spark, [*rows, ("lone\rreturn", *rows[0][1:]), (None, 99, None, None, None, None)], schema)
     assert_same_rows(output.profile.write_csv("odd", written), written, tolerance=0)
 

@@ -28,7 +28,9 @@ def modified(folder: Path) -> dict:
 
 
 def records(folder: Path) -> list[dict]:
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.open(newline="", encoding="utf-8"))]
+    return [
+        row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.open(newline="", encoding="utf-8"))
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -108,13 +110,17 @@ def test_an_invalid_register_stops_the_run(awkward):
 
 def test_the_profile_report_counts_records_not_lines(awkward):
     tables = {name: awkward.stated(name) for name in PROFILE_TABLES}
-    expected = [{"table_name": name, "row_count": len(rows), "column_count": len(rows[0])} for name, rows in tables.items()]
+    expected = [
+        {"table_name": name, "row_count": len(rows), "column_count": len(rows[0])} for name, rows in tables.items()
+    ]
     assert_same_rows(awkward.rows("claims_profile_report"), expected)
 
 
 def test_the_dashboard_tables_share_one_set_of_flagged_claims(awkward):
     def flagged(row: dict) -> int:
-        return next((row[c] or 0 for c in ("is_top_100_anomaly", "flagged_anomaly_count", "flagged_count") if c in row), 1)
+        return next(
+            (row[c] or 0 for c in ("is_top_100_anomaly", "flagged_anomaly_count", "flagged_count") if c in row), 1
+        )
 
     tables = {name: awkward.stated(name) for name in DASHBOARD_TABLES}
     expected = {(name, len(rows), len(rows[0]), sum(map(flagged, rows))) for name, rows in tables.items()}

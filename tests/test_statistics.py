@@ -47,7 +47,9 @@ def test_an_amount_exactly_on_a_fence_is_inside(spark, largest, outlier):
 
 
 def test_correlations_use_the_rows_that_have_both_values(spark):
-    rows = table(spark, [(1, 2, 0.1, 0), (2, 4, 0.1, 0), (3, 6, 0.1, 0), (9, None, 0.1, 1)], "a int, b int, flat double, d int")
+    rows = table(
+        spark, [(1, 2, 0.1, 0), (2, 4, 0.1, 0), (3, 6, 0.1, 0), (9, None, 0.1, 1)], "a int, b int, flat double, d int"
+    )
     matrix = {row[:2]: row[2:] for row in statistics.correlations(rows, rows.columns).collect()}
     assert len(matrix) == 16
     assert matrix["a", "b"] == matrix["b", "a"] == pytest.approx((3, 1.0))
@@ -56,7 +58,11 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
 
 
 def test_address_lines_are_joined(spark):
-    lines = table(spark, [(0, "1 Elm", None), (1, None, "Apt 2"), (2, None, None), (3, "a ", " b")], "id int, one string, two string")
+    lines = table(
+        spark,
+        [(0, "1 Elm", None), (1, None, "Apt 2"), (2, None, None), (3, "a ", " b")],
+        "id int, one string, two string",
+    )
     assert column(consolidate_address(lines, ["one", "two"]), "address") == ["1 Elm", "Apt 2", None, "a   b"]
     assert column(consolidate_address(lines.drop("two"), ["one", "two"]), "address") == ["1 Elm", None, None, "a"]
 

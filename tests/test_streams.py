@@ -73,7 +73,9 @@ def test_a_late_transfer_joins_two_episodes(spark, tmp_path):
 
     def deliver(*hours: int) -> list[tuple]:
         transfer = {"account_id": "B1", "transaction_amount": 9000.0}
-        rows = [{**transfer, "transfer_id": f"T{hour}", "txn_datetime": start + timedelta(hours=hour)} for hour in hours]
+        rows = [
+            {**transfer, "transfer_id": f"T{hour}", "txn_datetime": start + timedelta(hours=hour)} for hour in hours
+        ]
         job.start(write_source(tmp_path / "inbox", job.source, rows, f"from{hours[0]}")).awaitTermination()
         return sorted(((row.first_txn_datetime - start).days, row.transfer_count) for row in job.result().collect())
 

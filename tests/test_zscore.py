@@ -45,14 +45,20 @@ def test_z_is_zero_wherever_it_is_undefined(spark):
 
 def test_clipping_is_exact_when_limits_fall_inside_bins(spark):
     random = np.random.default_rng(2)
-    rows = [("tail", float(x)) for x in random.lognormal(0, 0.5, 600)] + [("flat", 1.0)] * 30 + [("flat", 1e9), (None, 1.0)]
+    rows = [
+        ("tail", float(x)) for x in random.lognormal(0, 0.5, 600)
+    ] + [("flat", 1.0)] * 30 + [("flat", 1e9), (None, 1.0)]
     found = with_clipping(amounts(spark, rows), "amount", "kind", bins=8).drop("kind", "amount")
     expected = clipped([(i, *row) for i, row in enumerate(rows)])
-    assert_same_rows(found, [{"id": i, "removed_in_pass": step, "final_zscore": z} for i, (step, z) in expected.items()])
+    assert_same_rows(
+        found, [{"id": i, "removed_in_pass": step, "final_zscore": z} for i, (step, z) in expected.items()]
+    )
 
 
 def test_iterative_zscore_of_payments(dataset):
     payments = dataset.stated("distinct_payments")
-    expected = clipped([(row["transaction_id"], row["merchant_category"], row["transaction_amount"]) for row in payments])
+    expected = clipped(
+        [(row["transaction_id"], row["merchant_category"], row["transaction_amount"]) for row in payments]
+    )
     rows = [{"transaction_id": key, "flagged_round": step, "final_zscore": z} for key, (step, z) in expected.items()]
     assert_same_rows(dataset.rows("iterative_zscore"), rows)
