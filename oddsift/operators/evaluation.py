@@ -8,34 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsift.functions.text import literal, quoted
 from oddsift.operators.joins import ordered_domain
-from oddsift.operators.ordering import running_totals
+from oddsift.operators.ordering import running_totals, totals_within_slices
 
 METRICS = (
     "precision double, recall double, f1 double, roc_auc double, n_flagged bigint, flagged_rate double,"
     " tn bigint, fp bigint, fn bigint, tp bigint"
 )
-
-# Each negative is outscored by the positives above it and ties with half of those at its own score.
-_AUC = "try_divide(sum(negatives * (positives_so_far - positives / 2)), double(sum(positives)) * sum(negatives))"
+_CLASSES = {"positives": "positive", "negatives": "NOT positive"}
 
 
 def method_metrics(scored: DataFrame, label: str, methods: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per method, given as its flag and score column: confusion matrix, precision, recall, F1 and AUC."""
     columns = {name: {"flag": flag, "score": score} for name, (flag, score) in methods.items()}
-    flagged = ("count_if(flag AND positive) AS tp", "count_if(flag AND NOT positive) AS fp")
-    levels = _score_levels(_per_method(scored, label, columns), ["method"], *flagged)
-    cells = levels.groupBy("method").agg(
-        F.expr("sum(negatives - fp) AS tn"),
-        F.expr("sum(fp) AS fp"),
-        F.expr("sum(positives - tp) AS fn"),
-        F.expr("sum(tp) AS tp"),
-        F.expr(f"{_AUC} AS roc_auc"),
-    )
+    votes = _per_method(scored, label, columns)
+    cells = _areas(votes, ["method"], tp="flag AND positive", fp="flag AND NOT positive")
+    cells = cells.selectExpr("*", "negatives - fp AS tn", "positives - tp AS fn")
     return (
         ordered_domain(cells, "method", list(methods))
         .fillna(0, ["tn", "fp", "fn", "tp"])
@@ -58,7 +50,7 @@ def method_metrics(scored: DataFrame, label: str, methods: Mapping[str, tuple[st
 def roc_auc(scored: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the share of positive-negative pairs that the score orders rightly; null if a class is absent."""
     votes = scored.select(*by, F.col(score).alias("score"), F.expr(_positive(label)))
-    return _score_levels(votes, by).groupBy(*by).agg(F.expr(f"{_AUC} AS roc_auc"))
+    return _areas(votes, by).select(*by, "roc_auc")
 
 
 def roc_curves(scored: DataFrame, label: str, scores: Mapping[str, str]) -> DataFrame:
@@ -110,11 +102,34 @@ def _per_method(scored: DataFrame, label: str, methods: Mapping[str, Mapping[str
     return scored.selectExpr(_positive(label), f"inline(array({', '.join(f'struct({row})' for row in rows)}))")
 
 
-def _score_levels(votes: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+def _per_score(votes: DataFrame, by: Sequence[str], conditions: Mapping[str, str]) -> DataFrame:
+    return votes.groupBy(*by, "score").agg(*(F.expr(f"count_if({met}) AS {name}") for name, met in conditions.items()))
+
+
+def _areas(votes: DataFrame, by: Sequence[str], **counted: str) -> DataFrame:
+    """Per group, ``roc_auc``, the sizes of the classes and the number of rows that meet each ``counted`` condition.
+
+    A negative is outscored by the positives above it in its slice, by half of those at its own score, and by all
+    those of earlier slices.
+    """
+    conditions = {**_CLASSES, **counted}
+    sums = [F.sum(name).alias(name) for name in conditions]
+    in_earlier_slices = F.sum("positives").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("positives")
+    area = "try_divide(sum(wins + double(earlier) * negatives), double(sum(positives)) * sum(negatives))"
+    return (
+        totals_within_slices(_per_score(votes, by, conditions), {"so_far": "positives"}, [F.desc("score")], by)
+        .groupBy("_slice", *by)
+        .agg(F.expr("sum(negatives * (so_far - positives / 2)) AS wins"), *sums)
+        .withColumn("earlier", in_earlier_slices)
+        .groupBy(*by)
+        .agg(F.expr(f"{area} AS roc_auc"), *sums)
+    )
+
+
+def _score_levels(votes: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and distinct score, highest first, with the classes at that score and so far."""
-    counts = ["count_if(positive) AS positives", "count_if(NOT positive) AS negatives", *more]
     totals = {"point_no": "1", "positives_so_far": "positives", "negatives_so_far": "negatives"}
-    return running_totals(votes.groupBy(*by, "score").agg(*map(F.expr, counts)), totals, [F.desc("score")], by)
+    return running_totals(_per_score(votes, by, _CLASSES), totals, [F.desc("score")], by)
 
 
 def _class_sizes(levels: DataFrame) -> tuple[int, int]:

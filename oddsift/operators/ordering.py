@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsift.functions.draws import covering_rate, uniform
-from oddsift.functions.text import quoted
 from oddsift.session import shuffle_partitions
-from oddsift.sources.scratch import materialize
+from oddsift.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
 TERTILES = ("Low", "Medium", "High")
 
 
-def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Append, for each name and SQL expression in ``totals``, its sum over the group's rows up to this one.
+def totals_within_slices(df: DataFrame, totals: Mapping[str, str], order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Cut the table into equal slices of the sort order, numbered in ``_slice``, and keep running totals in each.
 
-    The table is cut into equal slices of the sort order, so a large group spans many tasks. Each slice is summed
-    on its own and then adds what the earlier slices carry in. Only a slice's first group can have a carry, so at
-    most one row per slice is broadcast. ``order`` should leave no ties.
+    A large group spans many slices, and so many tasks. The cuts come from a sample and differ from one evaluation
+    to the next, so the result must be used once or be stored.
     """
     piece = Window.partitionBy(_sort_prefix(["_slice", *by]), "_slice", *by)
-    within = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = materialize(
+    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
         df.repartitionByRange(*by, *order)
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
         .repartitionById(shuffle_partitions(df.sparkSession), "_slice")
-        .withColumns({name: F.expr(f"sum({value})").over(within) for name, value in totals.items()})
-    ).withColumn("_group", F.struct(F.lit(0), *by))
+        .withColumns({name: F.expr(f"sum({value})").over(so_far) for name, value in totals.items()})
+    )
 
+
+def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """Append, for each name and SQL expression in ``totals``, its sum over the group's rows up to this one.
+
+    Each slice is summed on its own and then adds what the earlier slices carry in. Only a slice's first group can
+    have a carry, so at most one row per slice is broadcast. ``order`` should leave no ties.
+    """
+    sliced = materialize(totals_within_slices(df, totals, order, by)).withColumn("_group", F.struct(F.lit(0), *by))
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = {name: f"_carry_{name}" for name in totals}
     carried = (
@@ -52,13 +59,27 @@ def with_rank(df: DataFrame, name: str, order: Order, by: Sequence[str] = ()) ->
     return running_totals(df, {name: "1"}, order, by)
 
 
-def with_tertile(df: DataFrame, name: str, order: Order, row_count: int) -> DataFrame:
-    """Label each row Low, Medium or High by the third of the range of ranks that its own rank lies in.
+def with_tertiles(df: DataFrame, labels: Mapping[str, str], id_col: str) -> DataFrame:
+    """Append, for each name and non-null column, Low, Medium or High: the third of the ranks that the row's lies in.
 
-    ``ntile`` would size the thirds differently: five rows give 2, 1 and 2 here.
+    Ties are split by id. ``ntile`` would size the thirds differently: five rows give 2, 1 and 2 here. The ranking
+    only serves to find the rows at which the upper two thirds begin; all rows are then compared with those.
     """
-    third = F.expr(f"int(least(2, 3 * ({quoted(name)} - 1) DIV {max(row_count - 1, 1)}))")
-    return with_rank(df, name, order).withColumn(name, F.get(F.lit(list(TERTILES)), third))
+    rows, count = materialize_counted(df)
+    starts = [1 + math.ceil(third * max(count - 1, 1) / 3) for third in (1, 2)]
+    values = rows.unpivot(id_col, list(labels.values()), "_column", "_value")
+    ranked = with_rank(values, "_rank", ["_value", id_col], by=["_column"]).where(F.col("_rank").isin(starts))
+    first = {(column, rank): (value, key) for key, column, value, rank in ranked.collect()}
+
+    def reaches(column: str, rank: int) -> Column:
+        value, key = map(F.lit, first.get((column, rank), (None, None)))
+        return (F.col(column) > value) | ((F.col(column) == value) & (F.col(id_col) >= key))
+
+    def label(column: str) -> Column:
+        low, medium, high = TERTILES
+        return F.when(reaches(column, starts[1]), high).when(reaches(column, starts[0]), medium).otherwise(low)
+
+    return rows.withColumns({name: label(column) for name, column in labels.items()})
 
 
 def top_rows(df: DataFrame, count: int, order: Order, name: str = "rank") -> DataFrame:

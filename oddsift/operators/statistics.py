@@ -114,24 +114,23 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either column is constant on those rows. The column pairs are unfolded and summed within
     each task, so only one row per pair and task is shuffled.
     """
-    width = len(columns)
-    pairs = ", ".join(str(a * width + b) for a in range(width) for b in range(a, width))
     names = f"array({', '.join(map(literal, columns))})"
     pearson = "greatest(-1d, least(1d, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
-    no_values = df.sparkSession.sql(f"SELECT array_repeat(double(NULL), {width}) AS row")
+    # A row without values counts nowhere, but gives every pair its row even if the table is empty.
+    no_values = df.sparkSession.sql(f"SELECT array_repeat(double(NULL), {len(columns)}) AS row")
     return (
         df.select(F.array(*map(finite, columns)).alias("row"))
         .unionByName(no_values)
-        .selectExpr("row", f"explode(array({pairs})) AS pair")
-        .selectExpr("pair", f"row[int(pair DIV {width})] AS x", f"row[pair % {width}] AS y")
-        .selectExpr("pair", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
-        .groupBy("pair")
+        .selectExpr("row", "posexplode(row) AS (a, x)")
+        .selectExpr("a", "x", "posexplode(row) AS (b, y)")
+        .where("a <= b")
+        .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
+        .groupBy("a", "b")
         .agg(F.expr("count(x) AS pair_count"), F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS r"))
-        .selectExpr("*", f"{names}[int(pair DIV {width})] AS a", f"{names}[pair % {width}] AS b")
-        .selectExpr("*", "explode(array_distinct(array(array(a, b), array(b, a)))) AS names")
+        .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")
         .selectExpr(
-            "names[0] AS feature_a",
-            "names[1] AS feature_b",
+            f"{names}[first] AS feature_a",
+            f"{names}[a + b - first] AS feature_b",
             "pair_count",
             "if(a = b AND r IS NOT NULL, 1d, r) AS correlation",
         )

@@ -10,11 +10,10 @@ from oddsift.functions.temporal import WEEKDAYS, month_key, weekday_name
 from oddsift.functions.text import literal
 from oddsift.operators import statistics
 from oddsift.operators.joins import ordered_domain
-from oddsift.operators.ordering import top_rows, with_rank, with_tertile
+from oddsift.operators.ordering import top_rows, with_rank, with_tertiles
 from oddsift.operators.quantiles import exact_medians, grouped_quantiles
 from oddsift.operators.rules import differ
 from oddsift.plans.claims import APPROVED, DENIED, RISK_SEGMENTS, SEVERITIES
-from oddsift.sources.scratch import materialize_counted
 
 PLOTTED_MEASURES = ("claim_amount", "premium_amount", "days_to_process")
 KEY_MEASURES = (*PLOTTED_MEASURES, "claim_to_premium_ratio")
@@ -111,9 +110,8 @@ def outlier_report(claims: DataFrame) -> DataFrame:
 def customer_segments(claims: DataFrame) -> DataFrame:
     """Every customer's totals, and its third by claim count and by amount. Ties are split by customer id."""
     totals = claims.groupBy("customer_id").agg(*measures("claim_count", "total_claim_amount", "avg_claim_amount"))
-    customers, count = materialize_counted(totals.dropna(subset=["customer_id"]))
-    by_frequency = with_tertile(customers, "frequency_segment", ["claim_count", "customer_id"], count)
-    return with_tertile(by_frequency, "amount_segment", ["total_claim_amount", "customer_id"], count)
+    segments = {"frequency_segment": "claim_count", "amount_segment": "total_claim_amount"}
+    return with_tertiles(totals.dropna(), segments, "customer_id")
 
 
 def segment_summary(segments: DataFrame) -> DataFrame:

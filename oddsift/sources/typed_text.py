@@ -26,12 +26,10 @@ def apply_schema(text: DataFrame, schema: T.StructType, keep: Sequence[str | Col
     parsed = text.select(
         *keep,
         *(parse_cell(field.name, field.dataType).alias(field.name) for field in schema),
-        *(F.expr(f"{quoted(name)} != '' AS _given{i}") for i, name in enumerate(typed)),
-    )
-    failures = [f"if(_given{i} AND {quoted(name)} IS NULL, {literal(name)}, NULL)" for i, name in enumerate(typed)]
-    return parsed.withColumn("failed_columns", F.concat_ws(",", *map(F.expr, failures))).drop(
-        *(f"_given{i}" for i in range(len(typed)))
+        F.expr(f"transform(array({', '.join(map(quoted, typed))}), cell -> cell != '') AS _given"),
     )
+    failures = [f"if(_given[{i}] AND {quoted(name)} IS NULL, {literal(name)}, NULL)" for i, name in enumerate(typed)]
+    return parsed.withColumn("failed_columns", F.concat_ws(",", *map(F.expr, failures))).drop("_given")
 
 
 def failed_cell_counts(typed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from oddsift.operators.ordering import TERTILES, draw_rows, first_per_key, running_totals, top_rows, with_tertile
+from oddsift.operators.ordering import TERTILES, draw_rows, first_per_key, running_totals, top_rows, with_tertiles
 from tests.support import assert_same_rows, column, table
 
 
@@ -29,9 +29,11 @@ def test_a_single_group_is_shared_among_tasks(spark):
     assert summed.where("n != id + 1").isEmpty()
 
 
-@pytest.mark.parametrize("count, sizes", [(1, [1, 0, 0]), (4, [1, 1, 2]), (5, [2, 1, 2]), (10_000, [3333, 3333, 3334])])
+@pytest.mark.parametrize(
+    "count, sizes", [(1, [1, 0, 0]), (2, [1, 0, 1]), (4, [1, 1, 2]), (5, [2, 1, 2]), (10_000, [3333, 3333, 3334])]
+)
 def test_tertile_sizes(spark, count, sizes):
-    labels = column(with_tertile(spark.range(count), "third", ["id"], count), "third")
+    labels = column(with_tertiles(spark.range(count).selectExpr("id", "id DIV 3 AS x"), {"third": "x"}, "id"), "third")
     assert labels == [label for label, size in zip(TERTILES, sizes) for _ in range(size)]
 
 
