@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsift.functions.text import quoted
 from oddsift.session import shuffle_partitions
-from oddsift.sources.scratch import materialize, materialize_observed
+from oddsift.sources.scratch import materialize_counted, materialize_observed
 
 BROADCAST_SETTING = "spark.oddsift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -58,9 +58,10 @@ def _split_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> Data
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     sizes, measured = materialize_observed(sizes, total=F.expr("nvl(sum(_rows), 0)"))
     hot_keys = sizes.where(F.col("_rows") > measured["total"] / (4 * shuffle_partitions(rows.sparkSession)))
-    values = [name for name in table.columns if name not in keys]
-    hot = F.broadcast(materialize(hot_keys.join(table, keys, "left").select(F.struct(*keys).alias("_key"), *values)))
-    is_hot = F.struct(*keys) == F.col("_key")
+    hot, hot_count = materialize_counted(hot_keys.drop("_rows").join(table, keys, "left"))
+    if not hot_count:
+        return rows.join(table, keys, "left")
+    hot, is_hot = F.broadcast(hot.withColumn("_key", F.struct(*keys)).drop(*keys)), F.struct(*keys) == F.col("_key")
     others = rows.join(hot, is_hot, "left_anti").join(table, keys, "left")
     return rows.join(hot, is_hot).drop("_key").unionByName(others)
 

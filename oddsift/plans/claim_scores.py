@@ -23,6 +23,7 @@ CLAIMS_IN_DEPTH = replace(CLAIMS, shortlist_size=500)
 # A mean AUC below this says that the label has little to do with being unusual.
 WEAK_AUC = 0.55
 
+# The columns of the published shortlist and comparison.
 SHORTLIST_COLUMNS = (
     "rank int, transaction_id string, customer_id string, agent_id string, agent_name string, vendor_id string,"
     " insurance_type string, claim_amount decimal(12,2), premium_amount decimal(12,2), claim_to_premium_ratio double,"

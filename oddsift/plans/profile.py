@@ -15,6 +15,7 @@ from oddsift.operators.quantiles import exact_medians, grouped_quantiles
 from oddsift.operators.rules import differ
 from oddsift.plans.claims import APPROVED, DENIED, RISK_SEGMENTS, SEVERITIES
 
+# The numeric columns that are plotted, described and correlated, in the order of the reports.
 PLOTTED_MEASURES = ("claim_amount", "premium_amount", "days_to_process")
 KEY_MEASURES = (*PLOTTED_MEASURES, "claim_to_premium_ratio")
 CORRELATED_FEATURES = (

@@ -47,9 +47,12 @@ def distinct_records(delivered: DataFrame, amount: str) -> DataFrame:
     return delivered.withColumn(amount, finite(amount)).distinct()
 
 
-def with_spend_ratio(delivered: DataFrame) -> DataFrame:
-    """Distinct payments or transfers with ``amount_to_account_avg_ratio``, which is all that the payment rules need."""
-    records = materialize(distinct_records(delivered, "transaction_amount"))
+def stored_records(delivered: DataFrame, amount: str = "transaction_amount") -> DataFrame:
+    """The distinct records as a stored table, for features that take several passes."""
+    return materialize(distinct_records(delivered, amount))
+
+
+def with_spend_ratio(records: DataFrame) -> DataFrame:
     return with_ratio_to_entity_mean(records, "transaction_amount", "account_id", "amount_to_account_avg_ratio")
 
 
@@ -59,10 +62,11 @@ def with_hourly_velocity(payments: DataFrame) -> DataFrame:
 
 
 def payment_features(payments: DataFrame) -> DataFrame:
-    rows = with_days_since_start(with_spend_ratio(payments), "txn_datetime").withColumns(
+    """Each payment once, with its hour, position in time, merchant risk, ratio to its account's mean and velocity."""
+    rows = with_days_since_start(stored_records(payments), "txn_datetime").withColumns(
         {"transaction_hour": F.hour("txn_datetime"), "merchant_risk_score": ordinal("merchant_category", MERCHANT_RISK)}
     )
-    return with_hourly_velocity(rows)
+    return with_hourly_velocity(with_spend_ratio(rows))
 
 
 def with_spend_history(payments: DataFrame) -> DataFrame:
@@ -79,7 +83,8 @@ def with_settlement_days(settlements: DataFrame) -> DataFrame:
 
 
 def settlement_features(settlements: DataFrame) -> DataFrame:
-    records = with_settlement_days(materialize(distinct_records(settlements, "settlement_amount")))
+    """Each trade once, with its days to settle, position in time, counterparty risk and ratio to its fund's mean."""
+    records = with_settlement_days(stored_records(settlements, "settlement_amount"))
     rated = with_days_since_start(records, "trade_date").withColumn(
         "counterparty_risk_score", ordinal("counterparty_risk_rating", COUNTERPARTY_RISK)
     )
@@ -87,10 +92,11 @@ def settlement_features(settlements: DataFrame) -> DataFrame:
 
 
 def transfer_features(transfers: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """Each transfer once, with account age, nearness to the reporting threshold, risk scores, ratio and velocity."""
     countries = jurisdictions.selectExpr(
         "country_code AS counterparty_country", "risk_score AS counterparty_country_risk_score", "is_high_risk"
     )
-    rows = lookup(with_spend_ratio(transfers), countries, ["counterparty_country"]).withColumns(
+    rows = lookup(with_spend_ratio(stored_records(transfers)), countries, ["counterparty_country"]).withColumns(
         {
             "is_high_risk": F.expr("nvl(is_high_risk, false)"),
             "days_since_account_opened": F.expr("datediff(date(txn_datetime), account_opened_dt)"),

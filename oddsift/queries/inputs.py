@@ -52,7 +52,8 @@ def rule_rows(spark: SparkSession, sources: str, scenario: Scenario) -> DataFram
     if scenario.name == CLAIMS.name:
         return claim_scores.with_proxy_label(measured_claims(spark, sources))
     if scenario.name == PAYMENTS.name:
-        return transactions.with_spend_ratio(read_source(spark, sources, "payments").drop("txn_datetime", "posted_at"))
+        payments = read_source(spark, sources, "payments").drop("txn_datetime", "posted_at")
+        return transactions.with_spend_ratio(transactions.stored_records(payments))
     if scenario.name == FUNDS.name:
         unused = ("fund_id", "counterparty_id", "counterparty_risk_rating", "posted_at")
         settlements = read_source(spark, sources, "settlements").drop(*unused)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsift.plans import investigations
-from oddsift.plans.transactions import distinct_records
+from oddsift.plans.transactions import stored_records
 from oddsift.queries.inputs import measured_claims
-from oddsift.sources.scratch import materialize
 from oddsift.sources.tables import read_source, read_sources
 
 
@@ -34,8 +33,8 @@ def repeated_claims(spark: SparkSession, sources: str) -> DataFrame:
 def seasonal_zscore(spark: SparkSession, sources: str) -> DataFrame:
     """Settlements against their own season, showing what the all-year z-score misses or flags wrongly."""
     columns = ("settlement_id", "instrument_type", "trade_date", "settlement_amount")
-    settlements = distinct_records(read_source(spark, sources, "settlements").select(*columns), "settlement_amount")
-    return investigations.seasonal_zscore(materialize(settlements))
+    settlements = stored_records(read_source(spark, sources, "settlements").select(*columns), "settlement_amount")
+    return investigations.seasonal_zscore(settlements)
 
 
 def agent_vendor_rings(spark: SparkSession, sources: str) -> DataFrame:
