@@ -37,7 +37,7 @@ class Verdict:
         for table, check, column, _, violations, blocks in verdict.findings:
             if violations:
                 level = logging.ERROR if blocks else logging.WARNING
-                log.log(level, "%s.%s: %d violations of %s", table, column, violations, check)
+                log.log(level, "%s check on %s.%s, violations: %d", check, table, column, violations)
         return verdict
 
     @property

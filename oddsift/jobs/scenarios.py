@@ -77,7 +77,8 @@ def compare_scenarios(sources: str, output: Output, scenarios: Sequence[Scenario
     results, _ = attempt_each(output.spark, runs)
     if not results:
         raise JobError("every scenario failed")
-    comparison = output.scenarios.write_csv("comparison", union_all([result.metrics for result in results.values()]))
+    five_rows_each = [result.metrics for result in results.values()]
+    comparison = output.scenarios.write_csv("comparison", union_all(five_rows_each).coalesce(1))
     for summary in detection.scenario_summary(comparison).collect():
         log.info("mean quality of the methods: %s", summary.asDict())
     cross_check(comparison, output)

@@ -33,7 +33,10 @@ def split_space(points: np.ndarray, leaf_points: float, min_points: int) -> tupl
 
 
 def _cutting_plane(points: np.ndarray, share: float, min_points: int) -> tuple[int, float] | None:
-    """The plane between two distinct values that splits off about ``share``, where the points lie thinnest."""
+    """The plane between two distinct values that splits off about ``share`` and has few points close to it.
+
+    Points near a cut have to look across it, so it is the more crowded side that counts.
+    """
     count, best, plane = len(points), 0.0, None
     for axis, values in enumerate(np.sort(points.T, axis=1)):
         steps = np.flatnonzero(values[1:] > values[:-1]) + 1
@@ -41,10 +44,10 @@ def _cutting_plane(points: np.ndarray, share: float, min_points: int) -> tuple[i
         if len(steps):
             at = steps[np.abs(steps - share * count).argmin()]
             side = min(at, count - at)
-            merit = side * (values[at + side // 2] - values[at - 1 - side // 2])
-            if merit > best:
-                middle = (values[at - 1] + values[at]) / 2
-                best, plane = merit, (axis, float(middle if middle < values[at] else values[at - 1]))
+            cut = min((values[at - 1] + values[at]) / 2, np.nextafter(values[at], -np.inf))
+            clearance = min(values[at + side // 4] - cut, cut - values[at - 1 - side // 4])
+            if side * clearance > best:
+                best, plane = side * clearance, (axis, float(cut))
     return plane
 
 

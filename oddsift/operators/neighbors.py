@@ -61,7 +61,11 @@ class Surroundings(NamedTuple):
 
 
 class Neighborhoods:
-    """The min(k, n - 1) nearest other points of every point, stored cell by cell."""
+    """The min(k, n - 1) nearest other points of every point, stored cell by cell.
+
+    ``table`` has a row for each point that a cell knows, numbered by its ``place`` in the cell. A member's row lists
+    the places and distances of its neighbours; a borrowed point's lists nothing and has no ``radius``.
+    """
 
     def __init__(self, points: Points, search: NeighborSearch = EXACT):
         axes = [f"x{i}" for i in range(len(points.features))]
@@ -103,6 +107,7 @@ class Neighborhoods:
             return pa.table({"id": members["id"], **combine(around)})
 
         members = self.table.where("radius IS NOT NULL")
+        # Both sides come from one table, and Spark needs fresh column aliases to tell them apart.
         needed = self.table.selectExpr("id", "cell AS cell", "place AS place").join(values.toDF("id", "value"), "id")
         paired = self.cells.group(members).cogroup(self.cells.group(needed.drop("id")))
         return paired.applyInArrow(apply, f"id {self.rows.dtypes[0][1]}, {schema}")
@@ -166,12 +171,14 @@ class _CellSteps(NamedTuple):
     guest_limit: int
 
     def measure(self, members: pa.Table) -> pa.Table:
+        """Give each member a ``radius`` that holds enough others, and note the cell as its ``home``."""
         index = self._index(members, self.reach)
         *_, radius = index.candidates(index.points, index.block_radius(self.count + 1), self.count + 1)
         point = members.select(["id", *self.space.axes])
         return point.append_column("radius", pa.array(radius)).append_column("home", members["cell"])
 
     def lend(self, members: pa.Table, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Pass the members on, and address a copy of those near a visitor to its home, once per home."""
         yield members
         index, lent = self._index(members, self.reach), np.arange(0)
         for batch in visitors:
@@ -182,6 +189,7 @@ class _CellSteps(NamedTuple):
             yield members.take(member).drop_columns("cell").append_column("cell", pa.array(borrower))
 
     def list_neighbors(self, known: pa.Table, borrowed: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Search among members and borrowed points, dropping the unused ones whenever too many have arrived."""
         room = len(known) + self.guest_limit
         for batch in borrowed:
             known = pa.concat_tables([known, pa.table(batch)])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_CORE = 1_000_000
 
 
@@ -29,8 +30,20 @@ def session_builder() -> SparkSession.Builder:
     )
 
 
+def start_session() -> SparkSession:
+    """The session of a command. On a single machine it has a shuffle partition per core, unless told otherwise."""
+    spark = session_builder().getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def spread(df: DataFrame, row_count: int) -> DataFrame:

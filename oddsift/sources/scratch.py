@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.errors import JobError
+from oddsift.session import is_local
 from oddsift.sources import files
 
 # Intermediate tables hold mostly ids and doubles, which dictionaries do not shrink, and nobody waits for their marker.
@@ -92,7 +93,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise JobError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="oddsift-"))
     return context.getCheckpointDir()

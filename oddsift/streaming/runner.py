@@ -76,7 +76,7 @@ class StreamJob(ABC):
         """Back-fill a new job from a stored table, delivered in order of arrival with a restart after each part."""
         inbox, arrival = self.folder.table_path("replayed"), F.col(self.arrival_col)
         span = history.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
-        if None not in span:
+        if all(span):
             first, last = map(datetime.fromisoformat, span)
             step = (last - first + timedelta(seconds=1)) / deliveries
             for since, until in pairwise(moment(str(first + part * step)) for part in range(deliveries + 1)):

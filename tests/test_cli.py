@@ -1,10 +1,13 @@
 import csv
 import json
 
+import pytest
+
 from oddsift.cli import main
-from oddsift.streaming.settlements import RuleRates
+from oddsift.jobs.feed import stored_register
 from tests.awkward_data import claim
 from tests.support import assert_same_rows, write_source
+from tests.test_streams import JOBS
 
 
 def run(command: list, sources, output) -> int:
@@ -57,12 +60,37 @@ def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
     assert not folder.has("metrics")
 
 
-def test_a_stream_works_off_its_inbox(spark, awkward, output, tmp_path):
-    inbox = write_source(tmp_path / "inbox", "settlements", awkward.select("FROM settlements"))
-    assert run(["stream", "rule_rates", "--inbox", inbox], awkward.folder, output) == 0
-    assert_same_rows(
-        RuleRates(spark, output.streams.table_path("rule_rates")).result(), awkward.stated("stream_rule_rates")
-    )
+@pytest.mark.parametrize(
+    "job, query",
+    [("rule_rates", "stream_rule_rates"), ("alerts", "stream_payment_alerts"), ("claim_totals", "stream_claim_totals")],
+)
+def test_a_stream_works_off_its_inbox(spark, awkward, output, tmp_path, job, query):
+    stored = JOBS[query](spark, output.streams.table_path(job), awkward.folder)
+    inbox = write_source(tmp_path / "inbox", stored.source, awkward.select(f"FROM {stored.source}"))
+    assert run(["stream", job, "--inbox", inbox, "--since", "2024-03-01"], awkward.folder, output) == 0
+    assert_same_rows(stored.result(), awkward.stated(query))
+
+
+def test_a_feed_with_errors_fails_as_a_whole_but_can_be_merged(awkward, output):
+    assert run(["validate"], awkward.folder, output) == 1
+    assert output.feed.read_csv("findings").count() == 44
+    assert run(["upsert"], awkward.folder, output) == 0
+    assert_same_rows(stored_register(output).read(), awkward.stated("claims_upsert"))
+
+
+def test_stored_models(awkward, output):
+    assert run(["score-forest"], awkward.folder, output) == 1
+    for command in (["train-forest", "--before", "2024-03-01"], ["score-forest"], ["baselines"]):
+        assert run(command, awkward.folder, output) == 0
+    expected = awkward.result("forest_score_new_payments").drop_columns("split")
+    assert_same_rows(output.models.read_parquet("payment_scores").select(expected.column_names), expected.to_pylist())
+    assert output.models.read_csv("category_thresholds").count() == len(awkward.stated("incremental_baselines"))
+
+
+def test_one_domain_with_some_detectors(awkward, output):
+    assert run(["domain", "aml_transfers", "--detectors", "rule_based"], awkward.folder, output) == 0
+    first = output.scenarios.subfolder("aml_transfers").read_csv("shortlist").first()
+    assert first.ensemble_score == "1.0" and "is on the watch list" in first.explanation
 
 
 def test_a_query_is_written_as_parquet(awkward, output):

@@ -35,6 +35,7 @@ def layouts() -> dict[str, np.ndarray]:
     cloud = random.normal(size=(1500, 4))
     return {
         "far outliers": np.vstack([cloud, random.normal(size=(8, 4)) * 1e4]),
+        "a tight cluster": np.vstack([cloud[:800], 5 + cloud[800:] * 1e-9, [[1e12, 0, 0, 0]]]),
         "ties on a grid": random.integers(0, [9, 14, 2], size=(1500, 3)),
         "a third are copies": random.permutation(np.vstack([cloud[:1000], np.tile(cloud[0], (500, 1))])),
     }
@@ -61,6 +62,13 @@ def test_cells_are_of_similar_size_on_skewed_features(spark):
     assert max(sizes) < 2 * 60_000 / 30
 
 
+def test_cells_borrow_little_where_two_sheets_of_points_nearly_coincide(spark):
+    velocity = "CASE id % 20 DIV 7 WHEN 2 THEN 1500 + 40 * randn(3000) ELSE 1 + int(id % 20 > 9) END AS velocity"
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id", "exp(randn(1000)) AS amount", velocity)
+    known = Neighborhoods(Points.prepare(rows, "id", ["amount", "velocity"])).table
+    assert known.count() < 1.1 * 40_000
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(
     seed=st.integers(0, 10**6),
