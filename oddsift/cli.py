@@ -17,7 +17,7 @@ from oddsift.jobs.baselines import CategoryBaselines
 from oddsift.jobs.feed import quarantine_feed, upsert_feed, validate_feed
 from oddsift.jobs.importing import read_dimensions
 from oddsift.jobs.layout import Output
-from oddsift.jobs.scenarios import run_domain, run_scenario
+from oddsift.jobs.scenarios import run_custom, run_domain
 from oddsift.jobs.stages import DONE, FAILED, STAGE_NAMES, FullRun
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import DETECTORS, Scenario
@@ -120,7 +120,7 @@ def _domain(args: argparse.Namespace, output: Output) -> None:
 
 def _custom(args: argparse.Namespace, output: Output) -> None:
     scenario = Scenario.from_dict(json.loads(args.config.read_text(encoding="utf-8")))
-    run_scenario(output.spark.read.parquet(args.input), scenario, output)
+    run_custom(output.spark.read.parquet(args.input), scenario, output)
 
 
 def _validate(args: argparse.Namespace, output: Output) -> None:

@@ -10,9 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsift.errors import JobError
+from oddsift.jobs.importing import Verdict
 from oddsift.jobs.layout import Output
 from oddsift.jobs.scoring import report_rule_rates
-from oddsift.operators.joins import union_all
+from oddsift.operators.checks import TableRules, findings, required
+from oddsift.operators.joins import stack, union_all
 from oddsift.plans import claim_scores, detection, transactions
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import Scenario
@@ -54,6 +56,13 @@ def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> Scenari
     return ScenarioResult(scores, metrics)
 
 
+def run_custom(rows: DataFrame, scenario: Scenario, output: Output) -> ScenarioResult:
+    """Run a scenario on a table from elsewhere, after making sure that every row has an id of its own."""
+    rules = TableRules([required(scenario.id_col)], unique=[scenario.id_col])
+    Verdict.reach(stack("table_name", {scenario.name: findings(rows, rules, {})})).raise_on_errors()
+    return run_scenario(rows, scenario, output)
+
+
 def transaction_rows(spark: SparkSession, sources: str, scenario: Scenario) -> DataFrame:
     """The stored features of payments, settlements or transfers."""
     plan, tables = _FEATURE_PLANS[scenario.name]

@@ -101,7 +101,10 @@ class Neighborhoods:
         count = self.count
 
         def apply(members: pa.Table, needed: pa.Table) -> pa.Table:
-            value = needed.sort_by("place")["value"].to_numpy()
+            needed = needed.sort_by("place")
+            if not np.array_equal(needed["place"], np.arange(len(needed))):
+                raise ValueError("every point needs an id of its own")
+            value = needed["value"].to_numpy()
             places, distances = (_flat(members[name]).reshape(-1, count) for name in ("neighbors", "distances"))
             around = Surroundings(value[members["place"].to_numpy()], value[places], distances)
             return pa.table({"id": members["id"], **combine(around)})
@@ -132,7 +135,7 @@ class Neighborhoods:
         return searched if self.all_searched else searched.unionByName(self._edges_of_further_copies())
 
     def _edges_of_further_copies(self) -> DataFrame:
-        """The neighbours of a copy that was not searched are the first k copies."""
+        """The neighbours of a copy that was not searched are the first k of the k + 1 that were."""
         axes = self.rows.columns[1:]
         crowded = self.rows.join(self.radii.where("radius = 0"), "id", "left_semi")
         first_copies = crowded.groupBy(*axes).agg(F.expr("sort_array(collect_list(id)) AS copies"))

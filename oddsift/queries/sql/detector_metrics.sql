@@ -4,4 +4,5 @@ votes AS (
     UNION ALL
     SELECT scenario, 'rule_based', label, rule_flag, rule_score FROM scores
 )
+SELECT scenario, method, "precision", recall, f1, roc_auc, n_flagged, flagged_rate, tn, fp, fn, tp
 FROM ${vote_metrics}

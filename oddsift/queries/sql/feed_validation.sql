@@ -12,7 +12,8 @@ WITH counts (table_name, check_name, column_name, violations) AS (
     UNION ALL SELECT 'service_vendors', 'format', 'state', count(*) FILTER (length(state) != 2) FROM service_vendors
     UNION ALL SELECT 'service_vendors', 'row_count', '*', (count(*) < 540)::INT FROM service_vendors
 )
-SELECT *,
+SELECT table_name, check_name, column_name,
     CASE WHEN check_name IN ('date_order', 'row_count') THEN 'warning' ELSE 'error' END AS severity,
+    violations,
     severity = 'error' AND violations > 0 AS blocks_publish
 FROM counts

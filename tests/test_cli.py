@@ -59,6 +59,9 @@ def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
     assert listed.id == "5" and listed.explanation.endswith("; 4000.00 is too much")
     assert not folder.has("metrics")
 
+    expenses.limit(1).write.parquet(str(tmp_path / "expenses"), mode="append")
+    assert run(["custom", tmp_path / "expenses.json"], tmp_path / "expenses", output) == 1
+
 
 @pytest.mark.parametrize(
     "job, query",

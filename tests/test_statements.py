@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does."""
 
+from pathlib import Path
+
 import pytest
 
 from oddsift.queries import sql
@@ -25,3 +27,8 @@ def test_query_matches_its_statement(dataset, query, selected):
 @pytest.mark.parametrize("query", FROM_SCORES)
 def test_query_agrees_with_a_separate_scoring_run(awkward, query, selected):
     assert_same_rows(awkward.run(*selected).rows(query), awkward.stated(query))
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []
