@@ -16,6 +16,8 @@ from oddsift.sources.tables import read_source
 from oddsift.sources.typed_text import report_failed_cells
 from oddsift.sources.versioned import VersionedTable
 
+MERGES_PER_SNAPSHOT = 30
+
 
 class SortedFeed(NamedTuple):
     accepted: DataFrame
@@ -50,15 +52,21 @@ def stored_register(output: Output) -> VersionedTable:
 def upsert_feed(sources: str, output: Output) -> DataFrame:
     """Merge the feed into the stored register, which starts as the source register, and return the result.
 
-    The merged register is a new version, so a stop while writing leaves the earlier one readable.
+    Each merge adds a version, so a stop while writing leaves the earlier register readable. The first stores the
+    whole register; later ones store only the claims that they change, until those are folded in.
     """
     accepted, register = quarantine_feed(sources, output).accepted, stored_register(output)
+
+    def affected(claims: DataFrame) -> DataFrame:
+        return claims.join(accepted, "transaction_id", "left_semi")
+
     versions = register.versions()
     if versions:
-        current = register.read()
+        register.write_changes(feed.register_changes(register.read(only=affected), accepted), versions[-1] + 1)
     else:
-        current = feed.initial_register(read_source(output.spark, sources, "insurance_claims"))
-    affected = current.join(accepted, "transaction_id", "left_semi")
-    changes = materialize(feed.register_changes(affected, accepted))
-    register.write_snapshot(feed.merged_register(current, changes), max(versions, default=0) + 1)
+        source = feed.initial_register(read_source(output.spark, sources, "insurance_claims"))
+        changes = materialize(feed.register_changes(affected(source), accepted))
+        register.write_snapshot(feed.merged_register(source, changes), 1)
+    if len(versions) >= MERGES_PER_SNAPSHOT:
+        register.compact()
     return register.read()

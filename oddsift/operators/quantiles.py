@@ -3,7 +3,7 @@
 Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here each scan counts the values in a
 bounded number of bins, and the next looks only into the bin that holds the wanted rank. The first bins are
 logarithmic and need no knowledge of the range; later ones are equally wide, and the last are single values. Only
-counts are shuffled. Two scans do for a million rows and four for 10^12, and no distribution needs more than six.
+counts are shuffled. A million rows typically take two scans and 10^12 four; no distribution needs more than six.
 """
 
 from __future__ import annotations

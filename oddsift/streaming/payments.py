@@ -42,12 +42,12 @@ class PaymentVelocity(StreamJob):
 
         Counts only ever grow, so a count that comes out lower lacks its own context and is rightly left alone.
         """
-        around = f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS touched_hour"
-        touched = batch.rows.selectExpr("account_id AS touched_account", around).dropna().distinct()
+        around = f"explode(sequence({_CLOCK_HOUR} - 1, {_CLOCK_HOUR} + 1)) AS hour"
+        touched = LookupTable.store(batch.rows.selectExpr("account_id", around, "true AS touched").dropna().distinct())
 
         def nearby(stored: DataFrame) -> DataFrame:
-            close = F.expr(f"account_id = touched_account AND {_CLOCK_HOUR} = touched_hour")
-            return stored.where(batch.touches_day(margin=1)).join(touched, close, "left_semi")
+            recent = stored.where(batch.touches_day(margin=1)).withColumn("hour", F.expr(_CLOCK_HOUR))
+            return touched.attach(recent, ["account_id", "hour"]).where("touched").select(stored.columns)
 
         known = self.velocity.read(batch.version, only=nearby).withColumnRenamed("txn_count_last_1h", "stored")
         together = known.unionByName(batch.rows, allowMissingColumns=True)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsift.errors import JobError
 from oddsift.functions.temporal import moment
 from oddsift.sources.schemas import SOURCE_TABLES
 from oddsift.sources.scratch import materialize, new_folder, temporary_tables
@@ -51,7 +52,7 @@ class StreamJob(ABC):
         self.tables: list[VersionedTable] = []
 
     def relevant(self, records: DataFrame) -> DataFrame:
-        """The rows and columns of the source that the job needs."""
+        """The rows and columns of the source that the job needs. Applying it twice changes nothing."""
         return records
 
     @abstractmethod
@@ -80,7 +81,8 @@ class StreamJob(ABC):
             first, last = map(datetime.fromisoformat, span)
             step = (last - first + timedelta(seconds=1)) / deliveries
             for since, until in pairwise(moment(str(first + part * step)) for part in range(deliveries + 1)):
-                history.where((arrival >= since) & (arrival < until)).write.parquet(inbox, mode="append")
+                delivery = history.where((arrival >= since) & (arrival < until))
+                self.relevant(delivery).write.parquet(inbox, mode="append")
                 self.start(inbox).awaitTermination()
         return self.result()
 
@@ -90,6 +92,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, records: DataFrame, batch_id: int) -> None:
         version, observation = batch_id + 1, Observation()
+        if any(stored > version for table in self.tables for stored in table.versions()):
+            raise JobError(f"the tables in {self.folder.path} are ahead of the checkpoint: start in a new folder")
         with temporary_tables(self.spark):
             # A batch belongs to the stream's private session. Stored once, it continues in the job's own.
             path = new_folder(self.spark, "batch")

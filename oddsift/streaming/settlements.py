@@ -28,7 +28,8 @@ class RuleRates(StreamJob):
         )
 
     def relevant(self, records: DataFrame) -> DataFrame:
-        return records.drop("fund_id", "instrument_type", "counterparty_id", "counterparty_risk_rating", "posted_at")
+        compared = ("trade_date", "settlement_date", "fund_base_currency", "settlement_currency")
+        return records.select("settlement_id", *compared)
 
     def apply(self, batch: Batch) -> None:
         new = batch.rows.join(self.seen.read(batch.version).where(batch.touches_day()), "settlement_id", "left_anti")

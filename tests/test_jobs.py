@@ -131,8 +131,10 @@ def test_a_feed_may_be_merged_in_pieces_in_any_order_and_again(awkward, sources,
     ]
     assert_same_rows(merged.drop("merge_action"), expected)
 
+    upsert_feed(write_source(sources, "claim_feed", [feed_record(999, claim(999))]), output)
     register = stored_register(output)
-    (Path(register.folder.path) / "snapshot_3" / "_SUCCESS").unlink()
+    assert register.read().count() == len(expected) + 1
+    (Path(register.folder.path) / "changes_4" / "_SUCCESS").unlink()
     assert_same_rows(register.read().drop("merge_action"), expected)
 
 

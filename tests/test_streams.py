@@ -81,3 +81,10 @@ def test_a_late_transfer_joins_two_episodes(spark, tmp_path):
 
     assert deliver(0, 1, 2, 26, 27, 28) == [(0, 3), (1, 3)]
     assert deliver(14) == [(0, 7)]
+
+
+def test_tables_without_their_checkpoint_are_not_written_over(spark, awkward, tmp_path):
+    job = RuleRates(spark, tmp_path / "job")
+    job.rates.write_snapshot(job.result(), version=5)
+    with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
+        job.start(write_source(tmp_path / "inbox", job.source, awkward.select("FROM settlements"))).awaitTermination()
