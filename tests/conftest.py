@@ -17,8 +17,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         # A zone whose clocks change within the data's time span, and no merging of small partitions, so that
         # small tables are split across tasks as large ones would be.
         .config("spark.sql.session.timeZone", "America/New_York")
