@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from oddsift.functions.numeric import ratio_to_mean, stable_mean
 from oddsift.functions.temporal import interval, moment, whole_days_since
 from oddsift.operators.joins import lookup
-from oddsift.operators.ordering import running_totals
+from oddsift.operators.ordering import carried_in, counter, running_totals, sorted_slices
+from oddsift.sources.scratch import materialize
 
 
 def with_days_since_start(df: DataFrame, time: str, name: str = "days_since_start") -> DataFrame:
@@ -34,14 +35,21 @@ def with_ratio_to_entity_mean(df: DataFrame, amount: str, entity: str, name: str
 
 
 def with_velocity(df: DataFrame, entity: str, time: str, id_col: str, span: timedelta, name: str) -> DataFrame:
-    """Append the number of the entity's rows that are less than ``span`` older than this one; null without an entity.
+    """Append the number of the entity's rows less than ``span`` older than this one; null without entity or time.
 
     Rows count up to and including this one in order of time, then id. Each row adds one when it happens and takes
-    it away ``span`` later, so the answer is a running total, and costs the same however busy the entity is.
+    it away ``span`` later, so the answer is a running total, and costs the same however busy the entity is. That
+    total returns to 0 after each entity, so it can run through the whole sorted table, and needs no window.
     """
     events = _row_and_marker(df, entity, id_col, F.col(time), F.col(time) + interval(span))
-    counted = running_totals(events, {name: "if(_is_row, 1, -1)"}, ["_time", "_is_row", "_id"], by=["_entity"])
-    return counted.where("_is_row").select("_row.*", F.when(F.isnotnull("_entity"), F.col(name)).alias(name))
+    order = [F.xxhash64("_entity"), "_entity", "_time", "_is_row", "_id"]
+    # Of the events so far, the rows count one each and all others minus one.
+    numbered = sorted_slices(events, order).withColumn("_events", counter())
+    balance = F.when(F.col("_is_row"), 2 * counter() - F.col("_events"))
+    sliced = materialize(numbered.select("_slice", "_is_row", "_row", balance.alias("_balance")))
+    count = F.col("_balance") + carried_in(sliced, "if(_is_row, 1, -1)")
+    placed = F.col("_row")[entity].isNotNull() & F.col("_row")[time].isNotNull()
+    return sliced.where("_is_row").select("_row.*", F.when(placed, count).alias(name))
 
 
 def with_prior_amounts(df: DataFrame, amount: str, entity: str, time: str, id_col: str) -> DataFrame:
@@ -49,7 +57,7 @@ def with_prior_amounts(df: DataFrame, amount: str, entity: str, time: str, id_co
 
     Amounts enter the running total through markers that sort after all rows of the same time.
     """
-    entering = F.when(~F.col("_is_row"), F.col(amount)).alias("_amount")
+    entering = F.when(~F.col("_is_row") & F.isnotnull(entity), F.col(amount)).alias("_amount")
     events = _row_and_marker(df, entity, id_col, F.col(time), F.col(time), entering)
     totals = {"prior_count": "int(_amount IS NOT NULL)", "_sum": "_amount"}
     summed = running_totals(events, totals, ["_time", F.desc("_is_row"), "_id"], by=["_entity"])
@@ -61,10 +69,9 @@ def with_prior_amounts(df: DataFrame, amount: str, entity: str, time: str, id_co
 def _row_and_marker(
     df: DataFrame, entity: str, id_col: str, row_time: Column, marker_time: Column, *extra: Column
 ) -> DataFrame:
-    """Two events per row: the row itself and, if it has an entity, a slim marker."""
-    kinds = F.when(F.isnull(entity), F.lit([True])).otherwise(F.lit([True, False]))
+    """Two events per row: the row itself and a slim marker."""
     is_row = F.col("_is_row")
-    return df.withColumn("_is_row", F.explode(kinds)).select(
+    return df.withColumn("_is_row", F.explode(F.lit([True, False]))).select(
         "_is_row",
         F.col(entity).alias("_entity"),
         F.when(is_row, row_time).otherwise(marker_time).alias("_time"),

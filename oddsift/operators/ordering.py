@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,26 @@ Order = Sequence[Column | str]
 TERTILES = ("Low", "Medium", "High")
 
 
+def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
+    """Sort the table into equal slices, numbered in ``_slice``, with one exchange and one sort.
+
+    The cuts come from a sample and differ from one evaluation to the next, so the result must be stored.
+    """
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def counter() -> Column:
+    """Counts from 1 through the rows of a slice for which it is evaluated. Unlike a window, it needs no exchange."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+
+
+def carried_in(sliced: DataFrame, step: str) -> Column:
+    """The sum of the whole number ``step`` over all slices before a row's own. One sum per slice is collected."""
+    sums = dict(sliced.groupBy("_slice").agg(F.expr(f"sum({step})")).collect())
+    carries = accumulate((sums.get(number, 0) for number in range(max(sums, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{carry}L' for carry in carries)})[_slice]")
+
+
 def totals_within_slices(df: DataFrame, totals: Mapping[str, str], order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Cut the table into equal slices of the sort order, numbered in ``_slice``, and keep running totals in each.
 
@@ -56,7 +77,10 @@ def running_totals(df: DataFrame, totals: Mapping[str, str], order: Order, by: S
 
 def with_rank(df: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1."""
-    return running_totals(df, {name: "1"}, order, by)
+    if by:
+        return running_totals(df, {name: "1"}, order, by)
+    sliced = materialize(sorted_slices(df, order).withColumn(name, counter()))
+    return sliced.withColumn(name, F.col(name) + carried_in(sliced, "1")).drop("_slice")
 
 
 def with_tertiles(df: DataFrame, labels: Mapping[str, str], id_col: str) -> DataFrame:
