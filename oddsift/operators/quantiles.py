@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsift.functions.numeric import finite
-from oddsift.functions.text import literal
+from oddsift.functions.text import literal, quoted
 from oddsift.operators.joins import LookupTable, union_all
 
 BINS = 16_384
@@ -60,7 +60,8 @@ def _count_within(df: DataFrame, ranges: list[tuple[str, _Bin]], bins: int) -> d
         f"array({', '.join(literal(getattr(within, part)) for _, within in ranges)})[_range] AS _{part}"
         for part in _Bin._fields
     ]
-    values = df.select(F.posexplode(F.array(*(finite(name) for name, _ in ranges))).alias("_range", "_value"))
+    in_any = " OR ".join(f"double({quoted(c)}) BETWEEN {literal(r.low)} AND {literal(r.high)}" for c, r in ranges)
+    values = df.where(in_any).select(F.posexplode(F.array(*(finite(c) for c, _ in ranges))).alias("_range", "_value"))
     inside = values.selectExpr("*", *bounds).where("_value BETWEEN _low AND _high")
     counted = defaultdict(list)
     for number, *part in _binned(inside, ["_range"], f"if(_size = 0, {_LOG_BIN}, {_finer_bin(bins)})").collect():
