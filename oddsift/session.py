@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_CORE = 1_000_000
 

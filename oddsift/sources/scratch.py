@@ -7,7 +7,6 @@ with a fresh name, which is removed when the application ends.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.errors import JobError
-from oddsift.session import is_local
+from oddsift.session import CHECKPOINT_SETTING, is_local
 from oddsift.sources import files
 
 # Intermediate tables hold mostly ids and doubles, which dictionaries do not shrink, and nobody waits for their marker.
@@ -89,11 +88,11 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder, or else its warehouse, unless that is one machine's disk in a cluster."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not is_local(spark):
-        raise JobError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="oddsift-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if files.resolve(spark, warehouse)[0].getScheme() == "file" and not is_local(spark):
+        raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return warehouse

@@ -10,12 +10,13 @@ from tests.support import Dataset, write_source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.showConsoleProgress", "false")
         # A zone whose clocks change within the data's time span, and no merging of small partitions, so that
         # small tables are split across tasks as large ones would be.
