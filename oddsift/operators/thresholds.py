@@ -18,12 +18,17 @@ def cutoff(df: DataFrame, score: str, contamination: float = CONTAMINATION) -> f
     return exact_quantiles(df, [score], [_complement(contamination)])[score][0]
 
 
+def score_range(df: DataFrame, score: str, contamination: float = CONTAMINATION) -> list[float | None]:
+    """The lowest score, the ``cutoff`` and the highest score."""
+    return exact_quantiles(df, [score], [0, _complement(contamination), 1])[score]
+
+
 def with_flag_and_score(df: DataFrame, raw: str, prefix: str, contamination: float = CONTAMINATION) -> DataFrame:
     """Append ``<prefix>_flag``, true strictly above the cutoff, and ``<prefix>_score``, the raw score scaled to [0, 1].
 
     The model's ``raw_error`` becomes ``<prefix>_error`` on the same scale.
     """
-    low, limit, high = exact_quantiles(df, [raw], [0, _complement(contamination), 1])[raw]
+    low, limit, high = score_range(df, raw, contamination)
     results = {
         f"{prefix}_flag": F.col(raw) > F.lit(limit),
         f"{prefix}_score": minmax_scale(raw, low, high),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,8 @@ def score(rows: DataFrame, scenario: Scenario, with_errors: bool = False) -> Dat
         return zscore.with_zscore_verdict(measured, scenario.z_threshold)
 
     scored, models = concurrently(rows.sparkSession, with_group_zscore, lambda: _model_results(rows, scenario))
-    scored = reduce(lambda left, model: left.join(model, scenario.id_col, "left"), models, scored)
+    if models:
+        scored = scored.join(side_by_side(models, scenario.id_col), scenario.id_col, "left")
     if "rule_based" in scenario.weights:
         scored = rules.with_rules(scored, scenario.rules)
     scored = scored.withColumn("ensemble_score", ensemble_score(scenario))
@@ -79,6 +80,14 @@ def _model_results(rows: DataFrame, scenario: Scenario) -> list[DataFrame]:
     return concurrently(rows.sparkSession, *(run for run, _ in chosen))
 
 
+def side_by_side(results: list[DataFrame], id_col: str) -> DataFrame:
+    """The models' narrow results as one row per id. They meet in the shuffle that a large join needs anyway."""
+    if len(results) == 1:
+        return results[0]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    return stacked.groupBy(id_col).agg(*(F.max(name).alias(name) for name in stacked.columns if name != id_col))
+
+
 def ensemble_score(scenario: Scenario) -> Column:
     """The weights are divided by their sum, so leaving a detector out keeps the score's range."""
     weights = {detector.score: float(scenario.weights[name]) for name, detector in scenario.detectors.items()}
@@ -87,13 +96,20 @@ def ensemble_score(scenario: Scenario) -> Column:
 
 
 def with_ensemble_flag(scored: DataFrame, scenario: Scenario) -> DataFrame:
-    """Flag the scores at or above the cutoff. Unlike the models' flags, this one includes ties."""
-    limit = cutoff(scored, "ensemble_score", scenario.contamination)
+    """Flag the scores at or above the cutoff. Unlike the models' flags, this one includes ties.
+
+    The cutoff is sought in a table of the scores alone, so the whole rows need not be stored for it.
+    """
+    limit = cutoff(materialize(scored.select("ensemble_score")), "ensemble_score", scenario.contamination)
     return scored.withColumn("ensemble_flag", F.col("ensemble_score") >= F.lit(limit))
 
 
 def shortlist(scored: DataFrame, scenario: Scenario) -> DataFrame:
     """The highest ensemble scores with their ``rank`` and, for those rows only, a plain-language ``explanation``."""
+    return with_explanation(_highest(scored, scenario), scenario)
+
+
+def with_explanation(scored: DataFrame, scenario: Scenario) -> DataFrame:
     signals = [
         Rule(name, detector.flag, reason=DETECTOR_REASONS[name])
         for name, detector in scenario.detectors.items()
@@ -101,8 +117,7 @@ def shortlist(scored: DataFrame, scenario: Scenario) -> DataFrame:
     ]
     signals += scenario.rules if "rule_based" in scenario.weights else []
     return (
-        _highest(scored, scenario)
-        .withColumn("_group", F.col(scenario.group_col))
+        scored.withColumn("_group", F.col(scenario.group_col))
         .withColumn("explanation", rules.explanation(signals, NO_SINGLE_REASON))
         .drop("_group")
     )
@@ -127,16 +142,17 @@ def common_shortlist(scored: DataFrame, scenario: Scenario) -> DataFrame:
 
 
 def shortlist_summary(scored: DataFrame, scenario: Scenario) -> DataFrame:
-    """One row that sets the shortlist's mean amount and share of positives against the whole table's."""
+    """One row that sets the shortlist's mean amount and share of positives, if labelled, against the whole table's."""
     whole = scored.select(F.expr("false AS listed"), *_amount_and_label(scenario))
     listed = _highest(scored, scenario).select(F.expr("true AS listed"), *_amount_and_label(scenario))
-    return whole.unionByName(listed).selectExpr(
+    summary = whole.unionByName(listed).selectExpr(
         "count_if(listed) AS shortlist_size",
         "avg(amount) FILTER (WHERE NOT listed) AS overall_avg_amount",
         "avg(int(label <=> 1)) FILTER (WHERE NOT listed) AS overall_positive_rate",
         "avg(amount) FILTER (WHERE listed) AS shortlist_avg_amount",
         "avg(int(label <=> 1)) FILTER (WHERE listed) AS shortlist_positive_rate",
     )
+    return summary if scenario.label_col else summary.drop("overall_positive_rate", "shortlist_positive_rate")
 
 
 def compare_methods(scored: DataFrame, scenario: Scenario) -> DataFrame:
@@ -168,4 +184,5 @@ def _highest(scored: DataFrame, scenario: Scenario) -> DataFrame:
 
 
 def _amount_and_label(scenario: Scenario) -> tuple[Column, Column]:
-    return finite(scenario.amount_col).alias("amount"), F.expr(f"int({quoted(scenario.label_col)}) AS label")
+    label = quoted(scenario.label_col) if scenario.label_col else "NULL"
+    return finite(scenario.amount_col).alias("amount"), F.expr(f"int({label}) AS label")
