@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddsift.operators.neighbors import EXACT, Neighborhoods, NeighborSearch, Surroundings
+from oddsift.operators.neighbors import EXACT, Neighborhoods, NeighborSearch, Surroundings, nearest_among
 from oddsift.operators.points import Points
 from oddsift.sources.scratch import materialize_result
 
@@ -19,18 +20,40 @@ def local_outlier_factors(points: Points, search: NeighborSearch = EXACT) -> Dat
     return factors.withColumnRenamed("id", points.id_col)
 
 
-def outlier_factors(neighborhoods: Neighborhoods) -> DataFrame:
+def outlier_factors(neighborhoods: Neighborhoods, densities: DataFrame | None = None) -> DataFrame:
     """Per ``id``, ``lof``: its neighbours' mean density over its own, and ``raw_error``: the factor's standard error.
 
     A point that was not searched is alone or lies amid copies of itself. Either way its factor is exactly 1.
     """
-    densities = neighborhoods.gather(neighborhoods.radii, _density, "density double")
+    densities = _densities(neighborhoods) if densities is None else densities
     factors = neighborhoods.gather(densities, _factor, "lof double, raw_error double")
     if neighborhoods.all_searched:
         return factors
     return neighborhoods.rows.select("id").join(factors, "id", "left").fillna({"lof": 1.0, "raw_error": 0.0})
 
 
+def known_points(neighborhoods: Neighborhoods) -> DataFrame:
+    """All that ``factors_among`` needs: the points that can be a neighbour, with their ``radius`` and ``density``."""
+    return neighborhoods.rows.join(neighborhoods.radii, "id").join(_densities(neighborhoods), "id")
+
+
+def factors_among(points: Points, known: DataFrame, neighbors: int, search: NeighborSearch = EXACT) -> DataFrame:
+    """Per id, the ``lof`` of new points whose neighbours are ``known_points``. They do not affect each other."""
+    around = known.selectExpr("id AS neighbor_id", "radius", "density")
+    edges = nearest_among(points, known, neighbors, search).join(around, "neighbor_id")
+
+    def mean(value: str) -> str:
+        """Summed in sorted order, so that the order of the rows cannot change the last digit."""
+        return f"aggregate(sort_array(collect_list({value})), 0d, (total, x) -> total + x) / count(*)"
+
+    factor = F.expr(f"{mean('density')} * ({mean('greatest(distance, radius)')} + {DENSITY_GUARD}d) AS lof")
+    return edges.groupBy(F.col("id").alias(points.id_col)).agg(factor)
+
+
+def _densities(neighborhoods: Neighborhoods) -> DataFrame:
+    return neighborhoods.gather(neighborhoods.radii, _density, "density double")
+
+
 def _density(radius: Surroundings) -> dict[str, np.ndarray]:
     reach = np.maximum(radius.distances, radius.neighbors)
     return {"density": 1 / (reach.mean(axis=1) + DENSITY_GUARD)}

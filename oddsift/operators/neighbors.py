@@ -39,7 +39,8 @@ class NeighborSearch:
     With ``reach`` 1 the search is exact. Below 1, a point only visits the cells within that share of its radius.
     That saves most visits when there are many features, and loses little: what its cell borrows for other members
     serves it too. ``cell_points`` is the size of a task's cell and ``fan_out`` the most parts that one level of cells
-    cuts a region into.
+    cuts a region into. The exact search cuts a small table into smaller cells, to use more tasks. The approximate one
+    keeps to ``cell_points`` at every size, because the cells decide which neighbours it misses.
     """
 
     neighbors: int = 20
@@ -49,7 +50,7 @@ class NeighborSearch:
 
 
 EXACT = NeighborSearch()
-APPROXIMATE = NeighborSearch(reach=0.25)
+APPROXIMATE = NeighborSearch(reach=0.25, cell_points=4_000)
 
 
 class Surroundings(NamedTuple):
@@ -68,21 +69,21 @@ class Neighborhoods:
     """
 
     def __init__(self, points: Points, search: NeighborSearch = EXACT):
-        axes = [f"x{i}" for i in range(len(points.features))]
-        space = Space(axes, np.array([1 / std if std else 0.0 for *_, std in points.features.values()]))
+        space = _space(points)
         self.count = max(1, min(search.neighbors, points.count - 1))
-        self.rows = points.rows.select(points.id_col, *points.features).toDF("id", *axes)
-        cell_points = min(search.cell_points, max(_MIN_CELL_POINTS, points.count / _MIN_CELLS))
+        self.rows = points.rows.select(points.id_col, *points.features).toDF("id", *space.axes)
+        spread_out = min(search.cell_points, max(_MIN_CELL_POINTS, points.count / _MIN_CELLS))
+        cell_points = spread_out if search.reach == 1 else search.cell_points
         cells = max(1, math.ceil(points.count / cell_points))
         self.cells = Cells(self.rows, space, points.count, cells, self.count + 1, search.fan_out)
         steps = _CellSteps(space, self.count, search.reach, guest_limit=4 * search.cell_points)
 
-        searched = first_per_key(self.rows.where(F.lit(points.count > 1)), axes, ["id"], self.count + 1)
+        searched = first_per_key(self.rows.where(F.lit(points.count > 1)), space.axes, ["id"], self.count + 1)
         point = f"{ddl(self.rows.schema)}, radius double, home long"
         measured = self.cells.group(self.cells.route(searched)).applyInArrow(lambda rows: steps.measure(rows), point)
-        lent = self._per_cell(self.cells.route(measured, search.reach), steps.lend, f"{point}, cell long")
+        lent = _per_cell(self.cells, self.cells.route(measured, search.reach), steps.lend, f"{point}, cell long")
         listing = f"id {self.rows.dtypes[0][1]}, cell long, place int, neighbors array<int>, distances array<double>"
-        listed = self._per_cell(lent, steps.list_neighbors, listing)
+        listed = _per_cell(self.cells, lent, steps.list_neighbors, listing)
         self.table, found = materialize_observed(
             listed.selectExpr("*", "try_element_at(distances, -1) AS radius"), members=F.count("radius")
         )
@@ -146,25 +147,54 @@ class Neighborhoods:
             .selectExpr("id", "place + 1 AS neighbor_rank", "neighbor_id", "0d AS distance")
         )
 
-    def _per_cell(self, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
-        """Call ``step`` with each cell's members and a stream of its guests, of whom there may be any number."""
-
-        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, runs in groupby(_runs(batches), key=lambda run: run["cell"][0]):
-                sides = groupby(runs, key=lambda run: run["cell"][0] == run["home"][0])
-                members = pa.Table.from_batches(next(sides)[1])
-                for result in step(members, next(sides, (False, ()))[1]):
-                    yield from result.to_batches()
-
-        arriving = self.cells.shuffle(rows).sortWithinPartitions("cell", F.expr("cell != home"))
-        return arriving.drop("task").mapInArrow(apply, schema)
-
 
 def knn_graph(points: Points, search: NeighborSearch = EXACT) -> DataFrame:
     """One row per point and neighbour: the id, ``neighbor_rank`` from 1, ``neighbor_id`` and ``distance``."""
     return Neighborhoods(points, search).graph().withColumnRenamed("id", points.id_col)
 
 
+def nearest_among(points: Points, known: DataFrame, count: int, search: NeighborSearch = EXACT) -> DataFrame:
+    """For each point's ``id``, the ``neighbor_id`` and ``distance`` of its ``count`` nearest ``known`` points.
+
+    ``known`` is a stored table with the columns of ``Neighborhoods.rows`` and at most ``count + 1`` copies of a point.
+    A point finds a radius in the cell that it falls into, and then visits all cells within that radius.
+    """
+    space, size = _space(points), known.count()
+    known = known.select("id", *space.axes)
+    cells = Cells(known, space, size, max(1, math.ceil(size / search.cell_points)), count, search.fan_out)
+    members = cells.route(known).selectExpr("*", "cell AS home", "double(NULL) AS radius")
+    steps = _CellSteps(space, count, 1.0, guest_limit=0)
+
+    def visit(rows: DataFrame, reach: float, step: Callable, schema: str) -> DataFrame:
+        guests = cells.route(rows, reach).selectExpr("*", "-1L AS home")
+        return _per_cell(cells, members.unionByName(guests), step, schema)
+
+    arriving = points.rows.select(points.id_col, *points.features).toDF("id", *space.axes)
+    arriving, id_type = arriving.withColumn("radius", F.lit(math.inf)), known.dtypes[0][1]
+    measured = visit(arriving, 0.0, steps.measure_guests, ddl(arriving.schema))
+    found = visit(measured, 1.0, steps.answer_guests, f"id {id_type}, neighbor_id {id_type}, distance double")
+    return first_per_key(found, ["id"], ["distance", "neighbor_id"], count)
+
+
+def _space(points: Points) -> Space:
+    axes = [f"x{i}" for i in range(len(points.features))]
+    return Space(axes, np.array([1 / std if std else 0.0 for *_, std in points.features.values()]))
+
+
+def _per_cell(cells: Cells, rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+    """Call ``step`` with each cell's members and a stream of its guests, of whom there may be any number."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), key=lambda run: run["cell"][0]):
+            sides = groupby(runs, key=lambda run: run["cell"][0] == run["home"][0])
+            members = pa.Table.from_batches(next(sides)[1])
+            for result in step(members, next(sides, (False, ()))[1]):
+                yield from result.to_batches()
+
+    arriving = cells.shuffle(rows).sortWithinPartitions("cell", F.expr("cell != home"))
+    return arriving.drop("task").mapInArrow(apply, schema)
+
+
 class _CellSteps(NamedTuple):
     """What a task does with one cell in steps 2, 3 and 4."""
 
@@ -205,6 +235,22 @@ class _CellSteps(NamedTuple):
         columns = [known["id"], known["cell"], np.arange(len(known), dtype=np.int32), *lists]
         yield pa.table(columns, ["id", "cell", "place", "neighbors", "distances"])
 
+    def measure_guests(self, members: pa.Table, guests: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Give each point from elsewhere a ``radius`` that holds enough members."""
+        index = self._index(members)
+        for batch in guests:
+            *_, radius = index.candidates(self.space.matrix(batch), batch["radius"].to_numpy(), self.count)
+            yield pa.table(batch).select(["id", *self.space.axes]).append_column("radius", pa.array(radius))
+
+    def answer_guests(self, members: pa.Table, guests: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """List the nearest members within the radius of each point from elsewhere."""
+        members = members.sort_by("id")
+        index = self._index(members)
+        for batch in guests:
+            guest, member, distance = index.nearest(self.space.matrix(batch), batch["radius"].to_numpy(), self.count)
+            found = {"id": batch["id"].take(guest), "neighbor_id": members["id"].take(member), "distance": distance}
+            yield pa.table(found).filter(place_in_run(guest) < self.count)
+
     def _settle(self, known: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
         """The members and their neighbours in order of id, then each member's neighbours' places and distances."""
         known = known.sort_by("id")

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from oddsift.operators.cells import Cells, Space
 from oddsift.operators.kdtree import PointIndex, place_in_run
 from oddsift.operators.lof import local_outlier_factors, outlier_factors
-from oddsift.operators.neighbors import Neighborhoods, NeighborSearch, knn_graph
+from oddsift.operators.neighbors import APPROXIMATE, Neighborhoods, NeighborSearch, knn_graph
 from oddsift.operators.points import Points
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS
 from tests import brute_force
@@ -136,3 +136,13 @@ def test_approximate_outlier_factor_is_close_to_the_exact_one(typical):
     found = typical.result("approx_local_outlier_factor").sort_by("transaction_id")
     assert np.isclose(found["approx_lof"], exact, rtol=0.1).mean() > 0.95
     assert np.array(found["lof_flag"])[exact > np.quantile(exact, 0.95)].mean() > 0.9
+
+
+def test_approximate_recall_holds_with_many_cells(spark):
+    matrix = np.random.default_rng(5).normal(size=(12 * APPROXIMATE.cell_points, 6))
+    probes = range(0, len(matrix), 200)
+    found = knn_graph(as_points(spark, matrix), APPROXIMATE).where("id % 200 = 0").collect()
+    scaled = matrix / matrix.std(axis=0)
+    nearest = {i: set(np.argsort(np.linalg.norm(scaled - scaled[i], axis=1))[1:21]) for i in probes}
+    assert len(found) == 20 * len(probes)
+    assert np.mean([other in nearest[own] for own, _, other, _ in found]) > 0.95
