@@ -145,7 +145,7 @@ def _pack_partition(pieces: pa.Table, capacity: int) -> pa.Table:
 def _exchange(pieces: pa.Table, capacity: int) -> pa.Table:
     """Pack the pieces of two partitions' unfilled bins together. If that saves a bin, deal the new bins out again."""
     pieces = pieces.drop_columns("pair").sort_by("rank")
-    lengths, parts, bins, offsets = (np.array(pieces[name]) for name in ("length", "part", "bin", "offset"))
+    lengths, parts, bins, offsets = (pieces[name].to_numpy().copy() for name in ("length", "part", "bin", "offset"))
     partners = np.unique(parts)
     bins = bins * 2 + (parts != partners[0])
     loose = np.bincount(bins, lengths)[bins] < capacity
