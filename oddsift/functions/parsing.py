@@ -11,6 +11,8 @@ from oddsift.functions.text import literal, quoted
 _YEAR = "(?!0000)[0-9]{4}"
 _ISO_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 _MONTH_FIRST_DATE = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR
+_TIME_OF_DAY = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?"
+_ANY_TIME = f"((?:{_ISO_DATE}|{_MONTH_FIRST_DATE})(?:[ T]{_TIME_OF_DAY})?)Z?"
 
 # The forms that a cell of each type may take. Group 1 is the part that is cast.
 _FORMS = {
@@ -22,12 +24,18 @@ _FORMS = {
 }
 
 
-def parse_cell(name: str, data_type: T.DataType) -> Column:
-    """A text column read as ``data_type``, ignoring outer spaces; null if it is empty or unreadable."""
+def parse_cell(name: str, data_type: T.DataType, any_time_form: bool = False) -> Column:
+    """A text column read as ``data_type``, ignoring outer spaces; null if it is empty or unreadable.
+
+    With ``any_time_form``, a date in either form may come with or without a time of day, which may follow a ``T``,
+    lack its seconds or have a fraction. A date column then drops the time.
+    """
     if isinstance(data_type, T.StringType):
         return F.expr(f"nullif({quoted(name)}, '')")
-    form = literal(rf"\A *{_FORMS.get(type(data_type), '(.*?)')} *\z")
-    text = f"regexp_extract({quoted(name)}, {form}, 1)"
-    if isinstance(data_type, T.DateType):
+    temporal = isinstance(data_type, T.DateType | T.TimestampNTZType)
+    form = _ANY_TIME if temporal and any_time_form else _FORMS.get(type(data_type), "(.*?)")
+    whole_cell = literal(rf"\A *{form} *\z")
+    text = f"regexp_extract({quoted(name)}, {whole_cell}, 1)"
+    if temporal:
         text = f"regexp_replace({text}, '^([0-9]+)/([0-9]+)/([0-9]+)', '$3-$1-$2')"
     return F.expr(f"try_cast({text} AS {data_type.simpleString()})")

@@ -1,8 +1,8 @@
 """Records of many CSV files whose headers differ.
 
-Spark's CSV source applies one header to all files of a scan. Here every file is matched by its own header, with
-built-in expressions only, and the records are shared out before their cells are read, so that one large file does
-not hold up the job.
+Spark's CSV source applies one header to all files of a scan. Here every file is matched by its own header, whether
+the files lie in a folder or are the values of a table. Header names match in any order and case. Absent columns and
+cells are null; unknown columns, surplus cells and empty lines are ignored.
 """
 
 from __future__ import annotations
@@ -13,44 +13,96 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsift.errors import MissingInputError
 from oddsift.functions.text import literal
-from oddsift.sources import files
+from oddsift.operators.joins import LookupTable
+
+# RFC 4180: quotes are doubled, a backslash is plain text and white space belongs to its cell.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+}
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive repeats never backtrack, so these run in linear time and constant stack on cells of any length.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
 
 
-def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file under ``folder``: ``file_name`` and the whole ``csv_text``."""
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"the folder of CSV files {folder} does not exist")
-    texts = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return texts.selectExpr("_metadata.file_path AS file_name", "value AS csv_text")
+def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], pattern: str = "*") -> DataFrame:
+    """Per record of the files under ``paths``: ``file_name`` and the text of each of the lower-case ``columns``.
+
+    Files are streamed, so they may have any size. A first pass finds each file's header, and whether any cell holds
+    a line break. If none does, large files are split among tasks. Otherwise each file is read by one task, and the
+    records of a few files are shared out afterwards.
+    """
+    paths, listing = list(map(str, paths)), {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    lines = spark.read.options(lineSep="\n", **listing).text(paths)
+    numbered = lines.select(file_name, "value", F.monotonically_increasing_id().alias("place"))
+    per_file = numbered.where(~F.col("value").isin("", "\r")).groupBy("file_name").agg(
+        F.min_by("value", "place").alias("line"),
+        F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("_broken_lines"),
+    )
+    header = _header(F.rtrim(F.ltrim("line", F.lit(_BYTE_ORDER_MARK)), F.lit("\r")))
+    headers = per_file.withColumns({"_header": header, "_crlf": F.col("line").endswith("\r")})
+    headers = LookupTable.store(
+        headers.select("file_name", _places(columns), "_crlf", "_broken_lines", F.size("_header").alias("_width")),
+        width=F.max("_width"),
+        broken_lines=F.bool_or("_broken_lines"),
+        files=F.count("*"),
+    )
+
+    cells = [f"_c{number}" for number in range(headers.measured["width"] or 1)]
+    reader = spark.read.options(multiLine=bool(headers.measured["broken_lines"]), **DIALECT, **listing)
+    records = reader.csv(paths, schema=", ".join(f"{cell} string" for cell in cells))
+    records = records.select(file_name, F.array(*cells).alias("_cells"))
+    cores = spark.sparkContext.defaultParallelism
+    if headers.measured["broken_lines"] and headers.measured["files"] < cores:
+        records = records.repartition(cores)
+    unterminated = F.expr(r"if(_crlf, transform(_cells, cell -> trim(TRAILING '\r' FROM cell)), _cells)")
+    return (
+        headers.attach(records, ["file_name"])
+        .where(r"NOT (_cells[0] <=> '\r' AND size(array_compact(_cells)) = 1)")
+        .withColumn("_cells", F.explode(F.array(unterminated)))
+        .select("file_name", *_by_name(columns))
+    )
 
 
 def csv_records(texts: DataFrame, file_col: str, text_col: str, columns: Sequence[str]) -> DataFrame:
-    """One row per record: ``file_col`` and the text of each of the lower-case ``columns``.
+    """Per record of the files that ``text_col`` holds: ``file_col`` and the text of each of the lower-case ``columns``.
 
-    Header names match in any order and case. Absent columns and cells are null; unknown columns, surplus cells
-    and empty lines are ignored.
+    The records are shared out before their cells are read, so that one large file does not hold up the job.
     """
-    lines = F.regexp_extract_all(F.ltrim(text_col, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 1)
-    header = F.transform(_cells(F.get("_lines", 0)), lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
-    wanted = ", ".join(map(literal, columns))
+    lines = F.regexp_extract_all(F.ltrim(text_col, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 1)
     return (
         texts.select(file_col, F.array_remove(lines, "").alias("_lines"))
-        .withColumn("_header", F.explode(F.array(header)))
-        .withColumn("_at", F.expr(f"transform(array({wanted}), name -> int(array_position(_header, name)) - 1)"))
+        .withColumn("_header", F.explode(F.array(_header(F.get("_lines", 0)))))
+        .select(file_col, _places(columns), "_lines")
         .select(file_col, "_at", F.posexplode("_lines").alias("_line_no", "_line"))
         .where("_line_no > 0")
         .repartition(file_col, "_line_no")
         .withColumn("_cells", F.explode(F.array(_cells(F.col("_line")))))
-        .select(file_col, *(F.expr(f"get(_cells, _at[{i}])").alias(name) for i, name in enumerate(columns)))
+        .select(file_col, *_by_name(columns))
     )
 
 
+def _header(line: Column) -> Column:
+    return F.transform(_cells(line), lambda name: F.translate(name, ascii_uppercase, ascii_lowercase))
+
+
+def _places(columns: Sequence[str]) -> Column:
+    wanted = ", ".join(map(literal, columns))
+    return F.expr(f"transform(array({wanted}), name -> int(array_position(_header, name)) - 1) AS _at")
+
+
+def _by_name(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"get(_cells, _at[{i}])").alias(name) for i, name in enumerate(columns)]
+
+
 def _cells(line: Column) -> Column:
     """The unquoted cells of a line. Callers explode this from a one-element array so that it is computed once."""
 

@@ -121,3 +121,22 @@ SOURCE_TABLES = {
     "bank_transfers": TRANSFERS,
     "jurisdictions": JURISDICTIONS,
 }
+
+# The dates and numbers that are never null, in whichever source table has them.
+INDISPENSABLE = (
+    "txn_date_time",
+    "policy_eff_dt",
+    "loss_dt",
+    "report_dt",
+    "premium_amount",
+    "claim_amount",
+    "date_of_joining",
+    "feed_id",
+    "received_at",
+    "file_id",
+    "txn_datetime",
+    "trade_date",
+    "is_synthetic_anomaly",
+    "posted_at",
+    "is_high_risk",
+)

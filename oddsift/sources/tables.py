@@ -8,45 +8,80 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
-from oddsift.errors import JobError, MissingInputError
+from oddsift.errors import DataQualityError, JobError, MissingInputError
 from oddsift.sources import files
-from oddsift.sources.schemas import SOURCE_TABLES
+from oddsift.sources.csv_text import DIALECT, read_csv_files
+from oddsift.sources.schemas import INDISPENSABLE, SOURCE_TABLES
 from oddsift.sources.scratch import materialize
 from oddsift.sources.typed_text import apply_schema, report_failed_cells
 
-# RFC 4180: quotes are doubled, a backslash is plain text and white space belongs to its cell.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
+
+@dataclass(frozen=True)
+class SourceFiles:
+    """The file, or folder of parts, that holds a source table."""
+
+    spark: SparkSession
+    table: str
+    path: str
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, table: str) -> SourceFiles:
+        """``<table>.parquet`` or else ``<table>.csv``."""
+        names = [f"{table}.parquet", f"{table}.csv"]
+        for path in (files.join(folder, name) for name in names):
+            if files.exists(spark, path):
+                return cls(spark, table, path)
+        raise MissingInputError(f"source table {table} is missing: there is no {' or '.join(names)} in {folder}")
+
+    def listing(self) -> DataFrame:
+        """Each file's ``path``, ``file_name`` and a ``stamp`` that changes when it is rewritten. None is opened."""
+        found = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        stamp = "xxhash64(length, modificationTime) AS stamp"
+        return found.selectExpr("path", "_metadata.file_path AS file_name", stamp)
+
+    def read(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some of the files, with the declared schema and their ``file_name``.
+
+        CSV files are matched by their own headers. An unreadable cell becomes null with a warning, unless no record
+        can do without its column: that stops the job.
+        """
+        schema = SOURCE_TABLES[self.table]
+        if self.path.endswith(".parquet"):
+            return self.spark.read.schema(schema).parquet(*paths).selectExpr("*", "_metadata.file_path AS file_name")
+        return _typed_csv(self.spark, self.table, paths, schema, INDISPENSABLE).drop("failed_columns")
 
 
 def read_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A source table with its declared schema, from ``<table>.parquet`` or else ``<table>.csv``."""
-    schema = SOURCE_TABLES[table]
-    parquet, csv = files.join(folder, f"{table}.parquet"), files.join(folder, f"{table}.csv")
-    if files.exists(spark, parquet):
-        return spark.read.schema(schema).parquet(parquet)
-    if files.exists(spark, csv):
-        # A cell may hold line breaks, so a file cannot be split. A few large ones are shared out once read.
-        text, cores = read_csv(spark, csv), spark.sparkContext.defaultParallelism
-        typed = materialize(apply_schema(text.repartition(cores) if len(text.inputFiles()) < cores else text, schema))
-        report_failed_cells(typed, table)
-        return typed.drop("failed_columns")
-    raise MissingInputError(f"source table {table} is missing: there is no {table}.parquet or {table}.csv in {folder}")
+    """A whole source table with its declared schema."""
+    source = SourceFiles.find(spark, folder, table)
+    return source.read([source.path]).drop("file_name")
 
 
 def read_sources(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     return [read_source(spark, folder, table) for table in tables]
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share a header, as text under lower-case names. Only an empty cell is null."""
-    text = spark.read.options(multiLine=True, **_CSV).csv(str(path))
-    return text.toDF(*(name.lower() for name in text.columns))
+def read_typed_csv(spark: SparkSession, path: str, columns: str, never_null: Sequence[str] = ()) -> DataFrame:
+    """Any other CSV table, with ``columns`` such as ``id int, at date``, and each row's ``failed_columns``."""
+    if not files.exists(spark, path):
+        raise MissingInputError(f"the table {path} does not exist")
+    return _typed_csv(spark, str(path), [path], T.StructType.fromDDL(columns.lower()), never_null).drop("file_name")
+
+
+def _typed_csv(
+    spark: SparkSession, table: str, paths: Sequence[str], schema: T.StructType, indispensable: Sequence[str]
+) -> DataFrame:
+    text = read_csv_files(spark, paths, schema.names)
+    typed = materialize(apply_schema(text, schema, keep=["file_name"], any_time_form=True))
+    lost = [name for name in report_failed_cells(typed, table) if name in indispensable]
+    if lost:
+        raise DataQualityError(f"{table} has unreadable cells in {', '.join(lost)}, which may never be null")
+    return typed.select(*schema.names, "file_name", "failed_columns")
+
+
+def write_csv(writer: DataFrameWriter, path: str) -> None:
+    """Write with a header and nulls as empty cells, in a form that ``read_source`` reads without loss."""
+    writer.options(**DIALECT).csv(str(path))
 
 
 @dataclass(frozen=True)
@@ -68,14 +103,14 @@ class TableFolder:
     def has(self, name: str) -> bool:
         return files.is_complete(self.spark, self.table_path(name))
 
-    def write_parquet(self, name: str, df: DataFrame) -> DataFrame:
+    def write_parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``df`` and return the stored table."""
-        self._writer(name, df).parquet(self.table_path(name), compression="snappy")
+        self._writer(name, df).partitionBy(*partition_by).parquet(self.table_path(name), compression="snappy")
         return self.spark.read.schema(df.schema).parquet(self.table_path(name))
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Publish ``df`` with a header and nulls as empty cells, and return the stored table."""
-        self._writer(name, df).options(lineSep="\n", **_CSV).csv(self.table_path(name))
+        write_csv(self._writer(name, df), self.table_path(name))
         return self.read_csv(name, df.schema)
 
     def read_parquet(self, name: str) -> DataFrame:
@@ -83,7 +118,7 @@ class TableFolder:
 
     def read_csv(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         """A published CSV table. Without a schema, its columns are those of the header, as text."""
-        reader = self.spark.read.options(lineSep="\n", multiLine=True, enforceSchema=False, **_CSV)
+        reader = self.spark.read.options(multiLine=True, enforceSchema=False, **DIALECT)
         return reader.csv(self.require(name), schema=schema)
 
     def require(self, name: str) -> str:

@@ -15,7 +15,9 @@ from oddsift.functions.text import literal, quoted
 log = logging.getLogger(__name__)
 
 
-def apply_schema(text: DataFrame, schema: T.StructType, keep: Sequence[str | Column] = ()) -> DataFrame:
+def apply_schema(
+    text: DataFrame, schema: T.StructType, keep: Sequence[str | Column] = (), any_time_form: bool = False
+) -> DataFrame:
     """The ``keep`` columns, the schema's columns matched by name, and ``failed_columns``.
 
     An absent column, an empty cell and an unreadable cell all become null. Only the last is a failure:
@@ -25,7 +27,7 @@ def apply_schema(text: DataFrame, schema: T.StructType, keep: Sequence[str | Col
     typed = sorted(field.name for field in schema if not isinstance(field.dataType, T.StringType))
     parsed = text.select(
         *keep,
-        *(parse_cell(field.name, field.dataType).alias(field.name) for field in schema),
+        *(parse_cell(field.name, field.dataType, any_time_form).alias(field.name) for field in schema),
         F.expr(f"transform(array({', '.join(map(quoted, typed))}), cell -> cell != '') AS _given"),
     )
     failures = [f"if(_given[{i}] AND {quoted(name)} IS NULL, {literal(name)}, NULL)" for i, name in enumerate(typed)]
