@@ -5,13 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oddsift.jobs.importing import Verdict, read_dimensions
 from oddsift.jobs.layout import Output
 from oddsift.plans import feed
 from oddsift.plans.validation import validate
 from oddsift.session import concurrently
-from oddsift.sources.scratch import materialize
+from oddsift.sources.scratch import materialize, materialize_observed
 from oddsift.sources.tables import read_source
 from oddsift.sources.typed_text import report_failed_cells
 from oddsift.sources.versioned import VersionedTable
@@ -46,7 +47,16 @@ def quarantine_feed(sources: str, output: Output) -> SortedFeed:
 
 
 def stored_register(output: Output) -> VersionedTable:
-    return VersionedTable(output.feed.subfolder("register"), feed.REGISTER_COLUMNS, ["transaction_id"])
+    folder = output.feed.subfolder("register")
+    return VersionedTable(folder, feed.REGISTER_COLUMNS, ["transaction_id"], feed.REGISTER_PARTITION)
+
+
+def stored_claims(register: VersionedTable, records: DataFrame, before: int | None = None) -> DataFrame:
+    """The register's versions of the claims that ``records`` name. Only the partitions of those ids are read."""
+    ids = records.select("transaction_id").distinct()
+    ids, found = materialize_observed(ids, parts=F.expr(f"collect_set(string({register.partition}))"))
+    touched = set(found["parts"])
+    return register.read(before, touched.__contains__, only=lambda rows: rows.join(ids, "transaction_id", "semi"))
 
 
 def upsert_feed(sources: str, output: Output) -> DataFrame:
@@ -56,17 +66,13 @@ def upsert_feed(sources: str, output: Output) -> DataFrame:
     whole register; later ones store only the claims that they change, until those are folded in.
     """
     accepted, register = quarantine_feed(sources, output).accepted, stored_register(output)
-
-    def affected(claims: DataFrame) -> DataFrame:
-        return claims.join(accepted, "transaction_id", "left_semi")
-
-    versions = register.versions()
-    if versions:
-        register.write_changes(feed.register_changes(register.read(only=affected), accepted), versions[-1] + 1)
+    version = (register.latest_version() or 0) + 1
+    if version > 1:
+        register.write_changes(feed.register_changes(stored_claims(register, accepted), accepted), version)
     else:
         source = feed.initial_register(read_source(output.spark, sources, "insurance_claims"))
-        changes = materialize(feed.register_changes(affected(source), accepted))
-        register.write_snapshot(feed.merged_register(source, changes), 1)
-    if len(versions) >= MERGES_PER_SNAPSHOT:
+        changes = materialize(feed.register_changes(source.join(accepted, "transaction_id", "left_semi"), accepted))
+        register.write_snapshot(feed.merged_register(source, changes), version)
+    if version % MERGES_PER_SNAPSHOT == 0:
         register.compact()
     return register.read()

@@ -14,6 +14,8 @@ from oddsift.sources.schemas import CLAIM_FEED, CLAIMS, ddl
 from oddsift.sources.typed_text import apply_schema
 
 REGISTER_COLUMNS = f"{ddl(CLAIMS)}, merge_action string, feed_id bigint"
+# Ids that differ only in their last five characters are stored together, in one of a fixed number of partitions.
+REGISTER_PARTITION = "pmod(xxhash64(left(transaction_id, length(transaction_id) - 5)), 4096)"
 QUARANTINE_COLUMNS = f"{ddl(CLAIM_FEED)}, reasons string"
 
 

@@ -2,85 +2,132 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddsift.sources import files
 from oddsift.sources.tables import TableFolder
 
+# For each partition, the folders that hold its rows.
+Folders = dict[str, list[str]]
+
+_INDEX = "_partitions.json"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table made of its latest snapshot and the changes written after it. Without keys, changes only append.
+    """Per partition, a snapshot and the changes written after it. Without keys, changes only append.
 
-    A version counts once Spark has marked it complete. Writing the same version again replaces it, so a step that
-    reads the versions ``before`` its own can be repeated after a stop without losing or doubling a row. Versions
-    older than the latest snapshot are no longer read, and are left to the storage's retention policy.
+    ``partition`` is a SQL expression that gives a date or a number, and always the same one for a key. Each version
+    lists the folders of every partition, so a reader opens only those of the partitions that it asks for.
+
+    A version counts once it is complete. Writing the same version again replaces it, so a step that reads the table
+    ``before`` its own version can be repeated after a stop without losing or doubling a row. Folders that the latest
+    version does not list are no longer read, and are left to the storage's retention policy.
     """
 
     folder: TableFolder
     columns: str
     keys: Sequence[str] = ()
+    partition: str = "0"
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Store the whole table."""
-        self.folder.write_parquet(f"snapshot_{version}", rows.select(self._names))
+        self._write_partitions(rows, version, untouched={})
 
     def write_changes(self, rows: DataFrame, version: int, removed: Column | None = None) -> None:
         """Insert or replace the given rows by key; where ``removed`` is true, delete the key instead."""
+        name, (_, folders) = f"changes_{version}", self._state(before=version)
         marks = {"_version": F.lit(version).cast("long"), "_removed": F.lit(False) if removed is None else removed}
-        self.folder.write_parquet(f"changes_{version}", rows.withColumns(marks).select(*self._names, *marks))
+        observed, touched = self._observed(rows.withColumns(marks).select(*self._names, *marks))
+        self.folder.write_parquet(name, observed.drop("_part"))
+        self._finish(name, folders | {part: [*folders.get(part, ()), name] for part in touched.get["parts"]})
 
-    def versions(self) -> list[int]:
-        """The versions that make up the table, oldest first."""
-        snapshots, changes = self._in_use()
-        return [*snapshots, *reversed(changes)]
+    def latest_version(self) -> int | None:
+        return self._state()[0]
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """One current row per key, optionally as the table stood before a version.
+    def read(
+        self,
+        before: int | None = None,
+        partitions: Callable[[str], bool] = lambda _: True,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """One current row per key of the chosen ``partitions``, optionally as the table stood before a version.
 
         ``only`` filters the stored rows ahead of the merge. If it keeps a row, it must keep that key's later rows.
         """
-        base, later = self._in_use(before)
-        snapshot = only(self._scan("snapshot", base, self.columns))
+        folders = {part: own for part, own in self._state(before)[1].items() if partitions(part)}
+        names = {name for own in folders.values() for name in own}
+        later = {name for name in names if name.startswith("changes")}
+        snapshot = only(self._scan(names - later, self.columns))
         if not later:
             return snapshot
-        changes = only(self._scan("changes", later, f"{self.columns}, _version long, _removed boolean"))
+        changes = self._scan(later, f"{self.columns}, _version long, _removed boolean")
+        changes = only(changes.where(f"{self._part} IN ({', '.join(map(repr, folders))})"))
         if not self.keys:
             return snapshot.unionByName(changes.select(self._names))
         newest = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         current = changes.withColumn("_age", newest).where("_age = 1 AND NOT _removed").select(self._names)
-        return current.unionByName(snapshot.join(changes, list(self.keys), "left_anti")) if base else current
+        return current.unionByName(snapshot.join(changes, list(self.keys), "left_anti")) if names - later else current
 
     def compact(self) -> None:
-        """Fold the changes so far into a snapshot, which spares readers the merge."""
-        _, changes = self._in_use()
-        if changes:
-            self.write_snapshot(self.read(), max(changes))
+        """Fold the changes so far into snapshots of their partitions. All other partitions are left alone."""
+        version, folders = self._state()
+        settled = {part: own for part, own in folders.items() if not own[-1].startswith("changes")}
+        if len(settled) < len(folders):
+            self._write_partitions(self.read(partitions=lambda part: part not in settled), version, settled)
 
     @property
     def _names(self) -> list[str]:
         return T.StructType.fromDDL(self.columns).names
 
-    def _in_use(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The latest complete snapshot, if any, and the complete changes after it, newest first."""
-        names = files.children(self.folder.spark, self.folder.path)
-        found = filter(None, (re.fullmatch(r"(snapshot|changes)_(\d+)", name) for name in names))
-        changes = []
-        for version, kind in sorted(((int(name[2]), name[1]) for name in found), reverse=True):
-            if (before is None or version < before) and self.folder.has(f"{kind}_{version}"):
-                if kind == "snapshot":
-                    return [version], changes
-                changes.append(version)
-        return [], changes
-
-    def _scan(self, kind: str, versions: list[int], columns: str) -> DataFrame:
-        if not versions:
+    @property
+    def _part(self) -> str:
+        return f"nvl(string({self.partition}), 'none')"
+
+    def _observed(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        touched = Observation()
+        parted = rows.withColumn("_part", F.expr(self._part))
+        return parted.observe(touched, F.collect_set("_part").alias("parts")), touched
+
+    def _write_partitions(self, rows: DataFrame, version: int, untouched: Folders) -> None:
+        name, rows = f"snapshot_{version}", rows.select(self._names)
+        if not self.partition.isdigit():
+            rows = rows.repartitionByRange(F.expr(self._part), *(self.keys or self._names))
+        observed, touched = self._observed(rows)
+        self.folder.write_parquet(name, observed, partition_by=["_part"])
+        self._finish(name, untouched | {part: [f"{name}/_part={part}"] for part in touched.get["parts"]})
+
+    def _finish(self, name: str, folders: Folders) -> None:
+        files.write_text(self.folder.spark, files.join(self.folder.path, name, _INDEX), json.dumps(folders))
+
+    def _state(self, before: int | None = None) -> tuple[int | None, Folders]:
+        """The latest complete version and its folders. A stream finds the version before its own without a listing."""
+        spark = self.folder.spark
+
+        def newest_first() -> Iterable[int]:
+            if before:
+                yield before - 1
+            found = (re.fullmatch(r"(?:snapshot|changes)_(\d+)", n) for n in files.children(spark, self.folder.path))
+            listed = {int(name[1]) for name in found if name}
+            yield from sorted((version for version in listed if before is None or version < before - 1), reverse=True)
+
+        for version in newest_first():
+            for name in (f"snapshot_{version}", f"changes_{version}"):
+                index = files.join(self.folder.path, name, _INDEX)
+                if self.folder.has(name) and files.exists(spark, index):
+                    with suppress(json.JSONDecodeError):
+                        return version, json.loads(files.read_text(spark, index))
+        return None, {}
+
+    def _scan(self, names: set[str], columns: str) -> DataFrame:
+        if not names:
             return self.folder.spark.createDataFrame([], columns).limit(0)
-        paths = (self.folder.table_path(f"{kind}_{version}") for version in versions)
-        return self.folder.spark.read.schema(columns).parquet(*paths)
+        return self.folder.spark.read.schema(columns).parquet(*(files.join(self.folder.path, n) for n in sorted(names)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.functions.temporal import month_key
+from oddsift.jobs.feed import stored_claims
 from oddsift.operators.joins import union_all
 from oddsift.plans import feed
 from oddsift.plans.claims import APPROVED, DENIED
@@ -30,8 +31,8 @@ class ClaimTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimensions: Mapping[str, DataFrame]):
         super().__init__(spark, folder)
         self.dimensions = dimensions
-        self.register = self._table("register", feed.REGISTER_COLUMNS, ["transaction_id"])
-        self.quarantine = self._table("quarantine", feed.QUARANTINE_COLUMNS, ["feed_id"])
+        self.register = self._table("register", feed.REGISTER_COLUMNS, ["transaction_id"], feed.REGISTER_PARTITION)
+        self.quarantine = self._table("quarantine", feed.QUARANTINE_COLUMNS, ["feed_id"], "date(received_at)")
         self.totals = self._table(
             "totals",
             "insurance_type string, loss_month string, total_claims bigint, approved_count bigint,"
@@ -40,15 +41,14 @@ class ClaimTotals(StreamJob):
 
     def start_from(self, claims: DataFrame) -> ClaimTotals:
         """Store the register and its totals as they are before the feed, unless that has been done."""
-        if not self.totals.versions():
+        if self.totals.latest_version() is None:
             self.register.write_snapshot(feed.initial_register(claims), 0)
             self.totals.write_snapshot(_summed(_entries(claims, 1)), 0)
         return self
 
     def apply(self, batch: Batch) -> None:
         checked = materialize(feed.checked_feed(batch.rows, self.dimensions))
-        ids = checked.where("reasons = ''").select("transaction_id").distinct()
-        stored = self.register.read(batch.version, only=lambda rows: rows.join(ids, "transaction_id", "left_semi"))
+        stored = stored_claims(self.register, checked.where("reasons = ''"), batch.version)
         stored = materialize(stored.select("transaction_id", "txn_date_time", "feed_id", *_TOTALLED))
         changes = materialize(feed.register_changes(stored, feed.accepted_records(checked)))
         replaced = stored.join(changes, "transaction_id", "left_semi")

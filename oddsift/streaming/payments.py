@@ -32,6 +32,7 @@ class PaymentVelocity(StreamJob):
             "velocity",
             "transaction_id string, account_id string, txn_datetime timestamp_ntz, txn_count_last_1h bigint, day date",
             ["transaction_id"],
+            partition="day",
         )
 
     def relevant(self, records: DataFrame) -> DataFrame:
@@ -46,14 +47,15 @@ class PaymentVelocity(StreamJob):
         touched = LookupTable.store(batch.rows.selectExpr("account_id", around, "true AS touched").dropna().distinct())
 
         def nearby(stored: DataFrame) -> DataFrame:
-            recent = stored.where(batch.touches_day(margin=1)).withColumn("hour", F.expr(_CLOCK_HOUR))
+            recent = stored.withColumn("hour", F.expr(_CLOCK_HOUR))
             return touched.attach(recent, ["account_id", "hour"]).where("touched").select(stored.columns)
 
-        known = self.velocity.read(batch.version, only=nearby).withColumnRenamed("txn_count_last_1h", "stored")
+        known = self.velocity.read(batch.version, batch.near(margin=1), only=nearby)
+        known = known.withColumnRenamed("txn_count_last_1h", "stored")
         together = known.unionByName(batch.rows, allowMissingColumns=True)
         counted = with_hourly_velocity(together.groupBy(*self._PAYMENT, "day").agg(F.expr("max(stored) AS stored")))
         changed = counted.where("stored IS NULL OR txn_count_last_1h > stored")
-        self.velocity.write_changes(changed.sortWithinPartitions("day"), batch.version)
+        self.velocity.write_changes(changed, batch.version)
 
     def result(self) -> DataFrame:
         return self.velocity.read().drop("day")
@@ -72,6 +74,7 @@ class PaymentAlerts(StreamJob):
             "alerts",
             "transaction_id string, day date, zscore double, amount_ratio double,"
             " zscore_flag boolean, amount_spike_rule boolean, geo_mismatch_rule boolean, alert_score double",
+            partition="day",
         )
 
     def freeze_baselines(self, payments: DataFrame) -> PaymentAlerts:
@@ -109,7 +112,7 @@ class PaymentAlerts(StreamJob):
                 "amount_to_account_avg_ratio": ratio_to_mean("transaction_amount", "account_mean"),
             }
         )
-        raised = self.alerts.read(batch.version).where(batch.touches_day())
+        raised = self.alerts.read(batch.version, batch.near())
         alerts = (
             with_rules(with_zscore_verdict(measured), PAYMENTS.rules)
             .where("zscore_flag OR rule_flag")

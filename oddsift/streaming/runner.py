@@ -1,20 +1,20 @@
 """What the streaming jobs share: the source, the checkpoint and the replay of stored history.
 
 No record may be dropped for being late, so there is no watermark, and Spark's state store could never let go of
-anything. What the jobs must remember lies in Parquet tables instead. A micro-batch reads the part that its records
-touch, as it stood before the batch, and adds one version to each table. Spark repeats an unfinished batch with the
-same records and number, which rewrites the same versions.
+anything. What the jobs must remember lies in Parquet tables instead. A micro-batch reads the partitions that its
+records touch, as they stood before the batch, and adds one version to each table. Spark repeats an unfinished batch
+with the same records and number, which rewrites the same versions.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,10 +33,10 @@ class Batch(NamedTuple):
     days: Sequence[date]
     version: int
 
-    def touches_day(self, margin: int = 0) -> Column:
-        """Lets Parquet skip the rest of a stored table. Spark pushes down dates, but not times without a zone."""
-        near = {day + timedelta(days=shift) for day in self.days for shift in range(-margin, margin + 1)}
-        return F.expr("day IN (" + ", ".join(f"DATE '{day}'" for day in sorted(near)) + ")")
+    def near(self, margin: int = 0) -> Callable[[str], bool]:
+        """Chooses the daily partitions that lie within ``margin`` days of a record."""
+        days = {str(day + timedelta(days=shift)) for day in self.days for shift in range(-margin, margin + 1)}
+        return days.__contains__
 
 
 class StreamJob(ABC):
@@ -50,6 +50,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, TableFolder(spark, str(folder), "stream")
         self.tables: list[VersionedTable] = []
+        self._resumed = False
 
     def relevant(self, records: DataFrame) -> DataFrame:
         """The rows and columns of the source that the job needs. Applying it twice changes nothing."""
@@ -65,6 +66,7 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Continue from the checkpoint: with a batch ``every`` interval, or else until the inbox is worked off."""
+        self._resumed = False
         reader = self.spark.readStream.schema(SOURCE_TABLES[self.source])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -86,14 +88,15 @@ class StreamJob(ABC):
                 self.start(inbox).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, columns: str, keys: Sequence[str] = ()) -> VersionedTable:
-        self.tables.append(VersionedTable(self.folder.subfolder(name), columns, keys))
+    def _table(self, name: str, columns: str, keys: Sequence[str] = (), partition: str = "0") -> VersionedTable:
+        self.tables.append(VersionedTable(self.folder.subfolder(name), columns, keys, partition))
         return self.tables[-1]
 
     def _on_batch(self, records: DataFrame, batch_id: int) -> None:
         version, observation = batch_id + 1, Observation()
-        if any(stored > version for table in self.tables for stored in table.versions()):
+        if not self._resumed and any((table.latest_version() or 0) > version for table in self.tables):
             raise JobError(f"the tables in {self.folder.path} are ahead of the checkpoint: start in a new folder")
+        self._resumed = True
         with temporary_tables(self.spark):
             # A batch belongs to the stream's private session. Stored once, it continues in the job's own.
             path = new_folder(self.spark, "batch")

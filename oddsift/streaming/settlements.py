@@ -20,7 +20,7 @@ class RuleRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self._table("seen", "settlement_id string, day date")
+        self.seen = self._table("seen", "settlement_id string, day date", partition="day")
         self.rates = self._table(
             "rates",
             "trade_date date, rule_name string, record_count bigint, fired_count bigint, fired_rate double,"
@@ -32,7 +32,7 @@ class RuleRates(StreamJob):
         return records.select("settlement_id", *compared)
 
     def apply(self, batch: Batch) -> None:
-        new = batch.rows.join(self.seen.read(batch.version).where(batch.touches_day()), "settlement_id", "left_anti")
+        new = batch.rows.join(self.seen.read(batch.version, batch.near()), "settlement_id", "left_anti")
         counts = (
             firing_counts(with_settlement_days(new), FUNDS.rules, by=["trade_date"])
             .unionByName(self.rates.read(batch.version), allowMissingColumns=True)

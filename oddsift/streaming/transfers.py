@@ -46,16 +46,17 @@ class StructuringEpisodes(StreamJob):
     """Keeps every account's episodes. Short ones are stored too, since a late transfer may extend or join them."""
 
     source = "bank_transfers"
-    _KEY = ("account_id", "first_txn_datetime")
+    _KEY = ("account_id", "last_day")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.seen = self._table("seen", "transfer_id string, day date")
+        self.seen = self._table("seen", "transfer_id string, day date", partition="day")
         self.episodes = self._table(
             "episodes",
             "account_id string, first_txn_datetime timestamp_ntz, last_txn_datetime timestamp_ntz,"
             " transfer_count bigint, total_amount double, last_day date",
             self._KEY,
+            partition="last_day",
         )
 
     def relevant(self, records: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ class StructuringEpisodes(StreamJob):
         return near.select("transfer_id", "account_id", "txn_datetime", "transaction_amount")
 
     def apply(self, batch: Batch) -> None:
-        new = batch.rows.join(self.seen.read(batch.version).where(batch.touches_day()), "transfer_id", "left_anti")
+        new = batch.rows.join(self.seen.read(batch.version, batch.near()), "transfer_id", "left_anti")
         singles = new.selectExpr(
             "account_id",
             "txn_datetime AS first_txn_datetime",
@@ -71,16 +72,17 @@ class StructuringEpisodes(StreamJob):
             "1L AS transfer_count",
             "transaction_amount AS total_amount",
         )
-        accounts, recent = batch.rows.select("account_id").distinct(), F.col("last_day") >= min(batch.days) - _GAP
-        reachable = materialize(
-            self.episodes.read(batch.version, only=lambda rows: rows.where(recent).join(accounts, "account_id", "semi"))
+        accounts, earliest = batch.rows.select("account_id").distinct(), str(min(batch.days) - _GAP)
+        reachable = self.episodes.read(
+            batch.version, lambda day: day >= earliest, only=lambda rows: rows.join(accounts, "account_id", "semi")
         )
-        # An episode that was joined to an earlier one has no counterpart afterwards, and is removed.
+        reachable = materialize(reachable)
+        # No two episodes of an account end on the same day. One that now ends later is removed from its old day.
         changes = (
             merge_runs(reachable.drop("last_day").unionByName(singles))
-            .join(reachable.selectExpr(*self._KEY, "last_day", "transfer_count AS before"), list(self._KEY), "full")
+            .withColumn("last_day", F.expr("date(last_txn_datetime)"))
+            .join(reachable.selectExpr(*self._KEY, "transfer_count AS before"), list(self._KEY), "full")
             .where("NOT transfer_count <=> before")
-            .withColumn("last_day", F.expr("nvl(date(last_txn_datetime), last_day)"))
         )
         concurrently(
             self.spark,

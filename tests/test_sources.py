@@ -8,15 +8,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from oddsift.errors import JobError, MissingInputError
+from oddsift.errors import DataQualityError, JobError, MissingInputError
 from oddsift.queries import sql
-from oddsift.sources.csv_text import csv_records
+from oddsift.sources.csv_text import csv_records, read_csv_files
 from oddsift.sources.schemas import CLAIMS
 from oddsift.sources.scratch import materialize, new_folder, temporary_tables
-from oddsift.sources.tables import TableFolder, read_source
+from oddsift.sources.tables import TableFolder, read_source, write_csv
 from oddsift.sources.versioned import VersionedTable
 from tests.awkward_data import TEXTS
-from tests.support import Dataset, assert_same_rows, table, write_source
+from tests.support import Dataset, assert_same_rows, settings, table, write_source
 
 
 def test_claim_files_are_read_as_a_csv_parser_reads_them(spark, dataset, tmp_path):
@@ -70,6 +70,52 @@ def test_a_source_table_may_be_a_csv_file(spark, tmp_path, caplog):
     assert "insurance_claims.age: 1 unreadable" in caplog.text
 
 
+def test_a_folder_of_files_gives_the_same_cells_as_their_texts(spark, dataset, tmp_path):
+    for file in dataset.select("FROM claim_files"):
+        (tmp_path / f"{file['file_id']}.csv").write_text(file["csv_text"], newline="")
+    texts = csv_records(read_source(spark, dataset.folder, "claim_files"), "file_id", "csv_text", CLAIMS.names)
+    streamed = read_csv_files(spark, [tmp_path], CLAIMS.names)
+    streamed = streamed.withColumn("file_id", F.regexp_extract("file_name", r"(\d+)\.csv$", 1).cast("long"))
+    assert_same_rows(streamed.select(texts.columns).replace("", None), texts.replace("", None))
+
+
+def test_the_parts_of_a_csv_table_are_matched_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "service_vendors.csv").mkdir()
+    parts = ["vendor_name,city\nAcme,Austin\n", '\ufeffCITY,other,Vendor_Name\r\n\r\nDenver,x,"Bolt"\r\n', ""]
+    for number, text in enumerate(parts):
+        (tmp_path / "service_vendors.csv" / f"part {number}.csv").write_text(text, newline="")
+    vendors = read_source(spark, tmp_path, "service_vendors").select("vendor_name", "city")
+    assert sorted(vendors.collect()) == [("Acme", "Austin"), ("Bolt", "Denver")]
+
+
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        for cell in ("one, line", "two\nlines"):
+            (tmp_path / "large.csv").write_text("b,a\n" + "".join(f'{i},"{cell}"\n' for i in range(20_000)))
+            records = read_csv_files(spark, [tmp_path], ["a", "b"])
+            assert sorted((int(row.b), row.a) for row in records.collect()) == [(i, cell) for i in range(20_000)]
+            assert (records.rdd.getNumPartitions() > 15) == ("\n" not in cell)
+
+
+def test_a_source_written_as_csv_reads_back_to_the_microsecond(spark, awkward, tmp_path):
+    for name, time in (("payments", "txn_datetime"), ("insurance_claims", "txn_date_time")):
+        rows = read_source(spark, awkward.folder, name).withColumn(time, F.expr(f"{time} + INTERVAL 0.000123 SECOND"))
+        write_csv(rows.write, tmp_path / f"{name}.csv")
+        stored = read_source(spark, tmp_path, name)
+        assert stored.count() == rows.count() and stored.exceptAll(rows).isEmpty()
+
+
+def test_csv_times_take_the_common_forms_and_an_unreadable_one_stops_the_job(spark, tmp_path):
+    forms = ["2024-03-10T02:30:00", "2024-03-10 02:30", "3/10/2024 2:30:00.000", "2024-03-10T02:30:00Z"]
+    (tmp_path / "payments.csv").write_text("\n".join(["txn_datetime", *forms]))
+    assert [row.txn_datetime for row in read_source(spark, tmp_path, "payments").collect()] == [
+        datetime(2024, 3, 10, 2, 30)
+    ] * len(forms)
+    (tmp_path / "payments.csv").write_text("txn_datetime\n2024-03-10 25:00")
+    with pytest.raises(DataQualityError, match="txn_datetime"):
+        read_source(spark, tmp_path, "payments")
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="agents"):
         read_source(spark, tmp_path, "agents")
@@ -126,4 +172,5 @@ def test_a_versioned_table_shows_only_complete_versions(spark, tmp_path):
     assert sorted(stored.read(before=1).collect()) == [(1, "old"), (2, "old"), (3, "old")]
     assert sorted(stored.read().collect()) == [(1, "new"), (3, "old"), (4, "new")]
     stored.compact()
-    assert sorted(spark.read.parquet(str(tmp_path / "snapshot_1")).collect()) == sorted(stored.read().collect())
+    snapshot = spark.read.parquet(str(tmp_path / "snapshot_1")).drop("_part")
+    assert sorted(snapshot.collect()) == sorted(stored.read().collect())

@@ -88,3 +88,25 @@ def test_tables_without_their_checkpoint_are_not_written_over(spark, awkward, tm
     job.rates.write_snapshot(job.result(), version=5)
     with pytest.raises(StreamingQueryException, match="ahead of the checkpoint"):
         job.start(write_source(tmp_path / "inbox", job.source, awkward.select("FROM settlements"))).awaitTermination()
+
+
+def test_after_a_compaction_a_batch_reads_and_rewrites_only_nearby_days(spark, tmp_path):
+    job, start = PaymentVelocity(spark, tmp_path / "job"), datetime(2024, 1, 1, 23, 50)
+    job.batches_per_compaction = 1
+
+    def deliver(name: str, times: list[datetime]) -> None:
+        rows = [{"transaction_id": str(time), "account_id": "A", "txn_datetime": time} for time in times]
+        job.start(write_source(tmp_path / "inbox", job.source, rows, name)).awaitTermination()
+
+    deliver("history", [start + timedelta(days=day, minutes=minute) for day in range(10) for minute in (0, 20)])
+    # While the late batch runs, the files of all distant days are deliberately corrupted.
+    stored = tmp_path / "job" / "velocity"
+    nearby = ["_part=2024-01-04", "_part=2024-01-05", "_part=2024-01-06"]
+    distant = {file: file.read_bytes() for file in stored.rglob("*.parquet") if file.parent.name not in nearby}
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    deliver("late", [datetime(2024, 1, 5, 23, 55)])
+    for file, content in distant.items():
+        file.write_bytes(content)
+    assert sorted(folder.name for folder in (stored / "snapshot_2").glob("_part=*")) == nearby[1:]
+    assert sorted(row.txn_count_last_1h for row in job.result().collect()) == [1] * 10 + [2] * 10 + [3]
