@@ -2,83 +2,129 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsift.errors import JobError
 from oddsift.jobs.layout import Output
 from oddsift.operators.zscore import Z_THRESHOLD
 from oddsift.plans.transactions import distinct_records
-from oddsift.sources.scratch import materialize_observed, temporary_tables
+from oddsift.sources.scratch import materialize, temporary_tables
+from oddsift.sources.tables import SourceFiles
 from oddsift.sources.versioned import VersionedTable
 
-_COLUMNS = "load_month string, merchant_category string, n bigint, mean double, squares double, low double, high double"
+_MOMENTS = "struct<n: bigint, mean: double, squares: double, low: double, high: double>"
+_LOAD = "date_format(posted_at, 'yyyy-MM') AS load_month"
+# The moments of two sets of amounts together (Chan, Golub and LeVeque, 1979).
+_MERGE = """(a, b) -> if(a IS NULL, b, named_struct(
+    'n', a.n + b.n,
+    'mean', a.mean + (b.mean - a.mean) * b.n / (a.n + b.n),
+    'squares', a.squares + b.squares + pow(b.mean - a.mean, 2) * a.n * b.n / (a.n + b.n),
+    'low', least(a.low, b.low),
+    'high', greatest(a.high, b.high)
+))"""
 
 
 class CategoryBaselines:
-    """The count, mean and summed squared deviations of each category as of every load."""
+    """Each category's moments within every load, a month of ``posted_at``, and over all loads up to it.
+
+    The job remembers which loads each source file holds, and each load remembers the ``edition`` of files that it was
+    summed from. So a load is never taken for complete: it is summed again whenever a file adds to it.
+    """
 
     def __init__(self, output: Output):
-        self.table = VersionedTable(output.models.subfolder("category_baselines"), _COLUMNS)
+        self.spark = output.spark
+        self.contents = VersionedTable(
+            output.models.subfolder("payment_files"), "file_name string, stamp bigint, load_month string, noted int"
+        )
+        self.table = VersionedTable(
+            output.models.subfolder("category_baselines"),
+            f"load_month string, edition bigint, merchant_category string, own {_MOMENTS}, so_far {_MOMENTS}",
+        )
 
-    def catch_up(self, payments: DataFrame) -> None:
-        """Merge in, one by one, the loads after the last finished one. A load is a complete month of ``posted_at``.
+    def catch_up(self, sources: str) -> None:
+        """Merge in, oldest first, the loads that new or rewritten files of ``payments`` hold.
 
-        ``payments`` need only hold the new loads. Any others are passed over, so applying one twice changes nothing.
+        Only the files of those loads are opened. A load that arrives late is merged into the later baselines from
+        their stored moments. Files may be archived, but their loads can then take no further rows.
         """
-        loads = payments.selectExpr(
-            "year(posted_at) * 100 + month(posted_at) AS load",
-            "transaction_id", "merchant_category", "transaction_amount",
-        )
-        moments = (
-            distinct_records(loads.where(F.col("load") > self._latest()), "transaction_amount")
-            .groupBy("load", "merchant_category")
-            .agg(
-                F.expr("count(transaction_amount) AS new_n"),
-                F.expr("avg(transaction_amount) AS new_mean"),
-                F.expr("count(transaction_amount) * var_pop(transaction_amount) AS new_squares"),
-                F.expr("min(transaction_amount) AS new_low"),
-                F.expr("max(transaction_amount) AS new_high"),
+        source = SourceFiles.find(self.spark, sources, "payments")
+        with temporary_tables(self.spark):
+            listing = materialize(source.listing())
+            self._note_contents(source, listing)
+            loads = (
+                self.contents.read()
+                .select("load_month", "file_name", F.max("noted").over(Window.partitionBy("file_name")).alias("noted"))
+                .distinct()
+                .join(listing.select("file_name", "path"), "file_name", "left")
+                .groupBy("load_month")
+                .agg(
+                    F.expr("bit_xor(xxhash64(file_name, noted)) AS edition"),
+                    F.expr("collect_set(path) AS paths"),
+                    F.expr("min(if(path IS NULL, file_name, NULL)) AS gone"),
+                )
+                .where("load_month IS NOT NULL")
             )
-        )
-        with temporary_tables(payments.sparkSession):
-            moments, found = materialize_observed(moments, loads=F.collect_set("load"))
-            for load in sorted(found["loads"]):
-                self._merge(moments.where(f"load = {load} AND merchant_category IS NOT NULL AND new_n > 0"), load)
+            pending = sorted(loads.join(self.table.read(), ["load_month", "edition"], "left_anti").collect())
+            for load in pending:
+                if load.gone:
+                    raise JobError(f"load {load.load_month} has new rows, but its earlier file {load.gone} is gone")
+            if pending:
+                payments = source.read(sorted({path for load in pending for path in load.paths}))
+                moments = materialize(_moments(payments, [load.load_month for load in pending]))
+                for load in pending:
+                    self._merge(moments.where(F.col("load_month") == load.load_month), load.load_month, load.edition)
 
     def history(self) -> DataFrame:
         """Every category's baseline as of every load, with the amount above which the z-score flags."""
-        return self.table.read().selectExpr(
+        return self.table.read().where("merchant_category IS NOT NULL AND so_far IS NOT NULL").selectExpr(
             "load_month",
             "merchant_category",
-            "n AS amount_count",
-            "mean AS mean_amount",
-            "sqrt(try_divide(if(low = high, 0d, squares), n - 1)) AS std_amount",
+            "so_far.n AS amount_count",
+            "so_far.mean AS mean_amount",
+            "sqrt(try_divide(if(so_far.low = so_far.high, 0d, so_far.squares), so_far.n - 1)) AS std_amount",
             f"mean_amount + {Z_THRESHOLD} * std_amount AS upper_threshold",
         )
 
-    def _latest(self) -> int:
-        return max(self.table.versions(), default=0)
+    def _note_contents(self, source: SourceFiles, listing: DataFrame) -> None:
+        unseen = listing.join(self.contents.read(), ["file_name", "stamp"], "left_anti")
+        paths = [file.path for file in unseen.select("path").collect()]
+        if paths:
+            held = source.read(paths).selectExpr("file_name", _LOAD).distinct()
+            version = _next_version(self.contents)
+            noted = unseen.join(held, "file_name", "left").withColumn("noted", F.lit(version))
+            self.contents.write_changes(noted, version)
 
-    def _merge(self, news: DataFrame, load: int) -> None:
-        """Combine a load's moments with the latest baselines (Chan, Golub and LeVeque, 1979)."""
+    def _merge(self, news: DataFrame, month: str, edition: int) -> None:
+        """Put a load's moments in place of its earlier ones, and carry every category forward through all loads."""
+        stored = self.table.read()
+        earlier = stored.where(F.col("load_month") == month).selectExpr("merchant_category", "own.n AS had")
+        if not earlier.join(news, "merchant_category", "left").where("had > nvl(own.n, 0)").isEmpty():
+            raise JobError(f"the files of load {month} now hold fewer payments than were merged before")
+        others = stored.where(F.col("load_month") != month).where("edition IS NOT NULL").drop("so_far")
+        loads = others.unionByName(news.withColumn("edition", F.lit(edition).cast("long")))
+        months = loads.agg(F.collect_set("load_month")).first()[0]
+        grid = loads.select("merchant_category").distinct().withColumn("load_month", F.explode(F.lit(months)))
+        until_now = F.collect_list("own").over(Window.partitionBy("merchant_category").orderBy("load_month"))
         merged = (
-            self.table.read()
-            .where(F.col("load_month") == _label(self._latest()))
-            .join(news, "merchant_category", "full")
-            .fillna(0, ["n", "mean", "squares", "new_n", "new_mean", "new_squares"])
-            .selectExpr("*", "new_n / (n + new_n) AS weight", "new_mean - mean AS shift")
-            .selectExpr(
-                f"'{_label(load)}' AS load_month",
-                "merchant_category",
-                "n + new_n AS n",
-                "mean + weight * shift AS mean",
-                "squares + new_squares + n * weight * shift * shift AS squares",
-                "least(low, new_low) AS low",
-                "greatest(high, new_high) AS high",
-            )
+            grid.dropna()
+            .join(loads, ["merchant_category", "load_month"], "full")
+            .withColumn("until_now", until_now)
+            .withColumn("so_far", F.expr(f"aggregate(until_now, cast(NULL AS {_MOMENTS}), {_MERGE})"))
         )
-        self.table.write_changes(merged, load)
+        self.table.write_snapshot(merged, _next_version(self.table))
+
+
+def _moments(payments: DataFrame, months: list[str]) -> DataFrame:
+    """A row per load and category, the null one included, so that a load without amounts leaves a trace too."""
+    rows = payments.selectExpr(_LOAD, "transaction_id", "merchant_category", "transaction_amount AS x")
+    own = "struct(count(x), avg(x), count(x) * var_pop(x), min(x), max(x))"
+    return (
+        distinct_records(rows.where(F.col("load_month").isin(months)), "x")
+        .groupBy("load_month", "merchant_category")
+        .agg(F.expr(f"cast(if(count(x) > 0 AND merchant_category IS NOT NULL, {own}, NULL) AS {_MOMENTS}) AS own"))
+    )
 
 
-def _label(load: int) -> str:
-    return f"{load // 100:04d}-{load % 100:02d}"
+def _next_version(table: VersionedTable) -> int:
+    return (table.latest_version() or 0) + 1
