@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from oddsift.errors import DataQualityError
+from oddsift.errors import DataQualityError, MissingInputError
 from oddsift.jobs.layout import Output
-from oddsift.plans.claims import clean_claims, clean_table
+from oddsift.operators.joins import union_all
+from oddsift.plans import findings
+from oddsift.plans.claims import claim_medians, clean_claims, clean_table
 from oddsift.plans.validation import DIMENSION_RULES, validate
 from oddsift.session import concurrently
-from oddsift.sources.csv_text import csv_records
+from oddsift.sources import files
+from oddsift.sources.csv_text import csv_records, read_csv_files
 from oddsift.sources.schemas import CLAIMS
 from oddsift.sources.scratch import materialize
-from oddsift.sources.tables import read_source
+from oddsift.sources.tables import read_source, read_typed_csv
 from oddsift.sources.typed_text import apply_schema, report_failed_cells
 
 log = logging.getLogger(__name__)
@@ -31,9 +34,9 @@ class Verdict:
     findings: list[Row]
 
     @classmethod
-    def reach(cls, findings: DataFrame) -> Verdict:
+    def reach(cls, checks: DataFrame) -> Verdict:
         """Finish every check, and log those that found something."""
-        verdict = cls(findings.collect())
+        verdict = cls(checks.collect())
         for table, check, column, _, violations, blocks in verdict.findings:
             if violations:
                 level = logging.ERROR if blocks else logging.WARNING
@@ -69,10 +72,20 @@ def import_claims(sources: str, output: Output) -> ImportResult:
 
 def import_claim_files(texts: DataFrame, file_col: str, sources: str, output: Output) -> ImportResult:
     """Import the claims of CSV files, given as rows of ``file_col`` and ``csv_text``, in place of the register."""
-    dimensions = read_dimensions(output.spark, sources)
-    typed = materialize(apply_schema(csv_records(texts, file_col, "csv_text", CLAIMS.names), CLAIMS, keep=[file_col]))
-    report_failed_cells(typed, "claim_files")
-    return _validate_and_publish("claim_files", typed.drop("failed_columns"), dimensions, output)
+    return _import_records(csv_records(texts, file_col, "csv_text", CLAIMS.names), file_col, sources, output)
+
+
+def import_claim_folder(folder: str, sources: str, output: Output) -> ImportResult:
+    """Import the claims of all CSV files under ``folder``, of any size, in place of the register."""
+    if not files.exists(output.spark, folder):
+        raise MissingInputError(f"the folder of CSV files {folder} does not exist")
+    records = read_csv_files(output.spark, [folder], CLAIMS.names, pattern="*.[cC][sS][vV]")
+    return _import_records(records, "file_name", sources, output)
+
+
+def load_csv_table(folder: str, name: str, columns: str, never_null: Sequence[str], output: Output) -> DataFrame:
+    """Publish the CSV parts under ``folder`` as one typed table, with each row's unreadable ``failed_columns``."""
+    return output.loaded.write_parquet(name, read_typed_csv(output.spark, folder, columns, never_null))
 
 
 def publish_unchecked(sources: str, output: Output, *tables: str) -> list[DataFrame]:
@@ -85,17 +98,36 @@ def publish_unchecked(sources: str, output: Output, *tables: str) -> list[DataFr
     return concurrently(output.spark, *(partial(publish, name) for name in tables))
 
 
+def _import_records(records: DataFrame, file_col: str, sources: str, output: Output) -> ImportResult:
+    dimensions = read_dimensions(output.spark, sources)
+    typed = materialize(apply_schema(records, CLAIMS, keep=[file_col]))
+    report_failed_cells(typed, "claim_files")
+    return _validate_and_publish("claim_files", typed.drop("failed_columns"), dimensions, output)
+
+
 def _validate_and_publish(
     name: str, claims: DataFrame, dimensions: Mapping[str, DataFrame], output: Output
 ) -> ImportResult:
-    clean, verdict = concurrently(
-        output.spark,
-        lambda: clean_claims(claims),
-        lambda: Verdict.reach(validate(name, claims, dimensions, dimension_keys=True)),
+    def cleaned() -> tuple[DataFrame, dict[str, float | None]]:
+        medians = claim_medians(claims)
+        return clean_claims(claims, medians), medians
+
+    (clean, medians), verdict = concurrently(
+        output.spark, cleaned, lambda: Verdict.reach(validate(name, claims, dimensions))
     )
+    tables = {"insurance_claims": clean, **{table: clean_table(rows) for table, rows in dimensions.items()}}
+    writes = [] if verdict.errors else [partial(output.clean.write_parquet, *table) for table in tables.items()]
+    report = partial(_publish_findings, {name: claims, **dimensions}, medians, output)
+    _, *stored = concurrently(output.spark, report, *writes)
     if verdict.errors:
         return ImportResult(clean, verdict)
-    tables = {"insurance_claims": clean, **{table: clean_table(rows) for table, rows in dimensions.items()}}
-    stored, *_ = concurrently(output.spark, *(partial(output.clean.write_parquet, *table) for table in tables.items()))
     log.info("all %d checks allow publishing: wrote %s", len(verdict.findings), output.clean.path)
-    return ImportResult(stored, verdict)
+    return ImportResult(stored[0], verdict)
+
+
+def _publish_findings(tables: Mapping[str, DataFrame], medians: Mapping[str, float | None], output: Output) -> None:
+    """Say what cleaning changes, whether or not the clean tables may be published."""
+    report = union_all([findings.cleaning_findings(name, table, medians) for name, table in tables.items()])
+    for subject, finding, rows, value in output.clean.write_csv(findings.TABLE, report).collect():
+        if rows:
+            log.info("%s: %s in %d rows%s", subject, finding, rows, "" if value is None else f", with {value}")

@@ -18,6 +18,8 @@ class Output:
         self.dashboard = self._folder("dashboard", "dashboard")
         self.feed = self._folder("feed", "quarantine")
         self.models = self._folder("models", "train-forest")
+        self.claim_detectors = self._folder("claim_detectors", "fit-detectors")
+        self.loaded = self._folder("loaded", "load-csv")
         self.streams = self._folder("streams", "stream")
         self.queries = self._folder("queries", "query")
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from oddsift.errors import JobError
 from oddsift.jobs.layout import Output
-from oddsift.plans import profile
+from oddsift.plans import findings, profile
 from oddsift.session import attempt_each
+from oddsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +30,19 @@ PROFILE_TABLES = (
 
 
 def profile_claims(output: Output) -> None:
-    """Write the summary tables, and under ``charts`` the numbers to plot. A failed analysis stops no other."""
+    """Write the summary tables, what stands out in them as ``findings``, and under ``charts`` the numbers to plot.
+
+    A failed analysis stops no other.
+    """
     claims, agents = output.clean.read_parquet("insurance_claims"), output.clean.read_parquet("agents")
     write, chart = output.profile.write_csv, output.profile.subfolder("charts").write_csv
 
+    def correlations() -> None:
+        matrix = materialize(profile.correlation_matrix(claims))
+        write("correlation_matrix", _four_decimals(matrix))
+        spread = findings.summary_findings("agents", profile.agent_rate_spread(claims), "agent_count")
+        write(findings.TABLE, findings.correlation_findings(profile.top_correlations(matrix)).union(spread))
+
     def segments() -> None:
         customers = profile.customer_segments(claims)
         write("customer_segments", customers)
@@ -40,7 +50,7 @@ def profile_claims(output: Output) -> None:
 
     analyses = {
         "statistics": lambda: write("summary_stats", _four_decimals(profile.summary_stats(claims))),
-        "correlations": lambda: write("correlation_matrix", _four_decimals(profile.correlation_matrix(claims))),
+        "correlations": correlations,
         "customers": segments,
         "types": lambda: write("type_summary", profile.type_summary(claims)),
         "agents": lambda: write("agent_summary", profile.agent_summary(claims, agents)),

@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsift.errors import JobError
+from oddsift.errors import JobError, MissingInputError
+from oddsift.functions.numeric import finite
 from oddsift.jobs.importing import Verdict
 from oddsift.jobs.layout import Output
 from oddsift.jobs.scoring import report_rule_rates
-from oddsift.operators.checks import TableRules, findings, required
+from oddsift.operators import checks
 from oddsift.operators.joins import stack, union_all
-from oddsift.plans import claim_scores, detection, transactions
+from oddsift.plans import claim_scores, detection, findings, transactions
+from oddsift.plans.derivation import with_features
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
 from oddsift.plans.scenario import Scenario
 from oddsift.session import attempt_each, concurrently
+from oddsift.sources import files
 from oddsift.sources.scratch import materialize, materialize_result, temporary_tables
-from oddsift.sources.tables import read_sources
+from oddsift.sources.tables import read_sources, read_typed_csv
 
 log = logging.getLogger(__name__)
 
 LABELLED = (CLAIMS, PAYMENTS, FUNDS)
 
+_INPUT_SETTINGS = ("source", "csv_columns", "distinct", "features")
 _FEATURE_PLANS = {
     PAYMENTS.name: (transactions.payment_features, ["payments"]),
     FUNDS.name: (transactions.settlement_features, ["settlements"]),
@@ -36,31 +40,50 @@ _FEATURE_PLANS = {
 class ScenarioResult(NamedTuple):
     scores: DataFrame
     metrics: DataFrame | None
+    summary: DataFrame
 
 
 def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> ScenarioResult:
     """Score any table. The scenario's folder gets its scores, shortlist, reports and, given a label, metrics."""
     folder = output.scenarios.subfolder(scenario.name)
     with temporary_tables(output.spark):
-        blended = materialize(detection.score(rows, scenario))
-        scores = folder.write_parquet("scores", detection.with_ensemble_flag(blended, scenario))
-        metrics, *_ = concurrently(
+        scores = folder.write_parquet("scores", detection.with_ensemble_flag(detection.score(rows, scenario), scenario))
+        metrics, summary, *_ = concurrently(
             output.spark,
             lambda: scenario.label_col and folder.write_csv("metrics", detection.compare_methods(scores, scenario)),
+            lambda: folder.write_csv("shortlist_summary", detection.shortlist_summary(scores, scenario)),
             lambda: folder.write_csv("shortlist", detection.shortlist_report(scores, scenario)),
             lambda: folder.write_csv("implied_thresholds", detection.implied_thresholds(scores, scenario)),
             lambda: report_rule_rates(
                 scenario.name, folder.write_csv("rule_base_rates", detection.rule_base_rates(scores, scenario))
             ),
         )
-    return ScenarioResult(scores, metrics)
+    return ScenarioResult(scores, metrics, summary)
 
 
-def run_custom(rows: DataFrame, scenario: Scenario, output: Output) -> ScenarioResult:
-    """Run a scenario on a table from elsewhere, after making sure that every row has an id of its own."""
-    rules = TableRules([required(scenario.id_col)], unique=[scenario.id_col])
-    Verdict.reach(stack("table_name", {scenario.name: findings(rows, rules, {})})).raise_on_errors()
-    return run_scenario(rows, scenario, output)
+def run_custom(path: str, settings: Mapping[str, Any], output: Output) -> ScenarioResult:
+    """Run a scenario on a table from elsewhere, after making sure that every row has an id of its own.
+
+    Besides the fields of a ``Scenario``, the settings may have the ``source``, if the table lies under ``path``; its
+    ``csv_columns``, if it is not Parquet; ``distinct``, to count copies of a record once; and ``features`` to derive.
+    """
+    fields = dict(settings)
+    source, columns, distinct, features = (fields.pop(key, None) for key in _INPUT_SETTINGS)
+    scenario, path = Scenario.from_dict(fields), files.join(path, source) if source else str(path)
+    if not files.exists(output.spark, path):
+        raise MissingInputError(f"the table {path} does not exist")
+    with temporary_tables(output.spark):
+        if columns:
+            rows = read_typed_csv(output.spark, path, columns, [scenario.id_col]).drop("failed_columns")
+        else:
+            rows = output.spark.read.parquet(path)
+        rows = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind in ("float", "double")})
+        rows = materialize(rows.distinct()) if distinct else rows
+        rules = checks.TableRules([checks.required(scenario.id_col)], unique=[scenario.id_col])
+        Verdict.reach(stack("table_name", {scenario.name: checks.findings(rows, rules, {})})).raise_on_errors()
+        if features:
+            rows = materialize_result(output.spark, partial(with_features, rows, features, scenario.id_col))
+        return run_scenario(rows, scenario, output)
 
 
 def transaction_rows(spark: SparkSession, sources: str, scenario: Scenario) -> DataFrame:
@@ -86,6 +109,8 @@ def compare_scenarios(sources: str, output: Output, scenarios: Sequence[Scenario
     results, _ = attempt_each(output.spark, runs)
     if not results:
         raise JobError("every scenario failed")
+    found = [findings.summary_findings(name, result.summary, "shortlist_size") for name, result in results.items()]
+    output.scenarios.write_csv(findings.TABLE, union_all(found))
     five_rows_each = [result.metrics for result in results.values()]
     comparison = output.scenarios.write_csv("comparison", union_all(five_rows_each).coalesce(1))
     for summary in detection.scenario_summary(comparison).collect():

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsift.functions.numeric import positive_ratio
-from oddsift.operators.cleaning import consolidate_address, fill_unknown, impute_median
+from oddsift.operators.cleaning import consolidate_address, fill_numbers, fill_unknown, impute_median
 from oddsift.operators.features import with_entity_frequency
+from oddsift.operators.quantiles import exact_medians
 
 # The columns that cleaning merges, drops, gives a placeholder and fills with their median.
 ADDRESS_LINES = ("address_line1", "address_line2")
@@ -23,6 +24,7 @@ IMPUTED_COLUMNS = (
     "police_report_available",
     "incident_hour_of_the_day",
 )
+NUMERIC_COLUMNS = ("premium_amount", "claim_amount", *IMPUTED_COLUMNS)
 
 # Codes of the register, in the order in which reports list them.
 APPROVED, DENIED = "claim_status = 'A'", "claim_status = 'D'"
@@ -30,10 +32,19 @@ RISK_SEGMENTS = ("L", "M", "H")
 SEVERITIES = ("Minor Loss", "Major Loss", "Total Loss")
 
 
-def clean_table(table: DataFrame, impute: Sequence[str] = IMPUTED_COLUMNS) -> DataFrame:
-    """One address field, no sensitive numbers, a placeholder for missing cities and medians for missing integers."""
-    tidy = consolidate_address(table.drop(*SENSITIVE_COLUMNS), ADDRESS_LINES)
-    return impute_median(fill_unknown(tidy, CITY_COLUMNS), impute)
+def claim_medians(claims: DataFrame) -> dict[str, float | None]:
+    return exact_medians(claims, NUMERIC_COLUMNS)
+
+
+def clean_table(table: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
+    """One address field, no sensitive numbers, a placeholder for missing cities and medians for missing integers.
+
+    ``medians`` that are known already spare the scans for them.
+    """
+    tidy = fill_unknown(consolidate_address(table.drop(*SENSITIVE_COLUMNS), ADDRESS_LINES), CITY_COLUMNS)
+    if medians is None:
+        return impute_median(tidy, IMPUTED_COLUMNS)
+    return fill_numbers(tidy, {name: medians[name] for name in IMPUTED_COLUMNS})
 
 
 def with_claim_measures(claims: DataFrame) -> DataFrame:
@@ -46,6 +57,7 @@ def with_claim_measures(claims: DataFrame) -> DataFrame:
     )
 
 
-def clean_claims(claims: DataFrame) -> DataFrame:
+def clean_claims(claims: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """The analysis-ready claims. A null ``vendor_id`` stays: it means that no vendor was involved."""
-    return with_entity_frequency(with_claim_measures(clean_table(claims)), "customer_id", "customer_claim_frequency")
+    measured = with_claim_measures(clean_table(claims, medians=medians))
+    return with_entity_frequency(measured, "customer_id", "customer_claim_frequency")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.functions.temporal import moment
 from oddsift.jobs.importing import publish_unchecked
-from oddsift.jobs.scenarios import LABELLED, run_domain
+from oddsift.jobs.scenarios import LABELLED, run_custom, run_domain
 from oddsift.jobs.scoring import score_claims
 from oddsift.operators.joins import stack, union_all
 from oddsift.plans import claim_scores, detection, interpretation, supervised
@@ -63,10 +66,17 @@ def scenario_aml(spark: SparkSession, sources: str) -> DataFrame:
     return scores.select(TRANSFERS.id_col, *(rule.name for rule in TRANSFERS.rules), *_RESULTS)
 
 
+def custom_domain_scoring(spark: SparkSession, sources: str) -> DataFrame:
+    """The configurable job on raw orders, a domain whose features, detectors and rules are all in ``orders.json``."""
+    settings = json.loads(resources.files(__package__).joinpath("orders.json").read_text(encoding="utf-8"))
+    scores = run_custom(sources, settings, fresh_output(spark)).scores
+    return scores.select(settings["id_col"], *(feature["name"] for feature in settings["features"]), *_RESULTS)
+
+
 def partial_ensemble(spark: SparkSession, sources: str) -> DataFrame:
     """Payment scores from the z-score and rules alone, reweighted, with the top five percent flagged."""
     scored = detection.score(rule_rows(spark, sources, PAYMENTS), QUICK_PAYMENTS)
-    blended = materialize(scored.select("transaction_id", "zscore", "zscore_score", "rule_score", "ensemble_score"))
+    blended = scored.select("transaction_id", "zscore", "zscore_score", "rule_score", "ensemble_score")
     return detection.with_ensemble_flag(blended, QUICK_PAYMENTS)
 
 
