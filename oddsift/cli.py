@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from oddsift.errors import JobError
 from oddsift.functions.temporal import moment
-from oddsift.jobs import frozen_forest
+from oddsift.jobs import frozen_forest, triage
 from oddsift.jobs.baselines import CategoryBaselines
 from oddsift.jobs.feed import quarantine_feed, upsert_feed, validate_feed
-from oddsift.jobs.importing import read_dimensions
+from oddsift.jobs.importing import load_csv_table, read_dimensions
 from oddsift.jobs.layout import Output
 from oddsift.jobs.scenarios import run_custom, run_domain
 from oddsift.jobs.stages import DONE, FAILED, STAGE_NAMES, FullRun
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS, TRANSFERS
-from oddsift.plans.scenario import DETECTORS, Scenario
+from oddsift.plans.scenario import DETECTORS
 from oddsift.queries.catalog import QUERIES
 from oddsift.session import start_session
 from oddsift.sources.tables import read_source
@@ -78,12 +78,18 @@ def _parser() -> argparse.ArgumentParser:
     domain.add_argument("name", choices=_DOMAINS)
     for sub in (run, stages["detect"], domain):
         sub.add_argument("--detectors", nargs="+", choices=DETECTORS, help="run only these detectors")
-    custom = command("custom", _custom, "run the configurable job on the Parquet table at --input")
+    custom = command("custom", _custom, "run the configurable job on the Parquet or CSV table at --input")
     custom.add_argument("config", type=Path, help="JSON file that describes the scenario")
 
     command("validate", _validate, "check the claim feed as a whole, and fail if it has errors")
     command("quarantine", lambda args, output: quarantine_feed(args.input, output), "sort the claim feed")
     command("upsert", lambda args, output: upsert_feed(args.input, output), "merge the claim feed into the register")
+    command("fit-detectors", lambda args, output: triage.fit_detectors(args.input, output), "fit on the register")
+    command("triage", lambda args, output: triage.triage_feed(args.input, output), "score the feed's new claims")
+    load = command("load-csv", _load_csv, "load the CSV parts at --input as one typed table")
+    load.add_argument("name", help="name of the table")
+    load.add_argument("--columns", required=True, help="names and types, such as 'id bigint, at timestamp_ntz'")
+    load.add_argument("--never-null", nargs="+", default=(), help="columns in which an unreadable cell stops the load")
     command("baselines", _baselines, "merge new monthly loads of payments into the category baselines")
     train = command("train-forest", _train_forest, "fit and store an isolation forest on past payments")
     train.add_argument("--before", required=True, help="the date at which the past ends")
@@ -119,8 +125,11 @@ def _domain(args: argparse.Namespace, output: Output) -> None:
 
 
 def _custom(args: argparse.Namespace, output: Output) -> None:
-    scenario = Scenario.from_dict(json.loads(args.config.read_text(encoding="utf-8")))
-    run_custom(output.spark.read.parquet(args.input), scenario, output)
+    run_custom(args.input, json.loads(args.config.read_text(encoding="utf-8")), output)
+
+
+def _load_csv(args: argparse.Namespace, output: Output) -> None:
+    load_csv_table(args.input, args.name, args.columns, args.never_null, output)
 
 
 def _validate(args: argparse.Namespace, output: Output) -> None:
@@ -129,7 +138,7 @@ def _validate(args: argparse.Namespace, output: Output) -> None:
 
 def _baselines(args: argparse.Namespace, output: Output) -> None:
     baselines = CategoryBaselines(output)
-    baselines.catch_up(read_source(output.spark, args.input, "payments"))
+    baselines.catch_up(args.input)
     output.models.write_csv("category_thresholds", baselines.history())
 
 

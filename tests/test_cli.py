@@ -1,10 +1,15 @@
 import csv
 import json
+from dataclasses import asdict
 
 import pytest
 
 from oddsift.cli import main
 from oddsift.jobs.feed import stored_register
+from oddsift.plans.domains import PAYMENTS
+from oddsift.plans.transactions import MERCHANT_RISK
+from oddsift.sources.schemas import ddl
+from oddsift.sources.tables import read_source, write_csv
 from tests.awkward_data import claim
 from tests.support import assert_same_rows, write_source
 from tests.test_streams import JOBS
@@ -35,6 +40,16 @@ def test_claims_can_come_from_a_folder_of_csv_files(sources, output, tmp_path):
     assert sorted(published.collect()) == [("TXN00000", "00501", 0), ("TXN00001", "00501", 1)]
 
 
+def test_csv_parts_are_loaded_unless_a_never_null_cell_is_unreadable(output, tmp_path):
+    (tmp_path / "parts").mkdir()
+    (tmp_path / "parts" / "a.csv").write_text("id,n\n1,5\n")
+    (tmp_path / "parts" / "b.csv").write_text("N,ID\nmany,2\n")
+    command = ["load-csv", "counts", "--columns", "id int, n int", "--never-null"]
+    assert run([*command, "n"], tmp_path / "parts", output) == 1 and not output.loaded.has("counts")
+    assert run([*command, "id"], tmp_path / "parts", output) == 0
+    assert sorted(output.loaded.read_parquet("counts").collect()) == [(1, 5, ""), (2, None, "n")]
+
+
 def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
     expenses = spark.range(200).selectExpr(
         "id", "'travel' AS kind", "if(id = 5, 4000, 50 + id % 31) AS amount", "id % 4 AS nights"
@@ -58,11 +73,29 @@ def test_a_new_domain_needs_only_a_configuration_file(spark, output, tmp_path):
     (listed,) = folder.read_csv("shortlist").collect()
     assert listed.id == "5" and listed.explanation.endswith("; 4000.00 is too much")
     assert not folder.has("metrics")
+    assert folder.read_csv("shortlist_summary").first().shortlist_avg_amount == "4000.0"
 
     expenses.limit(1).write.parquet(str(tmp_path / "expenses"), mode="append")
     assert run(["custom", tmp_path / "expenses.json"], tmp_path / "expenses", output) == 1
 
 
+def test_a_configuration_over_raw_csv_gives_the_built_in_payment_scores(spark, awkward, output, tmp_path):
+    payments, amount = read_source(spark, awkward.folder, "payments"), "transaction_amount"
+    write_csv(payments.write, tmp_path / "raw")
+    features = [
+        {"name": "days_since_start", "kind": "days_since_start", "time": "txn_datetime"},
+        {"name": "transaction_hour", "kind": "hour", "time": "txn_datetime"},
+        {"name": "merchant_risk_score", "kind": "ordinal", "column": "merchant_category", "levels": MERCHANT_RISK},
+        {"name": "amount_to_account_avg_ratio", "kind": "ratio_to_mean", "amount": amount, "entity": "account_id"},
+        {"name": "txn_count_last_1h", "kind": "velocity", "entity": "account_id", "time": "txn_datetime", "hours": 1},
+    ]
+    settings = {**asdict(PAYMENTS), "csv_columns": ddl(payments.schema), "distinct": True, "features": features}
+    (tmp_path / "payments.json").write_text(json.dumps(settings))
+    assert run(["custom", tmp_path / "payments.json"], tmp_path / "raw", output) == 0
+    expected, scores = awkward.result("scenario_payments"), output.scenarios.subfolder(PAYMENTS.name)
+    assert_same_rows(scores.read_parquet("scores").select(expected.column_names), expected.to_pylist())
+
+
 @pytest.mark.parametrize(
     "job, query",
     [("rule_rates", "stream_rule_rates"), ("alerts", "stream_payment_alerts"), ("claim_totals", "stream_claim_totals")],
@@ -76,7 +109,7 @@ def test_a_stream_works_off_its_inbox(spark, awkward, output, tmp_path, job, que
 
 def test_a_feed_with_errors_fails_as_a_whole_but_can_be_merged(awkward, output):
     assert run(["validate"], awkward.folder, output) == 1
-    assert output.feed.read_csv("findings").count() == 44
+    assert output.feed.read_csv("findings").count() == 51
     assert run(["upsert"], awkward.folder, output) == 0
     assert_same_rows(stored_register(output).read(), awkward.stated("claims_upsert"))
 

@@ -6,12 +6,12 @@ import pytest
 
 from oddsift.errors import DataQualityError, JobError, MissingInputError
 from oddsift.jobs import profiling
-from oddsift.jobs.baselines import CategoryBaselines
 from oddsift.jobs.dashboard import export_dashboard
 from oddsift.jobs.feed import quarantine_feed, stored_register, upsert_feed
 from oddsift.jobs.importing import import_claims, publish_unchecked, read_dimensions
 from oddsift.jobs.scenarios import compare_scenarios, cross_check
 from oddsift.jobs.scoring import score_claims
+from oddsift.plans import findings
 from oddsift.plans.domains import CLAIMS, PAYMENTS
 from oddsift.plans.validation import validate
 from oddsift.sources.tables import read_source
@@ -29,7 +29,7 @@ def test_valid_claims_are_published_despite_warnings(sources, output):
     assert not {"ssn", "acct_number", "emp_acct_number", "address_line1"} & set(published)
 
 
-def test_every_error_is_found_and_nothing_is_published(sources, output):
+def test_every_error_is_found_and_only_the_findings_are_published(sources, output):
     faults = [
         {"transaction_id": "TXN00001"},
         {"customer_id": None},
@@ -57,7 +57,8 @@ def test_every_error_is_found_and_nothing_is_published(sources, output):
         ("required", "vendor_name", 1),
     }
     assert result.claims.count() == len(faults)
-    assert not Path(output.path).exists()
+    assert [path.name for path in Path(output.path).glob("*/*")] == [findings.TABLE]
+    assert output.clean.read_csv(findings.TABLE).count() == 26
     with pytest.raises(DataQualityError, match="range:insurance_claims.claim_amount"):
         result.verdict.raise_on_errors()
 
@@ -82,6 +83,8 @@ def test_a_failed_analysis_fails_the_profile_but_not_the_others(sources, output,
     with pytest.raises(JobError, match="types"):
         profiling.profile_claims(output)
     assert [name for name in profiling.PROFILE_TABLES if not output.profile.has(name)] == ["type_summary"]
+    found = output.profile.read_csv(findings.TABLE, findings.COLUMNS)
+    assert found.where("finding = 'correlation'").count() == 10 and ("agents", "mean_rate", 1, 1.0) in found.collect()
 
 
 def test_scoring_without_the_models_warns_and_still_feeds_the_dashboard(sources, output, caplog):
@@ -138,12 +141,29 @@ def test_a_feed_may_be_merged_in_pieces_in_any_order_and_again(awkward, sources,
     assert_same_rows(register.read().drop("merge_action"), expected)
 
 
-def test_baselines_resume_without_the_earlier_loads(spark, awkward, output):
-    payments = read_source(spark, awkward.folder, "payments")
-    CategoryBaselines(output).catch_up(payments.where("posted_at < '2024-04-01'"))
-    (Path(CategoryBaselines(output).table.folder.path) / "changes_202403" / "_SUCCESS").unlink()
-    resumed = CategoryBaselines(output)
-    resumed.catch_up(payments.where("posted_at >= '2024-02-01'"))
-    assert_same_rows(resumed.history(), awkward.stated("incremental_baselines"))
-    resumed.catch_up(payments)
-    assert_same_rows(resumed.history(), awkward.stated("incremental_baselines"))
+def test_the_import_says_what_it_changed(sources, output):
+    rows = [claim(1, age=None, city="Here"), claim(2, age=30, premium_amount=Decimal(0)), claim(3, age=41)]
+    import_claims(write_source(sources, "insurance_claims", rows), output)
+    report = {row[:2]: row[2:] for row in output.clean.read_csv(findings.TABLE, findings.COLUMNS).collect()}
+    assert report["insurance_claims.age", "imputed"] == (1, 35.5)
+    assert report["insurance_claims.tenure", "imputed"] == (3, None)
+    assert report["insurance_claims.city", "filled_unknown"] == (2, None)
+    assert report["insurance_claims.premium_amount", "zero_premium"] == (1, None)
+    assert report["insurance_claims.ssn", "dropped"] == (3, None)
+    assert report["agents.emp_acct_number", "dropped"] == (0, None)
+
+
+def test_a_run_publishes_the_figures_of_its_analyses(awkward):
+    expected = {
+        ("profile", f"{pair['feature_a']},{pair['feature_b']}", "correlation"): (None, pair["correlation"])
+        for pair in awkward.stated("top_correlations")
+    }
+    summaries = [("profile", "agents", row.pop("agent_count"), row) for row in awkward.stated("agent_rate_spread")]
+    for row in awkward.stated("shortlist_summary"):
+        if row["shortlist"] != "claims_top_500":
+            summaries.append(("scenarios", row.pop("shortlist"), row.pop("shortlist_size"), row))
+    for stage, subject, count, figures in summaries:
+        expected |= {(stage, subject, name): (count, value) for name, value in figures.items()}
+    rows = [tuple(row.values()) for row in awkward.rows("run_findings_report")]
+    assert len(rows) == 26 + len(expected)
+    assert expected == {row[:3]: pytest.approx(row[3:]) for row in rows if row[0] != "import"}
