@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsift.plans import investigations
+from oddsift.plans import investigations, network, sequences
 from oddsift.plans.transactions import stored_records
 from oddsift.queries.inputs import measured_claims
 from oddsift.sources.tables import read_source, read_sources
@@ -40,3 +40,13 @@ def seasonal_zscore(spark: SparkSession, sources: str) -> DataFrame:
 def agent_vendor_rings(spark: SparkSession, sources: str) -> DataFrame:
     """Possible collusion rings: agents and vendors connected by pairs whose shared claims are mostly denied."""
     return investigations.agent_vendor_rings(read_source(spark, sources, "insurance_claims"))
+
+
+def settlement_network_risk(spark: SparkSession, sources: str) -> DataFrame:
+    """Funds and counterparties with the risk of their own rule-breaking trades, and with that of their partners."""
+    return network.network_risk(read_source(spark, sources, "settlements"))
+
+
+def payment_sequence_anomalies(spark: SparkSession, sources: str) -> DataFrame:
+    """Each step between merchant categories, by how rare it is for the account and for everyone."""
+    return sequences.sequence_anomalies(read_source(spark, sources, "payments"))
