@@ -10,6 +10,9 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from oddsift.sources.schemas import CLAIMS
 from tests.support import write_source
 
@@ -89,9 +92,25 @@ def write_awkward_tables(folder: Path) -> Path:
     for name, rows in tables.items():
         random.shuffle(rows)
         write_source(folder, name, rows)
+    pq.write_table(pa.Table.from_pylist(_orders(random)), folder / "orders.parquet")
     return folder
 
 
+def _orders(random: Random) -> list[dict]:
+    days = [None, *(datetime(2024, 2, 9) + timedelta(days=10 * step) for step in range(9))]
+    return [
+        {
+            "o_orderkey": number,
+            "o_custkey": random.choice([None, 1, random.randrange(60)]),
+            "o_orderstatus": random.choice([None, "F", "O"]),
+            "o_totalprice": random.choice(ODD_AMOUNTS) if number % 9 == 0 else random.lognormvariate(5, 1),
+            "o_orderdate": random.choice(days),
+            "o_orderpriority": random.choice([None, "1-URGENT", "5-LOW", "5-low"]),
+        }
+        for number in range(300)
+    ]
+
+
 def _claims(random: Random, place) -> list[dict]:
     varied = [
         claim(

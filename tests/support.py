@@ -12,15 +12,19 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsift.operators.joins import BROADCAST_SETTING
 from oddsift.queries import sql
 from oddsift.queries.catalog import QUERIES
-from oddsift.sources.schemas import SOURCE_TABLES
+from oddsift.sources.schemas import SOURCE_TABLES, ddl
 
 NEVER_BROADCAST = {BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+RESULT_COLUMNS = {
+    name: " ".join(columns)
+    for name, *columns in map(str.split, Path(__file__).with_name("result_columns.txt").read_text().split("\n\n"))
+}
 
 
 class Dataset:
@@ -29,8 +33,8 @@ class Dataset:
     def __init__(self, spark, folder: Path):
         self.spark, self.folder, self.results = spark, str(folder), {}
         self.database = duckdb.connect()
-        for name in SOURCE_TABLES:
-            self.database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in folder.glob("*.parquet"):
+            self.database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
 
     def run(self, *queries: str) -> Dataset:
         """Run several queries at a time: on small tables, one alone leaves most cores idle."""
@@ -40,7 +44,11 @@ class Dataset:
         return self
 
     def result(self, query: str) -> pa.Table:
-        return self.run(query).results[query].result()
+        """The query's rows, once their columns are found to have the declared order and types."""
+        result = self.run(query).results[query].result()
+        columns = ddl(from_arrow_schema(result.schema, prefer_timestamp_ntz=True))
+        assert columns == RESULT_COLUMNS.get(query, columns)
+        return result
 
     def rows(self, query: str) -> list[dict]:
         return self.result(query).to_pylist()
@@ -85,6 +93,10 @@ def column(df: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in sorted(rows_of(df), key=lambda row: row[order])]
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     """The same rows in any order: doubles within the tolerance, everything else exactly."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

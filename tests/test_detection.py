@@ -9,7 +9,7 @@ from oddsift.plans.scenario import DETECTORS, Scenario
 from oddsift.sources.scratch import materialize
 from oddsift.sources.tables import read_source
 from tests import brute_force
-from tests.support import NEVER_BROADCAST, assert_same_rows, column, settings, table
+from tests.support import NEVER_BROADCAST, assert_same_rows, column, plan_of, settings, table
 
 DOMAINS = {
     "scenario_insurance": (CLAIMS, "claims_import"),
@@ -67,7 +67,16 @@ def test_scores_ignore_labels_row_order_and_join_strategy(spark, awkward):
     with settings(spark, {**NEVER_BROADCAST, "spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "UTC"}):
         rows = materialize(transactions.payment_features(payments.repartition(5).sortWithinPartitions("posted_at")))
         expected = awkward.result("scenario_payments").drop_columns(["is_synthetic_anomaly", "ensemble_flag"])
-        assert_same_rows(detection.score(rows, PAYMENTS).select(expected.column_names), expected.to_pylist(), 1e-12)
+        scored = detection.score(rows, PAYMENTS)
+        assert plan_of(scored).count("Join [transaction_id") == 1
+        assert_same_rows(scored.select(expected.column_names), expected.to_pylist(), 1e-12)
+
+
+def test_orders_get_their_features_from_configuration(awkward):
+    expected = awkward.stated("order_features")
+    scored = awkward.result("custom_domain_scoring")
+    assert_same_rows(scored.select(list(expected[0])).to_pylist(), expected)
+    assert scored["ensemble_score"].null_count == 0 and 0.05 <= np.mean(scored["ensemble_flag"]) < 0.06
 
 
 def test_a_rule_without_a_weight_flags_but_adds_nothing(spark):

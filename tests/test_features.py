@@ -1,7 +1,12 @@
 from datetime import datetime, timedelta
 
+import pytest
+
+from oddsift.errors import JobError
 from oddsift.operators import features
-from tests.support import column, table
+from oddsift.plans.derivation import with_features
+from oddsift.sources.scratch import materialize
+from tests.support import column, plan_of, table
 
 SCHEMA = "id int, account string, at timestamp_ntz, amount double"
 HOUR = timedelta(hours=1)
@@ -26,6 +31,31 @@ def test_velocity_of_one_account_in_one_minute(spark):
     assert counted.where("n = id + 1").count() == 30_000
 
 
+def test_velocity_exchanges_and_sorts_its_events_once_and_splits_a_hot_account(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(features, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    rows = payments(spark, *(("hot", minute, None) for minute in range(8000)))
+    counted = features.with_velocity(rows, "account", "at", "id", HOUR, "n")
+    whole = "".join([*plans, plan_of(counted)])
+    assert (whole.count("Exchange"), whole.count("Sort ["), whole.count("Window")) == (1, 1, 0)
+    assert len(counted.inputFiles()) > 3
+    assert column(counted, "n") == [min(minute + 1, 60) for minute in range(8000)]
+
+
+def test_features_are_derived_from_settings(spark):
+    definitions = [
+        {"name": "due", "kind": "sql", "expression": "date_add(date(at), 4)"},
+        {"name": "days", "kind": "day_gap", "start": "at", "end": "due"},
+        {"name": "per_day", "kind": "ratio", "numerator": "amount", "denominator": "days"},
+        {"name": "n", "kind": "frequency", "entity": "account"},
+    ]
+    rows = payments(spark, ("a", 0, 10.0))
+    assert with_features(rows, definitions, "id").first()[-3:] == (4, 2.5, 1)
+    for faulty in ({"name": "x", "kind": "unheard_of"}, {"name": "x", "kind": "ratio", "numerator": "amount"}):
+        with pytest.raises(JobError, match="kind"):
+            with_features(rows, [faulty], "id")
+
+
 def test_ratio_to_the_mean_is_neutral_where_it_is_undefined(spark):
     rows = payments(spark, ("a", 0, 1.0), ("a", 0, 3.0), ("a", 0, None), (None, 0, 5.0), ("z", 0, 0.1), ("z", 0, -0.1))
     assert column(features.with_ratio_to_entity_mean(rows, "amount", "account", "r"), "r") == [0.5, 1.5, 1, 1, 1, 1]

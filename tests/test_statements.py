@@ -6,7 +6,7 @@ import pytest
 
 from oddsift.queries import sql
 from oddsift.queries.catalog import QUERIES
-from tests.support import assert_same_rows
+from tests.support import RESULT_COLUMNS, assert_same_rows
 
 FROM_SOURCES = [name for name in QUERIES if name in sql.names()]
 FROM_SCORES = [name for name in QUERIES if name in sql.names(given_scores=True)]
@@ -29,6 +29,11 @@ def test_query_agrees_with_a_separate_scoring_run(awkward, query, selected):
     assert_same_rows(awkward.run(*selected).rows(query), awkward.stated(query))
 
 
+@pytest.mark.parametrize("query", [name for name in RESULT_COLUMNS if name not in FROM_SOURCES + FROM_SCORES])
+def test_a_query_without_a_statement_has_its_declared_columns(awkward, query, selected):
+    assert awkward.run(*selected).result(query).num_rows
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

@@ -7,7 +7,7 @@ from tests.awkward_data import claim
 from tests.support import Dataset, write_source
 
 ROWS_WITHOUT_RECORDS = {
-    "feed_validation": 44,
+    "feed_validation": 51,
     "summary_stats": 4,
     "box_stats": 3,
     "correlation_matrix": 121,
@@ -23,6 +23,9 @@ ROWS_WITHOUT_RECORDS = {
     "roc_curves": 4,
     "kpi_summary": 1,
     "stream_claim_totals": 0,
+    "incremental_baselines": 0,
+    "payment_sequence_anomalies": 0,
+    "settlement_network_risk": 0,
 }
 
 
