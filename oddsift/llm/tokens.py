@@ -7,11 +7,12 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,10 +24,13 @@ from oddsift.llm.texts import as_strings, sliced
 ID_TYPE = np.dtype("<u4")
 
 # A byte-level pre-tokenizer never joins a space to the visible character before it, so texts can be cut there.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# Any other space is meanwhile replaced by a mark: the byte 0xFF, which UTF-8 never uses.
+_SPACE_AFTER_NO_WORD, _MARK = re.compile(r" (?<!\S )"), "\udcff"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
+_BYTES_AT_ONCE = 4 * 2**20
+_WORDS_AT_ONCE = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -58,7 +62,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(**state.value)
-        for batch in sliced(batches):
+        for batch in sliced(batches, _BYTES_AT_ONCE):
             pieces = []
             for row, encoded in enumerate(encoder.encode(as_strings(batch["text"]))):
                 whole = encoded + end
@@ -80,7 +84,7 @@ class Encoder:
 
     tokenizer: Tokenizer
     token_bytes: np.ndarray | None
-    words: dict[str, bytes]
+    words: dict[bytes, bytes]
 
     @classmethod
     def from_file(cls, path: str | Path) -> Encoder:
@@ -92,28 +96,43 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.token_bytes is None:
             return [self._ids(text).tobytes() for text in texts]
-        split = [_SPACE_AFTER_WORD.split(text) for text in texts]
-        inner = [words[1:-1] for words in split]
-        new = list(set(filterfalse(self.words.__contains__, chain.from_iterable(inner))))
-        self._learn(new)
-        encoded = []
-        for words, between in zip(split, inner):
-            last = self._ids(f" {words[-1]}").tobytes() if len(words) > 1 else b""
-            encoded.append(self._ids(words[0]).tobytes() + b"".join(map(self.words.__getitem__, between)) + last)
-        for word in new:
-            if len(self.words) > _REMEMBERED_WORDS or len(word) > _LONGEST_REMEMBERED:
-                del self.words[word]
-        return encoded
+        firsts, middles, lasts = zip(*map(_cut_at_outer_words, texts))
+        lists = pc.split_pattern(pa.array(middles, pa.binary()), " ")
+        words = lists.flatten().dictionary_encode()
+        packed = pa.array(self._word_ids(words.dictionary.to_numpy(False).tolist()), pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, packed), b"").to_pylist()
+        return [b"".join([self._ids(a), middle, self._ids(z)]) for a, middle, z in zip(firsts, joined, lasts)]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words, each after a space, as one text, and share its ids out by the bytes that they stand for."""
-        ids = self._ids(" ".join(["", *words]))
-        cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of([len(word.encode()) + 1 for word in words]))
-        packed = ids.tobytes()
-        self.words.update(zip(words, (packed[start:end] for start, end in pairwise((cuts * ids.itemsize).tolist()))))
+    def _word_ids(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word after a space. New words are encoded together, and share the ids out by their bytes."""
+        found = list(map(self.words.get, words))
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        for first in range(0, len(unknown), _WORDS_AT_ONCE):
+            places = unknown[first : first + _WORDS_AT_ONCE]
+            new = [words[at] for at in places]
+            ids = self._ids(_unmarked(b" ".join([b"", *new])))
+            cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of([len(word) + 1 for word in new]))
+            packed = ids.tobytes()
+            for at, (start, end) in zip(places, pairwise((cuts * ids.itemsize).tolist())):
+                found[at] = packed[start:end]
+            if len(self.words) < _REMEMBERED_WORDS:
+                self.words.update((words[at], found[at]) for at in places if len(words[at]) <= _LONGEST_REMEMBERED)
+        return found
+
+
+def _cut_at_outer_words(text: str) -> tuple[str, bytes | None, str]:
+    """The first word, the inner words if there are any, and the last word with the space before it."""
+    marked = _SPACE_AFTER_NO_WORD.sub(_MARK, text).encode(errors="surrogateescape")
+    first, space, rest = marked.partition(b" ")
+    middle, _, last = rest.rpartition(b" ")
+    return _unmarked(first), middle or None, _unmarked(space + last)
+
+
+def _unmarked(text: bytes) -> str:
+    return text.decode(errors="surrogateescape").replace(_MARK, " ")
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
