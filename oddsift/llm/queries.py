@@ -122,10 +122,13 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.repeating_weights(*MIX_WEIGHTS), MIX_BUDGET_SHARE, max_epochs=2)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    return tokens.cut_into_pieces(docs, tokens.tokenizer_file(TOKENIZER), SEQUENCE_LENGTH)
+
+
 def packing_list(docs: DataFrame) -> DataFrame:
     """The documents' pieces, each with a checksum of its ids, its sequence and its offset there."""
-    pieces = tokens.cut_into_pieces(docs, tokens.tokenizer_file(TOKENIZER), SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH).pieces
+    return packing.pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH).pieces
 
 
 def _fold(folds: int) -> Column:

@@ -1,4 +1,9 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from oddsift.llm.queries import TOKENIZER
+from oddsift.llm.tokens import tokenizer_file
 from oddsift.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose
 from tests.support import table
@@ -41,3 +46,17 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert pieces.isEmpty()
+
+
+def test_the_published_sequences_decode_to_the_published_documents(spark, tmp_path):
+    rows = [(key, prose(key, 100), "xx", "only") for key in range(30)]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "results"))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+    decoded = [
+        tokenizer.decode(piece[:-1])
+        for row in spark.read.parquet(str(tmp_path / "results" / "sequences")).collect()
+        for piece in np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+    ]
+    chosen = [row.text for row in spark.read.parquet(str(tmp_path / "results" / "documents")).collect()]
+    assert sorted(decoded) == sorted(chosen) and len(chosen) == 45
