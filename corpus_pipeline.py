@@ -5,14 +5,18 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsift.llm import language, near_duplicates, queries, secrets
+from oddsift.llm import language, near_duplicates, packing, queries, secrets
 from oddsift.llm.frames import releasing_shuffles
+from oddsift.session import start_session
 from oddsift.sources.scratch import materialize_result
+from oddsift.sources.tables import TableFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +75,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     An empty table passes through every stage and gives no pieces.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sources: str, results: str) -> None:
+    """Run the pipeline and publish the chosen documents, their token sequences and the packing's certificates."""
+    folder = TableFolder(spark, results, "corpus_pipeline")
+    docs = folder.write_parquet("documents", _apply(STAGES[:-1], spark, sources))
+    packed = packing.pack(queries.token_pieces(docs), queries.SEQUENCE_LENGTH)
+    folder.write_parquet("sequences", packed.sequences())
+    folder.write_parquet("certificates", packed.certificates)
+
+
+def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sources: str) -> DataFrame:
+    docs = queries.read_table(spark, sources, "documents")
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        for _, stage in stages:
+            docs = materialize_result(spark, partial(stage, spark, docs, sources))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sources", help="folder that holds documents.parquet")
+    parser.add_argument("results", help="folder of results")
+    args = parser.parse_args()
+    write_training_data(start_session(), args.sources, args.results)
