@@ -153,17 +153,17 @@ def test_the_import_says_what_it_changed(sources, output):
     assert report["agents.emp_acct_number", "dropped"] == (0, None)
 
 
-def test_a_run_publishes_the_figures_of_its_analyses(awkward):
+def test_a_run_publishes_the_figures_of_its_analyses(typical):
     expected = {
         ("profile", f"{pair['feature_a']},{pair['feature_b']}", "correlation"): (None, pair["correlation"])
-        for pair in awkward.stated("top_correlations")
+        for pair in typical.stated("top_correlations")
     }
-    summaries = [("profile", "agents", row.pop("agent_count"), row) for row in awkward.stated("agent_rate_spread")]
-    for row in awkward.stated("shortlist_summary"):
+    summaries = [("profile", "agents", row.pop("agent_count"), row) for row in typical.stated("agent_rate_spread")]
+    for row in typical.stated("shortlist_summary"):
         if row["shortlist"] != "claims_top_500":
             summaries.append(("scenarios", row.pop("shortlist"), row.pop("shortlist_size"), row))
     for stage, subject, count, figures in summaries:
         expected |= {(stage, subject, name): (count, value) for name, value in figures.items()}
-    rows = [tuple(row.values()) for row in awkward.rows("run_findings_report")]
+    rows = [tuple(row.values()) for row in typical.rows("run_findings_report")]
     assert len(rows) == 26 + len(expected)
     assert expected == {row[:3]: pytest.approx(row[3:]) for row in rows if row[0] != "import"}

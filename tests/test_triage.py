@@ -6,7 +6,7 @@ from oddsift.jobs.triage import fit_detectors, triage_feed
 from oddsift.operators.lof import DENSITY_GUARD, factors_among, known_points
 from oddsift.operators.neighbors import Neighborhoods, NeighborSearch
 from oddsift.operators.points import Points
-from tests.typical_data import claim, feed_record
+from tests.awkward_data import claim, feed_record
 from tests.support import column, rows_of, write_source
 from tests.test_neighbors import as_points
 
@@ -38,7 +38,7 @@ def test_a_claim_like_a_registered_one_gets_its_scores(typical, sources, output)
         write_source(sources, name, typical.select(f"FROM {name}"))
     register = typical.select("FROM insurance_claims")
     twins = [feed_record(i, own, transaction_id=f"{own['transaction_id']}+") for i, own in enumerate(register)]
-    extreme = feed_record(-1, claim(1), transaction_id="TXN-extreme", claim_amount="9999999999", age="900")
+    extreme = feed_record(-1, register[1], transaction_id="TXN-extreme", claim_amount="9999999999", age="900")
     write_source(sources, "claim_feed", [*twins, extreme, feed_record(-2, register[0]), feed_record(-3, {})])
     with pytest.raises(MissingInputError, match="run 'fit-detectors' first"):
         triage_feed(sources, output)
