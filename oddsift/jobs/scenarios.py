@@ -46,11 +46,11 @@ class ScenarioResult(NamedTuple):
 def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> ScenarioResult:
     """Score any table. The scenario's folder gets its scores, shortlist, reports and, given a label, metrics."""
     folder = output.scenarios.subfolder(scenario.name)
-    with temporary_tables(output.spark):
-        scores = folder.write_parquet("scores", detection.with_ensemble_flag(detection.score(rows, scenario), scenario))
-        metrics, summary, *_ = concurrently(
+
+    def publish_rows() -> tuple[DataFrame, DataFrame]:
+        scores = folder.write_parquet("scores", scored)
+        summary, *_ = concurrently(
             output.spark,
-            lambda: scenario.label_col and folder.write_csv("metrics", detection.compare_methods(scores, scenario)),
             lambda: folder.write_csv("shortlist_summary", detection.shortlist_summary(scores, scenario)),
             lambda: folder.write_csv("shortlist", detection.shortlist_report(scores, scenario)),
             lambda: folder.write_csv("implied_thresholds", detection.implied_thresholds(scores, scenario)),
@@ -58,6 +58,14 @@ def run_scenario(rows: DataFrame, scenario: Scenario, output: Output) -> Scenari
                 scenario.name, folder.write_csv("rule_base_rates", detection.rule_base_rates(scores, scenario))
             ),
         )
+        return scores, summary
+
+    def publish_metrics() -> DataFrame | None:
+        return scenario.label_col and folder.write_csv("metrics", detection.compare_methods(verdicts, scenario))
+
+    with temporary_tables(output.spark):
+        scored, verdicts = detection.score_and_flag(rows, scenario)
+        (scores, summary), metrics = concurrently(output.spark, publish_rows, publish_metrics)
     return ScenarioResult(scores, metrics, summary)
 
 

@@ -27,6 +27,7 @@ _GRAM_LENGTHS = range(1, 5)
 # An n-gram is known by a hash, which shares a 32-bit sort key with the number of its text in a slice.
 _GRAM_BITS = 32 - (SLICE_ROWS - 1).bit_length()
 _GRAM_MASK = 2**_GRAM_BITS - 1
+_RANKING_SHARES = 16
 
 
 @dataclass(frozen=True)
@@ -72,15 +73,19 @@ def learn_profiles(
 ) -> LanguageProfiles:
     """Count the n-grams of all documents that have a language, and keep the ``size`` most frequent of each language.
 
-    Tasks sum their own counts and the shuffle is by language and n-gram, so a dominant language is no hot key.
+    Tasks sum their own counts, and a language's n-grams are first ranked in several shares, so it is no hot key.
     Repeated rows count again, texts without letters add nothing and further columns are ignored. More than
     ``max_languages`` are refused, which bounds the model.
     """
     labelled = docs.select(column(lang_col).cast("string").alias("lang"), column(text_col).alias("text")).dropna()
     counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").sum("n")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
-    top = counts.select("lang", "gram", place.alias("place")).where(F.col("place") <= size)
-    entries = top.limit(size * max_languages + 1).toArrow()
+
+    def most_frequent(grams: DataFrame, *within: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("sum(n)"), "gram"))
+        return grams.withColumn("place", place).where(F.col("place") <= size)
+
+    contenders = most_frequent(counts, "lang", F.col("gram") % _RANKING_SHARES)
+    entries = most_frequent(contenders, "lang").limit(size * max_languages + 1).toArrow()
     languages = sorted(pc.unique(entries["lang"]).to_pylist())
     if len(languages) > max_languages:
         raise JobError(f"{lang_col} holds more than {max_languages} languages: raise max_languages if that is right")

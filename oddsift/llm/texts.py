@@ -25,16 +25,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts into parts of about ``size`` bytes, so that working arrays stay small."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Cut a batch between texts into parts of about ``size`` bytes and at most ``rows``, to keep arrays small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    bounds = run_bounds(bounds_of(sizes)[:-1] // size, np.arange(len(sizes)) // SLICE_ROWS)
+    bounds = run_bounds(bounds_of(sizes)[:-1] // size, np.arange(len(sizes)) // rows)
     return (slice(start, end) for start, end in pairwise(bounds.tolist()))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], **limits: int) -> Iterator[pa.RecordBatch]:
     """The ``slices`` of batches that have a ``text`` column."""
-    return (batch[part] for batch in batches for part in slices(batch["text"], size))
+    return (batch[part] for batch in batches for part in slices(batch["text"], **limits))
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

@@ -26,10 +26,12 @@ ID_TYPE = np.dtype("<u4")
 # A byte-level pre-tokenizer never joins a space to the visible character before it, so texts can be cut there.
 # Any other space is meanwhile replaced by a mark: the byte 0xFF, which UTF-8 never uses.
 _SPACE_AFTER_NO_WORD, _MARK = re.compile(r" (?<!\S )"), "\udcff"
+# A simple word is ASCII letters and perhaps some of this punctuation. Each of those is its own byte-level symbol.
+_PUNCTUATION, _SPACE_SYMBOL = b'.,;:!?)"#$%&*', "Ġ"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
-_BYTES_AT_ONCE = 4 * 2**20
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 7 * 2**20, 10_000
 _WORDS_AT_ONCE = 256
 
 
@@ -62,7 +64,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(**state.value)
-        for batch in sliced(batches, _BYTES_AT_ONCE):
+        for batch in sliced(batches, size=_BYTES_AT_ONCE, rows=_TEXTS_AT_ONCE):
             pieces = []
             for row, encoded in enumerate(encoder.encode(as_strings(batch["text"]))):
                 whole = encoded + end
@@ -107,21 +109,37 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word after a space. New words are encoded together, and share the ids out by their bytes."""
+        """The ids of each word after a space."""
         found = list(map(self.words.get, words))
         unknown = [at for at, ids in enumerate(found) if ids is None]
         for first in range(0, len(unknown), _WORDS_AT_ONCE):
             places = unknown[first : first + _WORDS_AT_ONCE]
-            new = [words[at] for at in places]
-            ids = self._ids(_unmarked(b" ".join([b"", *new])))
-            cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of([len(word) + 1 for word in new]))
-            packed = ids.tobytes()
-            for at, (start, end) in zip(places, pairwise((cuts * ids.itemsize).tolist())):
-                found[at] = packed[start:end]
+            new = self._encode_words([words[at] for at in places])
+            for at in places:
+                found[at] = new[words[at]]
             if len(self.words) < _REMEMBERED_WORDS:
-                self.words.update((words[at], found[at]) for at in places if len(words[at]) <= _LONGEST_REMEMBERED)
+                self.words.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
         return found
 
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Simple words need no pre-tokenizer. The others are encoded together, and share the ids out by bytes."""
+        tokenize, encoded, others = self.tokenizer.model.tokenize, {}, []
+
+        def merged(symbols: str) -> bytes:
+            return b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokenize(symbols)])
+
+        for word in words:
+            stem = word.rstrip(_PUNCTUATION)
+            if stem.isalpha():
+                ending = merged(word[len(stem) :].decode()) if stem != word else b""
+                encoded[word] = (self.words.get(stem) or merged(_SPACE_SYMBOL + stem.decode())) + ending
+            else:
+                others.append(word)
+        ids = self._ids(_unmarked(b" ".join([b"", *others])))
+        cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of([len(word) + 1 for word in others]))
+        packed = ids.tobytes()
+        return encoded | {word: packed[a:b] for word, (a, b) in zip(others, pairwise((cuts * ids.itemsize).tolist()))}
+
 
 def _cut_at_outer_words(text: str) -> tuple[str, bytes | None, str]:
     """The first word, the inner words if there are any, and the last word with the space before it."""
@@ -145,6 +163,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and all(token["content"][0] in "<[" for token in added)
     )
     if not plain:
         return None

@@ -1,8 +1,8 @@
 """Sigma clipping: remove outliers and measure each group again, until nothing more is removed.
 
 What a group keeps is always a range of amounts. Each scan sums the kept amounts into a bounded number of bins per
-group, and the passes are replayed on those sums for as long as every limit falls between bins. The result is exact,
-and dozens of passes take a few scans.
+group, and the passes are replayed on those sums for as long as every limit falls between bins. The result is exact.
+Small groups take a few scans for dozens of passes; groups of millions of distinct amounts take nearly one per pass.
 """
 
 from __future__ import annotations

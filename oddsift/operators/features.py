@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oddsift.functions.numeric import ratio_to_mean, stable_mean
 from oddsift.functions.temporal import interval, moment, whole_days_since
-from oddsift.operators.joins import lookup
+from oddsift.operators.joins import LookupTable, lookup
 from oddsift.operators.ordering import carried_in, counter, running_totals, sorted_slices
 from oddsift.sources.scratch import materialize
 
@@ -23,9 +23,13 @@ def with_days_since_start(df: DataFrame, time: str, name: str = "days_since_star
     return df.withColumn(name, whole_days_since(moment(start), time))
 
 
+def entity_frequencies(df: DataFrame, entity: str, name: str) -> LookupTable:
+    return LookupTable.store(df.groupBy(entity).agg(F.count("*").alias(name)))
+
+
 def with_entity_frequency(df: DataFrame, entity: str, name: str) -> DataFrame:
     """Append the entity's number of rows; null without an entity."""
-    return lookup(df, df.groupBy(entity).agg(F.count("*").alias(name)), [entity])
+    return entity_frequencies(df, entity, name).attach(df, [entity])
 
 
 def with_ratio_to_entity_mean(df: DataFrame, amount: str, entity: str, name: str) -> DataFrame:

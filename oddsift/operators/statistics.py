@@ -122,9 +122,8 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         df.select(F.array(*map(finite, columns)).alias("row"))
         .unionByName(no_values)
         .selectExpr("row", "posexplode(row) AS (a, x)")
-        .selectExpr("a", "x", "posexplode(row) AS (b, y)")
-        .where("a <= b")
-        .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
+        .selectExpr("a", "x", f"posexplode(slice(row, a + 1, {len(columns)})) AS (ahead, y)")
+        .selectExpr("a", "a + ahead AS b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
         .groupBy("a", "b")
         .agg(F.expr("count(x) AS pair_count"), F.expr(f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS r"))
         .selectExpr("*", "explode(array_distinct(array(a, b))) AS first")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from oddsift.functions.numeric import positive_ratio
 from oddsift.operators.cleaning import consolidate_address, fill_numbers, fill_unknown, impute_median
-from oddsift.operators.features import with_entity_frequency
+from oddsift.operators.features import entity_frequencies
 from oddsift.operators.quantiles import exact_medians
+from oddsift.session import concurrently, spread_scan
 
 # The columns that cleaning merges, drops, gives a placeholder and fills with their median.
 ADDRESS_LINES = ("address_line1", "address_line2")
@@ -59,5 +60,9 @@ def with_claim_measures(claims: DataFrame) -> DataFrame:
 
 def clean_claims(claims: DataFrame, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """The analysis-ready claims. A null ``vendor_id`` stays: it means that no vendor was involved."""
-    measured = with_claim_measures(clean_table(claims, medians=medians))
-    return with_entity_frequency(measured, "customer_id", "customer_claim_frequency")
+    medians, frequencies = concurrently(
+        claims.sparkSession,
+        lambda: medians or exact_medians(claims, IMPUTED_COLUMNS),
+        lambda: entity_frequencies(claims, "customer_id", "customer_claim_frequency"),
+    )
+    return frequencies.attach(with_claim_measures(clean_table(spread_scan(claims), medians)), ["customer_id"])

@@ -22,6 +22,7 @@ from oddsift.session import concurrently
 from oddsift.sources.scratch import materialize
 
 WITHOUT_MODELS = ("zscore", "rule_based")
+_ERRORS = ("iso_error", "lof_error")
 
 # What a shortlist says for each detector that fired, and when none did.
 DETECTOR_REASONS = {
@@ -50,6 +51,32 @@ def score(rows: DataFrame, scenario: Scenario, with_errors: bool = False) -> Dat
     ``rows`` has a unique id and is scanned several times, so it should be a stored table or close to one. The
     models see only the id and their features, never the label. ``with_errors`` keeps their standard errors.
     """
+    measured, models = _detector_results(rows, scenario)
+    joined = measured.join(side_by_side(models, scenario.id_col), scenario.id_col, "left") if models else measured
+    scored = _with_rules(joined, scenario).withColumn("ensemble_score", ensemble_score(scenario))
+    return scored if with_errors else scored.drop(*_ERRORS)
+
+
+def score_and_flag(rows: DataFrame, scenario: Scenario) -> tuple[DataFrame, DataFrame]:
+    """The ``score`` of the rows with their ``ensemble_flag``, and a stored table of just id, label, flags and scores.
+
+    The cutoff comes from that narrow table, so the whole rows are joined once and need not be stored for it.
+    """
+    measured, models = _detector_results(rows, scenario)
+    simple = [detector for name, detector in scenario.detectors.items() if name in WITHOUT_MODELS]
+    own = [*filter(None, [scenario.label_col]), *(name for one in simple for name in (one.flag, one.score))]
+    results = side_by_side([_with_rules(measured, scenario).select(scenario.id_col, *own), *models], scenario.id_col)
+    blended = materialize(results.drop(*_ERRORS).withColumn("ensemble_score", ensemble_score(scenario)))
+    verdicts = with_ensemble_flag(blended, scenario)
+    return _with_rules(measured, scenario).join(verdicts.drop(*own), scenario.id_col, "left"), verdicts
+
+
+def _with_rules(rows: DataFrame, scenario: Scenario) -> DataFrame:
+    return rules.with_rules(rows, scenario.rules) if "rule_based" in scenario.weights else rows
+
+
+def _detector_results(rows: DataFrame, scenario: Scenario) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows with their z-score, and a narrow table of results per model."""
 
     def with_group_zscore() -> DataFrame:
         if "zscore" not in scenario.weights:
@@ -57,13 +84,7 @@ def score(rows: DataFrame, scenario: Scenario, with_errors: bool = False) -> Dat
         measured = zscore.with_zscore(rows, scenario.amount_col, [scenario.group_col])
         return zscore.with_zscore_verdict(measured, scenario.z_threshold)
 
-    scored, models = concurrently(rows.sparkSession, with_group_zscore, lambda: _model_results(rows, scenario))
-    if models:
-        scored = scored.join(side_by_side(models, scenario.id_col), scenario.id_col, "left")
-    if "rule_based" in scenario.weights:
-        scored = rules.with_rules(scored, scenario.rules)
-    scored = scored.withColumn("ensemble_score", ensemble_score(scenario))
-    return scored if with_errors else scored.drop("iso_error", "lof_error")
+    return tuple(concurrently(rows.sparkSession, with_group_zscore, lambda: _model_results(rows, scenario)))
 
 
 def _model_results(rows: DataFrame, scenario: Scenario) -> list[DataFrame]:
@@ -97,11 +118,8 @@ def ensemble_score(scenario: Scenario) -> Column:
 
 
 def with_ensemble_flag(scored: DataFrame, scenario: Scenario) -> DataFrame:
-    """Flag the scores at or above the cutoff. Unlike the models' flags, this one includes ties.
-
-    The cutoff is sought in a table of the scores alone, so the whole rows need not be stored for it.
-    """
-    limit = cutoff(materialize(scored.select("ensemble_score")), "ensemble_score", scenario.contamination)
+    """Flag the scores at or above the cutoff. Unlike the models' flags, this one includes ties."""
+    limit = cutoff(scored, "ensemble_score", scenario.contamination)
     return scored.withColumn("ensemble_flag", F.col("ensemble_score") >= F.lit(limit))
 
 

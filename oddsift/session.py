@@ -53,6 +53,12 @@ def spread(df: DataFrame, row_count: int) -> DataFrame:
     return df.repartition(cores) if row_count < cores * _ROWS_PER_CORE else df
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Share a scan of fewer splits than there are cores among all cores, ahead of writing its wide rows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.select().rdd.getNumPartitions() < cores else df
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark work side by side. Returns the results in order, or raises the first failure."""
     return [future.result() for future in _run_all(spark, steps)]

@@ -16,7 +16,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
 from tests.support import table
 
-TRICKY = [*"   \n\xa0\x1c \x85'é😀.", "the", "'s", "12", "<|endoftext|>"]
+TRICKY = [*"   \n\xa0\x1c \x85'é😀.", "the", "!?", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

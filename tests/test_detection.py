@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -64,12 +66,13 @@ def test_the_ensemble_finds_the_labelled_anomalies(typical, query):
 
 def test_scores_ignore_labels_row_order_and_join_strategy(spark, awkward):
     payments = read_source(spark, awkward.folder, "payments").drop("is_synthetic_anomaly")
+    unlabelled = replace(PAYMENTS, label_col=None)
     with settings(spark, {**NEVER_BROADCAST, "spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "UTC"}):
         rows = materialize(transactions.payment_features(payments.repartition(5).sortWithinPartitions("posted_at")))
         expected = awkward.result("scenario_payments").drop_columns(["is_synthetic_anomaly", "ensemble_flag"])
-        scored = detection.score(rows, PAYMENTS)
-        assert plan_of(scored).count("Join [transaction_id") == 1
-        assert_same_rows(scored.select(expected.column_names), expected.to_pylist(), 1e-12)
+        for scored in (detection.score(rows, PAYMENTS), detection.score_and_flag(rows, unlabelled)[0]):
+            assert plan_of(scored).count("Join [transaction_id") == 1
+            assert_same_rows(scored.select(expected.column_names), expected.to_pylist(), 1e-12)
 
 
 def test_orders_get_their_features_from_configuration(awkward):
