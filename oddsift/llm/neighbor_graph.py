@@ -7,7 +7,7 @@ task never holds more than one shard.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +29,9 @@ _OFFERS_PER_MEETING = 4
 _HUBS_AT_ONCE = 256
 _QUERIES_AT_ONCE = 256
 
+# From groups of queries, a shard's unit vectors and the shard itself to the nodes chosen for each group's queries.
+_Choice = Callable[[list[np.ndarray], np.ndarray, pa.Table], Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class NeighborGraph:
@@ -55,14 +58,37 @@ class NeighborGraph:
         is never its own result, ties go to the smaller id, and with fewer than ``k`` other rows all are returned.
         Queries take part on the same terms as the rows of ``build_graph``.
         """
+        walk = partial(_walk_shard, max(beam, k + 1), self.degree)
+        return self._nearest(queries, k, walk, batch_size, id_col, vector_col)
+
+    def exhaustive_search(
+        self, queries: DataFrame, k: int, batch_size: int = 2048, id_col: str = "vec_id", vector_col: str = "embedding"
+    ) -> DataFrame:
+        """What ``search`` would return if it missed nothing. Every query is compared with every node."""
+        return self._nearest(queries, k, partial(_scan_shard, k + 1), batch_size, id_col, vector_col)
+
+    def _nearest(
+        self, queries: DataFrame, k: int, choose: _Choice, batch_size: int, id_col: str, vector_col: str
+    ) -> DataFrame:
         if k > self.max_k:
             raise ValueError(f"the graph was built for up to {self.max_k} neighbours, not {k}")
         queries, count = materialize_counted(_directed_vectors(queries, id_col, vector_col))
-        batches, walk = vectors.block_count(count, batch_size), partial(_search_shard, k, max(beam, k + 1), self.degree)
-        hits = vectors.search_tiles(queries, batches, self.nodes, self.shards, walk, "double")
+        batches, search = vectors.block_count(count, batch_size), partial(_search_shard, k, choose)
+        hits = vectors.search_tiles(queries, batches, self.nodes, self.shards, search, "double")
         return vectors.ranked(hits, k, id_col)
 
 
+def recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the ``exact`` neighbours that a search has ``found``, or ``None`` if there are none.
+
+    A neighbour that ties with a query's last exact one is as good as that. Only the queries of ``exact`` count, so
+    a few of them are enough to choose a ``beam``.
+    """
+    due = materialize(exact.groupBy("query_id").agg(F.count("*").alias("wanted"), F.min("score").alias("least")))
+    wanted = due.agg(F.sum("wanted")).first()[0]
+    return wanted and found.join(due, "query_id").where("score >= least").count() / wanted
+
+
 def build_graph(
     rows: DataFrame,
     degree: int = 20,
@@ -186,14 +212,12 @@ def _first_distinct(group: np.ndarray, value: np.ndarray, turn: np.ndarray, most
     return distinct[place < most], place[place < most]
 
 
-def _search_shard(k: int, beam: int, degree: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
+def _search_shard(k: int, choose: _Choice, queries: pa.Table, shard: pa.Table) -> pa.Table:
     shard = shard.sort_by("node")
     asking, points = map(_tamed, vectors.common_matrices(queries, shard, np.float64))
     query_lengths, lengths = np.linalg.norm(asking, axis=1), np.linalg.norm(points, axis=1)
-    directions = points / lengths[:, None]
-    exits = _both_directions(vectors.as_matrix(shard["links"], degree, np.int64, padding=-1))
-    starts = range(0, len(asking), _QUERIES_AT_ONCE)
-    found = np.vstack([_walk(asking[start : start + _QUERIES_AT_ONCE], directions, exits, beam) for start in starts])
+    groups = np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE))
+    found = np.vstack(list(choose(groups, points / lengths[:, None], shard)))
 
     rows, nodes = np.repeat(np.arange(len(found)), found.shape[1]), found.ravel()
     cosines = vectors.inner_products(asking, rows, points, nodes) / (query_lengths[rows] * lengths[nodes])
@@ -203,6 +227,18 @@ def _search_shard(k: int, beam: int, degree: int, queries: pa.Table, shard: pa.T
     return vectors.best_hits(queries["id"].to_numpy()[rows[hit]], ids, cosines[hit], k)
 
 
+def _walk_shard(
+    beam: int, degree: int, groups: list[np.ndarray], directions: np.ndarray, shard: pa.Table
+) -> Iterator[np.ndarray]:
+    exits = _both_directions(vectors.as_matrix(shard["links"], degree, np.int64, padding=-1))
+    return (_walk(asking, directions, exits, beam) for asking in groups)
+
+
+def _scan_shard(count: int, groups: list[np.ndarray], directions: np.ndarray, shard: pa.Table) -> Iterator[np.ndarray]:
+    by_id = np.argsort(pc.list_element(shard["ids"], 0).to_numpy())
+    return (by_id[np.argsort(-asking @ directions[by_id].T, kind="stable")[:, :count]] for asking in groups)
+
+
 def _tamed(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled by powers of two, which keeps their cosines to the last bit and their squares in range."""
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

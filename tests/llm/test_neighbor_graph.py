@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from oddsift.llm import queries
+from oddsift.llm import neighbor_graph, queries
 from oddsift.llm.neighbor_graph import build_graph
 from tests.llm import brute_force
 from tests.llm.corpus import embeddings, sample_table
@@ -38,6 +38,16 @@ def test_several_shards_with_crowds_of_equal_and_close_vectors(spark):
     assert recall(found, vectors, range(0, 3000, 25), 5) >= 0.95
 
 
+def test_recall_is_measured_against_the_exhaustive_search(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(900, 32)).tolist()))
+    rows, query_ids = embeddings(spark, vectors.items()), range(0, 900, 3)
+    graph, asking = build_graph(rows, degree=4, max_steps=1, shard_size=500), rows.where("vec_id % 3 = 0")
+    hasty, exact = graph.search(asking, 5, beam=6), graph.exhaustive_search(asking, 5)
+    assert recall(exact, vectors, query_ids, 5) == 1
+    assert neighbor_graph.recall(hasty, exact) == recall(hasty, vectors, query_ids, 5) < 0.9
+    assert neighbor_graph.recall(hasty, exact.limit(0)) is None
+
+
 def test_descent_turns_random_links_into_nearest_neighbours(spark):
     vectors = dict(enumerate(np.random.default_rng(2).normal(size=(600, 6)).tolist()))
     nodes = build_graph(embeddings(spark, vectors.items()), degree=10).nodes.collect()
