@@ -79,8 +79,9 @@ def plan_mix(
     whose weight is not above 0 gets nothing, and the null source is a source like any other.
 
     The shuffle is a hash of seed, id and text, so reruns agree in any layout. Rows that are equal in source, id and
-    text are taken together. Equal finish times go by source. Both sorts are cut into ranges, so neither a large
-    source nor a large number of sources meets in one task. An empty table gives an empty mix.
+    text are taken together. Equal finish times go by source. A row of size 0 is taken whenever one behind it in its
+    queue is. Both sorts are cut into ranges, so neither a large source nor a large number of sources meets in one
+    task. Further columns have no effect, and an empty table gives an empty mix.
     """
     source = column(source_col).cast("string")
     place = (

@@ -1,4 +1,7 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -8,6 +11,55 @@ from oddsift.sources.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, documents, edited, prose
 from tests.support import table
 
+# A null in each column, an empty and a very long text, a repeated row, and two rows with the same text.
+ODD_ROWS = [
+    (1, None, "xx", "a", 0),
+    (2, "", "xx", "a", 0),
+    (3, prose(3, 60_000), None, "a", None),
+    (4, prose(4, 30), "xx", None, 1),
+    (4, prose(4, 30), "xx", None, 1),
+    (5, prose(4, 30), "xx", "b", 1),
+    (None, prose(6, 30), "xx", "b", 1),
+    (None, None, None, None, None),
+]
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    return materialize(documents(spark, ODD_ROWS))
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.keep_known_languages, [2, 3, 4, 5, 6]),
+        (corpus_pipeline.drop_near_duplicates, [0, 1, 2, 3, 6, 7]),
+        (corpus_pipeline.mask_secrets, range(8)),
+    ],
+)
+def test_a_cleaning_stage_on_odd_rows(spark, odd_docs, stage, kept):
+    result = stage(spark, odd_docs, "unused")
+    assert result.dtypes == odd_docs.dtypes
+    assert Counter(row[:5] for row in result.collect()) == Counter(ODD_ROWS[at] for at in kept)
+
+
+def test_the_mixing_stage_on_odd_rows(spark, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "unused")
+    taken, given = Counter(row[:5] for row in mixed.collect()), Counter(ODD_ROWS)
+    assert mixed.dtypes == odd_docs.dtypes and taken <= given + given
+    # The budget has room for the long text once, and for all others twice.
+    assert [taken[row] // given[row] for row in ODD_ROWS[2:7]] == [1, 2, 2, 2, 2]
+    tickets = dict(odd_docs.selectExpr("doc_id", "xxhash64(1, doc_id, text)").collect())
+    assert [taken[row] for row in ODD_ROWS[:2]] == [tickets[key] < tickets[3] for key in (1, 2)]
+
+
+def test_the_packing_stage_on_odd_rows(spark, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, "unused").collect()
+    assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row[0] for row in ODD_ROWS)
+    assert {piece.length for piece in pieces if piece.doc_id in (1, 2)} == {1}
+    assert {(piece.doc_id, piece.length) for piece in pieces if piece.piece > 0} == {(3, 2048)}
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces)
+
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
     clean = {key: prose(key, 80) for key in range(40)}
