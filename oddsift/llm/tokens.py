@@ -31,7 +31,7 @@ _PUNCTUATION, _SPACE_SYMBOL = b'.,;:!?)"#$%&*', "Ġ"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
-_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 7 * 2**20, 10_000
+_BYTES_AT_ONCE, _TEXTS_AT_ONCE = 2 * 2**20, 10_000
 _WORDS_AT_ONCE = 256
 
 
