@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ ID_TYPE = np.dtype("<u4")
 # Any other space is meanwhile replaced by a mark: the byte 0xFF, which UTF-8 never uses.
 _SPACE_AFTER_NO_WORD, _MARK = re.compile(r" (?<!\S )"), "\udcff"
 # A simple word is ASCII letters and perhaps some of this punctuation. Each of those is its own byte-level symbol.
-_PUNCTUATION, _SPACE_SYMBOL = b'.,;:!?)"#$%&*', "Ġ"
+_PUNCTUATION, _SPACE_SYMBOL = '.,;:!?)"#$%&*', "Ġ"
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
 _BYTES_AT_ONCE, _TEXTS_AT_ONCE = 2 * 2**20, 10_000
@@ -74,6 +76,7 @@ def cut_into_pieces(
             rows, numbers, starts, lengths, ids = map(pa.array, zip(*pieces))
             columns = [batch["id"].take(rows), numbers.cast(pa.int32()), starts, lengths, ids]
             yield pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
@@ -82,18 +85,21 @@ def cut_into_pieces(
 
 @dataclass
 class Encoder:
-    """A tokenizer that gives packed ids. If it is a plain byte-level BPE, it encodes a frequent word only once."""
+    """A tokenizer that gives packed ids. If it is a plain byte-level BPE, it encodes a frequent word only once.
+
+    The ``remembered`` words lie in Arrow batches, which take a fraction of the memory that a dictionary would.
+    """
 
     tokenizer: Tokenizer
     token_bytes: np.ndarray | None
-    words: dict[bytes, bytes]
+    remembered: list[pa.RecordBatch]
 
     @classmethod
     def from_file(cls, path: str | Path) -> Encoder:
         tokenizer = Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return cls(tokenizer, _token_bytes(json.loads(tokenizer.to_str())), {})
+        return cls(tokenizer, _token_bytes(json.loads(tokenizer.to_str())), [])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.token_bytes is None:
@@ -101,44 +107,49 @@ class Encoder:
         firsts, middles, lasts = zip(*map(_cut_at_outer_words, texts))
         lists = pc.split_pattern(pa.array(middles, pa.binary()), " ")
         words = lists.flatten().dictionary_encode()
-        packed = pa.array(self._word_ids(words.dictionary.to_numpy(False).tolist()), pa.binary()).take(words.indices)
+        packed = self._word_ids(words.dictionary).take(words.indices)
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, packed), b"").to_pylist()
         return [b"".join([self._ids(a), middle, self._ids(z)]) for a, middle, z in zip(firsts, joined, lasts)]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word after a space."""
-        found = list(map(self.words.get, words))
-        unknown = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[first : first + _WORDS_AT_ONCE]
-            new = self._encode_words([words[at] for at in places])
-            for at in places:
-                found[at] = new[words[at]]
-            if len(self.words) < _REMEMBERED_WORDS:
-                self.words.update(entry for entry in new.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Simple words need no pre-tokenizer. The others are encoded together, and share the ids out by bytes."""
-        tokenize, encoded, others = self.tokenizer.model.tokenize, {}, []
-
-        def merged(symbols: str) -> bytes:
-            return b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokenize(symbols)])
-
-        for word in words:
-            stem = word.rstrip(_PUNCTUATION)
-            if stem.isalpha():
-                ending = merged(word[len(stem) :].decode()) if stem != word else b""
-                encoded[word] = (self.words.get(stem) or merged(_SPACE_SYMBOL + stem.decode())) + ending
-            else:
-                others.append(word)
+    def _merged(self, symbols: str) -> bytes:
+        """The packed ids of byte-level symbols that the pre-tokenizer would leave in one piece."""
+        tokens = self.tokenizer.model.tokenize(symbols)
+        return b"".join([token.id.to_bytes(ID_TYPE.itemsize, "little") for token in tokens])
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each word after a space. The punctuation that ends a simple word is encoded apart from it."""
+        words = words.view(pa.string())
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        simple = pc.ascii_is_alpha(stems)
+        heads = pc.if_else(simple, stems, words).view(pa.binary()).dictionary_encode()
+        tails = pc.if_else(simple, pc.ascii_ltrim(words, ascii_letters), "").dictionary_encode()
+        head_ids = self._recalled(heads.dictionary).take(heads.indices)
+        tail_ids = pa.array(map(self._merged, tails.dictionary.to_pylist()), pa.binary()).take(tails.indices)
+        return pc.binary_join_element_wise(head_ids, tail_ids, b"")
+
+    def _recalled(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those not remembered are encoded, and remembered while there is room."""
+        known = pa.Table.from_batches(self.remembered, _REMEMBERED)
+        known = known.filter(pc.is_in(known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        groups = (unknown.slice(first, _WORDS_AT_ONCE) for first in range(0, len(unknown), _WORDS_AT_ONCE))
+        encoded = [ids for group in groups for ids in self._encoded(group.to_numpy(False).tolist())]
+        new = pa.record_batch([unknown, encoded], _REMEMBERED)
+        if len(new) and sum(map(len, self.remembered)) < _REMEMBERED_WORDS:
+            self.remembered.append(new.filter(pc.binary_length(unknown).to_numpy() <= _LONGEST_REMEMBERED))
+        both = pa.concat_batches([*known.to_batches(), new])
+        return both["ids"].take(pc.index_in(words, both["word"]))
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        """ASCII letters need no pre-tokenizer. The other words are encoded together, and share the ids out by bytes."""
+        others = [word for word in words if not word.isalpha()]
         ids = self._ids(_unmarked(b" ".join([b"", *others])))
         cuts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds_of([len(word) + 1 for word in others]))
-        packed = ids.tobytes()
-        return encoded | {word: packed[a:b] for word, (a, b) in zip(others, pairwise((cuts * ids.itemsize).tolist()))}
+        shares = (ids[start:end].tobytes() for start, end in pairwise(cuts.tolist()))
+        return [self._merged(_SPACE_SYMBOL + word.decode()) if word.isalpha() else next(shares) for word in words]
 
 
 def _cut_at_outer_words(text: str) -> tuple[str, bytes | None, str]:
