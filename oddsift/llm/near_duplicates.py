@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsift.llm.arrays import bounds_of, rows_as_binary, run_bounds, smallest_reachable
@@ -25,7 +25,8 @@ from oddsift.llm.components import smallest_connected
 from oddsift.llm.frames import column, releasing_shuffles
 from oddsift.llm.shingles import ShingleSets
 from oddsift.llm.texts import sliced
-from oddsift.operators.joins import lookup
+from oddsift.operators.joins import LookupTable, lookup
+from oddsift.operators.ordering import first_per_key
 from oddsift.sources.scratch import materialize, materialize_observed, materialize_result
 
 # The anchors of a cluster, which join each of its blocks, amount to one block in this many.
@@ -91,14 +92,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Of several rows with that id, a hash of the row picks one. Rows without an id all stay.
+    Of several rows with that id, a hash of the row picks one. Rows without an id all stay. Only the ids that lose a
+    row are looked up, so the texts stay where they are unless those ids are too many to broadcast.
     """
-    groups = near_duplicate_groups(docs, similarity, id_col, text_col)
-    surplus = groups.where("NOT kept").select(column(id_col).alias("doc"))
-    rows = docs.select(column(id_col).cast("long").alias("doc"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = rows.where("doc IS NOT NULL").withColumn("place", place).where("place = 1")
-    return once.join(surplus, "doc", "left_anti").select("row.*").union(rows.where("doc IS NULL").select("row.*"))
+    groups = near_duplicate_groups(docs, similarity, id_col, text_col).dropna()
+    ids = groups.groupBy(column(id_col).alias("doc")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = LookupTable.store(ids.where("rows > 1 OR NOT kept").drop("rows"), repeated=F.count_if("kept"))
+    rows = losing.attach(docs.select(column(id_col).cast("long").alias("doc"), F.struct("*").alias("row")), ["doc"])
+    staying = rows.where("kept IS NULL")
+    if losing.measured["repeated"]:
+        staying = staying.union(first_per_key(rows.where("kept"), ["doc"], [F.xxhash64(F.col("row").cast("string"))]))
+    return staying.select("row.*")
 
 
 def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
