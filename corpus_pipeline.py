@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.llm import language, near_duplicates, packing, queries, secrets
-from oddsift.llm.frames import releasing_shuffles
+from oddsift.llm.frames import lean_steps
 from oddsift.session import start_session
 from oddsift.sources.scratch import materialize_result
 from oddsift.sources.tables import TableFolder
@@ -89,7 +89,7 @@ def write_training_data(spark: SparkSession, sources: str, results: str) -> None
 
 def _apply(stages: list[tuple[str, Callable]], spark: SparkSession, sources: str) -> DataFrame:
     docs = queries.read_table(spark, sources, "documents")
-    with releasing_shuffles(spark):
+    with lean_steps(spark):
         for _, stage in stages:
             docs = materialize_result(spark, partial(stage, spark, docs, sources))
     return docs

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from oddsift.functions.text import quoted
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def column(name: str) -> Column:
@@ -20,14 +23,19 @@ def column(name: str) -> Column:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each step's shuffle files once its table is stored, so that steps do not add up on disk."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the steps that run inside the block small on disk and in memory.
+
+    Spark drops each step's shuffle files once its table is stored, and hands Python a few megabytes at a time.
+    """
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    for name, value in _LEAN_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def training_sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsift.llm.frames import column, releasing_shuffles
+from oddsift.llm.frames import column, lean_steps
 from oddsift.llm.texts import word_count
 from oddsift.operators.joins import LookupTable, lookup
 from oddsift.operators.ordering import running_totals, with_rank
@@ -89,7 +89,7 @@ def plan_mix(
         F.xxhash64(F.lit(seed), column(id_col), column(text_col)).alias("ticket"),
     )
     size = F.greatest(word_count(column(text_col)) if size is None else size.cast("long"), F.lit(0))
-    with releasing_shuffles(docs.sparkSession):
+    with lean_steps(docs.sparkSession):
         sizes = docs.select(column(id_col).alias("id"), size.alias("size"), *place)
         sizes, measured = materialize_observed(sizes, total=F.expr("nvl(sum(size), 0)"))
         budget = budget_share * measured["total"]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from oddsift.llm.arrays import bounds_of, rows_as_binary, run_bounds, smallest_reachable
 from oddsift.llm.chosen_path import Forest, candidate_links
 from oddsift.llm.components import smallest_connected
-from oddsift.llm.frames import column, releasing_shuffles
+from oddsift.llm.frames import column, lean_steps
 from oddsift.llm.shingles import ShingleSets
 from oddsift.llm.texts import sliced
 from oddsift.operators.joins import LookupTable, lookup
@@ -67,7 +67,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     texts = docs.select(column(id_col).cast("long").alias("doc"), column(text_col).alias("text"))
     forest = Forest.planned(similarity.threshold, similarity.recall, similarity.leaf_size)
-    with releasing_shuffles(spark):
+    with lean_steps(spark):
         schema = "doc long, n_shingles long, fingerprint binary, signature binary"
         signed = materialize(texts.mapInArrow(partial(_sign, similarity), schema))
         linkable = signed.where("doc IS NOT NULL AND n_shingles > 0")

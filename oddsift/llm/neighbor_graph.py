@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from oddsift.llm import vectors
 from oddsift.llm.arrays import binary_as_rows, bounds_of, rows_as_binary, run_bounds, unfold
-from oddsift.llm.frames import releasing_shuffles
+from oddsift.llm.frames import lean_steps
 from oddsift.operators.joins import union_all
 from oddsift.sources.scratch import materialize, materialize_counted, materialize_observed
 
@@ -108,7 +108,7 @@ def build_graph(
     null or non-finite component. A repeated id counts once, with its smallest vector, and a shorter vector
     continues with zeros. Further columns are ignored, and an empty table gives a graph in which nothing is found.
     """
-    with releasing_shuffles(rows.sparkSession):
+    with lean_steps(rows.sparkSession):
         relevant = vectors.without_surplus_copies(_directed_vectors(rows, id_col, vector_col), max_k)
         distinct = relevant.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
         distinct, measured = materialize_observed(distinct, count=F.count("*"), width=F.max(F.size("vector")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from oddsift.errors import JobError
 from oddsift.llm.arrays import bounds_of
-from oddsift.llm.frames import column, releasing_shuffles
+from oddsift.llm.frames import column, lean_steps
 from oddsift.operators.joins import union_all
 from oddsift.operators.ordering import with_rank
 from oddsift.sources.scratch import materialize_observed
@@ -63,7 +63,7 @@ def pack(
     """
     length = column(length_col).cast("long").alias("length")
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), length)
-    with releasing_shuffles(pieces.sparkSession):
+    with lean_steps(pieces.sparkSession):
         rows, measured = materialize_observed(
             rows.withColumns({"key": F.monotonically_increasing_id(), "tie": F.xxhash64(F.col("row").cast("string"))}),
             count=F.count("*"),

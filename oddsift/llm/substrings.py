@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsift.llm.arrays import run_bounds, unfold
-from oddsift.llm.frames import column, releasing_shuffles
+from oddsift.llm.frames import column, lean_steps
 from oddsift.llm.texts import Words, as_bytes, sliced
 from oddsift.sources.scratch import materialize, materialize_result
 
@@ -52,7 +52,7 @@ def remove_repeated_spans(
     spark = docs.sparkSession
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     texts = texts.withColumn("doc", F.xxhash64("id", "text"))
-    with releasing_shuffles(spark):
+    with lean_steps(spark):
         spans = materialize_result(spark, lambda: _spans_by_document(texts, window))
     marked = texts.join(spans, F.expr("doc = owner AND id <=> owner_id"), "left").select("id", "text", "spans")
     return marked.mapInArrow(_without_spans, f"{_id_field(texts)}, {_RESULT}").withColumnRenamed("id", id_col)

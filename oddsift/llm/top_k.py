@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsift.llm import vectors
-from oddsift.llm.frames import releasing_shuffles
+from oddsift.llm.frames import lean_steps
 from oddsift.sources.scratch import materialize, materialize_counted
 
 # Squared lengths stay below this, and so does the size of every score and partial score.
@@ -65,7 +65,7 @@ def top_inner_products(
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     in_range = squares < float(_SCORE_LIMIT)
     queries, candidates = (vectors.usable_vectors(rows, id_col, vector_col, in_range) for rows in (queries, candidates))
-    with releasing_shuffles(queries.sparkSession):
+    with lean_steps(queries.sparkSession):
         queries, query_count = materialize_counted(queries)
         candidates, candidate_count = materialize_counted(vectors.without_surplus_copies(candidates, k))
         batches, blocks = vectors.block_count(query_count, batch_size), vectors.block_count(candidate_count, block_size)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsift.llm.components import smallest_connected
-from oddsift.llm.frames import column, releasing_shuffles
+from oddsift.llm.frames import column, lean_steps
 from oddsift.operators.joins import LookupTable, lookup
 from oddsift.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def judge_urls(
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no alias, and is allowed. Repeated
     rows and null ids are judged like any other, further columns are ignored, and an empty table gives no rows.
     """
-    with releasing_shuffles(pages.sparkSession):
+    with lean_steps(pages.sparkSession):
         links = aliases.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
         components = smallest_connected(materialize(links).where("a != b"))
         linked = components.select("component", *_parts(F.col("node")))
