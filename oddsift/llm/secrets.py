@@ -112,22 +112,26 @@ def secret_spans(
     patterns: Sequence[Pattern] = PATTERNS,
     min_length: int = 20,
     min_ratio: float = 0.5,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a whole text as an array of ``kind``, ``start`` and ``end``, without a shuffle.
 
     Places count code points from 0 and ends are exclusive. The array is ordered by start, then as the patterns are
     listed, and is empty for a null text. Matches of one kind do not overlap; those of different kinds may. A token
-    of ``min_length`` with a ratio above ``min_ratio`` adds a ``random`` span, unless a pattern gave that very span.
+    of ``min_length`` with a ratio above ``min_ratio`` adds a ``random`` span, unless a pattern found that very secret.
+    A span covers the secret alone or, with ``whole_matches``, all that its pattern matched, such as the name before it.
     """
     tokens = Pattern(RANDOM, f"{_TOKEN_CHARACTER}{{{min_length},}}")
     suspects = _matches(text, tokens, lambda token: model.log_likelihood_ratio(token) > min_ratio)
     kinds = F.lit([pattern.kind for pattern in (*patterns, tokens)])
 
     def numbered(spans: Column, number: Column) -> Column:
-        return F.transform(spans, lambda span: _struct(start=span["start"], number=number, end=span["end"]))
+        start = "match_start" if whole_matches else "start"
+        return F.transform(spans, lambda span: _struct(start=span[start], number=number, end=span["end"]))
 
     def combined(known: Column) -> Column:
-        per_kind = F.array_append(known, F.array_except(suspects, F.flatten(known)))
+        bare = F.transform(F.flatten(known), lambda span: span.withField("match_start", span["start"]))
+        per_kind = F.array_append(known, F.array_except(suspects, bare))
         return F.sort_array(F.flatten(F.transform(per_kind, numbered)))
 
     ordered = _let(F.array(*(_matches(text, pattern) for pattern in patterns)), combined)
@@ -157,7 +161,7 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
 
 def _matches(text: Column, pattern: Pattern, accept: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
-    """Start and end of the accepted secrets among the pattern's leftmost matches.
+    """``start`` and ``end`` of the accepted secrets among the pattern's leftmost matches, and their ``match_start``.
 
     SQL has no function for the places of all matches. So a text with a secret is cut after every match, and the
     lengths of the pieces are summed.
@@ -168,11 +172,17 @@ def _matches(text: Column, pattern: Pattern, accept: Callable[[Column], Column]
     def length_if_secret(value: Column) -> Column:
         return F.when((F.length(value) >= pattern.min_length) & accept(value), F.length(value))
 
-    def span(length: Column, end: Column) -> Column:
-        return F.when(length.isNotNull(), _struct(start=end - length, end=end))
+    def place(match: Column, end: Column) -> Column:
+        return _struct(start=end - F.length(match), end=end)
+
+    def span(length: Column, match: Column) -> Column:
+        end = match["end"]
+        return F.when(length.isNotNull(), _struct(start=end - length, end=end, match_start=match["start"]))
 
     def located(lengths: Column) -> Column:
-        spans = F.filter(F.zip_with(lengths, F.slice(reached, 2, F.size(lengths)), span), F.isnotnull)
+        matches = F.regexp_extract_all(text, F.lit(pattern.regex), 0)
+        places = F.zip_with(matches, F.slice(reached, 2, F.size(lengths)), place)
+        spans = F.filter(F.zip_with(lengths, places, span), F.isnotnull)
         return F.when(F.exists(lengths, F.isnotnull), spans).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group)

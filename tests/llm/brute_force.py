@@ -55,12 +55,12 @@ def near_duplicate_components(texts, length):
     return components(texts, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     """Kind, start and end of the secrets that have a known form."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, regex, group, least in forms
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least

@@ -35,12 +35,22 @@ def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, samples
     assert not any(step in plan_of(findings) for step in ("Python", "Arrow", "Exchange"))
     found = {row["doc_id"]: row for row in rows_of(findings)}
     for doc in sample_table(samples, "documents"):
-        row, spans = found.pop(doc["doc_id"]), ["%s:%d:%d" % span for span in brute_force.pattern_spans(doc["text"])]
+        row = found.pop(doc["doc_id"])
+        spans = ["%s:%d:%d" % span for span in brute_force.pattern_spans(doc["text"], whole_matches=True)]
         assert row["base_sha256"] == sha256(",".join(spans).encode()).hexdigest() and row["spans"] == ",".join(spans)
         assert all(row[f"n_{kind}"] == row["spans"].count(kind) for kind in ("assign", "access", "hex"))
     assert not found
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password=12345 api_key:123456", f"secret={ACCESS}", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:35,hex:11:35", "assign:15:29", "assign:0:27,access:7:27", ""]
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == expected
+    assert [row.base_sha256 for row in found] == [sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_patterns_on_odd_texts(spark, model):
     random = Random(3)
     parts = ["token", "API_KEY", "Passwd", "=", ": ", '"', " ", "\n", "😀", "abc", "x.y-z", HEX, ACCESS, "AKIA"]
