@@ -1,3 +1,7 @@
+import gc
+import tracemalloc
+import weakref
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -86,6 +90,29 @@ def test_search_within_a_cell_is_exact(seed, count, levels, offset):
     np.testing.assert_array_equal(point[place_in_run(query) < 5], np.argsort(distances, kind="stable")[:, :5].ravel())
 
 
+def test_a_cell_is_freed_without_the_garbage_collector():
+    gc.disable()
+    try:
+        held = weakref.ref(PointIndex(np.random.default_rng(2).normal(size=(1000, 3)), np.ones(3)).scaled)
+        assert held() is None
+    finally:
+        gc.enable()
+
+
+def test_a_crowd_of_queries_needs_little_memory_beyond_its_answers():
+    random = np.random.default_rng(3)
+    index, queries = PointIndex(random.normal(size=(256, 3)), np.ones(3)), random.normal(size=(50_000, 3))
+    tracemalloc.start()
+    try:
+        query, point, _ = index.nearest(queries, np.full(len(queries), np.inf), 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * 2**20
+    np.testing.assert_array_equal(query, np.arange(len(queries)))
+    np.testing.assert_array_equal(point[::50], np.linalg.norm(queries[::50, None] - index.points, axis=2).argmin(1))
+
+
 def test_outlier_factor_of_five_points(spark):
     factors = local_outlier_factors(as_points(spark, [[0], [1], [3], [7], [20]]), NeighborSearch(neighbors=2))
     assert column(factors, "lof") == pytest.approx([0.916667, 1.2, 0.916667, 1.833333, 4.5], abs=1e-6)
