@@ -1,6 +1,8 @@
 import gc
 import tracemalloc
 import weakref
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -73,6 +75,17 @@ def test_cells_borrow_little_where_two_sheets_of_points_nearly_coincide(spark):
     assert known.count() < 1.1 * 40_000
 
 
+def test_stored_neighbourhoods_take_less_room_than_their_distances(spark):
+    found = Neighborhoods(as_points(spark, np.random.default_rng(4).normal(size=(8000, 2))))
+    assert sum(Path(urlparse(part).path).stat().st_size for part in found.table.inputFiles()) < 8000 * 20 * 4
+
+
+def test_a_cell_may_have_more_places_than_two_bytes_count(spark):
+    points = Points.prepare(spark.range(70_000).selectExpr("id", "double(id * id) AS x"), "id", ["x"])
+    graph = knn_graph(points, NeighborSearch(neighbors=1, reach=0.9, cell_points=70_000))
+    assert graph.where("neighbor_id = abs(id - 1)").count() == graph.count() == 70_000
+
+
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(
     seed=st.integers(0, 10**6),
