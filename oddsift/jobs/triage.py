@@ -54,8 +54,8 @@ def fit_detectors(sources: str, output: Output) -> None:
     def densities() -> DataFrame:
         neighborhoods = Neighborhoods(points.only(CLAIMS.lof_features), CLAIMS.search)
         known = model.write_parquet("points", lof.known_points(neighborhoods))
-        factors = lof.outlier_factors(neighborhoods, known.select("id", "density"))
-        return materialize(factors).withColumnRenamed("id", _ID)
+        factors = lof.outlier_factors(neighborhoods, known).drop("raw_error")
+        return materialize(factors, compact=True).withColumnRenamed("id", _ID)
 
     def type_baselines() -> DataFrame:
         return model.write_parquet("baselines", zscore.group_baselines(claims, CLAIMS.amount_col, [CLAIMS.group_col]))

@@ -6,8 +6,9 @@ from oddsift.jobs.triage import fit_detectors, triage_feed
 from oddsift.operators.lof import DENSITY_GUARD, factors_among, known_points
 from oddsift.operators.neighbors import Neighborhoods, NeighborSearch
 from oddsift.operators.points import Points
+from oddsift.sources.scratch import materialize
 from tests.awkward_data import claim, feed_record
-from tests.support import column, rows_of, write_source
+from tests.support import column, plan_of, rows_of, write_source
 from tests.test_neighbors import as_points
 
 
@@ -33,6 +34,12 @@ def test_new_points_are_judged_by_their_nearest_known_ones(spark):
     np.testing.assert_allclose(column(found, "lof"), density(among_known)[0][nearest].mean(1) / own, rtol=1e-8)
 
 
+def test_the_neighbours_of_new_points_are_shuffled_once_and_never_joined(spark):
+    points = as_points(spark, np.random.default_rng(2).normal(size=(50, 2)))
+    plan = plan_of(factors_among(points, materialize(known_points(Neighborhoods(points))), 20))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_claim_like_a_registered_one_gets_its_scores(typical, sources, output):
     for name in ("insurance_claims", "agents", "service_vendors"):
         write_source(sources, name, typical.select(f"FROM {name}"))
