@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from oddsift.operators.cells import Cells, Space
 from oddsift.operators.kdtree import PointIndex, place_in_run
@@ -16,7 +17,7 @@ from oddsift.operators.neighbors import APPROXIMATE, Neighborhoods, NeighborSear
 from oddsift.operators.points import Points
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS
 from tests import brute_force
-from tests.support import column, table
+from tests.support import column, plan_of, table
 
 
 def as_points(spark, matrix) -> Points:
@@ -126,6 +127,24 @@ def test_a_crowd_of_queries_needs_little_memory_beyond_its_answers():
     np.testing.assert_array_equal(point[::50], np.linalg.norm(queries[::50, None] - index.points, axis=2).argmin(1))
 
 
+def test_no_stage_of_the_search_needs_two_python_workers_per_task(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    local_outlier_factors(as_points(spark, np.random.default_rng(6).normal(size=(100, 2))))
+    assert max(stage.count("InArrow") for plan in plans for stage in plan.split("Exchange")) == 1
+
+
+def test_neighbour_lists_and_coordinates_take_less_room_than_two_bytes_per_neighbour(spark):
+    found = Neighborhoods(as_points(spark, np.random.default_rng(7).normal(size=(8000, 2))))
+    assert sum(Path(urlparse(part).path).stat().st_size for part in found.table.inputFiles()) < 8000 * 20 * 2
+
+
+def test_points_that_share_an_id_get_no_outlier_factor(spark):
+    points = Points.prepare(spark.range(30).selectExpr("id % 29 AS id", "double(id) AS x"), "id", ["x"])
+    with pytest.raises(ValueError, match="an id of its own"):
+        local_outlier_factors(points)
+
+
 def test_outlier_factor_of_five_points(spark):
     factors = local_outlier_factors(as_points(spark, [[0], [1], [3], [7], [20]]), NeighborSearch(neighbors=2))
     assert column(factors, "lof") == pytest.approx([0.916667, 1.2, 0.916667, 1.833333, 4.5], abs=1e-6)
