@@ -103,7 +103,8 @@ def scenario_shortlists(spark: SparkSession, sources: str) -> DataFrame:
     """Each labelled domain's 50 most anomalous records, explained in that domain's words."""
 
     def listed(scenario: Scenario) -> DataFrame:
-        return detection.common_shortlist(_scored(spark, sources, scenario), scenario)
+        scored = detection.score(model_rows(spark, sources, scenario), scenario, shortlisted=True)
+        return detection.common_shortlist(scored, scenario)
 
     return stack("scenario", per_scenario(spark, LABELLED, listed))
 

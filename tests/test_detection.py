@@ -75,6 +75,17 @@ def test_scores_ignore_labels_row_order_and_join_strategy(spark, awkward):
             assert_same_rows(scored.select(expected.column_names), expected.to_pylist(), 1e-12)
 
 
+def test_shortlisted_rows_get_the_same_scores_without_a_shuffle_of_whole_rows(spark):
+    rows = spark.range(300).selectExpr("id", "id % 2 AS kind", "double(id % 50 * (id % 50)) AS x", "string(id) AS note")
+    scenario = Scenario("ties", "id", "x", "kind", ["x"], ["x"], [Rule("large", "x > 2000", 1)], shortlist_size=8)
+    with settings(spark, NEVER_BROADCAST):
+        listed = detection.score(rows, scenario, shortlisted=True)
+        expected = detection.shortlist(detection.score(rows, scenario), scenario).drop("rank", "explanation")
+        assert "hashpartitioning(id" not in plan_of(listed)
+        assert listed.columns == expected.columns
+        assert_same_rows(listed, expected, 1e-12)
+
+
 def test_orders_get_their_features_from_configuration(awkward):
     expected = awkward.stated("order_features")
     scored = awkward.result("custom_domain_scoring")
