@@ -139,6 +139,12 @@ def test_neighbour_lists_and_coordinates_take_less_room_than_two_bytes_per_neigh
     assert sum(Path(urlparse(part).path).stat().st_size for part in found.table.inputFiles()) < 8000 * 20 * 2
 
 
+def test_stored_outlier_factors_take_little_more_room_than_their_two_numbers(spark):
+    rows = spark.range(20_000).selectExpr("format_string('record %09d', id) AS id", "randn(1) AS x")
+    factors = local_outlier_factors(Points.prepare(rows, "id", ["x"]))
+    assert sum(Path(urlparse(part).path).stat().st_size for part in factors.inputFiles()) < 20_000 * 19
+
+
 def test_points_that_share_an_id_get_no_outlier_factor(spark):
     points = Points.prepare(spark.range(30).selectExpr("id % 29 AS id", "double(id) AS x"), "id", ["x"])
     with pytest.raises(ValueError, match="an id of its own"):
