@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrameWriter
 from oddsift.operators.cells import Cells, Space
 from oddsift.operators.kdtree import PointIndex, place_in_run
 from oddsift.operators.lof import local_outlier_factors, outlier_factors
-from oddsift.operators.neighbors import APPROXIMATE, Neighborhoods, NeighborSearch, knn_graph
+from oddsift.operators.neighbors import APPROXIMATE, Neighborhoods, NeighborSearch, _CellSteps, _StoredCell, knn_graph
 from oddsift.operators.points import Points
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS
 from tests import brute_force
@@ -166,6 +167,15 @@ def test_points_that_are_all_equal(spark, count):
     assert sorted(knn_graph(points).collect()) == expected
 
 
+def test_a_cell_hands_over_its_edges_in_pieces():
+    ids, space = np.arange(12_000), Space(["x"], np.ones(1))
+    members = pa.table({"id": ids, "x": ids**2.0, "radius": 2.0 * ids + 2, "home": 0 * ids})
+    (stored,) = _CellSteps(space, 1, 1.0, None, guest_limit=0).list_neighbors(0, members, [])
+    pieces = list(_StoredCell(space, 1, stored).edges())
+    assert max(map(len, pieces)) < len(ids) / 2
+    np.testing.assert_array_equal(pa.Table.from_batches(pieces)["neighbor_id"], abs(ids - 1))
+
+
 def test_neighbours_of_settlements(dataset):
     rows = by_id(dataset.rows("settlement_features"), "settlement_id")
     neighbors, distances = as_arrays(dataset.result("knn_graph"), "settlement_id", len(rows))
