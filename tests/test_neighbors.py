@@ -15,6 +15,7 @@ from oddsift.operators.cells import Cells, Space
 from oddsift.operators.kdtree import PointIndex, place_in_run
 from oddsift.operators.lof import local_outlier_factors, outlier_factors
 from oddsift.operators.neighbors import APPROXIMATE, Neighborhoods, NeighborSearch, _CellSteps, _StoredCell, knn_graph
+from oddsift.operators.parcels import open_all, parcels_in
 from oddsift.operators.points import Points
 from oddsift.plans.domains import CLAIMS, FUNDS, PAYMENTS
 from tests import brute_force
@@ -128,6 +129,30 @@ def test_a_crowd_of_queries_needs_little_memory_beyond_its_answers():
     np.testing.assert_array_equal(point[::50], np.linalg.norm(queries[::50, None] - index.points, axis=2).argmin(1))
 
 
+def test_equally_distant_points_need_little_memory_and_tie_by_position():
+    random = np.random.default_rng(8)
+    index = PointIndex(random.normal(size=(5000, 2)) * [1e-10, 0], np.ones(2))
+    queries = random.uniform(1, 2, size=(1000, 2)) * [0, 1]
+    tracemalloc.start()
+    try:
+        query, point, _ = index.nearest(queries, np.full(len(queries), np.inf), 5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * 2**20
+    np.testing.assert_array_equal(point[place_in_run(query) < 5], np.tile(np.arange(5), len(queries)))
+
+
+def test_a_cell_lends_the_smallest_ids_of_many_equally_distant_members():
+    ids, steps = np.random.default_rng(9).permutation(3000), np.arange(1000)
+    members = pa.table({"id": ids, "x": np.arange(3000) * 1e-13, "y": 0.0 * ids})
+    visitors = pa.table({"x": 0.0 * steps, "y": 1.0 + steps, "radius": 2.0 + steps, "home": 0 * steps + 1})
+    _, *loans = _CellSteps(Space(["x", "y"], np.ones(2)), 5, 1.0, None, guest_limit=0).lend(0, members, [visitors])
+    lent = sorted(open_all(parcels_in(loans))["id"].to_pylist())
+    assert lent[:5] == [0, 1, 2, 3, 4]
+    assert len(lent) < len(ids) / 10
+
+
 def test_no_stage_of_the_search_needs_two_python_workers_per_task(spark, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
